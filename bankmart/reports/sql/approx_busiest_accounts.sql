@@ -1,0 +1,3 @@
+-- The accounts with more than 0.2% of all postings on accounts.
+SELECT account_id, count(*) AS estimated_count FROM stg_transactions WHERE account_id IS NOT NULL
+GROUP BY account_id HAVING estimated_count > 0.002 * (SELECT count(account_id) FROM stg_transactions)
