@@ -1,0 +1 @@
+"""Invented, key-consistent banking data of any size, for demonstrations, load tests and test systems."""

@@ -1,0 +1,72 @@
+"""Writes a whole invented bank as the seven CSV feeds that `run_warehouse` takes."""
+
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bankmart.functions.banking import business_code
+from bankmart.functions.draws import Draws
+from bankmart.schemas import DIM_CHANNELS
+from bankmart.session import run_together
+from bankmart.sources.csv_feeds import write_feed
+from bankmart.sources.scratch import materialize
+from bankmart.synthetic import tables
+from bankmart.warehouse.calendar import calendar
+
+REGIONS = ("NORTH", "EAST", "SOUTH", "WEST", "CENTRAL")
+BRANCH_TYPE_WEIGHTS = {"MAIN": 12, "SUB": 12, "KIOSK": 1}
+CHANNELS = (
+    (1, "ATM", "Cash Machine", "PHYSICAL", False, "Self-service cash"),
+    (2, "APP", "Mobile App", "DIGITAL", True, "The bank's app"),
+    (3, "WEB", "Web Banking", "DIGITAL", True, "The bank's site"),
+    (4, "DESK", "Branch Counter", "PHYSICAL", False, "Served by staff"),
+    (5, "POS", "Card Terminal", "PHYSICAL", False, "Payments in shops"),
+    (6, "PHONE", "Phone Banking", "DIGITAL", True, "Voice menu and call centre"),
+)
+
+
+def generate_feeds(
+    spark: SparkSession,
+    feed_dir: str,
+    customer_count: int = 2_000,
+    transaction_count: int = 50_000,
+    branch_count: int = 25,
+    seed: int = tables.DEFAULT_SEED,
+) -> None:
+    """Writes the feeds to a folder that does not hold them yet. Every foreign key has its parent."""
+    branches = _branches(spark, branch_count, seed)
+    customer_ids = spark.range(1, customer_count + 1).toDF("customer_id")
+    home_branches = tables.draw_rows(
+        customer_ids, branches.select("branch_id"), "branch_id", Draws(F.col("customer_id"), seed)
+    )
+    accounts = materialize(tables.accounts(home_branches, seed))
+    transactions = tables.transactions(spark.range(1, transaction_count + 1).toDF("transaction_id"), accounts, seed)
+    feeds = {
+        "branches": branches,
+        "channels": spark.createDataFrame(CHANNELS, DIM_CHANNELS.ddl),
+        "dim_date": calendar(spark, tables.FIRST_DAY, tables.LAST_DAY),
+        "customers": tables.customers(home_branches, seed),
+        "accounts": accounts,
+        "transactions": transactions,
+        "fraud_labels": tables.fraud_labels(transactions, seed=seed),
+    }
+    run_together(spark, (partial(write_feed, rows, f"{feed_dir}/{feed}.csv") for feed, rows in feeds.items()))
+
+
+def _branches(spark: SparkSession, count: int, seed: int) -> DataFrame:
+    branch_id = F.col("id")
+    draws = Draws(branch_id, seed)
+    city = tables.invented_word(draws, "city")
+    return spark.range(1, count + 1).select(
+        branch_id.alias("branch_id"),
+        business_code("BR", branch_id, 3).alias("branch_code"),
+        F.concat_ws(" ", city, tables.invented_word(draws, "street", 2)).alias("branch_name"),
+        city.alias("city"),
+        tables.invented_word(draws, "province").alias("province"),
+        draws.choice("region", REGIONS).alias("region"),
+        draws.weighted("branch type", BRANCH_TYPE_WEIGHTS).alias("branch_type"),
+        draws.day("branch opening", date(2006, 1, 1), date(2018, 12, 31)).alias("open_date"),
+        F.lit(True).alias("is_active"),
+    )

@@ -1,0 +1,30 @@
+"""Stand-ins for the bank's tables in `data_dir`, for test systems that may not hold the real ones.
+
+Each keeps the real keys that it builds on, so it is as large as the real table and joins with the others.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bankmart.bank import Bank
+from bankmart.synthetic import tables
+
+
+def synthetic_customers(spark: SparkSession, data_dir: str, seed: int = tables.DEFAULT_SEED) -> DataFrame:
+    """The customers with their ids and home branches, and every personal detail invented."""
+    return tables.customers(Bank(spark, data_dir).customers.select("customer_id", "branch_id"), seed)
+
+
+def synthetic_accounts(spark: SparkSession, data_dir: str, seed: int = tables.DEFAULT_SEED) -> DataFrame:
+    """One to three invented accounts for each real customer."""
+    return tables.accounts(Bank(spark, data_dir).customers, seed)
+
+
+def synthetic_transactions(spark: SparkSession, data_dir: str, seed: int = tables.DEFAULT_SEED) -> DataFrame:
+    """An invented posting for each real transaction id, spread evenly over the real active accounts."""
+    bank = Bank(spark, data_dir)
+    return tables.transactions(bank.transactions, bank.accounts, seed)
+
+
+def synthetic_fraud_labels(spark: SparkSession, data_dir: str, seed: int = tables.DEFAULT_SEED) -> DataFrame:
+    """Invented fraud labels for a random 1.2% of the real successful transactions."""
+    return tables.fraud_labels(Bank(spark, data_dir).transactions, seed=seed)

@@ -1,0 +1,179 @@
+"""Builders of invented customers, accounts, transactions and fraud labels.
+
+Every value is drawn from a hash of the seed and the row's id, so the tables are built in parallel and come
+out the same on any cluster. Columns are those of the feeds; dates and flags are typed.
+"""
+
+from collections.abc import Mapping
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bankmart import schemas
+from bankmart.fraud.review import REVIEW_RATE, review_sample
+from bankmart.functions import banking
+from bankmart.functions.draws import Draws
+from bankmart.operators.ordered import value_ranks
+from bankmart.sources.scratch import materialize
+
+DEFAULT_SEED = 42
+FIRST_DAY, LAST_DAY = date(2023, 1, 1), date(2025, 12, 31)
+
+# Names are strung together from syllables and addresses use reserved domains, so none is a real person's.
+SYLLABLES = ("ba", "di", "ga", "ha", "ka", "lo", "mi", "nu", "pe", "ra", "su", "ti", "wa", "yo")
+MAIL_DOMAINS = ("example.com", "example.net", "example.org")
+JOBS = ("Employee", "Civil Servant", "Self-employed", "Professional", "Student", "Retired", "Homemaker")
+
+# The mix of a typical retail bank, as relative weights.
+SEGMENT_WEIGHTS = {"RETAIL": 80, "PRIORITY": 15, "VIP": 5}
+ACCOUNTS_PER_CUSTOMER_WEIGHTS = {1: 60, 2: 30, 3: 10}
+ACCOUNT_TYPE_WEIGHTS = {"TABUNGAN": 3, "GIRO": 1, "DEPOSITO": 1}
+CURRENCY_WEIGHTS = {"IDR": 95, "USD": 5}
+OPEN_STATUS_WEIGHTS = {"ACTIVE": 90, "DORMANT": 10}
+CHANNEL_WEIGHTS = {1: 20, 2: 35, 3: 15, 4: 20, 5: 5, 6: 5}
+HOUR_WEIGHTS = dict(enumerate((1, 1, 1, 1, 1, 1, 2, 5, 8, 8, 8, 8, 8, 8, 7, 7, 6, 5, 5, 4, 3, 2, 2, 1)))
+TYPE_WEIGHTS = {
+    "DEBIT": 25,
+    "KREDIT": 25,
+    "TRANSFER_OUT": 15,
+    "TRANSFER_IN": 15,
+    "PEMBAYARAN": 10,
+    "TARIK_TUNAI": 5,
+    "SETOR_TUNAI": 5,
+}
+STATUS_WEIGHTS = {"SUCCESS": 5, "FAILED": 1, "PENDING": 1}
+
+# The products of each account type, the sums that cash comes in, and the kinds of fraud.
+PRODUCTS = {
+    "TABUNGAN": ("Tabungan Reguler", "Tabungan Junior", "Tabungan Bisnis", "Tabungan Online"),
+    "GIRO": ("Giro Reguler", "Giro Bisnis", "Giro Valas"),
+    "DEPOSITO": ("Deposito 1 Bulan", "Deposito 3 Bulan", "Deposito 6 Bulan", "Deposito 12 Bulan"),
+}
+CASH_AMOUNTS = (100_000, 200_000, 300_000, 500_000, 1_000_000, 2_000_000)
+FRAUD_TYPES = ("CARD_SKIMMING", "PHISHING", "ACCOUNT_TAKEOVER", "UNUSUAL_AMOUNT", "VELOCITY_ABUSE", "SIM_SWAP")
+
+
+def invented_word(draws: Draws, name: str, syllables: int = 3) -> Column:
+    """A capitalised word that means nothing."""
+    return F.initcap(F.concat(*(draws.choice(f"{name} {place}", SYLLABLES) for place in range(syllables))))
+
+
+def draw_rows(rows: DataFrame, pool: DataFrame, pool_key: str, draws: Draws) -> DataFrame:
+    """Joins each row to one of the pool's, drawn with replacement. An empty pool gives no rows."""
+    numbered = materialize(_with_place(pool, pool_key))
+    place = draws.integer(pool_key, 0, numbered.count() - 1)
+    return rows.withColumn("place", place).join(numbered, "place").drop("place")
+
+
+def customers(home_branches: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """An invented person for each row of `customer_id` and `branch_id`. People live where their branch is."""
+    customer_id = F.col("customer_id")
+    draws, of_branch = Draws(customer_id, seed), Draws(F.col("branch_id"), seed)
+    given_name, family_name = invented_word(draws, "given name", 2), invented_word(draws, "family name")
+    mailbox = F.lower(F.concat_ws(".", given_name, family_name, draws.integer("mailbox", 1, 999)))
+    columns = {
+        "customer_code": banking.customer_code(customer_id),
+        "full_name": F.concat_ws(" ", given_name, family_name),
+        "gender": draws.choice("gender", ("M", "F")),
+        "birth_date": draws.day("birth", date(1955, 1, 1), date(2005, 12, 31)),
+        "email": F.concat_ws("@", mailbox, draws.choice("domain", MAIL_DOMAINS)),
+        "phone": banking.business_code("000", draws.integer("phone", 0, 10**9 - 1), 9),
+        "segment": draws.weighted("segment", SEGMENT_WEIGHTS),
+        "job_segment": draws.choice("job", JOBS),
+        "city": invented_word(of_branch, "city"),
+        "province": invented_word(of_branch, "province"),
+        "registration_date": draws.day("registration", date(2010, 1, 1), date(2023, 12, 31)),
+        "is_active": draws.chance("active", 0.9),
+        "credit_score": draws.integer("credit score", 400, 900).cast("int"),
+        "estimated_salary": (500_000 * draws.integer("salary", 6, 100)).cast(schemas.MONEY),
+    }
+    return home_branches.withColumns(columns).select(*schemas.STG_CUSTOMERS.columns)
+
+
+def accounts(owners: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One to three accounts for each `customer_id`, at its `branch_id`. Ids ascend with gaps."""
+    held = Draws(F.col("customer_id"), seed).weighted("accounts held", ACCOUNTS_PER_CUSTOMER_WEIGHTS)
+    first_id = F.col("place") * max(ACCOUNTS_PER_CUSTOMER_WEIGHTS) + 1
+    draws = Draws(F.col("account_id"), seed)
+    products = F.coalesce(*(F.when(F.col("account_type") == kind, F.lit(list(names))) for kind, names in PRODUCTS.items()))
+    is_closed = draws.chance("closed", 0.05)
+    return (
+        _with_place(owners.select("customer_id", "branch_id"), "customer_id")
+        .withColumn("account_id", F.explode(F.sequence(first_id, first_id + held - 1)))
+        .withColumns(
+            {
+                "account_no": banking.account_no(F.col("account_id")),
+                "account_type": draws.weighted("account type", ACCOUNT_TYPE_WEIGHTS),
+                "currency": draws.weighted("currency", CURRENCY_WEIGHTS),
+                "open_date": draws.day("opening", date(2010, 1, 1), date(2024, 6, 30)),
+                "status": F.when(is_closed, "CLOSED").otherwise(draws.weighted("account status", OPEN_STATUS_WEIGHTS)),
+                "interest_rate": (draws.integer("rate", 50, 750) * Decimal("0.01")).cast("decimal(5,2)"),
+            }
+        )
+        .withColumns(
+            {
+                "product_name": draws.choice("product", products),
+                "close_date": F.when(is_closed, draws.day("closing", F.col("open_date"), date(2025, 6, 30))),
+            }
+        )
+        .select(*schemas.STG_ACCOUNTS.columns)
+    )
+
+
+def transactions(
+    ids: DataFrame,
+    all_accounts: DataFrame,
+    seed: int = DEFAULT_SEED,
+    channel_weights: Mapping[int, float] = CHANNEL_WEIGHTS,
+) -> DataFrame:
+    """An invented posting for each `transaction_id`, on one of the active accounts."""
+    transaction_id, kind = F.col("transaction_id"), F.col("transaction_type")
+    draws = Draws(transaction_id, seed)
+    active = all_accounts.where(banking.status_is(F.col("status"), "ACTIVE"))
+    time_of_day = F.make_dt_interval(hours=draws.weighted("hour", HOUR_WEIGHTS), secs=draws.integer("second", 0, 3_599))
+    amount = (
+        F.when(kind.endswith("_TUNAI"), draws.choice("amount", CASH_AMOUNTS))
+        .when(kind.isin("DEBIT", "KREDIT"), draws.integer("amount", 10_000, 5_000_000))
+        .otherwise(draws.integer("amount", 50_000, 10_000_000))
+    )
+    return (
+        draw_rows(ids.select(transaction_id), active.select("account_id", "customer_id", "branch_id"), "account_id", draws)
+        .withColumns(
+            {
+                "transaction_code": banking.transaction_code(transaction_id),
+                "channel_id": draws.weighted("channel", channel_weights).cast("bigint"),
+                "transaction_date": draws.day("booking day", FIRST_DAY, LAST_DAY),
+                "transaction_type": draws.weighted("type", TYPE_WEIGHTS),
+                "balance_before": draws.integer("balance", 100_000, 100_000_000).cast(schemas.MONEY),
+                "status": draws.weighted("status", STATUS_WEIGHTS),
+            }
+        )
+        .withColumns(
+            {
+                "transaction_at": F.col("transaction_date").cast("timestamp_ntz") + time_of_day,
+                "amount": amount.cast(schemas.MONEY),
+                "balance_after": banking.balance_after(F.col("balance_before"), amount, kind).cast(schemas.MONEY),
+                "reference_no": banking.reference_no(transaction_id, F.col("transaction_date")),
+            }
+        )
+        .select(*schemas.STG_TRANSACTIONS.columns)
+    )
+
+
+def fraud_labels(postings: DataFrame, rate: float = REVIEW_RATE, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Declares a random sample of the successful postings to be fraud, of some kind and with a high score."""
+    draws = Draws(F.col("transaction_id"), seed)
+    columns = {
+        "is_fraud": F.lit(True),
+        "fraud_type": draws.choice("fraud type", FRAUD_TYPES),
+        "fraud_score": (draws.integer("fraud score", 7_000, 9_900) * Decimal("0.0001")).cast("decimal(6,4)"),
+        "flagged_at": F.col("transaction_at"),
+    }
+    return review_sample(postings, rate, seed).withColumns(columns).select(*schemas.STG_LABELS.columns)
+
+
+def _with_place(rows: DataFrame, key: str) -> DataFrame:
+    """Adds each row's `place`, from 0, in the order of its unique key."""
+    return rows.join(value_ranks(rows, [], key).select(key, F.col("smaller").alias("place")), key)
