@@ -22,7 +22,7 @@ TENURE_BANDS = {"New (<1y)": 1, "Growing (1-3y)": 3, "Established (3-7y)": 7}
 AMOUNT_BANDS = {"Micro": 100_000, "Small": 1_000_000, "Medium": 5_000_000, "Large": 20_000_000}
 
 
-def band(value: Column, upper_bounds: Mapping[object, object], top: object) -> Column:
+def band(value: Column, upper_bounds: Mapping[str, int], top: str) -> Column:
     """The first band whose bound exceeds the value. Larger values and nulls get `top`."""
     return F.coalesce(*(F.when(value < bound, name) for name, bound in upper_bounds.items()), F.lit(top))
 

@@ -8,7 +8,9 @@ SECONDS_PER_DAY = 86_400
 
 def date_key(day: Column) -> Column:
     """The day as the number yyyyMMdd."""
-    return (F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)).cast("bigint")
+    number = F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    # Spark filters null keys out ahead of a join. In this form that filter parses the day once, not thrice.
+    return F.when(day.isNotNull(), F.zeroifnull(number).cast("bigint"))
 
 
 def date_from_key(key: Column) -> Column:

@@ -3,13 +3,10 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bankmart.functions.banking import band
-
 _FRACTION_BITS = 53
 
 
@@ -46,8 +43,7 @@ class Draws:
         array = options if isinstance(options, Column) else F.lit(list(options))
         return F.get(array, self.integer(name, 0, F.size(array) - 1).cast("int"))
 
-    def weighted(self, name: str, weights: Mapping[object, float]) -> Column:
-        """One key of `weights`, as likely as its share of the total weight."""
-        *options, last_option = weights
-        *bounds, weight_sum = accumulate(weights.values())
-        return band(self.fraction(name) * weight_sum, dict(zip(options, bounds)), top=last_option)
+    def weighted(self, name: str, weights: Mapping[object, int]) -> Column:
+        """One key of `weights`, as likely as its share of the total of these small whole numbers."""
+        lots = (F.array_repeat(F.lit(option), weight) for option, weight in weights.items())
+        return self.choice(name, F.concat(*lots))

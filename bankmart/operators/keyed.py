@@ -19,6 +19,16 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return target.join(batch, keys, "left_anti").unionByName(batch).select(*target.columns)
 
 
+def restrict_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in `wanted`, which is read twice and should be cheap to read.
+
+    The range of the wanted keys goes down to the scan. Where ids grow with time, looking up recent ones
+    thus skips most of a long Parquet history.
+    """
+    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(lowest, highest)).join(wanted, key, "left_semi")
+
+
 def dedupe_by_key(
     rows: DataFrame, key: str, order_by: Sequence[str] = (), count_as: str | None = None
 ) -> DataFrame:

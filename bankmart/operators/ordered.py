@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bankmart.operators.frames import join_groups
 from bankmart.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -71,27 +70,32 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
     `occurrences` counts the rows with the value, `smaller` those with a smaller one and `group_size` all.
     """
-    in_slice = Window.partitionBy(SLICE, *keys).orderBy(value)
-    across_slices = Window.partitionBy(*keys).orderBy(SLICE)
-    whole_group = across_slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # As a struct, a group equals itself even if a key is null. The constant allows for no keys at all.
+    group = F.struct(F.lit(0).alias("_any"), *keys).alias("_group")
     occurrences = F.col("occurrences")
+    histogram = rows.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("occurrences"))
 
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("occurrences"))
+    in_slice = Window.partitionBy(SLICE, "_group").orderBy(value)
     ranked_in_slice = materialize(
-        sliced(histogram, [*keys, value]).withColumn("smaller", F.sum(occurrences).over(in_slice) - occurrences)
+        sliced(histogram, ["_group", value]).withColumn("smaller", F.sum(occurrences).over(in_slice) - occurrences)
     )
+    across_slices = Window.partitionBy("_group")
     offsets = (
-        ranked_in_slice.groupBy(SLICE, *keys)
+        ranked_in_slice.groupBy(SLICE, "_group")
         .agg(F.sum(occurrences).alias("occurrences"))
         .select(
             SLICE,
-            *keys,
-            (F.sum(occurrences).over(across_slices) - occurrences).alias("_offset"),
-            F.sum(occurrences).over(whole_group).alias("group_size"),
+            "_group",
+            (F.sum(occurrences).over(across_slices.orderBy(SLICE)) - occurrences).alias("_offset"),
+            F.sum(occurrences).over(across_slices).alias("group_size"),
         )
     )
-    return join_groups(ranked_in_slice, offsets, [SLICE, *keys]).select(
-        *keys, value, occurrences, (F.col("smaller") + F.col("_offset")).alias("smaller"), "group_size"
+    return ranked_in_slice.join(offsets, [SLICE, "_group"]).select(
+        *(f"_group.{key}" for key in keys),
+        value,
+        occurrences,
+        (F.col("smaller") + F.col("_offset")).alias("smaller"),
+        "group_size",
     )
 
 

@@ -28,7 +28,9 @@ def near_pairs(texts: DataFrame) -> DataFrame:
     `block`, `text`, `other_text` and `distance`.
     """
     length = F.length("text")
-    short = _deletion_signatures(texts.where(length <= SHORT_TEXT + MAX_EDITS))
+    # A short text becomes a hundred signatures or more, so its file size says little about the work.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    short = _deletion_signatures(texts.where(length <= SHORT_TEXT + MAX_EDITS).repartition(tasks, "id"))
     long = texts.where(length > SHORT_TEXT)
     shapes = [
         (first, second, *growth)
@@ -50,8 +52,9 @@ def near_pairs(texts: DataFrame) -> DataFrame:
 
 
 def _sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
+    # Spark sizes signatures by the texts that they came from and would broadcast far too many of them.
     return (
-        left.join(right.withColumnRenamed("id", "other_id"), "signature")
+        left.join(right.withColumnRenamed("id", "other_id").hint("merge"), "signature")
         .where(F.col("id") != F.col("other_id"))
         .select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id"))
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from bankmart import schemas
 from bankmart.functions import banking
 from bankmart.functions.banking import on_timeline, succeeded
-from bankmart.functions.dates import clock_seconds
 from bankmart.functions.parsing import parse_date
 from bankmart.operators.frames import finding, list_findings
 from bankmart.operators.ordered import consecutive_pairs

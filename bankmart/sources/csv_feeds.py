@@ -11,7 +11,7 @@ from __future__ import annotations
 import csv
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -41,6 +41,7 @@ class Delivery:
 
     name: str
     path: str
+    uri: str
     files: tuple[str, ...]
     fingerprint: str
 
@@ -69,27 +70,29 @@ def read_header(spark: SparkSession, delivery: Delivery) -> list[str]:
     return list(header)
 
 
-def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """Records as raw text. The column `RAGGED` marks those with too few or too many fields."""
+def read_records(spark: SparkSession, deliveries: Mapping[int, Delivery], header: Sequence[str]) -> DataFrame:
+    """The records of numbered deliveries with one header, as raw text, with their `delivery_no`.
+
+    The column `RAGGED` marks the records with too few or too many fields.
+    """
     schema = ", ".join(f"`{name}` string" for name in (*header, _RAW_RECORD))
     records = spark.read.options(**_DIALECT).csv(
-        literal_path(path), schema, multiLine=True, columnNameOfCorruptRecord=_RAW_RECORD
+        _paths(deliveries), schema, multiLine=True, columnNameOfCorruptRecord=_RAW_RECORD
     )
     # Left to detect CRLF itself, Spark would also rewrite the line breaks inside quoted fields. So
-    # records end at LF, and the carriage return before it is taken off here.
-    is_blank = F.coalesce(_RAW_RECORD, F.lit("")).isin("", "\r") & F.col(header[0]).eqNullSafe("\r")
-    if len(header) > 1:
-        is_blank &= F.col(_RAW_RECORD).isNotNull()
-    last = F.col(header[-1])
+    # records end at LF, and a carriage return at the end of one is taken off here.
+    first, last, is_ragged = F.col(header[0]), F.col(header[-1]), F.col(_RAW_RECORD).isNotNull()
+    is_blank = first.eqNullSafe("\r") & (F.col(_RAW_RECORD).eqNullSafe("") | (len(header) == 1))
     last_field = F.when(last.endswith("\r"), F.left(last, F.length(last) - 1)).otherwise(last)
     return records.where(~is_blank).select(
-        *header[:-1], last_field.alias(header[-1]), F.col(_RAW_RECORD).isNotNull().alias(RAGGED)
+        *header[:-1], last_field.alias(header[-1]), is_ragged.alias(RAGGED), _delivery_no(deliveries)
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The physical lines of CSV files, as `line` and `file`."""
-    return spark.read.text(literal_path(path)).selectExpr("value AS line", "_metadata.file_name AS file")
+def read_lines(spark: SparkSession, deliveries: Mapping[int, Delivery]) -> DataFrame:
+    """The physical lines of numbered deliveries, as `line`, `file` and `delivery_no`."""
+    lines = spark.read.text(_paths(deliveries))
+    return lines.select("value", "_metadata.file_name", _delivery_no(deliveries)).toDF("line", "file", "delivery_no")
 
 
 def badly_quoted_files(lines: DataFrame) -> DataFrame:
@@ -117,9 +120,10 @@ def badly_quoted_files(lines: DataFrame) -> DataFrame:
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """One delivery by its header, all values as text and null tokens as null. A ragged record fails."""
-    header = read_header(spark, _delivery(FileSystem(spark, path), path, path))
+    delivery = _delivery(FileSystem(spark, path), path, path)
+    header = read_header(spark, delivery)
     is_whole = F.assert_true(~F.col(RAGGED), f"{path} has a record that does not match its header").isNull()
-    records = read_records(spark, path, header).where(is_whole)
+    records = read_records(spark, {0: delivery}, header).where(is_whole)
     return records.select(*(without_null_tokens(name).alias(name) for name in header))
 
 
@@ -133,6 +137,17 @@ def write_feed(rows: DataFrame, path: str, delivery_column: str | None = None) -
     writer.options(**_DIALECT).csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
+def _paths(deliveries: Mapping[int, Delivery]) -> list[str]:
+    return [literal_path(delivery.path) for delivery in deliveries.values()]
+
+
+def _delivery_no(deliveries: Mapping[int, Delivery]) -> Column:
+    """The number of the delivery that is, or holds, the file being read."""
+    location = F.concat("_metadata.file_path", F.lit("/"))
+    numbers = (F.when(location.startswith(f"{delivery.uri}/"), number) for number, delivery in deliveries.items())
+    return F.coalesce(*numbers).alias("delivery_no")
+
+
 def _as_field(name: str, sql_type: str) -> Column:
     text = F.col(name).cast("string")
     return (F.initcap(text) if sql_type == "boolean" else text).alias(name)
@@ -142,7 +157,7 @@ def _delivery(files: FileSystem, name: str, path: str) -> Delivery:
     parts = sorted((entry for entry in files.entries(path) if not entry.is_folder), key=lambda part: part.name)
     listing = "\n".join(f"{part.name} {part.size} {part.modified}" for part in parts)
     fingerprint = hashlib.sha256(listing.encode()).hexdigest()
-    return Delivery(name, path, tuple(part.path for part in parts), fingerprint)
+    return Delivery(name, path, files.uri(path), tuple(part.path for part in parts), fingerprint)
 
 
 def _natural(name: str) -> tuple[list[str | int], str]:

@@ -32,7 +32,8 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = self._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path
         self._settings = spark._jsc.hadoopConfiguration()
         self._fs = self._path(root).getFileSystem(self._settings)
 
@@ -49,6 +50,17 @@ class FileSystem:
         )
         return [entry for entry in found if not entry.name.startswith(("_", "."))]
 
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths below a folder that match a glob pattern."""
+        found = self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
+        # Joined in the JVM, because fetching the paths one by one takes several calls each.
+        paths = self._jvm.scala.Predef.genericWrapArray(self._hadoop.fs.FileUtil.stat2Paths(found))
+        return paths.mkString("\n").splitlines()
+
+    def uri(self, path: str) -> str:
+        """The path as Spark spells it in `_metadata.file_path`."""
+        return self._path(self._fs.makeQualified(self._path(path)).toString()).toUri().toString()
+
     def size(self, path: str) -> int:
         """The bytes of all files below a path."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -56,7 +68,7 @@ class FileSystem:
     def first_line(self, path: str) -> str:
         """The first line that is not empty of a UTF-8 file, which may be compressed."""
         java_io, file = self._jvm.java.io, self._path(path)
-        codec = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(file)
+        codec = self._hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(file)
         stream = self._fs.open(file)
         try:
             if codec is not None:

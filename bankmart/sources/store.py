@@ -6,6 +6,7 @@ goes to a new numbered folder, which counts once Spark has marked it with `_SUCC
     stg_accounts/0000000001-full      the whole table
     stg_accounts/0000000002-append    rows with new keys
     stg_accounts/0000000003-upsert    rows that replace the earlier rows of their keys
+    stg_accounts/0000000004-merged    all changes since the full folder, in place of their folders
 
 A table is its latest full folder with the later ones applied. A write therefore costs as much as the
 rows that it brings, and an interrupted one changes nothing. A table may have one writer at a time.
@@ -25,11 +26,12 @@ from bankmart.schemas import Table
 from bankmart.sources.files import FileSystem, literal_path
 from bankmart.sources.scratch import scratch_path
 
-_FOLDER_NAME = re.compile(r"(\d{10})-(empty|full|append|upsert)(?:-batch(\d+))?")
-_WHOLE_TABLE = ("empty", "full")
+_FOLDER = re.compile(r".*/(\d{10})-(empty|full|append|upsert|merged)(?:-batch(\d+))?")
 
-# A table is rewritten as one folder when it has this many, or when its changes are this heavy.
-MAX_FOLDERS = 200
+# Changes are merged into one folder when they lie in more than this many.
+MAX_FOLDERS = 100
+
+# They are merged into the table itself when they weigh more than both of these.
 MAX_CHANGED_SHARE = 0.25
 NEGLIGIBLE_BYTES = 128 * 2**20
 
@@ -59,20 +61,11 @@ class TableStore:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
-        base, changes = _split(self._required(table))
+        base, changes = _split(self._current(table))
+        if not base:
+            raise FileNotFoundError(f"no table {table.name} in {self.root}")
         rows = self._scan(table, base).select(*table.columns)
-        if not changes:
-            return rows
-        changed = self._scan(table, changes)
-        if len(changes) > 1:
-            folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "-", 1)
-            newest_first = Window.partitionBy(*table.keys).orderBy(F.desc("_version"))
-            changed = (
-                changed.withColumn("_version", folder.cast("bigint"))
-                .withColumn("_age", F.rank().over(newest_first))
-                .where(F.col("_age") == 1)
-            )
-        return upsert(rows, changed.select(*table.columns), table.keys)
+        return upsert(rows, self._latest(table, changes), table.keys) if changes else rows
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.exists(table) else self._no_rows(table)
@@ -84,7 +77,7 @@ class TableStore:
 
     def replace(self, table: Table, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Makes `rows` the whole table and returns it as read back."""
-        if not self._has_batch(table, batch_id):
+        if batch_id is None or _is_new(batch_id, self._current(table)):
             self._write(table, rows, "full", batch_id)
         return self.read(table)
 
@@ -98,34 +91,36 @@ class TableStore:
 
     def compact(self, table: Table) -> None:
         """Rewrites the table as one folder, so that reading it no longer has to merge changes."""
-        self._write(table, self.read(table), "full", self._last_batch(table))
+        self._write(table, self.read(table), "full", _last_batch(self._current(table)))
 
     def superseded(self, table: Table) -> list[str]:
         """The folders that no new reader needs. They are left for a retention policy to remove."""
-        oldest_needed = self._required(table)[0].number
-        return [version.path for version in self._versions(table) if version.number < oldest_needed]
+        current = self._current(table)
+        latest = max((version.number for version in current), default=0)
+        return [old.path for old in self._versions(table, "*") if old.number < latest and old not in current]
 
     def _change(self, table: Table, rows: DataFrame, kind: str, batch_id: int | None) -> None:
         if table.partition_by:
             raise ValueError(f"{table.name} is partitioned and can only be replaced whole")
-        if self._has_batch(table, batch_id):
-            return
-        if all(version.kind == "empty" for version in self._current(table)):
+        current = self._current(table)
+        if all(version.kind == "empty" for version in current):
             self._write(table, rows, "full", batch_id)
-            return
-        self._write(table, rows, kind, batch_id)
-        if self._is_fragmented(table):
-            self.compact(table)
+        elif batch_id is None or _is_new(batch_id, current):
+            self._write(table, rows, kind, batch_id)
+            self._keep_cheap_to_read(table)
 
-    def _is_fragmented(self, table: Table) -> bool:
-        base, changes = _split(self._current(table))
-        if len(base) + len(changes) > MAX_FOLDERS:
-            return True
+    def _keep_cheap_to_read(self, table: Table) -> None:
+        current = self._current(table)
+        base, changes = _split(current)
         changed_bytes = self._bytes(changes)
-        return changed_bytes > NEGLIGIBLE_BYTES and changed_bytes > MAX_CHANGED_SHARE * self._bytes(base)
+        if changed_bytes > NEGLIGIBLE_BYTES and changed_bytes > MAX_CHANGED_SHARE * self._bytes(base):
+            self.compact(table)
+        elif len(current) > MAX_FOLDERS:
+            merged = self._latest(table, current[1:]).hint("rebalance")
+            self._write(table, merged, "merged", _last_batch(current))
 
     def _write(self, table: Table, rows: DataFrame, kind: str, batch_id: int | None) -> None:
-        number = max((version.number for version in self._versions(table)), default=0) + 1
+        number = max((version.number for version in self._versions(table, "*")), default=0) + 1
         folder = f"{number:010d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
         (
             table.conform(rows)
@@ -137,6 +132,20 @@ class TableStore:
         paths = (literal_path(version.path) for version in versions)
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
+    def _latest(self, table: Table, versions: list[_Version]) -> DataFrame:
+        """For each key, its rows in the last of these folders that has any."""
+        rows = self._scan(table, versions)
+        if len(versions) == 1:
+            return rows
+        folder_number = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "-", 1)
+        newest_first = Window.partitionBy(*table.keys).orderBy(F.desc("_version"))
+        return (
+            rows.withColumn("_version", folder_number.cast("bigint"))
+            .withColumn("_age", F.rank().over(newest_first))
+            .where(F.col("_age") == 1)
+            .select(*table.columns)
+        )
+
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = self.spark.range(1).selectExpr(*(f"NULL AS `{name}`" for name in table.columns))
         return table.conform(nulls).limit(0)
@@ -144,37 +153,17 @@ class TableStore:
     def _bytes(self, versions: list[_Version]) -> int:
         return sum(self._files.size(version.path) for version in versions)
 
-    def _has_batch(self, table: Table, batch_id: int | None) -> bool:
-        last = None if batch_id is None else self._last_batch(table)
-        return last is not None and batch_id <= last
-
-    def _last_batch(self, table: Table) -> int | None:
-        batch_ids = (version.batch_id for version in self._current(table))
-        return max((batch_id for batch_id in batch_ids if batch_id is not None), default=None)
-
-    def _versions(self, table: Table) -> list[_Version]:
-        """All of the table's folders, finished or not, oldest first."""
-        versions = []
-        for entry in self._files.entries(f"{self.root}/{table.name}"):
-            if match := _FOLDER_NAME.fullmatch(entry.name):
-                number, kind, batch_id = match.groups()
-                versions.append(_Version(entry.path, int(number), kind, int(batch_id) if batch_id else None))
-        return sorted(versions, key=lambda version: version.number)
+    def _versions(self, table: Table, pattern: str) -> list[_Version]:
+        paths = sorted(self._files.matching(f"{self.root}/{table.name}", pattern))
+        folders = filter(None, (_FOLDER.fullmatch(path.removesuffix("/_SUCCESS")) for path in paths))
+        return [_Version(found[0], int(found[1]), found[2], int(found[3]) if found[3] else None) for found in folders]
 
     def _current(self, table: Table) -> list[_Version]:
-        """The finished folders from the latest whole table on, oldest first."""
+        """The finished folders that make up the table, oldest first."""
         current = []
-        for version in reversed(self._versions(table)):
-            if self._files.exists(f"{version.path}/_SUCCESS"):
-                current.append(version)
-                if version.kind in _WHOLE_TABLE:
-                    break
-        return current[::-1]
-
-    def _required(self, table: Table) -> list[_Version]:
-        current = self._current(table)
-        if not current:
-            raise FileNotFoundError(f"no table {table.name} in {self.root}")
+        for version in self._versions(table, "*/_SUCCESS"):
+            still_needed = {"empty": 0, "full": 0, "merged": 1}.get(version.kind, len(current))
+            current[still_needed:] = [version]
         return current
 
 
@@ -185,5 +174,14 @@ def open_store(spark: SparkSession, folder: str | None = None) -> TableStore:
 
 def _split(versions: list[_Version]) -> tuple[list[_Version], list[_Version]]:
     """The folders that can simply be read together, and the later ones that have to be merged in."""
-    base = list(takewhile(lambda version: version.kind != "upsert", versions))
+    base = list(takewhile(lambda version: version.kind not in ("upsert", "merged"), versions))
     return base, versions[len(base) :]
+
+
+def _last_batch(versions: list[_Version]) -> int | None:
+    return max((version.batch_id for version in versions if version.batch_id is not None), default=None)
+
+
+def _is_new(batch_id: int, versions: list[_Version]) -> bool:
+    last = _last_batch(versions)
+    return last is None or batch_id > last

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bankmart.functions.banking import status_is, total
 from bankmart.functions.parsing import parse_date
 from bankmart.operators.frames import union_all
-from bankmart.operators.keyed import dedupe_by_key
+from bankmart.operators.keyed import dedupe_by_key, restrict_to_keys
 from bankmart.schemas import LINE_ARCHIVES, MONEY, MONEY_TOTAL, STG_TRANSACTIONS, Table
 from bankmart.session import run_together
 from bankmart.sources.archive import distinct_lines
@@ -56,7 +56,7 @@ def track_daily_totals(store: TableStore, lines: DataFrame, every: str | None =
 
 def _upsert_batch(store: TableStore, lines: DataFrame, batch_id: int) -> None:
     typed = typed_lines(lines.withColumn("as_delivered", F.struct("*")), STG_TRANSACTIONS)
-    winners = _newer_than_stored(_latest_good(typed.drop("as_delivered")), store.read_or_empty(LIVE_TRANSACTIONS))
+    winners = _winning_lines(store, LIVE_TRANSACTIONS, typed)
     reasons = F.array(
         F.when(F.col("transaction_id").isNull(), "transaction_id: null_key"),
         F.concat("invalid_columns", F.lit(": invalid_number")),
@@ -74,8 +74,7 @@ def _upsert_batch(store: TableStore, lines: DataFrame, batch_id: int) -> None:
 def _revise_totals(store: TableStore, lines: DataFrame, batch_id: int) -> None:
     counts_on = F.when(status_is(F.col("status"), "SUCCESS"), parse_date(F.col("transaction_date")))
     typed = typed_lines(lines, STG_TRANSACTIONS).withColumn("counts_on", counts_on)
-    latest = _latest_good(typed.select(*CONTRIBUTIONS.columns, "invalid_columns"))
-    winners = materialize(_newer_than_stored(latest, store.read_or_empty(CONTRIBUTIONS)), store.spark)
+    winners = _winning_lines(store, CONTRIBUTIONS, typed)
 
     def effect(contributions: DataFrame, sign: int) -> DataFrame:
         return contributions.where(F.col("counts_on").isNotNull()).select(
@@ -104,16 +103,11 @@ def _is_good() -> Column:
     return F.col("transaction_id").isNotNull() & F.col("invalid_columns").isNull()
 
 
-def _latest_good(typed: DataFrame) -> DataFrame:
-    return dedupe_by_key(typed.where(_is_good()), "transaction_id", list(_VERSION))
-
-
-def _newer_than_stored(latest: DataFrame, table_rows: DataFrame) -> DataFrame:
-    """The lines that outrank their transaction's row in a table, with that row as `stored`."""
-    # Narrowing the table to the batch's keys first lets Spark filter it in place instead of shuffling it.
-    stored = table_rows.join(latest, "transaction_id", "left_semi").select(
-        "transaction_id", F.struct(*table_rows.columns).alias("stored")
-    )
+def _winning_lines(store: TableStore, table: Table, typed: DataFrame) -> DataFrame:
+    """Each transaction's latest good line if it outranks the table's row, and that row as `stored`."""
+    good = typed.where(_is_good()).select(*table.columns)
+    latest = materialize(dedupe_by_key(good, table.key, list(_VERSION)), store.spark)
+    stored = restrict_to_keys(store.read_or_empty(table), latest, table.key)
     stored_version = F.struct(*(F.col(f"stored.{name}").alias(name) for name in _VERSION))
     is_newer = F.col("stored.delivery_no").isNull() | (F.struct(*_VERSION) > stored_version)
-    return latest.join(stored, "transaction_id", "left").where(is_newer)
+    return latest.join(stored.select(table.key, F.struct("*").alias("stored")), table.key, "left").where(is_newer)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bankmart.bank import Bank
 from bankmart.schemas import STG_LABELS, STG_TRANSACTIONS, Table
 from bankmart.sources.store import TableStore, open_store
-from bankmart.streaming import deliveries, monitors, sessions
+from bankmart.streaming import alerts, deliveries, monitors, sessions
 from bankmart.streaming.replay import replay
 
 
@@ -31,9 +31,9 @@ def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each transaction with a suspicious label, whichever of the two arrives first."""
     bank, store = Bank(spark, data_dir), open_store(spark)
-    query = partial(monitors.raise_fraud_alerts, customers=bank.customers, channels=bank.channels)
+    query = partial(alerts.raise_fraud_alerts, customers=bank.customers, channels=bank.channels)
     _replay(bank, store, query, STG_TRANSACTIONS, STG_LABELS)
-    return store.read_or_empty(monitors.FRAUD_ALERTS)
+    return store.read_or_empty(alerts.FRAUD_ALERTS)
 
 
 def stream_repeated_failures(spark: SparkSession, data_dir: str) -> DataFrame:

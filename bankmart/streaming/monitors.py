@@ -1,4 +1,4 @@
-"""Alerts and health figures kept from streams of staged transactions and fraud labels."""
+"""Failures by channel and by account, kept from the stream of staged transactions."""
 
 from functools import partial
 
@@ -6,31 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bankmart.functions.banking import failed, on_timeline, suspicious
+from bankmart.functions.banking import failed, on_timeline
 from bankmart.operators.frames import union_all
-from bankmart.schemas import MONEY, STG_LABELS, Table
+from bankmart.schemas import Table
 from bankmart.sources.scratch import materialize
 from bankmart.sources.store import TableStore
 from bankmart.streaming.runner import start_stream
-from bankmart.warehouse.transforms import typed_labels, typed_transactions
+from bankmart.warehouse.transforms import typed_transactions
 
 HEALTH_WINDOW = "24 hours"
 HEALTH_STEP = "6 hours"
 FAILURES_TO_REPORT = 3
 
-FRAUD_ALERTS = Table(
-    "live_fraud_alerts",
-    {
-        "transaction_id": "bigint",
-        "transaction_code": "string",
-        "full_name": "string",
-        "channel_name": "string",
-        "amount": MONEY,
-        "status": "string",
-        "fraud_type": "string",
-        "fraud_score": STG_LABELS.columns["fraud_score"],
-    },
-)
 CHANNEL_HEALTH = Table(
     "live_channel_health",
     {
@@ -63,37 +50,6 @@ REPEATED_FAILURES = Table(
 )
 
 
-def raise_fraud_alerts(
-    store: TableStore,
-    transactions: DataFrame,
-    labels: DataFrame,
-    *,
-    customers: DataFrame,
-    channels: DataFrame,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Appends to `FRAUD_ALERTS` as soon as both a transaction and a suspicious label for it have arrived.
-
-    The join's state holds the few columns that an alert shows, keyed by the unique transaction id. Names
-    are looked up afterwards, for the alerts alone.
-    """
-    postings = typed_transactions(transactions).select(
-        "transaction_id", "transaction_code", "customer_id", "channel_id", "amount", "status"
-    )
-    verdicts = typed_labels(labels).where(suspicious()).select("transaction_id", "fraud_type", "fraud_score")
-    matched = postings.dropna(subset=["customer_id", "channel_id"]).join(verdicts, "transaction_id")
-
-    def append_alerts(batch: DataFrame, batch_id: int) -> None:
-        alerts = (
-            materialize(batch, store.spark)
-            .join(channels.select("channel_id", "channel_name"), "channel_id")
-            .join(customers.select("customer_id", "full_name"), "customer_id")
-        )
-        store.append(FRAUD_ALERTS, alerts, batch_id)
-
-    return start_stream(matched, store, FRAUD_ALERTS, append_alerts, every)
-
-
 def watch_channel_health(store: TableStore, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
     """Maintains `CHANNEL_HEALTH`, each channel's failure rate over sliding windows of wall-clock time."""
     windows = (

@@ -1,7 +1,6 @@
 """Starting a stream whose micro-batches maintain stored tables."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,14 +9,6 @@ from bankmart.schemas import Table
 from bankmart.sources.files import literal_path
 from bankmart.sources.store import TableStore
 
-# State that is never evicted has to live on disk, and only its changes are worth uploading.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def watch_folder(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The stream of Parquet files with the table's columns that appear in a folder or below it."""
@@ -39,24 +30,10 @@ def start_stream(
     stop the last batch may come again, and `apply_batch` must then do no harm.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
+    return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/_checkpoints/{table.name}")
         .foreachBatch(apply_batch)
         .trigger(**trigger)
+        .start()
     )
-    with _state_on_disk(stream.sparkSession):
-        return writer.start()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fills in the state settings that the session lacks. A query copies them as it starts."""
-    lacking = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in lacking:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in lacking:
-            spark.conf.unset(name)

@@ -126,7 +126,7 @@ def transactions(
     ids: DataFrame,
     all_accounts: DataFrame,
     seed: int = DEFAULT_SEED,
-    channel_weights: Mapping[int, float] = CHANNEL_WEIGHTS,
+    channel_weights: Mapping[int, int] = CHANNEL_WEIGHTS,
 ) -> DataFrame:
     """An invented posting for each `transaction_id`, on one of the active accounts."""
     transaction_id, kind = F.col("transaction_id"), F.col("transaction_type")

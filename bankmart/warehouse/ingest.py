@@ -8,6 +8,7 @@ delivery and lets the next run start where this one ended.
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import takewhile
@@ -95,13 +96,13 @@ def _apply(store: TableStore, table: Table, deliveries: Sequence[Delivery]) -> l
             reasons[number] = [str(fault)]
 
     if headers:
-        paths = {number: deliveries[number].path for number in headers}
+        readable = {number: deliveries[number] for number in headers}
+        quoting_faults = csv_feeds.badly_quoted_files(csv_feeds.read_lines(store.spark, readable))
         lines, badly_quoted = run_together(
-            store.spark,
-            [lambda: _read_typed(store.spark, table, paths, headers), lambda: _badly_quoted(store.spark, paths)],
+            store.spark, [lambda: _read_typed(store.spark, table, readable, headers), quoting_faults.collect]
         )
-        for number in badly_quoted:
-            reasons[number].append("malformed quoting")
+        for fault in sorted(badly_quoted):
+            reasons[fault.delivery_no].append(f"malformed quoting in {fault.file}")
         for verdict in judge_deliveries(lines, table.key, [csv_feeds.RAGGED]).collect():
             rows_read[verdict.delivery_no] = verdict.rows_read
             faults = (f"{text}: {verdict[fault]}" for fault, text in _FAULTS.items() if verdict[fault])
@@ -125,24 +126,16 @@ def _checked_header(spark: SparkSession, delivery: Delivery, table: Table) -> li
 
 
 def _read_typed(
-    spark: SparkSession, table: Table, paths: Mapping[int, str], headers: Mapping[int, list[str]]
+    spark: SparkSession, table: Table, deliveries: Mapping[int, Delivery], headers: Mapping[int, list[str]]
 ) -> DataFrame:
     """Parses the files once, so that the rows that are stored are the ones that were validated."""
-    records = union_all(
-        csv_feeds.read_records(spark, path, headers[number]).withColumn("delivery_no", F.lit(number))
-        for number, path in paths.items()
-    )
+    by_header = defaultdict(dict)
+    for number, delivery in deliveries.items():
+        by_header[tuple(headers[number])][number] = delivery
+    records = union_all(csv_feeds.read_records(spark, alike, header) for header, alike in by_header.items())
     return materialize(typed_lines(records, table))
 
 
-def _badly_quoted(spark: SparkSession, paths: Mapping[int, str]) -> list[int]:
-    lines = union_all(
-        csv_feeds.read_lines(spark, path).withColumn("delivery_no", F.lit(number)) for number, path in paths.items()
-    )
-    faulty = csv_feeds.badly_quoted_files(lines).select("delivery_no").distinct()
-    return [row.delivery_no for row in faulty.collect()]
-
-
 def _resulting_rows(
     store: TableStore, table: Table, lines: DataFrame, headers: Mapping[int, list[str]]
 ) -> DataFrame:
