@@ -16,8 +16,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression slows down building wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Passes of a loop and micro-batches of a stream repeat their plans, and so can reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -1,0 +1,78 @@
+"""Invented data must be consistent, follow its weights, and not depend on partitioning."""
+
+from collections import Counter
+from datetime import date
+
+import pytest
+from pyspark.sql import functions as F
+
+from bankmart.functions.banking import DEBIT_TYPES
+from bankmart.schemas import STG_ACCOUNTS, STG_CUSTOMERS, STG_TRANSACTIONS
+from bankmart.synthetic import jobs, tables
+from tests.support import bag, read_export
+
+
+def assert_follows(values, weights, tolerance=0.01):
+    counts = Counter(values)
+    expected = {option: weight / sum(weights.values()) for option, weight in weights.items()}
+    assert {option: count / counts.total() for option, count in counts.items()} == pytest.approx(expected, abs=tolerance)
+
+
+def test_stand_in_customers_keep_their_keys_and_nothing_personal(spark, awkward_export):
+    real = {row["customer_id"]: row for row in read_export(awkward_export, STG_CUSTOMERS)}
+    for row in jobs.synthetic_customers(spark, awkward_export).toArrow().to_pylist():
+        original = real.pop(row["customer_id"])
+        assert row["branch_id"] == original["branch_id"]
+        assert all(row[name] not in (None, original[name]) for name in ("full_name", "birth_date", "email", "phone"))
+        assert 400 <= row["credit_score"] <= 900 and 3_000_000 <= row["estimated_salary"] <= 50_000_000
+    assert not real
+
+
+def test_customers_get_one_to_three_accounts_at_their_branch(spark, sample_export):
+    branch_of = {row["customer_id"]: row["branch_id"] for row in read_export(sample_export, STG_CUSTOMERS)}
+    rows = jobs.synthetic_accounts(spark, sample_export).toArrow().to_pylist()
+    held = Counter(row["customer_id"] for row in rows)
+
+    assert held.keys() == branch_of.keys() and len({row["account_id"] for row in rows}) == len(rows)
+    assert_follows(held.values(), tables.ACCOUNTS_PER_CUSTOMER_WEIGHTS, tolerance=0.05)
+    for row in rows:
+        assert row["branch_id"] == branch_of[row["customer_id"]]
+        assert row["product_name"] in tables.PRODUCTS[row["account_type"]]
+        assert (row["status"] == "CLOSED") == (row["close_date"] is not None)
+        assert row["open_date"] <= (row["close_date"] or date.max)
+
+
+def test_postings_fall_on_active_accounts_and_add_up(spark, sample_export):
+    accounts = read_export(sample_export, STG_ACCOUNTS)
+    active = {row["account_id"]: row for row in accounts if (row["status"] or "").upper() == "ACTIVE"}
+    rows = jobs.synthetic_transactions(spark, sample_export).toArrow().to_pylist()
+
+    assert len(rows) == len(read_export(sample_export, STG_TRANSACTIONS))
+    assert {row["account_id"] for row in rows} == active.keys()
+    assert_follows((row["transaction_at"].hour for row in rows), tables.HOUR_WEIGHTS)
+    assert_follows((row["transaction_type"] for row in rows), tables.TYPE_WEIGHTS)
+    assert_follows((row["channel_id"] for row in rows), tables.CHANNEL_WEIGHTS)
+    for row in rows:
+        assert row["customer_id"] == active[row["account_id"]]["customer_id"]
+        assert row["transaction_at"].date() == row["transaction_date"]
+        direction = -1 if row["transaction_type"] in DEBIT_TYPES else 1
+        assert row["balance_after"] == row["balance_before"] + direction * row["amount"]
+
+
+def test_labels_fall_on_a_small_share_of_the_successes(spark, sample_export):
+    staged = read_export(sample_export, STG_TRANSACTIONS)
+    successes = {row["transaction_id"] for row in staged if (row["status"] or "").upper() == "SUCCESS"}
+    rows = jobs.synthetic_fraud_labels(spark, sample_export).toArrow().to_pylist()
+
+    assert len(rows) / len(successes) == pytest.approx(0.012, abs=0.003)
+    assert {row["fraud_type"] for row in rows} == set(tables.FRAUD_TYPES)
+    assert all(row["transaction_id"] in successes and 70 <= 100 * row["fraud_score"] <= 99 for row in rows)
+
+
+def test_only_the_seed_changes_the_tables(spark):
+    def build(partitions: int, seed: int):
+        owners = spark.range(0, 200, numPartitions=partitions).select(F.col("id").alias("customer_id"), F.lit(1).alias("branch_id"))
+        ids = spark.range(0, 500, numPartitions=partitions).toDF("transaction_id")
+        return bag(tables.customers(owners, seed)), bag(tables.transactions(ids, tables.accounts(owners, seed), seed))
+
+    assert build(1, seed=1) == build(7, seed=1) != build(7, seed=2)
