@@ -64,7 +64,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _generate(arguments: argparse.Namespace) -> None:
-    generate_feeds(build_session(), arguments.feed_dir, arguments.customers, arguments.transactions, seed=arguments.seed)
+    spark = build_session()
+    generate_feeds(spark, arguments.feed_dir, arguments.customers, arguments.transactions, seed=arguments.seed)
 
 
 def _load(arguments: argparse.Namespace) -> int:

@@ -23,6 +23,11 @@ def fraud_loss_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.loss_summary(bank.transactions, bank.labels, bank.channels)
 
 
+def fraud_threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts, precision and recall of the delivered fraud score at each threshold, for tuning the watchlist."""
+    return review.threshold_tradeoff(Bank(spark, data_dir).labels)
+
+
 def fraud_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 1.2% sample of successful transactions, to be labelled by hand."""
     sample = review.review_sample(Bank(spark, data_dir).transactions)

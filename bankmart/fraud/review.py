@@ -1,9 +1,11 @@
 """Lists and summaries for the fraud desk."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.functions.banking import AMOUNT_BANDS, succeeded, total, total_or_zero
+from bankmart.functions.banking import AMOUNT_BANDS, ratio, succeeded, total, total_or_zero
 from bankmart.functions.dates import clock_seconds
 from bankmart.functions.draws import Draws
 from bankmart.operators.frames import join_groups
@@ -12,6 +14,7 @@ from bankmart.sources.scratch import materialize
 
 REVIEW_RATE = 0.012
 REVIEW_SEED = 42
+CANDIDATE_THRESHOLDS = [Decimal("0.05") * step for step in range(20)]
 
 
 def high_value_transactions(
@@ -67,6 +70,27 @@ def loss_summary(transactions: DataFrame, labels: DataFrame, channels: DataFrame
     return join_groups(totals, delays, groups, "left")
 
 
+def threshold_tradeoff(labels: DataFrame) -> DataFrame:
+    """For each threshold: the scored labels above it, the share of them that is fraud, and of all fraud."""
+    per_score = (
+        labels.where(F.col("fraud_score").isNotNull())
+        .groupBy("fraud_score")
+        .agg(F.count("*").alias("labels"), F.count_if("is_fraud").alias("frauds"))
+    )
+    is_above = F.col("fraud_score") > F.col("threshold")
+    alerts, confirmed = (F.sum(F.when(is_above, F.col(name)).otherwise(0)) for name in ("labels", "frauds"))
+    return (
+        per_score.withColumn("threshold", F.explode(F.lit(CANDIDATE_THRESHOLDS).cast("array<decimal(3,2)>")))
+        .groupBy("threshold")
+        .agg(
+            alerts.alias("alert_count"),
+            confirmed.alias("confirmed_count"),
+            ratio(confirmed, alerts).alias("precision"),
+            ratio(confirmed, F.sum("frauds")).alias("recall"),
+        )
+    )
+
+
 def review_sample(transactions: DataFrame, rate: float = REVIEW_RATE, seed: int = REVIEW_SEED) -> DataFrame:
     """A random sample of successful transactions. Being drawn depends only on the seed and the id."""
     return transactions.where(succeeded() & Draws(F.col("transaction_id"), seed).chance("review", rate))

@@ -52,8 +52,8 @@ def transfer_communities(transfers: DataFrame, labels: DataFrame, min_internal_s
     sizes = members.groupBy("community").agg(F.min("node").alias("community_id"), F.count("*").alias("community_size"))
     groups = materialize(sizes.join(traffic, "community"))
 
-    higher_scores = F.col("group_size") - F.col("smaller") - F.col("occurrences")
-    ranks = materialize(value_ranks(groups, [], "ring_score").select("ring_score", (higher_scores + 1).alias("ring_rank")))
+    rank = (F.col("group_size") - F.col("smaller") - F.col("occurrences") + 1).alias("ring_rank")
+    ranks = materialize(value_ranks(groups, [], "ring_score").select("ring_score", rank))
     return (
         members.withColumnRenamed("node", "account_id")
         .join(groups.join(ranks, "ring_score"), "community")

@@ -75,7 +75,8 @@ def behaviour_clusters(
     spreads = profiles.agg(*(F.stddev_pop(name).alias(name) for name in BEHAVIOUR_FEATURES)).first()
     if scaled := [F.col(name) / spreads[name] for name in BEHAVIOUR_FEATURES if spreads[name]]:
         points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-        assigned = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_no").fit(points).transform(points)
+        k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_no")
+        assigned = k_means.fit(points).transform(points)
     else:
         assigned = profiles.withColumn("cluster_no", F.lit(0))
     return assigned.select("customer_id", "segment", "cluster_no", *BEHAVIOUR_FEATURES)

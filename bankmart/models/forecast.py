@@ -39,6 +39,7 @@ def channel_volume_forecast(
     weight = F.pow(0.5, F.datediff(F.lit(last_day), day) / SHARE_HALF_LIFE_DAYS)
     weighted_total = expected.where(day <= last_day).agg(F.sum(weight * F.col("expected"))).scalar()
     recent = past.groupBy("channel_id").agg(F.sum(weight * F.col("volume")).alias("weighted_volume"))
+    share = ratio(F.col("weighted_volume"), weighted_total)
     return (
         channels.select("channel_id", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("days_ahead"))
         .withColumn("full_date", F.date_add(F.lit(last_day), "days_ahead"))
@@ -49,7 +50,7 @@ def channel_volume_forecast(
             "channel_id",
             day.alias("forecast_date"),
             F.zeroifnull("volume").alias("actual_count"),
-            F.coalesce(F.col("expected") * ratio(F.col("weighted_volume"), weighted_total), F.lit(0.0)).alias("forecast_count"),
+            F.zeroifnull(F.col("expected") * share).alias("forecast_count"),
         )
     )
 

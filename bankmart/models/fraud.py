@@ -1,4 +1,4 @@
-"""Models of fraud: its probability, its kind, and how unusual a transaction is without any labels.
+"""Models learned from fraud labels: the probability of fraud, and its kind.
 
 `history` is all transactions, from which each account's usual behaviour is taken. It needs no labels.
 """
@@ -50,38 +50,6 @@ def suggested_fraud_types(fact: DataFrame, history: DataFrame, first_scored_day:
     return suggested.select("transaction_id", "fraud_type", "predicted_type")
 
 
-def anomaly_scores(transactions: DataFrame) -> DataFrame:
-    """Scores each successful transaction on an account by how rare its traits are among all of them.
-
-    The model is one histogram per trait (Goldstein and Dengel, "Histogram-based Outlier Score", 2012). A
-    trait adds its surprise, minus the logarithm of its bin's share, less the trait's average surprise. So
-    0 is an ordinary score, and a trait that cannot be told changes nothing.
-    """
-    traits = {
-        "hour": F.col("hour"),
-        "route": F.col("route"),
-        **{
-            # Being smaller, slower or failing less than usual is no cause for alarm, so all of it is one bin.
-            name: F.when(F.col(name) < 0, 0).otherwise(F.floor(F.col(name) / bin_width)).cast("string")
-            for name, bin_width in {"amount_excess": 0.5, "pace": 0.25, "recent_failures": 0.25}.items()
-        },
-    }
-    scored = transactions.where(succeeded() & F.col("account_id").isNotNull())
-    binned = materialize(with_behaviour(scored, transactions).withColumns(traits).select("transaction_id", "account_id", *traits))
-
-    counts = materialize(binned.unpivot([], list(traits), "trait", "bin").dropna().groupBy("trait", "bin").count())
-    count = F.col("count")
-    typical = counts.groupBy("trait").agg((F.sum(count * F.log(count)) / F.sum(count)).alias("mean_log_count"))
-    surprises = materialize(
-        counts.join(typical, "trait").select("trait", "bin", (F.col("mean_log_count") - F.log(count)).alias("surprise"))
-    )
-    for name in traits:
-        of_trait = surprises.where(F.col("trait") == name).drop("trait").toDF(name, f"{name}_surprise")
-        binned = binned.join(of_trait, name, "left")
-    score = sum(F.zeroifnull(f"{name}_surprise") for name in traits)
-    return binned.select("transaction_id", "account_id", score.alias("anomaly_score"))
-
-
 def _split_at(first_scored_day: date, described: DataFrame, answer: str) -> tuple[DataFrame, DataFrame]:
     """The features and answers of the rows before a day, and of the others."""
     rows = materialize(described.select("transaction_id", "booking_date", answer, *FEATURES))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmart.bank import Bank
-from bankmart.models import customers, forecast, fraud
+from bankmart.models import anomaly, customers, forecast, fraud
 from bankmart.schemas import STG_LABELS
 from bankmart.sources.scratch import scratch_path
 from bankmart.warehouse.transforms import with_labels
@@ -34,7 +34,7 @@ def fraud_type_model(spark: SparkSession, data_dir: str, cut_off: date = TRAININ
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each successful transaction is, learned without labels, to catch fraud of new kinds."""
     bank = Bank(spark, data_dir)
-    scores = with_labels(fraud.anomaly_scores(bank.transactions), bank.read(STG_LABELS))
+    scores = with_labels(anomaly.anomaly_scores(bank.transactions), bank.read(STG_LABELS))
     return scores.select("transaction_id", "account_id", "is_fraud", "anomaly_score")
 
 

@@ -2,17 +2,23 @@
 WITH cells(table_name, key_value, column_name, v) AS (
   FROM (UNPIVOT (SELECT 'stg_branches' AS t, branch_id AS k, COLUMNS(*)::VARCHAR FROM stg_branches)
     ON COLUMNS(* EXCLUDE (t, k)))
-  UNION ALL FROM (UNPIVOT (SELECT 'stg_channels' AS t, channel_id AS k, COLUMNS(*)::VARCHAR FROM stg_channels)
+  UNION ALL
+  FROM (UNPIVOT (SELECT 'stg_channels' AS t, channel_id AS k, COLUMNS(*)::VARCHAR FROM stg_channels)
     ON COLUMNS(* EXCLUDE (t, k)))
-  UNION ALL FROM (UNPIVOT (SELECT 'stg_dim_date' AS t, date_id AS k, COLUMNS(*)::VARCHAR FROM stg_dim_date)
+  UNION ALL
+  FROM (UNPIVOT (SELECT 'stg_dim_date' AS t, date_id AS k, COLUMNS(*)::VARCHAR FROM stg_dim_date)
     ON COLUMNS(* EXCLUDE (t, k)))
-  UNION ALL FROM (UNPIVOT (SELECT 'stg_customers' AS t, customer_id AS k, COLUMNS(*)::VARCHAR FROM stg_customers)
+  UNION ALL
+  FROM (UNPIVOT (SELECT 'stg_customers' AS t, customer_id AS k, COLUMNS(*)::VARCHAR FROM stg_customers)
     ON COLUMNS(* EXCLUDE (t, k)))
-  UNION ALL FROM (UNPIVOT (SELECT 'stg_accounts' AS t, account_id AS k, COLUMNS(*)::VARCHAR FROM stg_accounts)
+  UNION ALL
+  FROM (UNPIVOT (SELECT 'stg_accounts' AS t, account_id AS k, COLUMNS(*)::VARCHAR FROM stg_accounts)
     ON COLUMNS(* EXCLUDE (t, k)))
-  UNION ALL FROM (UNPIVOT (SELECT 'stg_transactions' AS t, transaction_id AS k, COLUMNS(*)::VARCHAR FROM stg_transactions)
+  UNION ALL
+  FROM (UNPIVOT (SELECT 'stg_transactions' AS t, transaction_id AS k, COLUMNS(*)::VARCHAR FROM stg_transactions)
     ON COLUMNS(* EXCLUDE (t, k)))
-  UNION ALL FROM (UNPIVOT (SELECT 'stg_fraud_labels' AS t, transaction_id AS k, fraud_type FROM stg_fraud_labels)
+  UNION ALL
+  FROM (UNPIVOT (SELECT 'stg_fraud_labels' AS t, transaction_id AS k, fraud_type FROM stg_fraud_labels)
     ON fraud_type)
 ), limits(most, names) AS (VALUES
   (1, ['gender']), (5, ['currency']), (10, ['branch_type', 'status']),

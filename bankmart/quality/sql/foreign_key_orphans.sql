@@ -1,19 +1,11 @@
 -- The staged foreign keys without a staged parent.
--- uses: load_fact_transaction
-WITH links(table_name, key_value, column_name, missing_value) AS (
-  UNPIVOT (
-    SELECT 'stg_customers' AS table_name, customer_id AS key_value, branch_id FROM stg_customers
-    UNION ALL BY NAME
-    SELECT 'stg_accounts' AS table_name, account_id AS key_value, customer_id, branch_id FROM stg_accounts
-    UNION ALL BY NAME
-    SELECT 'stg_transactions' AS table_name, transaction_id AS key_value,
-      account_id, customer_id, branch_id, channel_id, date_id FROM load_fact_transaction
-  ) ON account_id, customer_id, branch_id, channel_id, date_id
-), parents(column_name, missing_value) AS (
+-- uses: foreign_key_links
+WITH parents(column_name, parent_key) AS (
   SELECT 'branch_id', branch_id FROM stg_branches
   UNION ALL SELECT 'customer_id', customer_id FROM stg_customers
   UNION ALL SELECT 'account_id', account_id FROM stg_accounts
   UNION ALL SELECT 'channel_id', channel_id FROM stg_channels
   UNION ALL SELECT 'date_id', date_id FROM stg_dim_date
 )
-SELECT * FROM links ANTI JOIN parents USING (column_name, missing_value)
+SELECT table_name, key_value, column_name, parent_key AS missing_value
+FROM foreign_key_links ANTI JOIN parents USING (column_name, parent_key)

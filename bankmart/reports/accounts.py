@@ -84,6 +84,25 @@ def product_daily_balances(transactions: DataFrame, accounts: DataFrame, dates:
     )
 
 
+def currency_flows(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Successful money in and out per booking month and account currency, which gross turnover mixes.
+
+    Postings on unknown accounts have a null currency.
+    """
+    debit, amount = is_debit(F.col("transaction_type")), F.col("amount")
+    per_account = (
+        transactions.where(succeeded() & F.col("booking_date").isNotNull())
+        .groupBy("account_id", F.trunc("booking_date", "month").alias("month_start"))
+        .agg(total(F.when(~debit, amount)).alias("inflow"), total(F.when(debit, amount)).alias("outflow"))
+    )
+    return (
+        per_account.join(accounts, "account_id", "left")
+        .groupBy("month_start", "currency")
+        .agg(total_or_zero("inflow").alias("inflow"), total_or_zero("outflow").alias("outflow"))
+        .withColumn("net_flow", (F.col("inflow") - F.col("outflow")).cast(MONEY_TOTAL))
+    )
+
+
 def dormant_accounts(
     accounts: DataFrame, transactions: DataFrame, as_of: date, min_idle_days: int = 365
 ) -> DataFrame:

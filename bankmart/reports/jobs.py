@@ -140,6 +140,12 @@ def product_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.product_daily_balances(bank.transactions, bank.accounts, bank.dates)
 
 
+def currency_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money in, money out and their difference per month and currency."""
+    bank = Bank(spark, data_dir)
+    return accounts.currency_flows(bank.transactions, bank.accounts)
+
+
 def dormant_accounts(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The accounts that are marked active but have been idle for a year."""
     bank = Bank(spark, data_dir)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +19,7 @@ class Table:
     columns: Mapping[str, str]
     key_width: int = 1
     partition_by: tuple[str, ...] = ()
+    defaults: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def keys(self) -> list[str]:
@@ -35,10 +36,14 @@ class Table:
         return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Selects the declared columns in order and in their types. A value that does not fit fails."""
-        return rows.selectExpr(
-            *(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in self.columns.items())
-        )
+        """Selects the declared columns in order and in their types. A value that does not fit fails.
+
+        A column may be left out only if `defaults` has an SQL value for it.
+        """
+        values = {**self.defaults, **{name: f"`{name}`" for name in rows.columns}}
+        if missing := self.columns.keys() - values.keys():
+            raise ValueError(f"rows for {self.name} lack {', '.join(sorted(missing))}")
+        return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
 
 def _text(*names: str) -> dict[str, str]:
@@ -201,6 +206,7 @@ FACT = Table(
         "amount_segment": "string",
         "is_success": "boolean",
     },
+    defaults={"is_fraud": "false"},
 )
 
 # Each warehouse table and the staging table that gives it its rows, parents first.

@@ -23,7 +23,7 @@ from bankmart.sources.files import FileSystem, literal_path
 
 RAGGED = "_ragged"
 _RAW_RECORD = "_raw_record"
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_FIELD}"|[^",][^,]*+|)'

@@ -5,7 +5,7 @@ goes to a new numbered folder, which counts once Spark has marked it with `_SUCC
 
     stg_accounts/0000000001-full      the whole table
     stg_accounts/0000000002-append    rows with new keys
-    stg_accounts/0000000003-upsert    rows that replace the earlier rows of their keys
+    stg_accounts/0000000003-upsert    rows that replace or delete the earlier rows of their keys
     stg_accounts/0000000004-merged    all changes since the full folder, in place of their folders
 
 A table is its latest full folder with the later ones applied. A write therefore costs as much as the
@@ -18,15 +18,15 @@ import re
 from dataclasses import dataclass
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankmart.operators.keyed import upsert
 from bankmart.schemas import Table
 from bankmart.sources.files import FileSystem, literal_path
 from bankmart.sources.scratch import scratch_path
 
 _FOLDER = re.compile(r".*/(\d{10})-(empty|full|append|upsert|merged)(?:-batch(\d+))?")
+_DELETED = "_deleted"
 
 # Changes are merged into one folder when they lie in more than this many.
 MAX_FOLDERS = 100
@@ -65,7 +65,10 @@ class TableStore:
         if not base:
             raise FileNotFoundError(f"no table {table.name} in {self.root}")
         rows = self._scan(table, base).select(*table.columns)
-        return upsert(rows, self._latest(table, changes), table.keys) if changes else rows
+        if not changes:
+            return rows
+        latest = self._latest(table, changes)
+        return rows.join(latest, table.keys, "left_anti").unionByName(_surviving(latest))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.exists(table) else self._no_rows(table)
@@ -85,8 +88,10 @@ class TableStore:
         """Adds rows whose keys the caller knows to be new."""
         self._change(table, rows, "append", batch_id)
 
-    def upsert(self, table: Table, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Puts `rows` in the place of all stored rows that share a key with one of them."""
+    def upsert(self, table: Table, rows: DataFrame, batch_id: int | None = None, deletes: Column | None = None) -> None:
+        """Inserts or overwrites rows by key. A row on which `deletes` is true removes its key instead."""
+        if deletes is not None:
+            rows = rows.withColumn(_DELETED, F.when(deletes, True))
         self._change(table, rows, "upsert", batch_id)
 
     def compact(self, table: Table) -> None:
@@ -104,7 +109,7 @@ class TableStore:
             raise ValueError(f"{table.name} is partitioned and can only be replaced whole")
         current = self._current(table)
         if all(version.kind == "empty" for version in current):
-            self._write(table, rows, "full", batch_id)
+            self._write(table, _surviving(rows), "full", batch_id)
         elif batch_id is None or _is_new(batch_id, current):
             self._write(table, rows, kind, batch_id)
             self._keep_cheap_to_read(table)
@@ -123,7 +128,8 @@ class TableStore:
         number = max((version.number for version in self._versions(table, "*")), default=0) + 1
         folder = f"{number:010d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
         (
-            table.conform(rows)
+            (_change_layout(table) if _DELETED in rows.columns else table)
+            .conform(rows)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(f"{self.root}/{table.name}/{folder}", partitionBy=list(table.partition_by) or None)
         )
@@ -133,17 +139,17 @@ class TableStore:
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
     def _latest(self, table: Table, versions: list[_Version]) -> DataFrame:
-        """For each key, its rows in the last of these folders that has any."""
-        rows = self._scan(table, versions)
+        """For each key, its change in the last of these folders that has one."""
+        rows = self._scan(_change_layout(table), versions)
         if len(versions) == 1:
             return rows
         folder_number = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "-", 1)
         newest_first = Window.partitionBy(*table.keys).orderBy(F.desc("_version"))
         return (
             rows.withColumn("_version", folder_number.cast("bigint"))
-            .withColumn("_age", F.rank().over(newest_first))
+            .withColumn("_age", F.row_number().over(newest_first))
             .where(F.col("_age") == 1)
-            .select(*table.columns)
+            .select(*rows.columns)
         )
 
     def _no_rows(self, table: Table) -> DataFrame:
@@ -172,12 +178,21 @@ def open_store(spark: SparkSession, folder: str | None = None) -> TableStore:
     return TableStore(spark, folder or scratch_path(spark, "warehouse"))
 
 
+def _change_layout(table: Table) -> Table:
+    """The table's columns and a mark that is null except on the key of a deleted row."""
+    return Table(table.name, {**table.columns, _DELETED: "boolean"}, table.key_width)
+
+
 def _split(versions: list[_Version]) -> tuple[list[_Version], list[_Version]]:
     """The folders that can simply be read together, and the later ones that have to be merged in."""
     base = list(takewhile(lambda version: version.kind not in ("upsert", "merged"), versions))
     return base, versions[len(base) :]
 
 
+def _surviving(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(_DELETED).isNull()).drop(_DELETED) if _DELETED in rows.columns else rows
+
+
 def _last_batch(versions: list[_Version]) -> int | None:
     return max((version.batch_id for version in versions if version.batch_id is not None), default=None)
 

@@ -27,7 +27,14 @@ def _table(name: str, *columns: str) -> Table:
 SEEN_POSTINGS = _table("live_alert_postings", "transaction_code", "customer_id", "channel_id", "amount", "status")
 SEEN_VERDICTS = _table("live_alert_verdicts", "fraud_type", "fraud_score")
 FRAUD_ALERTS = _table(
-    "live_fraud_alerts", "transaction_code", "full_name", "channel_name", "amount", "status", "fraud_type", "fraud_score"
+    "live_fraud_alerts",
+    "transaction_code",
+    "full_name",
+    "channel_name",
+    "amount",
+    "status",
+    "fraud_type",
+    "fraud_score",
 )
 
 

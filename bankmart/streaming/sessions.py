@@ -4,9 +4,10 @@ Spark's `session_window` needs a watermark, which would drop late rows, and sort
 in one task. So sessions are merged here as intervals, in a stored table.
 """
 
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +21,6 @@ from bankmart.warehouse.transforms import typed_transactions
 
 IDLE_SECONDS = 1_800
 
-# Keyed by account alone, so that an upsert also removes the sessions that a late row has joined together.
 SESSIONS = Table(
     "live_account_sessions",
     {
@@ -31,6 +31,7 @@ SESSIONS = Table(
         "failed_count": "bigint",
         "tx_value": MONEY_TOTAL,
     },
+    key_width=2,
 )
 
 
@@ -46,6 +47,7 @@ def track_sessions(store: TableStore, transactions: DataFrame, every: str | None
             F.lit(1).alias("tx_count"),
             F.when(failed(), 1).otherwise(0).alias("failed_count"),
             F.col("amount").alias("tx_value"),
+            F.lit(True).alias("is_new"),
         )
     )
     return start_stream(single_postings, store, SESSIONS, partial(_merge_batch, store), every)
@@ -54,30 +56,40 @@ def track_sessions(store: TableStore, transactions: DataFrame, every: str | None
 def _merge_batch(store: TableStore, postings: DataFrame, batch_id: int) -> None:
     # Postings within one fixed half hour always share a session. Combining them ahead of the shuffle
     # leaves the busiest account with 48 intervals a day.
-    half_hour = F.floor(clock_seconds(F.col("session_start")) / IDLE_SECONDS)
-    arrived = materialize(_combine(postings.withColumn("part", half_hour)), store.spark)
-    stored = store.read_or_empty(SESSIONS).join(arrived, "account_id", "left_semi")
+    half_hour = F.floor(clock_seconds(F.col("session_start")) / IDLE_SECONDS).alias("half_hour")
+    arrived = materialize(_combine(postings, half_hour).drop("half_hour"), store.spark)
+    stored = _within_reach(store.read_or_empty(SESSIONS), arrived).withColumn("is_new", F.lit(False))
 
-    in_order = Window.partitionBy("account_id").orderBy("session_start")
+    start = F.col("session_start")
+    in_order = Window.partitionBy("account_id").orderBy(start, "is_new")
     busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    sessions = (
+    absorbed_start = F.when(F.col("continues") & ~F.col("is_new"), start)
+    intervals = (
         arrived.unionByName(stored)
-        .withColumn("pause", clock_seconds(F.col("session_start")) - clock_seconds(busy_until))
-        .withColumn("part", F.count_if(F.col("pause") > IDLE_SECONDS).over(in_order))
+        .withColumn("continues", clock_seconds(start) - clock_seconds(busy_until) <= IDLE_SECONDS)
+        .withColumn("part", F.count_if(~F.col("continues")).over(in_order))
+        # A stored session that now continues another is counted into that one, and also deletes its old row.
+        .withColumn("obsolete_start", F.explode(F.array_distinct(F.array(F.lit(None), absorbed_start))))
     )
-    store.upsert(SESSIONS, _combine(sessions), batch_id)
+    is_obsolete = F.col("obsolete_start").isNotNull()
+    changes = _combine(intervals, "part", "obsolete_start").where(F.col("is_new") | is_obsolete)
+    store.upsert(SESSIONS, changes, batch_id, deletes=is_obsolete)
 
 
-def _combine(intervals: DataFrame) -> DataFrame:
-    """One interval for each account and `part`."""
-    return (
-        intervals.groupBy("account_id", "part")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("tx_count").alias("tx_count"),
-            F.sum("failed_count").alias("failed_count"),
-            total("tx_value").alias("tx_value"),
-        )
-        .drop("part")
+def _within_reach(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored sessions that the arrivals could touch. Older ones are skipped by the scan."""
+    (earliest,) = arrived.agg(F.min("session_start").cast("string")).first()
+    is_recent = F.col("session_end") >= F.lit(earliest).cast("timestamp_ntz") - timedelta(seconds=IDLE_SECONDS)
+    return stored.where(is_recent).join(arrived, "account_id", "left_semi")
+
+
+def _combine(intervals: DataFrame, *groups: Column | str) -> DataFrame:
+    """One interval for each account and group."""
+    return intervals.groupBy("account_id", *groups).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("tx_count").alias("tx_count"),
+        F.sum("failed_count").alias("failed_count"),
+        total("tx_value").alias("tx_value"),
+        F.bool_or("is_new").alias("is_new"),
     )

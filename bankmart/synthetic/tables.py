@@ -97,7 +97,9 @@ def accounts(owners: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     held = Draws(F.col("customer_id"), seed).weighted("accounts held", ACCOUNTS_PER_CUSTOMER_WEIGHTS)
     first_id = F.col("place") * max(ACCOUNTS_PER_CUSTOMER_WEIGHTS) + 1
     draws = Draws(F.col("account_id"), seed)
-    products = F.coalesce(*(F.when(F.col("account_type") == kind, F.lit(list(names))) for kind, names in PRODUCTS.items()))
+    products = F.coalesce(
+        *(F.when(F.col("account_type") == kind, F.lit(list(names))) for kind, names in PRODUCTS.items())
+    )
     is_closed = draws.chance("closed", 0.05)
     return (
         _with_place(owners.select("customer_id", "branch_id"), "customer_id")
@@ -132,6 +134,7 @@ def transactions(
     transaction_id, kind = F.col("transaction_id"), F.col("transaction_type")
     draws = Draws(transaction_id, seed)
     active = all_accounts.where(banking.status_is(F.col("status"), "ACTIVE"))
+    pool = active.select("account_id", "customer_id", "branch_id")
     time_of_day = F.make_dt_interval(hours=draws.weighted("hour", HOUR_WEIGHTS), secs=draws.integer("second", 0, 3_599))
     amount = (
         F.when(kind.endswith("_TUNAI"), draws.choice("amount", CASH_AMOUNTS))
@@ -139,7 +142,7 @@ def transactions(
         .otherwise(draws.integer("amount", 50_000, 10_000_000))
     )
     return (
-        draw_rows(ids.select(transaction_id), active.select("account_id", "customer_id", "branch_id"), "account_id", draws)
+        draw_rows(ids.select(transaction_id), pool, "account_id", draws)
         .withColumns(
             {
                 "transaction_code": banking.transaction_code(transaction_id),

@@ -21,7 +21,7 @@ from bankmart.sources.store import open_store
 from bankmart.warehouse import calendar, history, incremental, transforms
 from bankmart.warehouse.deliveries import ArchivedFeed
 from bankmart.warehouse.ingest import ingest_feed
-from bankmart.warehouse.load import load_unchecked
+from bankmart.warehouse.load import load_unchecked, preview_quarantine
 from bankmart.warehouse.restore import restore_feeds
 
 CUSTOMER_HISTORY = Table(
@@ -109,6 +109,11 @@ def load_fact_transaction(spark: SparkSession, data_dir: str, output_dir: str |
     return _load(spark, data_dir, output_dir, schemas.FACT)
 
 
+def quarantine_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a warehouse run would quarantine, counted by table and reason, cascades included."""
+    return preview_quarantine(Bank(spark, data_dir).read)
+
+
 def fact_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The fact rows that delivered transactions and labels insert or update, merged into the stored fact."""
     bank, store = Bank(spark, data_dir), open_store(spark, output_dir)

@@ -13,6 +13,7 @@ from bankmart.operators.frames import union_all
 from bankmart.quality import constraints
 from bankmart.schemas import FACT, PARENTS, STAGED_IN, STG_LABELS, Table
 from bankmart.session import run_together
+from bankmart.sources.scratch import materialize
 from bankmart.sources.store import TableStore
 from bankmart.warehouse.transforms import ReadTable, derive
 
@@ -68,8 +69,22 @@ def load_checked(store: TableStore, table: Table, as_of: date, *, strict: bool =
     quarantined = store.replace(quarantine_table(table), faulty_rows(staged, table, store.read))
     if strict and not quarantined.isEmpty():
         raise ConstraintViolation(f"{table.name} is refused; see {quarantine_table(table).name}")
-    sound = staged.where(F.col(table.key).isNotNull()).join(quarantined, table.key, "left_anti")
-    store.replace(table, derive(table, sound, store.read, as_of))
+    store.replace(table, derive(table, _without(staged, quarantined, table.key), store.read, as_of))
+
+
+def preview_quarantine(read_staging: ReadTable) -> DataFrame:
+    """How many rows the checked loads would keep out of each table for each reason, without loading any."""
+    loadable, reasons = {}, []
+
+    def read(table: Table) -> DataFrame:
+        return loadable[table] if table in loadable else read_staging(table)
+
+    for table, source in STAGED_IN.items():
+        staged = read_staging(source)
+        faulty = materialize(faulty_rows(staged, table, read).select(table.key, "reasons"))
+        loadable[table] = _without(staged, faulty, table.key)
+        reasons.append(faulty.select(F.lit(table.name).alias("table_name"), F.explode("reasons").alias("reason")))
+    return union_all(reasons).groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))
 
 
 def faulty_rows(staged: DataFrame, table: Table, read: ReadTable) -> DataFrame:
@@ -117,3 +132,7 @@ def append_batch(store: TableStore, table: Table, batch: DataFrame) -> AppendOut
     elif outcome.rows_offered:
         store.append(table, batch)
     return outcome
+
+
+def _without(staged: DataFrame, faulty: DataFrame, key: str) -> DataFrame:
+    return staged.where(F.col(key).isNotNull()).join(faulty, key, "left_anti")

@@ -8,11 +8,12 @@ from bankmart import schemas
 ACCOUNT_IDS = (-7, 0, 1, 1, 1, 1, 1, 2, 3, 4, 5, 2**62)
 CUSTOMER_IDS = (-(2**63), -3, 0, *range(1, 57), 2**63 - 1)
 FLAGS = ("True", "true", "TRUE", "False", "false", "yes", "1", " true", "")
+DATES = ("2020-02-29", "2023-02-28", "2024-03-10", "2025-02-28", "2025-03-01", "2027-03-01", "0001-01-01")
 BAD_DATES = ("2023-02-29", "0000-01-01", "2024", "2024-3-05", "2024-03-05 ", "2024-03-05\n", "٢٠٢٤-٠٣-٠٥", "", "NA")
 BAD_TIMES = ("2024-03-05 24:00:00", "2024-03-05T10:00:00", "2024-03-05 10:00:60", "2024-03-05 10:00:00.0", "2024-03-05")
 NAMES = (
-    "Ana Lim", " ana  LIM ", "Anna Lim", "Ana Lém", "Ana Li", "An Lin", "Bo", "B", "", "  ", "NA", "Zoë 😀 Tan", "Zoe Tan",
-    'Lee, "Jo"\r\nSr\\', "#1", "x" * 101, "x" * 50 + "y" + "x" * 51,
+    "Ana Lim", " ana  LIM ", "Anna Lim", "Ana Lém", "Ana Li", "An Lin", "Bo", "B", "", "  ", "NA",
+    "Zoë 😀 Tan", "Zoe Tan", 'Lee, "Jo"\r\nSr\\', "#1", "x" * 101, "x" * 50 + "y" + "x" * 51,
 )
 # Bursts start here: at a change of clocks, of year and of month, and far outside the calendar.
 BURST_STARTS = (
@@ -21,6 +22,7 @@ BURST_STARTS = (
     datetime(2025, 6, 30, 12), datetime(2025, 12, 3, 12), datetime(2026, 2, 28, 23), datetime(1969, 12, 31, 23, 55),
     datetime(1582, 10, 9), datetime(9999, 1, 1),
 )
+RECEIVED_AT = datetime(2025, 1, 8, 2)
 PAUSES = (0, 0, 0, 1, 59, 60, 61, 120, 599, 600, 601, 1_799, 1_800, 1_801, 86_399, 86_400)
 
 
@@ -52,8 +54,7 @@ def _sometimes(rng: random.Random, usual: object, odd: tuple) -> object:
 
 
 def _date(rng: random.Random) -> str:
-    usual = rng.choice(("2020-02-29", "2023-02-28", "2024-03-10", "2025-02-28", "2025-03-01", "2027-03-01", "0001-01-01"))
-    return _sometimes(rng, usual, BAD_DATES)
+    return _sometimes(rng, rng.choice(DATES), BAD_DATES)
 
 
 def _branch(rng: random.Random, key: int) -> dict:
@@ -83,6 +84,7 @@ def _day(rng: random.Random, day: date) -> dict:
 
 
 def _customer(rng: random.Random, key: int) -> dict:
+    salaries = ("4999999.9950", "15000000", "-0.005")
     return {
         "customer_id": key,
         "customer_code": _sometimes(rng, f"CST{key:06d}", ("cst000001", "")),
@@ -96,7 +98,7 @@ def _customer(rng: random.Random, key: int) -> dict:
         "branch_id": rng.randrange(7),
         "is_active": rng.choice(FLAGS),
         "credit_score": rng.choice((579, 580, 669, 670, 740, 799, 800)),
-        "estimated_salary": _sometimes(rng, rng.choice(("4999999.9950", "15000000", "-0.005")), ("9999999999999.9950",)),
+        "estimated_salary": _sometimes(rng, rng.choice(salaries), ("9999999999999.9950",)),
     }
 
 
@@ -156,6 +158,14 @@ def _label(rng: random.Random, key: int) -> dict:
     }
 
 
+def _spelt(rng: random.Random, number: object, sql_type: str) -> str | None:
+    """The number as delivered text, or now and then another valid spelling of any number."""
+    if rng.random() < 0.2:
+        fractions = () if sql_type == "int" else ("1.5E+0", ".5", "5.", "-0.00005")
+        return rng.choice((" +7 ", "007", "N/A", "", *fractions))
+    return None if number is None else str(number)
+
+
 def _delivered_lines(rng: random.Random, feed: str, staged: list[dict]) -> list[dict]:
     """Seven deliveries: number 3 repeats a key, 4 lacks one and 9 has invalid numbers."""
     table, lines = schemas.FEEDS[feed], []
@@ -166,10 +176,7 @@ def _delivered_lines(rng: random.Random, feed: str, staged: list[dict]) -> list[
         for key in rng.sample(keys, 12):
             unchanged = [row for row in staged if row[table.key] == key]
             row = _with_nulls(rng, rng.choice([*unchanged, rng.choice(staged)])) | {table.key: key}
-            for name in numbers:
-                odd = (" +7 ", "007", "N/A", "") + (("1.5E+0", ".5", "5.", "-0.00005") if name != "credit_score" else ())
-                row[name] = rng.choice(odd) if rng.random() < 0.2 else row[name] if row[name] is None else str(row[name])
-            rows.append(row)
+            rows.append(row | {name: _spelt(rng, row[name], table.columns[name]) for name in numbers})
         if delivery_no == 3:
             rows.append(rows[0])
         if delivery_no == 4:
@@ -178,7 +185,7 @@ def _delivered_lines(rng: random.Random, feed: str, staged: list[dict]) -> list[
             for row, text in zip(rows, ("12,5", "1" * 24, "1e40", "7.0.0", " ", "\t7", "1e", "٧", "Infinity")):
                 row[rng.choice(numbers)] = text
         for row in rows:
-            arrival = {"line_id": rng.getrandbits(40), "delivery_no": delivery_no, "received_at": datetime(2025, 1, 8, 2)}
+            arrival = {"line_id": rng.getrandbits(40), "delivery_no": delivery_no, "received_at": RECEIVED_AT}
             lines += [arrival | row] * rng.choice((1, 1, 1, 3))
     rng.shuffle(lines)
     return lines
@@ -202,6 +209,6 @@ def _delivered_files() -> list[dict]:
         ("dim_date", 3, "l", "date_id,year\n19700102\n"),
     ]
     return [
-        {"file_path": path, "feed": feed, "delivery_no": number, "received_at": datetime(2025, 1, 8), "content": text}
+        {"file_path": path, "feed": feed, "delivery_no": number, "received_at": RECEIVED_AT, "content": text}
         for feed, number, path, text in files
     ]

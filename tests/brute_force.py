@@ -67,7 +67,10 @@ def through_csv(export: str) -> duckdb.DuckDBPyConnection:
     """A database with an export's staging tables as they arrive by CSV, which turns null tokens into null."""
     connection = duckdb.connect()
     for table in schemas.STAGING_TABLES:
-        rows = ({name: value for name, value in row.items() if value not in NULL_TOKENS} for row in read_export(export, table))
+        rows = (
+            {name: value for name, value in row.items() if value not in NULL_TOKENS}
+            for row in read_export(export, table)
+        )
         connection.register(table.name, arrow_table(table, rows))
     return connection
 

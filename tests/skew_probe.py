@@ -1,0 +1,62 @@
+"""Runs jobs as a cluster would have to, and prints for each how many shuffled rows its busiest task read.
+
+Nothing may be broadcast and partitions are not merged, as if every table were large. It is a program of its
+own because it needs a session with an event log: `python -m tests.skew_probe EXPORT SCRATCH JOB...`.
+"""
+
+import json
+import sys
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
+from bankmart.catalog import all_jobs
+from bankmart.session import build_session
+
+AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.crossJoin.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    # A third of the rows is hundreds of times a cluster's median partition, but only a few times this one's.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+}
+
+
+def busiest_tasks(export: str, scratch: str, names: list[str]) -> Counter:
+    events = Path(scratch, "events")
+    events.mkdir()
+    logged = {
+        "spark.checkpoint.dir": f"{scratch}/shared",
+        "spark.driver.memory": "6g",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(events),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+    }
+    spark = build_session("local[8]", AS_IF_LARGE | logged)
+    spark.sparkContext.setLogLevel("OFF")
+
+    def run(name: str) -> None:
+        spark.sparkContext.setLocalProperty("probed.job", name)
+        all_jobs()[name](spark, export).write.format("noop").mode("append").save()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(run, names))
+    spark.stop()
+
+    job_of_stage, busiest = {}, Counter()
+    with next(events.glob("local-*")).open() as log:
+        for event in map(json.loads, log):
+            if event["Event"] == "SparkListenerStageSubmitted":
+                job_of_stage[event["Stage Info"]["Stage ID"]] = event["Properties"].get("probed.job")
+            elif "Task Metrics" in event:
+                name = job_of_stage[event["Stage ID"]]
+                busiest[name] = max(busiest[name], event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+    return busiest
+
+
+if __name__ == "__main__":
+    print(json.dumps(busiest_tasks(sys.argv[1], sys.argv[2], sys.argv[3:])))

@@ -91,7 +91,7 @@ def assert_matches_sql(result: DataFrame | pa.Table, connection: duckdb.DuckDBPy
     """Names, types and rows must agree. Only floating-point values may differ, in their last digits."""
     found = result.toArrow() if isinstance(result, DataFrame) else result
     expected = connection.sql(statement).to_arrow_table()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
 
     def exact_part(row: tuple) -> str:
         return repr([value for value in row if not isinstance(value, float)])

@@ -17,7 +17,8 @@ def test_invented_feeds_load_strictly_and_reports_on_the_warehouse_are_right(spa
     assert main(["load", feeds, warehouse, "--strict", "--as-of", "2026-02-28"]) == 0
 
     capsys.readouterr()
-    main(["sql", "SELECT concat('rows=', count(*)) FROM fact_transaction JOIN dim_accounts USING (account_id)", warehouse])
+    statement = "SELECT concat('rows=', count(*)) FROM fact_transaction JOIN dim_accounts USING (account_id)"
+    main(["sql", statement, warehouse])
     assert "rows=3000" in capsys.readouterr().out
 
     export = write_export(tmp_path / "export")

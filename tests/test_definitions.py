@@ -24,7 +24,12 @@ def test_job_matches_its_definition_on_awkward_rows(spark, spread_out, awkward_e
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_copes_with_empty_tables(spark, empty_export, name):
-    rows_regardless = {"warehouse_first_load": 13, "dashboard_refresh": 8, "report_reconciliation": 15, "approx_column_profile": 47}
+    rows_regardless = {
+        "warehouse_first_load": 13,
+        "dashboard_refresh": 8,
+        "report_reconciliation": 15,
+        "approx_column_profile": 47,
+    }
     result = JOBS[name](spark, empty_export).toArrow()
     assert result.num_rows == rows_regardless.get(name, 0)
     if has_definition(name):

@@ -59,7 +59,9 @@ def test_column_profile(spark, export):
 
 
 def test_amount_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, export):
-    exact = "SELECT transaction_type, channel_id, list(amount ORDER BY amount) FROM successes WHERE amount IS NOT NULL GROUP BY ALL"
+    exact = """
+        SELECT transaction_type, channel_id, list(amount ORDER BY amount)
+        FROM successes WHERE amount IS NOT NULL GROUP BY ALL"""
     groups = {(kind, channel): amounts for kind, channel, amounts in exactly(export, exact)}
     for kind, channel, size, *estimates in tuples(jobs.approx_amount_quantiles(spark, export)):
         amounts = groups.pop((kind, channel))
@@ -89,5 +91,6 @@ def test_being_sampled_depends_only_on_the_seed_and_the_id(spark, sample_export)
         return {key for (key,) in tuples(review_sample(rows, **options).select("transaction_id"))}
 
     everything = drawn(transactions)
-    assert drawn(transactions.repartition(5).where("transaction_id > 9000")) == {key for key in everything if key > 9000}
+    reordered_part = transactions.repartition(5).where("transaction_id > 9000")
+    assert drawn(reordered_part) == {key for key in everything if key > 9000}
     assert drawn(transactions, seed=43) != everything

@@ -29,7 +29,11 @@ def test_a_burst_window_includes_both_ends_and_spans_midnight(spark, tmp_path):
     assert sorted(tuples(alerts)) == [(3, 5), (4, 5), (5, 5)]
 
 
-@pytest.mark.parametrize("history", ["F" * 200 + "S" + "FFS" + "FFPF", "S" + "F" * 99 + "S" * 99 + "FFFS" * 20 + "F" * 60])
+@pytest.mark.parametrize(
+    "history",
+    ["F" * 200 + "S" + "FFS" + "FFPF", "S" + "F" * 99 + "S" * 99 + "FFFS" * 20 + "F" * 60],
+    ids=["one long streak", "streaks of many lengths"],
+)
 def test_a_streak_may_span_many_slices(spark, spread_out, tmp_path, history):
     statuses = {"F": "FAILED", "S": "SUCCESS", "P": "PENDING"}
     rows = [posting(key, status=statuses[letter], amount=key) for key, letter in enumerate(history)]
@@ -67,8 +71,11 @@ def test_the_circle_with_most_fraud_ranks_first(spark, tmp_path):
 
     found = jobs.transfer_communities(spark, export)
 
-    assert sorted(tuples(found.select("account_id", "community_id"))) == [(key, key // 10 * 10) for circle in circles for key in circle]
-    figures = found.select("community_id", "community_size", "transfer_count", "fraud_transfers", "internal_share", "ring_rank")
+    members = [(account, circle[0]) for circle in circles for account in circle]
+    assert sorted(tuples(found.select("account_id", "community_id"))) == members
+    figures = found.select(
+        "community_id", "community_size", "transfer_count", "fraud_transfers", "internal_share", "ring_rank"
+    )
     assert sorted(set(tuples(figures))) == [
         (10, 5, 21, 1, 40 / 41, 2),
         (20, 5, 22, 0, 40 / 42, 3),

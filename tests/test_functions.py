@@ -35,7 +35,8 @@ def test_only_exact_real_times_parse(check):
 
 
 def test_only_true_is_true(check):
-    check(parsing.parse_flag, "string", {"True": True, "TRUE": True} | dict.fromkeys(("yes", "1", " true", None), False))
+    others = dict.fromkeys(("yes", "1", " true", None), False)
+    check(parsing.parse_flag, "string", {"True": True, "TRUE": True} | others)
 
 
 def test_integers(check):
@@ -45,8 +46,8 @@ def test_integers(check):
 
 
 def test_decimals_round_half_away_from_zero_and_must_fit(check):
-    valid = {"1.005": "1.01", "-1.005": "-1.01", "1.5E+2": "150", ".5": "0.5", "5.": "5", "999.994": "999.99", "5e-3": "0.01"}
-    valid |= {"1e-999999999": "0", "0e99": "0", "0." + "3" * 60: "0.33", "0" * 50 + "1": "1"}
+    valid = {"1.005": "1.01", "-1.005": "-1.01", "1.5E+2": "150", ".5": "0.5", "5.": "5", "999.994": "999.99"}
+    valid |= {"5e-3": "0.01", "1e-999999999": "0", "0e99": "0", "0." + "3" * 60: "0.33", "0" * 50 + "1": "1"}
     invalid = ("999.995", "1e999999999", "12,5", "NaN", "1e", ".", "1d")
     cases = {text: Decimal(value) for text, value in valid.items()} | dict.fromkeys(invalid)
     check(lambda text: parsing.parse_number(text, "decimal(5,2)"), "string", cases)
@@ -84,11 +85,11 @@ def test_calendar_functions_ignore_the_time_zone(spark, check, zone):
 
 def test_bands_exclude_their_upper_bound_and_put_null_on_top(check):
     credit = {579: "Poor", 580: "Fair", 670: "Good", 740: "Very Good", 800: "Exceptional", None: "Exceptional"}
-    salary = {4_999_999: "Low", 5_000_000: "Lower Middle", 15_000_000: "Middle", 30_000_000: "Upper Middle", None: "High"}
+    salary = {4_999_999: "Low", 5_000_000: "Lower Middle", 15_000_000: "Middle", 30_000_000: "Upper Middle"}
     tenure = {-1: "New (<1y)", 1: "Growing (1-3y)", 3: "Established (3-7y)", 7: "Loyal (7y+)", None: "Loyal (7y+)"}
     amount = {99_999: "Micro", 100_000: "Small", 1_000_000: "Medium", 5_000_000: "Large", None: "Very Large"}
     check(banking.credit_score_segment, "int", credit)
-    check(banking.salary_segment, "int", salary | {50_000_000: "High"})
+    check(banking.salary_segment, "int", salary | {50_000_000: "High", None: "High"})
     check(banking.tenure_segment, "int", tenure)
     check(banking.amount_segment, "int", amount | {20_000_000: "Very Large"})
 

@@ -104,7 +104,8 @@ def test_the_files_of_a_folder_are_one_delivery(store, feed_dir, deliver):
         deliver(f"accounts/{name}/one.csv", "account_id\n2\n")
         deliver(f"accounts/{name}/two.csv", second_file)
     receipts = ingest_feed(store, str(feed_dir), "accounts")
-    assert [receipt.reasons for receipt in receipts] == [[], ["keys on several lines: 1"], ["the files have different headers"]]
+    reasons = [receipt.reasons for receipt in receipts]
+    assert reasons == [[], ["keys on several lines: 1"], ["the files have different headers"]]
     assert staged(store) == [(1,), (2,), (3,)]
 
 
@@ -143,7 +144,8 @@ def test_any_text_survives_a_round_trip_and_other_csv_readers_agree(spark, tmp_p
 
 def test_feeds_spell_flags_dates_money_and_null_plainly(spark, tmp_path):
     row = (True, False, date(999, 1, 2), Decimal("1E+6"), None)
-    write_feed(spark.createDataFrame([row], "a boolean, b boolean, c date, d decimal(15,2), e int").coalesce(1), str(tmp_path / "feed"))
+    rows = spark.createDataFrame([row], "a boolean, b boolean, c date, d decimal(15,2), e int")
+    write_feed(rows.coalesce(1), str(tmp_path / "feed"))
     (part,) = (tmp_path / "feed").glob("*.csv")
     assert part.read_text() == "a,b,c,d,e\nTrue,False,0999-01-02,1000000.00,\n"
 

@@ -34,7 +34,8 @@ def test_fraud_scores_rank_well_are_calibrated_and_ignore_later_labels(spark, sa
     assert area_under_roc(scored.is_fraud, scored.fraud_probability) > 0.85
     assert 0.7 < scored.fraud_probability.mean() / scored.is_fraud.mean() < 1.4
 
-    earlier_labels = "FROM stg_fraud_labels SEMI JOIN (FROM stg_transactions WHERE transaction_date < '2025') USING (transaction_id)"
+    earlier_labels = """FROM stg_fraud_labels
+                        SEMI JOIN (FROM stg_transactions WHERE transaction_date < '2025') USING (transaction_id)"""
     blind = results(jobs.fraud_score_model, spark, altered(sample_export, tmp_path, stg_fraud_labels=earlier_labels))
     assert not blind.is_fraud.any()
     np.testing.assert_allclose(blind.fraud_probability, scored.fraud_probability, rtol=1e-6)
@@ -64,7 +65,8 @@ def test_churn_is_predicted_from_the_past_alone(spark, sample_export, tmp_path):
     scored = results(jobs.customer_churn_model, spark, sample_export)
     assert area_under_roc(scored.churned, scored.churn_probability) > 0.78
 
-    past = altered(sample_export, tmp_path, stg_transactions="FROM stg_transactions WHERE transaction_date < '2025-07-01'")
+    earlier = "FROM stg_transactions WHERE transaction_date < '2025-07-01'"
+    past = altered(sample_export, tmp_path, stg_transactions=earlier)
     blind = results(jobs.customer_churn_model, spark, past)
     assert blind.churned.all()
     np.testing.assert_allclose(blind.churn_probability, scored.churn_probability, rtol=1e-6)
@@ -93,7 +95,8 @@ def test_the_forecast_beats_repeating_last_week_and_ignores_the_future(spark, sa
     error = ((forecast.actual_count - forecast.forecast_count) ** 2).sum()
     assert error < 0.5 * ((forecast.actual_count - repeated) ** 2).sum()
 
-    past = altered(sample_export, tmp_path, stg_transactions="FROM stg_transactions WHERE transaction_date <= '2025-12-03'")
+    earlier = "FROM stg_transactions WHERE transaction_date <= '2025-12-03'"
+    past = altered(sample_export, tmp_path, stg_transactions=earlier)
     blind = results(jobs.channel_volume_forecast, spark, past, key_width=2)
     np.testing.assert_allclose(blind.forecast_count, forecast.forecast_count, rtol=1e-6)
 

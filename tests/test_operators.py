@@ -95,7 +95,8 @@ def test_near_pairs_misses_nothing_at_any_length(spark):
         for pair in itertools.combinations(texts, 2)
         if (distance := edit_distance(*pair)) <= 2
     ]
-    frame = spark.createDataFrame([(number, *row) for number, row in enumerate(rows)], "id long, block int, text string")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    frame = spark.createDataFrame(numbered, "id long, block int, text string")
     assert bag(similarity.near_pairs(frame)) == bag(expected)
 
 
@@ -143,7 +144,8 @@ def test_nearest_sources_agree_within_tasks_and_across_the_cluster(spark, local_
 
 def test_communities_recover_cliques_that_a_hub_ties_together(spark):
     cliques = [range(start, start + 6) for start in range(10, 130, 10)]
-    edges = [pair for clique in cliques for pair in (*itertools.combinations(clique, 2), (0, clique[0]), (0, clique[1]))]
+    edges = [pair for clique in cliques for pair in itertools.combinations(clique, 2)]
+    edges += [(0, node) for clique in cliques for node in clique[:2]]
     members = defaultdict(set)
     for node, community in tuples(find_communities(spark.createDataFrame(edges, "a long, b long"))):
         members[community].add(node)

@@ -31,7 +31,9 @@ def test_the_watchlist_threshold_is_strict_and_unscored_fraud_comes_first(spark,
     export = write_export(
         tmp_path,
         stg_transactions=[posting(key, transaction_code=str(key)) for key in labels],
-        stg_fraud_labels=[{"transaction_id": key, "is_fraud": flag, "fraud_score": score} for key, (flag, score) in labels.items()],
+        stg_fraud_labels=[
+            {"transaction_id": key, "is_fraud": flag, "fraud_score": score} for key, (flag, score) in labels.items()
+        ],
         stg_customers=[{"customer_id": 1}],
         stg_channels=[{"channel_id": 1}],
     )
@@ -74,7 +76,7 @@ def test_statements_are_stored_by_month(spark, tmp_path):
     assert months == {"month_start=2024-02-01", "month_start=2024-03-01"}
 
 
-def test_saved_dashboard_datasets_equal_the_reports_and_replace_earlier_ones(spark, sample_export, awkward_export, tmp_path):
+def test_saved_datasets_equal_the_reports_and_replace_earlier_ones(spark, sample_export, awkward_export, tmp_path):
     for export in (sample_export, awkward_export):
         datasets = refresh_datasets(Bank(spark, export), TableStore(spark, tmp_path))
         assert sorted(datasets) == sorted(folder.name for folder in tmp_path.iterdir()) and len(datasets) == 8

@@ -1,3 +1,4 @@
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -41,6 +42,15 @@ def test_create_makes_an_empty_table_and_leaves_an_existing_one_alone(store, not
     assert stored(store) == [(1, "a")]
 
 
+def test_rows_are_conformed_to_the_declared_layout(spark):
+    columns = {"id": "bigint", "price": "decimal(4,2)", "is_old": "boolean"}
+    table = Table("prices", columns, defaults={"is_old": "false"})
+    rows = spark.sql("SELECT 1.005 AS price, 'x' AS extra, 7 AS id")
+    assert tuples(table.conform(rows)) == [(7, Decimal("1.01"), False)]
+    with pytest.raises(ValueError, match="lack price"):
+        table.conform(spark.range(1))
+
+
 def test_later_writes_win_with_nulls_too(store, notes):
     store.replace(NOTES, notes((1, "a"), (2, "b")))
     earlier = store.read(NOTES)
@@ -51,11 +61,14 @@ def test_later_writes_win_with_nulls_too(store, notes):
     assert sorted(tuples(earlier)) == [(1, "a"), (2, "b")]
 
 
-def test_an_upsert_replaces_all_rows_of_a_key(store, notes):
-    store.replace(NOTES, notes((1, "a"), (1, "b"), (2, "c")))
-    store.upsert(NOTES, notes((1, "d"), (1, "e"), (1, "f")))
-    store.upsert(NOTES, notes((1, "g"), (1, "h")))
-    assert stored(store) == [(1, "g"), (1, "h"), (2, "c")]
+@pytest.mark.parametrize("max_folders", [1, 100])
+def test_a_deleted_key_stays_away_until_it_is_written_again(store, notes, monkeypatch, max_folders):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", max_folders)
+    store.upsert(NOTES, notes((1, "a"), (2, "b"), (9, None)), deletes=F.isnull("note"))
+    store.upsert(NOTES, notes((1, None), (2, None), (3, "c")), deletes=F.isnull("note"))
+    assert stored(store) == [(3, "c")]
+    store.append(NOTES, notes((2, "d")))
+    assert stored(store) == [(2, "d"), (3, "c")]
 
 
 def test_a_table_can_be_replaced_by_a_query_on_itself(store, notes):

@@ -4,7 +4,6 @@ from collections import Counter
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from bankmart.functions.banking import DEBIT_TYPES
 from bankmart.schemas import STG_ACCOUNTS, STG_CUSTOMERS, STG_TRANSACTIONS
@@ -15,7 +14,8 @@ from tests.support import bag, read_export
 def assert_follows(values, weights, tolerance=0.01):
     counts = Counter(values)
     expected = {option: weight / sum(weights.values()) for option, weight in weights.items()}
-    assert {option: count / counts.total() for option, count in counts.items()} == pytest.approx(expected, abs=tolerance)
+    shares = {option: count / counts.total() for option, count in counts.items()}
+    assert shares == pytest.approx(expected, abs=tolerance)
 
 
 def test_stand_in_customers_keep_their_keys_and_nothing_personal(spark, awkward_export):
@@ -71,7 +71,7 @@ def test_labels_fall_on_a_small_share_of_the_successes(spark, sample_export):
 
 def test_only_the_seed_changes_the_tables(spark):
     def build(partitions: int, seed: int):
-        owners = spark.range(0, 200, numPartitions=partitions).select(F.col("id").alias("customer_id"), F.lit(1).alias("branch_id"))
+        owners = spark.range(0, 200, numPartitions=partitions).selectExpr("id AS customer_id", "1 AS branch_id")
         ids = spark.range(0, 500, numPartitions=partitions).toDF("transaction_id")
         return bag(tables.customers(owners, seed)), bag(tables.transactions(ids, tables.accounts(owners, seed), seed))
 

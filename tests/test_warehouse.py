@@ -32,7 +32,8 @@ def test_every_table_loads_after_its_parents():
 
 
 def test_a_first_load_stores_or_quarantines_every_row(spark, awkward_export, tmp_path):
-    summary = {name: rest for name, *rest in tuples(plan_jobs.warehouse_first_load(spark, awkward_export, str(tmp_path)))}
+    loaded = plan_jobs.warehouse_first_load(spark, awkward_export, str(tmp_path))
+    summary = {name: figures for name, *figures in tuples(loaded)}
 
     expected = with_star_schema(through_csv(awkward_export))
     assert_tables_match(TableStore(spark, tmp_path), expected)
@@ -117,7 +118,8 @@ def test_a_run_without_its_feed_folder_fails_before_writing(spark, tmp_path):
 
 def test_null_and_repeated_staging_keys_are_quarantined(spark, tmp_path):
     store = TableStore(spark, tmp_path)
-    store.replace(schemas.STG_BRANCHES, frame(spark, schemas.STG_BRANCHES, [{"branch_id": key} for key in (1, 2, 2, None)]))
+    branches = [{"branch_id": key} for key in (1, 2, 2, None)]
+    store.replace(schemas.STG_BRANCHES, frame(spark, schemas.STG_BRANCHES, branches))
     load_checked(store, DIM_BRANCHES, REPORTING_DATE)
     assert tuples(store.read(DIM_BRANCHES).select("branch_id")) == [(1,)]
     reasons = store.read(quarantine_table(DIM_BRANCHES)).select("branch_id", F.explode("reasons"))
