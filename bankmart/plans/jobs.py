@@ -10,7 +10,7 @@ from bankmart.bank import REPORTING_DATE, Bank
 from bankmart.plans import dashboard
 from bankmart.plans.warehouse_run import load_summary, run_warehouse
 from bankmart.session import run_together
-from bankmart.sources.csv_feeds import write_feed
+from bankmart.sources.csv_feeds import export_table
 from bankmart.sources.scratch import scratch_path
 from bankmart.sources.store import open_store
 from bankmart.warehouse.restore import restore_feeds
@@ -31,7 +31,7 @@ def warehouse_first_load(
     """Rows loaded and quarantined per table, when staging is sent as CSV feeds to an empty warehouse."""
     bank, store, feed_dir = Bank(spark, data_dir), open_store(spark, output_dir), scratch_path(spark, "feeds")
     exports = (
-        partial(write_feed, bank.read(table), f"{feed_dir}/{feed}.csv") for feed, table in schemas.FEEDS.items()
+        partial(export_table, bank.read(table), f"{feed_dir}/{feed}.csv") for feed, table in schemas.FEEDS.items()
     )
     run_together(spark, exports)
     run_warehouse(spark, feed_dir, store.root, as_of)

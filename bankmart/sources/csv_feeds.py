@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from bankmart.functions.parsing import matches, without_null_tokens
 from bankmart.sources.files import FileSystem, literal_path
 
+MIN_ROWS_PER_FILE, MAX_ROWS_PER_FILE = 20_000, 1_000_000
+
 RAGGED = "_ragged"
 _RAW_RECORD = "_raw_record"
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "encoding": "UTF-8"}
@@ -127,14 +129,24 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return records.select(*(without_null_tokens(name).alias(name) for name in header))
 
 
-def write_feed(rows: DataFrame, path: str, delivery_column: str | None = None) -> None:
+def write_feed(
+    rows: DataFrame, path: str, delivery_column: str | None = None, rows_per_file: int = MAX_ROWS_PER_FILE
+) -> None:
     """Writes a new folder of CSV files: flags as `True` and `False`, null as an empty field.
 
     With `delivery_column`, each of its values becomes a delivery of its own inside the folder.
     """
     fields = rows.select(*(_as_field(name, sql_type) for name, sql_type in rows.dtypes))
-    writer = fields.write.partitionBy(delivery_column) if delivery_column else fields.write
-    writer.options(**_DIALECT).csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer = fields.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
+    if delivery_column:
+        writer = writer.partitionBy(delivery_column)
+    writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def export_table(stored_rows: DataFrame, path: str) -> None:
+    """Writes a table that is cheap to count as a feed with a file for every core that will read it."""
+    rows_per_core = stored_rows.count() // stored_rows.sparkSession.sparkContext.defaultParallelism + 1
+    write_feed(stored_rows, path, rows_per_file=min(max(rows_per_core, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE))
 
 
 def _paths(deliveries: Mapping[int, Delivery]) -> list[str]:
@@ -143,9 +155,13 @@ def _paths(deliveries: Mapping[int, Delivery]) -> list[str]:
 
 def _delivery_no(deliveries: Mapping[int, Delivery]) -> Column:
     """The number of the delivery that is, or holds, the file being read."""
-    location = F.concat("_metadata.file_path", F.lit("/"))
-    numbers = (F.when(location.startswith(f"{delivery.uri}/"), number) for number, delivery in deliveries.items())
-    return F.coalesce(*numbers).alias("delivery_no")
+    file = F.col("_metadata.file_path")
+    numbers = (
+        F.when(file.startswith(f"{delivery.uri}/") | (file == delivery.uri), number)
+        for number, delivery in deliveries.items()
+    )
+    stray_file = F.raise_error(F.concat(file, F.lit(" belongs to no delivery")))
+    return F.coalesce(*numbers, stray_file).alias("delivery_no")
 
 
 def _as_field(name: str, sql_type: str) -> Column:
