@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.functions.draws import Draws
-from bankmart.sources.scratch import materialize
+from bankmart.sources.scratch import Scratch, materialize
 
 
 def find_communities(edges: DataFrame, levels: int = 3, passes_per_level: int = 4, seed: int = 0) -> DataFrame:
@@ -21,7 +21,9 @@ def find_communities(edges: DataFrame, levels: int = 3, passes_per_level: int =
 
     membership = None
     for level in range(1, levels + 1):
-        assigned = _settle(arcs, total_weight, passes_per_level, Draws(F.col("node"), seed + level))
+        with Scratch(edges.sparkSession) as scratch:
+            draws = Draws(F.col("node"), seed + level)
+            assigned = materialize(_settle(arcs, total_weight, passes_per_level, draws, scratch))
         membership = assigned if membership is None else _to_communities(membership, "community", assigned)
         if level < levels:
             merged = _to_communities(_to_communities(arcs, "node", assigned), "neighbour", assigned)
@@ -29,11 +31,11 @@ def find_communities(edges: DataFrame, levels: int = 3, passes_per_level: int =
     return membership.select("node", "community")
 
 
-def _settle(arcs: DataFrame, total_weight: int, passes: int, draws: Draws) -> DataFrame:
+def _settle(arcs: DataFrame, total_weight: int, passes: int, draws: Draws, scratch: Scratch) -> DataFrame:
     """Lets nodes move between communities. Only a random half may in a pass, or neighbours would just swap."""
-    degrees = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("degree")))
+    degrees = scratch.materialize(arcs.groupBy("node").agg(F.sum("weight").alias("degree")))
     # A weightless arc to itself makes staying put one of a node's options.
-    options = materialize(
+    options = scratch.materialize(
         arcs.where("node != neighbour")
         .join(degrees, "node")
         .unionByName(degrees.withColumns({"neighbour": F.col("node"), "weight": F.lit(0)}))
@@ -46,9 +48,10 @@ def _settle(arcs: DataFrame, total_weight: int, passes: int, draws: Draws) -> Da
     volumes = degrees.toDF("community", "volume")
     for turn in range(passes):
         if turn:
-            volumes = materialize(assigned.groupBy("community").agg(F.sum(degree).alias("volume")))
+            assigned = scratch.materialize(assigned)
+            volumes = scratch.materialize(assigned.groupBy("community").agg(F.sum(degree).alias("volume")))
         neighbours = assigned.join(volumes, "community").selectExpr("node AS neighbour", "community", "volume")
-        assigned = materialize(
+        assigned = (
             options.where(is_staying | draws.chance(f"turn {turn}", 0.5))
             .join(neighbours, "neighbour")
             .groupBy("node", degree, "community")

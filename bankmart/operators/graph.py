@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bankmart.operators import partition_graph
 from bankmart.operators.frames import union_all
-from bankmart.sources.scratch import materialize
+from bankmart.sources.scratch import Scratch, materialize
 
 # A component with more memberships than this is never handed to a single task.
 MAX_LOCAL_MEMBERSHIPS = 50_000
@@ -29,20 +29,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     higher end, never by the centre of a star.
     """
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent"))
-    while True:
-        combined = links.mapInArrow(partition_graph.stars, _LINKS).repartition("node")
-        links = materialize(combined.mapInArrow(partition_graph.stars, _LINKS))
-        lowest = materialize(
-            links.groupBy("node").agg(F.min("parent").alias("lowest"), F.max("parent").alias("highest"))
-        )
-        grandparents = lowest.select(F.col("node").alias("parent"), F.col("lowest").alias("grandparent"))
-        has_two_parents = lowest.where("lowest < highest").select("node")
-        has_grandparent = links.join(grandparents, "parent", "left_semi").select("node")
-        if has_two_parents.union(has_grandparent).isEmpty():
-            return lowest.select("node", F.col("lowest").alias("component"))
-        links = links.join(grandparents, "parent", "left").select(
-            "node", F.coalesce("grandparent", "parent").alias("parent")
-        )
+    with Scratch(edges.sparkSession) as scratch:
+        while True:
+            combined = links.mapInArrow(partition_graph.stars, _LINKS).repartition("node")
+            links = scratch.materialize(combined.mapInArrow(partition_graph.stars, _LINKS))
+            parents = scratch.materialize(
+                links.groupBy("node").agg(F.min("parent").alias("lowest"), F.max("parent").alias("highest"))
+            )
+            grandparents = parents.selectExpr("node AS parent", "lowest AS grandparent")
+            has_two_parents = parents.where("lowest < highest").select("node")
+            has_grandparent = links.join(grandparents, "parent", "left_semi").select("node")
+            if has_two_parents.union(has_grandparent).isEmpty():
+                return materialize(parents.selectExpr("node", "lowest AS component"))
+            links = links.join(grandparents, "parent", "left").select(
+                "node", F.coalesce("grandparent", "parent").alias("parent")
+            )
 
 
 def linked_memberships(memberships: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Estimates from sketches, which have a fixed size however many rows a group holds."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,14 +59,16 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
 def busiest_accounts(transactions: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The accounts with more than `min_share` of all transactions, found without counting every account.
 
-    A frequent-items sketch names at most `2 / min_share` candidates and misses no busy account. A second
-    scan counts the candidates alone, which weeds out the false ones and makes the counts exact.
+    A frequent-items sketch of this size miscounts by less than a fifth of that share. Reporting from three
+    quarters of it therefore misses no busy account and lets in none with less than half the share.
     """
-    postings = transactions.select("account_id").where(F.col("account_id").isNotNull())
-    (candidates,) = postings.freqItems(["account_id"], min_share / 2).first()
+    reported_share = 0.75 * min_share
+    most_reported, tracked = math.ceil(2 / min_share), math.ceil(20 / min_share)
+    leaders = F.expr(f"approx_top_k(account_id, {most_reported}, {tracked})")
     return (
-        postings.where(F.col("account_id").isin(candidates))
-        .groupBy("account_id")
-        .agg(F.count("*").alias("estimated_count"))
-        .where(F.col("estimated_count") > min_share * postings.agg(F.count("*")).scalar())
+        transactions.where(F.col("account_id").isNotNull())
+        .agg(leaders.alias("leaders"), F.count("*").alias("postings"))
+        .select("postings", F.inline("leaders").alias("account_id", "estimated_count"))
+        .where(F.col("estimated_count") > reported_share * F.col("postings"))
+        .drop("postings")
     )

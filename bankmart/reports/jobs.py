@@ -169,5 +169,5 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_busiest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that each carry over 0.2% of all transactions."""
+    """The accounts that each carry about 0.2% of all transactions or more, with estimated counts."""
     return estimates.busiest_accounts(Bank(spark, data_dir).transactions)

@@ -86,3 +86,6 @@ class FileSystem:
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
+
+    def remove_folder(self, path: str) -> None:
+        self._fs.delete(self._path(path), True)

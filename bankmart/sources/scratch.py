@@ -1,5 +1,7 @@
 """Working space that every executor can reach and that outlives any of them."""
 
+from __future__ import annotations
+
 import atexit
 import functools
 import shutil
@@ -8,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankmart.sources.files import literal_path
+from bankmart.sources.files import FileSystem, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -19,15 +21,34 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/bankmart-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Computes the rows once into a scratch table and returns them as read back, by `spark` if given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Computes the rows once into a scratch table that lasts as long as the application, and reads it back.
 
     This cuts lineage in a way that survives lost executors. It also shows Spark the true size of the
     rows: a join with them is broadcast only if they are small, and otherwise has a plain shuffle on
     this side, which adaptive execution needs in order to split a hot key.
     """
-    spark = spark or rows.sparkSession
-    path = scratch_path(spark, "rows")
+    return _write_and_read(rows.sparkSession, rows, scratch_path(rows.sparkSession, "rows"))
+
+
+class Scratch:
+    """Scratch tables that are needed only within a `with` block, and are removed at its end."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._own_folder = scratch_path(spark, "step")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        FileSystem(self._spark, self._own_folder).remove_folder(self._own_folder)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        return _write_and_read(self._spark, rows, f"{self._own_folder}/{uuid.uuid4().hex}")
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 

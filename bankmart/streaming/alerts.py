@@ -14,7 +14,7 @@ from bankmart.operators.frames import union_all
 from bankmart.operators.keyed import restrict_to_keys
 from bankmart.schemas import FACT, Table
 from bankmart.session import run_together
-from bankmart.sources.scratch import materialize
+from bankmart.sources.scratch import Scratch
 from bankmart.sources.store import TableStore
 from bankmart.streaming.runner import start_stream
 from bankmart.warehouse.transforms import typed_labels, typed_transactions
@@ -58,12 +58,12 @@ def raise_fraud_alerts(
         ]
     )
 
-    def match_batch(batch: DataFrame, batch_id: int) -> None:
+    def match_batch(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         postings = SEEN_POSTINGS.conform(batch.where("NOT is_verdict"))
         verdicts, _ = run_together(
             store.spark,
             [
-                lambda: materialize(SEEN_VERDICTS.conform(batch.where("is_verdict")), store.spark),
+                lambda: scratch.materialize(SEEN_VERDICTS.conform(batch.where("is_verdict"))),
                 lambda: store.append(SEEN_POSTINGS, postings, batch_id),
             ],
         )

@@ -17,7 +17,7 @@ from bankmart.operators.keyed import dedupe_by_key, restrict_to_keys
 from bankmart.schemas import LINE_ARCHIVES, MONEY, MONEY_TOTAL, STG_TRANSACTIONS, Table
 from bankmart.session import run_together
 from bankmart.sources.archive import distinct_lines
-from bankmart.sources.scratch import materialize
+from bankmart.sources.scratch import Scratch
 from bankmart.sources.store import TableStore
 from bankmart.streaming.runner import start_stream
 from bankmart.warehouse.deliveries import typed_lines
@@ -54,9 +54,9 @@ def track_daily_totals(store: TableStore, lines: DataFrame, every: str | None =
     return start_stream(lines, store, DAILY_TOTALS, partial(_revise_totals, store), every)
 
 
-def _upsert_batch(store: TableStore, lines: DataFrame, batch_id: int) -> None:
+def _upsert_batch(store: TableStore, lines: DataFrame, batch_id: int, scratch: Scratch) -> None:
     typed = typed_lines(lines.withColumn("as_delivered", F.struct("*")), STG_TRANSACTIONS)
-    winners = _winning_lines(store, LIVE_TRANSACTIONS, typed)
+    winners = _winning_lines(store, LIVE_TRANSACTIONS, typed, scratch)
     reasons = F.array(
         F.when(F.col("transaction_id").isNull(), "transaction_id: null_key"),
         F.concat("invalid_columns", F.lit(": invalid_number")),
@@ -71,10 +71,10 @@ def _upsert_batch(store: TableStore, lines: DataFrame, batch_id: int) -> None:
     )
 
 
-def _revise_totals(store: TableStore, lines: DataFrame, batch_id: int) -> None:
+def _revise_totals(store: TableStore, lines: DataFrame, batch_id: int, scratch: Scratch) -> None:
     counts_on = F.when(status_is(F.col("status"), "SUCCESS"), parse_date(F.col("transaction_date")))
     typed = typed_lines(lines, STG_TRANSACTIONS).withColumn("counts_on", counts_on)
-    winners = _winning_lines(store, CONTRIBUTIONS, typed)
+    winners = _winning_lines(store, CONTRIBUTIONS, typed, scratch)
 
     def effect(contributions: DataFrame, sign: int) -> DataFrame:
         return contributions.where(F.col("counts_on").isNotNull()).select(
@@ -103,10 +103,10 @@ def _is_good() -> Column:
     return F.col("transaction_id").isNotNull() & F.col("invalid_columns").isNull()
 
 
-def _winning_lines(store: TableStore, table: Table, typed: DataFrame) -> DataFrame:
+def _winning_lines(store: TableStore, table: Table, typed: DataFrame, scratch: Scratch) -> DataFrame:
     """Each transaction's latest good line if it outranks the table's row, and that row as `stored`."""
     good = typed.where(_is_good()).select(*table.columns)
-    latest = materialize(dedupe_by_key(good, table.key, list(_VERSION)), store.spark)
+    latest = scratch.materialize(dedupe_by_key(good, table.key, list(_VERSION)))
     stored = restrict_to_keys(store.read_or_empty(table), latest, table.key)
     stored_version = F.struct(*(F.col(f"stored.{name}").alias(name) for name in _VERSION))
     is_newer = F.col("stored.delivery_no").isNull() | (F.struct(*_VERSION) > stored_version)

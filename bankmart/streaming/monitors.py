@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bankmart.functions.banking import failed, on_timeline
 from bankmart.operators.frames import union_all
 from bankmart.schemas import Table
-from bankmart.sources.scratch import materialize
+from bankmart.sources.scratch import Scratch
 from bankmart.sources.store import TableStore
 from bankmart.streaming.runner import start_stream
 from bankmart.warehouse.transforms import typed_transactions
@@ -60,7 +60,7 @@ def watch_channel_health(store: TableStore, transactions: DataFrame, every: str
         .withColumns({"window_start": F.col("window.start"), "failure_rate": F.col("failed_count") / F.col("tx_count")})
     )
 
-    def store_windows(changed: DataFrame, _batch_id: int) -> None:
+    def store_windows(changed: DataFrame, *_: object) -> None:
         # Spark commits its state only if the batch is read, so a repeated one is written again, harmlessly.
         store.upsert(CHANNEL_HEALTH, changed)
 
@@ -81,8 +81,8 @@ def report_repeated_failures(store: TableStore, transactions: DataFrame, every:
     return start_stream(failures, store, REPEATED_FAILURES, partial(_tally_failures, store), every)
 
 
-def _tally_failures(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    failures = materialize(batch, store.spark)
+def _tally_failures(store: TableStore, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+    failures = scratch.materialize(batch)
     new_counts = failures.groupBy("account_id").agg(
         F.count("*").alias("failed_count"), F.max("failure.transaction_at").alias("last_failed_at")
     )
@@ -100,7 +100,7 @@ def _tally_failures(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         .groupBy("account_id")
         .agg(F.array_sort(F.collect_list("failure")).alias("earliest"))
     )
-    tallies = materialize(counts.join(earliest, "account_id"))
+    tallies = scratch.materialize(counts.join(earliest, "account_id"))
 
     third = F.col("earliest")[FAILURES_TO_REPORT - 1]
     reported = tallies.where(F.col("failed_count") >= FAILURES_TO_REPORT).withColumns(

@@ -7,19 +7,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bankmart.schemas import Table
 from bankmart.sources.files import literal_path
+from bankmart.sources.scratch import Scratch
 from bankmart.sources.store import TableStore
 
 
 def watch_folder(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The stream of Parquet files with the table's columns that appear in a folder or below it."""
-    return spark.readStream.schema(table.ddl).parquet(literal_path(folder), recursiveFileLookup=True)
+    # By default Spark passes over a file that was written a week before the newest one.
+    reader = spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
+    return reader.parquet(literal_path(folder), recursiveFileLookup=True)
 
 
 def start_stream(
     stream: DataFrame,
     store: TableStore,
     table: Table,
-    apply_batch: Callable[[DataFrame, int], None],
+    apply_batch: Callable[[DataFrame, int, Scratch], None],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -29,11 +32,16 @@ def start_stream(
     the store, because batch numbers mean something only together with the tables that record them. After a
     stop the last batch may come again, and `apply_batch` must then do no harm.
     """
+
+    def apply_with_scratch(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(store.spark) as scratch:
+            apply_batch(batch, batch_id, scratch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/_checkpoints/{table.name}")
-        .foreachBatch(apply_batch)
+        .foreachBatch(apply_with_scratch)
         .trigger(**trigger)
         .start()
     )

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bankmart.functions.banking import failed, on_timeline, total
 from bankmart.functions.dates import clock_seconds
 from bankmart.schemas import MONEY_TOTAL, Table
-from bankmart.sources.scratch import materialize
+from bankmart.sources.scratch import Scratch
 from bankmart.sources.store import TableStore
 from bankmart.streaming.runner import start_stream
 from bankmart.warehouse.transforms import typed_transactions
@@ -53,11 +53,11 @@ def track_sessions(store: TableStore, transactions: DataFrame, every: str | None
     return start_stream(single_postings, store, SESSIONS, partial(_merge_batch, store), every)
 
 
-def _merge_batch(store: TableStore, postings: DataFrame, batch_id: int) -> None:
+def _merge_batch(store: TableStore, postings: DataFrame, batch_id: int, scratch: Scratch) -> None:
     # Postings within one fixed half hour always share a session. Combining them ahead of the shuffle
     # leaves the busiest account with 48 intervals a day.
     half_hour = F.floor(clock_seconds(F.col("session_start")) / IDLE_SECONDS).alias("half_hour")
-    arrived = materialize(_combine(postings, half_hour).drop("half_hour"), store.spark)
+    arrived = scratch.materialize(_combine(postings, half_hour).drop("half_hour"))
     stored = _within_reach(store.read_or_empty(SESSIONS), arrived).withColumn("is_new", F.lit(False))
 
     start = F.col("session_start")

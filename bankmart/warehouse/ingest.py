@@ -11,6 +11,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import takewhile
 
 import pyarrow as pa
@@ -23,7 +24,7 @@ from bankmart.schemas import FEEDS, Table
 from bankmart.session import run_together
 from bankmart.sources import csv_feeds
 from bankmart.sources.csv_feeds import BadHeader, Delivery
-from bankmart.sources.scratch import materialize
+from bankmart.sources.scratch import Scratch
 from bankmart.sources.store import TableStore
 from bankmart.warehouse.deliveries import judge_deliveries, typed_lines
 
@@ -87,28 +88,27 @@ def ingest_feed(store: TableStore, feed_dir: str, feed: str, *, reapply: bool =
 
 def _apply(store: TableStore, table: Table, deliveries: Sequence[Delivery]) -> list[Receipt]:
     """Validates deliveries, which are known here by their place in the list, and stores the good ones."""
-    headers, reasons, rows_read = {}, {}, {}
+    headers, reasons, rows_read = {}, defaultdict(list), {}
     for number, delivery in enumerate(deliveries):
         try:
             headers[number] = _checked_header(store.spark, delivery, table)
-            reasons[number] = []
         except BadHeader as fault:
-            reasons[number] = [str(fault)]
-
-    if headers:
-        readable = {number: deliveries[number] for number in headers}
-        quoting_faults = csv_feeds.badly_quoted_files(csv_feeds.read_lines(store.spark, readable))
-        lines, badly_quoted = run_together(
-            store.spark, [lambda: _read_typed(store.spark, table, readable, headers), quoting_faults.collect]
-        )
-        for fault in sorted(badly_quoted):
-            reasons[fault.delivery_no].append(f"malformed quoting in {fault.file}")
-        for verdict in judge_deliveries(lines, table.key, [csv_feeds.RAGGED]).collect():
-            rows_read[verdict.delivery_no] = verdict.rows_read
-            faults = (f"{text}: {verdict[fault]}" for fault, text in _FAULTS.items() if verdict[fault])
-            reasons[verdict.delivery_no].extend(faults)
-        if accepted := {number: headers[number] for number in rows_read if not reasons[number]}:
-            store.upsert(table, _resulting_rows(store, table, lines, accepted))
+            reasons[number].append(str(fault))
+
+    if readable := {number: deliveries[number] for number in headers}:
+        with Scratch(store.spark) as scratch:
+            # The files are parsed once, so the rows that are stored are the ones that were validated.
+            parse = partial(scratch.materialize, typed_lines(_records(store.spark, readable, headers), table))
+            quoting_faults = csv_feeds.badly_quoted_files(csv_feeds.read_lines(store.spark, readable))
+            lines, badly_quoted = run_together(store.spark, [parse, quoting_faults.collect])
+            for fault in sorted(badly_quoted):
+                reasons[fault.delivery_no].append(f"malformed quoting in {fault.file}")
+            for verdict in judge_deliveries(lines, table.key, [csv_feeds.RAGGED]).collect():
+                rows_read[verdict.delivery_no] = verdict.rows_read
+                faults = (f"{text}: {verdict[fault]}" for fault, text in _FAULTS.items() if verdict[fault])
+                reasons[verdict.delivery_no].extend(faults)
+            if accepted := {number: headers[number] for number in rows_read if not reasons[number]}:
+                store.upsert(table, _resulting_rows(store, table, lines, accepted))
 
     return [
         Receipt(delivery.name, delivery.fingerprint, rows_read.get(number, 0), reasons[number])
@@ -125,15 +125,12 @@ def _checked_header(spark: SparkSession, delivery: Delivery, table: Table) -> li
     return header
 
 
-def _read_typed(
-    spark: SparkSession, table: Table, deliveries: Mapping[int, Delivery], headers: Mapping[int, list[str]]
-) -> DataFrame:
-    """Parses the files once, so that the rows that are stored are the ones that were validated."""
+def _records(spark: SparkSession, deliveries: Mapping[int, Delivery], headers: Mapping[int, list[str]]) -> DataFrame:
+    """All records, read with one scan per distinct header."""
     by_header = defaultdict(dict)
     for number, delivery in deliveries.items():
         by_header[tuple(headers[number])][number] = delivery
-    records = union_all(csv_feeds.read_records(spark, alike, header) for header, alike in by_header.items())
-    return materialize(typed_lines(records, table))
+    return union_all(csv_feeds.read_records(spark, alike, header) for header, alike in by_header.items())
 
 
 def _resulting_rows(

@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from collections import Counter
 
 import pytest
 
@@ -11,6 +12,7 @@ from bankmart.fraud import jobs as fraud_jobs
 from bankmart.fraud.review import REVIEW_RATE, review_sample
 from bankmart.quality import jobs as quality_jobs
 from bankmart.reports import jobs
+from bankmart.reports.estimates import busiest_accounts
 from bankmart.schemas import FEEDS, LINE_ARCHIVES
 from tests.support import connect, read_export, tuples
 
@@ -72,6 +74,26 @@ def test_amount_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, expor
     assert not groups
 
 
+def assert_busiest(estimates: dict[int, int], exact: Counter) -> None:
+    postings = exact.total()
+    assert {account for account, count in exact.items() if count > 0.002 * postings} <= estimates.keys()
+    for account, estimate in estimates.items():
+        assert abs(estimate - exact[account]) <= 0.001 * postings <= exact[account]
+
+
+def test_busiest_accounts(spark, export):
+    exact = exactly(export, "SELECT account_id, count(account_id) FROM stg_transactions GROUP BY ALL")
+    assert_busiest(dict(tuples(jobs.approx_busiest_accounts(spark, export))), Counter(dict(exact)))
+
+
+def test_busy_accounts_near_the_threshold_are_found_among_far_more_than_the_sketch_holds(spark):
+    # Account n has 2n + 1 postings up to n = 499, and each of the others has one.
+    postings = spark.range(400_000).selectExpr("if(id < 250000, floor(sqrt(id)), id) AS account_id").repartition(5)
+    estimates = dict(tuples(busiest_accounts(postings)))
+    assert len(estimates) >= 100
+    assert_busiest(estimates, Counter(account for (account,) in tuples(postings)))
+
+
 def test_the_sample_is_even_across_channels_and_ids(spark, export):
     drawn = [row[0] for row in tuples(fraud_jobs.fraud_review_sample(spark, export))]
     strata = """

@@ -109,8 +109,8 @@ def test_components_of_a_long_chain_and_of_stars_take_few_passes(spark, monkeypa
         (7_000, 7_000),
     ]
     written = []
-    write = graph.materialize
-    monkeypatch.setattr(graph, "materialize", lambda rows: written.append(rows) or write(rows))
+    write = graph.Scratch.materialize
+    monkeypatch.setattr(graph.Scratch, "materialize", lambda *call: written.append(call) or write(*call))
 
     found = graph.connected_components(spark.createDataFrame(edges, "a long, b long"))
 

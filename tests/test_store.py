@@ -1,13 +1,14 @@
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from bankmart.schemas import Table
 from bankmart.sources import store as store_module
-from bankmart.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path
+from bankmart.sources.scratch import SHARED_FOLDER_SETTING, Scratch, materialize, scratch_path
 from bankmart.sources.store import TableStore
 from tests.support import tuples
 
@@ -128,6 +129,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
 
 
+def test_a_scratch_block_removes_its_own_tables_and_no_others(spark):
+    with Scratch(spark) as scratch:
+        passing = scratch.materialize(spark.range(3))
+        lasting = materialize(passing)
+    assert not any(Path(urlparse(file).path).exists() for file in passing.inputFiles())
+    assert lasting.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
