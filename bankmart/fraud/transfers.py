@@ -75,7 +75,7 @@ def _onward_transfers(arrived: DataFrame, timed: DataFrame) -> DataFrame:
 
     Pairing arrivals with departures would be quadratic on a busy account. Instead time is cut into periods
     as long as the longest wait. A departure then follows the arrivals at a smaller offset in its own period
-    and those at no smaller offset in the period before: two running minimums per account and period.
+    and those at no smaller offset in the period before: two running minimums over a period's seconds.
     """
     place = ["from_account_id", "period"]
     arrivals = arrived.withColumn("periods_on", F.explode(F.lit([0, 1]))).select(
@@ -85,12 +85,16 @@ def _onward_transfers(arrived: DataFrame, timed: DataFrame) -> DataFrame:
         F.when(F.col("periods_on") == 0, F.col("origin")).alias("origin_now"),
         F.when(F.col("periods_on") == 1, F.col("origin")).alias("origin_before"),
     )
+    departures = timed.join(arrivals, place, "left_semi")
     in_period = Window.partitionBy(*place)
     smaller_offsets = in_period.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     other_offsets = in_period.orderBy(F.desc("offset"))
     origin = F.least(F.min("origin_now").over(smaller_offsets), F.min("origin_before").over(other_offsets))
-    return (
-        union_all([timed.join(arrivals, place, "left_semi"), arrivals])
-        .select(*timed.columns, origin.alias("origin"))
-        .dropna(subset=["out_transaction_id", "origin"])
+    tainted_seconds = (
+        union_all([departures, arrivals])
+        .groupBy(*place, "offset")
+        .agg(F.min("origin_now").alias("origin_now"), F.min("origin_before").alias("origin_before"))
+        .select(*place, "offset", origin.alias("origin"))
+        .where(F.col("origin").isNotNull())
     )
+    return departures.join(tainted_seconds, [*place, "offset"])

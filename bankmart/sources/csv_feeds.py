@@ -25,6 +25,8 @@ MIN_ROWS_PER_FILE, MAX_ROWS_PER_FILE = 20_000, 1_000_000
 
 RAGGED = "_ragged"
 _RAW_RECORD = "_raw_record"
+
+# Left unset, the escape of the escape is the NUL character, which the reader would then drop from values.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'

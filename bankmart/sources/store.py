@@ -127,12 +127,9 @@ class TableStore:
     def _write(self, table: Table, rows: DataFrame, kind: str, batch_id: int | None) -> None:
         number = max((version.number for version in self._versions(table, "*")), default=0) + 1
         folder = f"{number:010d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
-        (
-            (_change_layout(table) if _DELETED in rows.columns else table)
-            .conform(rows)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.root}/{table.name}/{folder}", partitionBy=list(table.partition_by) or None)
-        )
+        layout = _change_layout(table) if _DELETED in rows.columns else table
+        writer = layout.conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.root}/{table.name}/{folder}", partitionBy=list(table.partition_by) or None)
 
     def _scan(self, table: Table, versions: list[_Version]) -> DataFrame:
         paths = (literal_path(version.path) for version in versions)
@@ -168,8 +165,11 @@ class TableStore:
         """The finished folders that make up the table, oldest first."""
         current = []
         for version in self._versions(table, "*/_SUCCESS"):
-            still_needed = {"empty": 0, "full": 0, "merged": 1}.get(version.kind, len(current))
-            current[still_needed:] = [version]
+            if version.kind in ("empty", "full"):
+                current.clear()
+            elif version.kind == "merged":
+                del current[1:]
+            current.append(version)
         return current
 
 

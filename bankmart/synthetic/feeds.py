@@ -26,6 +26,15 @@ CHANNELS = (
     (6, "PHONE", "Phone Banking", "DIGITAL", True, "Voice menu and call centre"),
 )
 
+# The Indonesian public holidays of 2023 to 2025 on which the bank is closed.
+HOLIDAYS = (
+    "2023-01-01", "2023-01-22", "2023-03-22", "2023-04-07", "2023-04-21", "2023-04-22", "2023-04-23",
+    "2023-05-01", "2023-05-18", "2023-05-29", "2023-06-01", "2023-06-29", "2023-08-17", "2023-12-25",
+    "2024-01-01", "2024-02-08", "2024-02-09", "2024-03-11", "2024-03-29", "2024-04-10", "2024-04-11",
+    "2024-05-01", "2024-05-09", "2024-05-23", "2024-06-01", "2024-08-17", "2024-12-25",
+    "2025-01-01", "2025-03-31", "2025-04-18", "2025-05-01", "2025-05-29", "2025-08-17", "2025-12-25",
+)
+
 
 def generate_feeds(
     spark: SparkSession,
@@ -46,7 +55,7 @@ def generate_feeds(
     feeds = {
         "branches": branches,
         "channels": spark.createDataFrame(CHANNELS, DIM_CHANNELS.ddl),
-        "dim_date": calendar(spark, tables.FIRST_DAY, tables.LAST_DAY),
+        "dim_date": calendar(spark, tables.FIRST_DAY, tables.LAST_DAY, list(map(date.fromisoformat, HOLIDAYS))),
         "customers": tables.customers(home_branches, seed),
         "accounts": accounts,
         "transactions": transactions,

@@ -1,36 +1,63 @@
 """Every job that SQL can state is compared with its definition; the others must at least cope with no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from bankmart.catalog import all_jobs
 from bankmart.definitions import definition, has_definition
-from tests.support import assert_matches_sql, connect
+from tests.support import assert_matches_sql, connect, settings
 
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if has_definition(name)]
+ROWS_WITHOUT_INPUT = {
+    "warehouse_first_load": 13,
+    "dashboard_refresh": 8,
+    "report_reconciliation": 15,
+    "approx_column_profile": 47,
+}
+
+
+@pytest.fixture(scope="class")
+def export(request):
+    return request.getfixturevalue(request.cls.export_fixture)
+
+
+@pytest.fixture(scope="class")
+def results(request, spark, export):
+    """Each selected job's future result. Small jobs mostly wait for Spark, so several run at a time."""
+    selected = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    no_cross_joins = {"spark.sql.crossJoin.enabled": False}
+    with settings(spark, no_cross_joins | request.cls.settings), ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(lambda job: job(spark, export).toArrow(), JOBS[name]) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnTheSample:
+    export_fixture = "sample_export"
+    settings = {}
+
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_job_matches_its_definition(self, results, export, name):
+        assert_matches_sql(results[name].result(), connect(export), definition(name))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition_on_the_sample(spark, sample_export, name):
-    assert_matches_sql(JOBS[name](spark, sample_export), connect(sample_export), definition(name))
+class TestOnAwkwardRows:
+    export_fixture = "awkward_export"
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_job_matches_its_definition(self, results, export, name):
+        assert results[name].result().num_rows > 0
+        assert_matches_sql(results[name].result(), connect(export), definition(name))
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition_on_awkward_rows(spark, spread_out, awkward_export, name):
-    result = JOBS[name](spark, awkward_export).toArrow()
-    assert result.num_rows > 0
-    assert_matches_sql(result, connect(awkward_export), definition(name))
 
+class TestOnEmptyTables:
+    export_fixture = "empty_export"
+    settings = {}
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_export, name):
-    rows_regardless = {
-        "warehouse_first_load": 13,
-        "dashboard_refresh": 8,
-        "report_reconciliation": 15,
-        "approx_column_profile": 47,
-    }
-    result = JOBS[name](spark, empty_export).toArrow()
-    assert result.num_rows == rows_regardless.get(name, 0)
-    if has_definition(name):
-        assert_matches_sql(result, connect(empty_export), definition(name))
+    @pytest.mark.parametrize("name", JOBS)
+    def test_job_copes(self, results, export, name):
+        assert results[name].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+        if has_definition(name):
+            assert_matches_sql(results[name].result(), connect(export), definition(name))

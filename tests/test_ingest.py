@@ -10,7 +10,7 @@ import pytest
 
 from bankmart.catalog import all_jobs
 from bankmart.schemas import FEEDS, STG_ACCOUNTS
-from bankmart.sources.csv_feeds import find_deliveries, read_feed, write_feed
+from bankmart.sources.csv_feeds import badly_quoted_files, find_deliveries, read_feed, read_lines, write_feed
 from bankmart.sources.store import TableStore
 from bankmart.warehouse import ingest
 from bankmart.warehouse.ingest import delivery_log, ingest_feed
@@ -131,12 +131,14 @@ def test_a_rerun_skips_settled_deliveries_and_a_late_one_loses_to_newer_ones(sto
 
 def test_any_text_survives_a_round_trip_and_other_csv_readers_agree(spark, tmp_path):
     texts = ["".join(pieces) for length in (1, 2, 3) for pieces in itertools.product(' ,"\\\n\r#é\0', repeat=length)]
-    rows = [(text, text, f"{text}.") for text in texts]
-    write_feed(spark.createDataFrame(rows, "a string, b string, c string"), str(tmp_path / "feed"))
+    rows = [(text, text, f"{text}.") for text in (*texts, 'a "long" one, ' * 5_000)]
+    write_feed(spark.createDataFrame(rows, "a string, b string, c string"), str(tmp_path / "feed.csv"))
 
-    assert bag(read_feed(spark, str(tmp_path / "feed"))) == bag(rows)
+    assert bag(read_feed(spark, str(tmp_path / "feed.csv"))) == bag(rows)
+    (delivery,) = find_deliveries(spark, str(tmp_path), "feed")
+    assert badly_quoted_files(read_lines(spark, {0: delivery})).isEmpty()
     records = []
-    for part in (tmp_path / "feed").glob("*.csv"):
+    for part in (tmp_path / "feed.csv").glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as file:
             records += list(csv.reader(file, strict=True))[1:]
     assert bag(map(tuple, records)) == bag(rows)

@@ -74,3 +74,7 @@ def test_the_status_filter_reaches_the_scan_of_a_stored_fact(spark, awkward_expo
     bank = Bank(spark, str(tmp_path))
     assert bank.holds(FACT)
     assert "EqualTo(status,FAILED)" in physical_plan(core.repeated_failures(bank.transactions))
+
+
+def test_a_league_table_is_cut_short_before_the_shuffle(spark, sample_export):
+    assert "row_number(), 20, Partial" in physical_plan(jobs.most_active_customers(spark, sample_export))
