@@ -63,15 +63,14 @@ def segment_totals_as_delivered(staged: DataFrame, accepted_lines: DataFrame, hi
         .agg(F.count("*").alias("tx_count"), total("final.amount").alias("tx_value"))
     )
 
-    newest_first = Window.partitionBy("customer_id").orderBy(F.desc("version_no"))
-    versions = history.withColumn("segment_now", F.first("segment").over(newest_first))
+    today = history.where("is_current").selectExpr("customer_id", "segment AS segment_now")
+    versions = history.withColumnsRenamed({"customer_id": "version_of", "segment": "segment_then"})
     was_in_force = F.expr(
-        "business.customer_id = version.customer_id"
-        " AND from_delivery <= arrived_in AND (is_current OR to_delivery > arrived_in)"
+        "version_of = customer_id AND from_delivery <= arrived_in AND (to_delivery IS NULL OR to_delivery > arrived_in)"
     )
     return (
-        per_customer.alias("business")
-        .join(versions.alias("version"), was_in_force, "left")
-        .groupBy(F.col("segment").alias("segment_then"), "segment_now")
+        per_customer.join(today, "customer_id", "left")
+        .join(versions, was_in_force, "left")
+        .groupBy("segment_then", "segment_now")
         .agg(F.sum("tx_count").alias("tx_count"), total("tx_value").alias("tx_value"))
     )

@@ -166,7 +166,8 @@ def segment_totals_as_delivered(spark: SparkSession, data_dir: str) -> DataFrame
     """Successful business by the segment that its customer had when it arrived, beside today's segment."""
     bank = Bank(spark, data_dir)
     lines, versions = run_together(
-        spark, [lambda: _archived(bank, "transactions").accepted_lines(), lambda: _customer_versions(bank)]
+        spark,
+        [lambda: _archived(bank, "transactions").accepted_lines(), lambda: materialize(_customer_versions(bank))],
     )
     return history.segment_totals_as_delivered(bank.read(schemas.STG_TRANSACTIONS), lines, versions)
 

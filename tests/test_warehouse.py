@@ -18,7 +18,7 @@ from bankmart.warehouse.calendar import calendar
 from bankmart.warehouse.load import AppendOutcome, append_batch, conversion_error_table, load_checked, quarantine_table
 from bankmart.warehouse.restore import restore_feeds
 from tests.brute_force import after_deliveries, through_csv, with_star_schema
-from tests.support import assert_matches_sql, bag, connect, frame, tuples
+from tests.support import assert_matches_sql, bag, connect, frame, tuples, write_export
 
 
 def assert_tables_match(store, expected):
@@ -168,6 +168,24 @@ def test_an_incremental_merge_equals_a_rebuild_and_can_be_repeated(spark, reques
     assert_matches_sql(TableStore(spark, tmp_path).read(FACT), rebuilt, fact_sql)
 
 
+def test_a_transaction_gets_the_segment_of_its_first_delivery_even_if_its_customer_came_later(spark, tmp_path):
+    def line(line_id, delivery_no, **values):
+        return {"line_id": line_id, "delivery_no": delivery_no, "customer_id": 1, **values}
+
+    export = write_export(
+        tmp_path,
+        feed_customers=[line(1, 2, segment="RETAIL"), line(2, 4, segment="VIP")],
+        feed_transactions=[
+            line(1, 1, transaction_id=10, status="SUCCESS", amount="1"),
+            line(2, 3, transaction_id=20, status="PENDING", amount="9"),
+            line(3, 4, transaction_id=20, status="SUCCESS", amount="2"),
+            line(4, 4, transaction_id=30, status="SUCCESS", amount="3"),
+        ],
+    )
+    expected = [(None, "VIP", 1, 1), ("RETAIL", "VIP", 1, 2), ("VIP", "VIP", 1, 3)]
+    assert bag(jobs.segment_totals_as_delivered(spark, export)) == bag(expected)
+
+
 def test_the_calendar_keeps_iso_weeks_in_calendar_years(spark):
     days = calendar(spark, date(2024, 12, 29), date(2025, 1, 1), holidays=[(1, 1), date(2024, 12, 30)])
     assert sorted(tuples(days)) == [
