@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.functions.banking import is_debit, ratio, succeeded
@@ -72,7 +72,7 @@ def behaviour_clusters(
         )
         .join(customers.select("customer_id", "segment"), "customer_id")
     )
-    spreads = profiles.agg(*(F.stddev_pop(name).alias(name) for name in BEHAVIOUR_FEATURES)).first()
+    spreads = profiles.agg(*map(_spread_if_any, BEHAVIOUR_FEATURES)).first()
     if scaled := [F.col(name) / spreads[name] for name in BEHAVIOUR_FEATURES if spreads[name]]:
         points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
         k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_no")
@@ -80,3 +80,8 @@ def behaviour_clusters(
     else:
         assigned = profiles.withColumn("cluster_no", F.lit(0))
     return assigned.select("customer_id", "segment", "cluster_no", *BEHAVIOUR_FEATURES)
+
+
+def _spread_if_any(feature: str) -> Column:
+    """The standard deviation, or null for a constant, whose deviation need not come out as exactly 0."""
+    return F.when(F.min(feature) < F.max(feature), F.stddev_pop(feature)).alias(feature)

@@ -1,5 +1,6 @@
 """Whole runs on the bank's tables in `data_dir`. They write to `output_dir`, or to a new scratch folder."""
 
+from contextlib import suppress
 from datetime import date
 from functools import partial
 
@@ -8,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from bankmart import schemas
 from bankmart.bank import REPORTING_DATE, Bank
 from bankmart.plans import dashboard
-from bankmart.plans.warehouse_run import load_summary, run_warehouse
+from bankmart.plans.warehouse_run import control_totals, load_summary, run_warehouse
+from bankmart.schemas import Table
 from bankmart.session import run_together
 from bankmart.sources.csv_feeds import export_table
 from bankmart.sources.scratch import scratch_path
@@ -25,6 +27,10 @@ SHOWN_ATTRIBUTES = {
 }
 
 
+class _DrillStop(Exception):
+    """Ends a run on purpose."""
+
+
 def warehouse_first_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
@@ -52,6 +58,24 @@ def warehouse_refresh(
     )
 
 
+def warehouse_restart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """A recovery drill: each table's control totals after a run is stopped halfway, restarted and repeated."""
+    store = open_store(spark, output_dir)
+    run = partial(run_warehouse, spark, restore_feeds(Bank(spark, data_dir), store, *schemas.FEEDS), store.root, as_of)
+
+    def stop_after_customers(table: Table) -> None:
+        if table is schemas.DIM_CUSTOMERS:
+            raise _DrillStop
+
+    with suppress(_DrillStop):
+        run(on_loaded=stop_after_customers)
+    run()
+    run()
+    return control_totals(store)
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The size and totals of each dashboard dataset, after all are recomputed from their SQL and saved."""
     datasets = dashboard.refresh_datasets(Bank(spark, data_dir), open_store(spark, output_dir))

@@ -7,7 +7,7 @@ therefore restarted by running it again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
@@ -29,13 +29,15 @@ from bankmart.warehouse.load import ConstraintViolation, load_checked, quarantin
 log = logging.getLogger(__name__)
 
 # The tables of a stage load side by side, once all their parents are stored.
-LOAD_STAGES = (
+DIMENSION_STAGES = (
     (schemas.DIM_BRANCHES, schemas.DIM_CHANNELS, schemas.DIM_DATE),
     (schemas.DIM_CUSTOMERS,),
     (schemas.DIM_ACCOUNTS,),
-    (schemas.FACT,),
 )
 
+# Only the fact needs these feeds, so they are ingested while the dimensions are built.
+FACT_FEEDS = ("transactions", "fraud_labels")
+
 
 class Outcome(Enum):
     LOADED = "loaded"
@@ -76,8 +78,11 @@ def run_warehouse(
     as_of = as_of or date.today()
     store = TableStore(spark, warehouse_dir)
     create_tables(store)
-    ingests = (partial(ingest_feed, store, feed_dir, feed, reapply=reapply) for feed in schemas.FEEDS)
-    report = RunReport(dict(zip(schemas.FEEDS, run_together(spark, ingests))), tables={})
+    report = RunReport(deliveries={}, tables={})
+
+    def ingest(feeds: Sequence[str]) -> None:
+        ingests = (partial(ingest_feed, store, feed_dir, feed, reapply=reapply) for feed in feeds)
+        report.deliveries.update(zip(feeds, run_together(spark, ingests)))
 
     def load(table: Table) -> Outcome:
         if any(report.tables[parent.name] is not Outcome.LOADED for parent in schemas.PARENTS[table]):
@@ -91,10 +96,18 @@ def run_warehouse(
             on_loaded(table)
         return Outcome.LOADED
 
-    for stage in LOAD_STAGES:
+    def load_stage(stage: Sequence[Table]) -> None:
         for table, outcome in zip(stage, run_together(spark, (partial(load, table) for table in stage))):
             log.info("%s %s", outcome.value, table.name)
             report.tables[table.name] = outcome
+
+    def build_dimensions() -> None:
+        ingest([feed for feed in schemas.FEEDS if feed not in FACT_FEEDS])
+        for stage in DIMENSION_STAGES:
+            load_stage(stage)
+
+    run_together(spark, [build_dimensions, partial(ingest, FACT_FEEDS)])
+    load_stage([schemas.FACT])
     return report
 
 
@@ -105,7 +118,7 @@ def create_tables(store: TableStore) -> None:
 
 def load_summary(store: TableStore) -> DataFrame:
     """Per stored table: its rows, the staged rows that were kept out of it, and the sum of its keys."""
-    stored = _keys_and_amounts(store, schemas.ALL_TABLES).withColumn("is_quarantined", F.lit(False))
+    stored = _keys_and_amounts(store).withColumn("is_quarantined", F.lit(False))
     quarantined = (
         store.read_or_empty(quarantine_table(table)).select(
             F.lit(table.name).alias("table_name"), F.lit(True).alias("is_quarantined")
@@ -126,7 +139,7 @@ def load_summary(store: TableStore) -> DataFrame:
 def control_totals(store: TableStore) -> DataFrame:
     """Per stored table, the counts and sums that reveal a lost or a doubled row."""
     per_key = (
-        _keys_and_amounts(store, schemas.ALL_TABLES)
+        _keys_and_amounts(store)
         .groupBy("table_name", "key")
         .agg(F.count("*").alias("copies"), total("amount").alias("amount"))
     )
@@ -142,12 +155,12 @@ def control_totals(store: TableStore) -> DataFrame:
     )
 
 
-def _keys_and_amounts(store: TableStore, tables: Iterable[Table]) -> DataFrame:
+def _keys_and_amounts(store: TableStore) -> DataFrame:
     return union_all(
         store.read(table).select(
             F.lit(table.name).alias("table_name"), F.col(table.key).alias("key"), *table.columns.keys() & {"amount"}
         )
-        for table in tables
+        for table in schemas.ALL_TABLES
     )
 
 

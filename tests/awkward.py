@@ -7,6 +7,7 @@ from bankmart import schemas
 
 ACCOUNT_IDS = (-7, 0, 1, 1, 1, 1, 1, 2, 3, 4, 5, 2**62)
 CUSTOMER_IDS = (-(2**63), -3, 0, *range(1, 57), 2**63 - 1)
+NEW_KEYS = range(1_290, 1_304)
 FLAGS = ("True", "true", "TRUE", "False", "false", "yes", "1", " true", "")
 DATES = ("2020-02-29", "2023-02-28", "2024-03-10", "2025-02-28", "2025-03-01", "2027-03-01", "0001-01-01")
 BAD_DATES = ("2023-02-29", "0000-01-01", "2024", "2024-3-05", "2024-03-05 ", "2024-03-05\n", "٢٠٢٤-٠٣-٠٥", "", "NA")
@@ -134,7 +135,7 @@ def _transaction(rng: random.Random, key: int, time: datetime, kind: str, amount
         "transaction_id": key,
         "transaction_code": _sometimes(rng, f"TRX{key:010d}", ("null", "TRX1")),
         "account_id": rng.choice(ACCOUNT_IDS),
-        "customer_id": rng.choice((*CUSTOMER_IDS[: rng.choice((6, 45))], 99)),
+        "customer_id": rng.choice((*CUSTOMER_IDS[: rng.choice((6, 45))], 99, rng.choice(NEW_KEYS))),
         "branch_id": rng.randrange(7),
         "channel_id": rng.choice((1, 1, 1, *range(6))),
         "transaction_date": _sometimes(rng, str(time.date()), BAD_DATES),
@@ -170,7 +171,7 @@ def _delivered_lines(rng: random.Random, feed: str, staged: list[dict]) -> list[
     """Seven deliveries: number 3 repeats a key, 4 lacks one and 9 has invalid numbers."""
     table, lines = schemas.FEEDS[feed], []
     numbers = [name for name, kind in table.columns.items() if kind != "string" and not name.endswith("_id")]
-    keys = [row[table.key] for row in staged[:14]] + list(range(1_290, 1_304))
+    keys = [row[table.key] for row in staged[:14]] + list(NEW_KEYS)
     for delivery_no in (0, 2, 3, 4, 9, 10, 11):
         rows = []
         for key in rng.sample(keys, 12):

@@ -12,6 +12,7 @@ JOBS = all_jobs()
 DEFINED = [name for name in JOBS if has_definition(name)]
 ROWS_WITHOUT_INPUT = {
     "warehouse_first_load": 13,
+    "warehouse_restart": 13,
     "dashboard_refresh": 8,
     "report_reconciliation": 15,
     "approx_column_profile": 47,

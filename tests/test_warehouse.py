@@ -9,7 +9,7 @@ from bankmart import schemas
 from bankmart.bank import REPORTING_DATE, Bank
 from bankmart.definitions import definition
 from bankmart.plans import jobs as plan_jobs
-from bankmart.plans.warehouse_run import LOAD_STAGES, Outcome, control_totals, run_warehouse
+from bankmart.plans.warehouse_run import DIMENSION_STAGES, Outcome, control_totals, run_warehouse
 from bankmart.schemas import DIM_ACCOUNTS, DIM_BRANCHES, DIM_CUSTOMERS, FACT, Table
 from bankmart.sources.csv_feeds import read_feed
 from bankmart.sources.store import TableStore
@@ -20,6 +20,14 @@ from bankmart.warehouse.restore import restore_feeds
 from tests.brute_force import after_deliveries, through_csv, with_star_schema
 from tests.support import assert_matches_sql, bag, connect, frame, tuples, write_export
 
+CONTROL_TOTALS = " UNION ALL ".join(
+    f"""SELECT '{table.name}' AS table_name, count(*) AS row_count, count(DISTINCT {table.key}) AS distinct_keys,
+          sum({table.key})::DECIMAL(38, 0) AS key_sum,
+          {"sum(amount)" if "amount" in table.columns else "NULL"}::DECIMAL(25, 2) AS amount_sum
+        FROM {table.name}"""
+    for table in schemas.ALL_TABLES
+)
+
 
 def assert_tables_match(store, expected):
     for table in schemas.ALL_TABLES:
@@ -27,7 +35,7 @@ def assert_tables_match(store, expected):
 
 
 def test_every_table_loads_after_its_parents():
-    stage_of = {table: number for number, stage in enumerate(LOAD_STAGES) for table in stage}
+    stage_of = {table: number for number, stage in enumerate([*DIMENSION_STAGES, [FACT]]) for table in stage}
     assert all(stage_of[parent] < stage_of[table] for table in schemas.STAR_TABLES for parent in schemas.PARENTS[table])
 
 
@@ -73,14 +81,13 @@ def test_a_stopped_run_can_be_restarted_and_repeated(spark, awkward_export, tmp_
     for reapply in (False, True):
         assert run_warehouse(spark, feed_dir, store.root, REPORTING_DATE, reapply=reapply).all_loaded
         assert_tables_match(store, expected)
-    totals = (
-        f"""SELECT '{table.name}' AS table_name, count(*) AS row_count, count(DISTINCT {table.key}) AS distinct_keys,
-              sum({table.key})::DECIMAL(38, 0) AS key_sum,
-              {"sum(amount)" if "amount" in table.columns else "NULL"}::DECIMAL(25, 2) AS amount_sum
-            FROM {table.name}"""
-        for table in schemas.ALL_TABLES
-    )
-    assert_matches_sql(control_totals(store), expected, " UNION ALL ".join(totals))
+    assert_matches_sql(control_totals(store), expected, CONTROL_TOTALS)
+
+
+def test_the_restart_drill_ends_like_one_run(spark, data_root):
+    export = str(data_root / "sf0.001")
+    expected = with_star_schema(after_deliveries(export))
+    assert_matches_sql(plan_jobs.warehouse_restart(spark, export), expected, CONTROL_TOTALS)
 
 
 def test_strict_mode_refuses_a_table_and_quarantine_cascades_until_the_correction_comes(spark, tmp_path):
