@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.operators import graph
+from bankmart.operators.lookup import lookup
 from bankmart.sources.scratch import materialize
 
 
@@ -22,7 +23,8 @@ def contact_clusters(customers: DataFrame) -> DataFrame:
     linked = graph.linked_memberships(contact_memberships(customers))
     members = materialize(linked.selectExpr("member AS customer_id", "component AS cluster_id").distinct())
     sizes = materialize(members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))
-    return customers.join(members.join(sizes, "cluster_id"), "customer_id", "left").select(
+    clustered = lookup(members, {"cluster_id": sizes}, row_id="customer_id")
+    return customers.join(clustered, "customer_id", "left").select(
         "customer_id",
         F.coalesce("cluster_id", "customer_id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.banking import failed, on_timeline, ratio, succeeded, total
 from bankmart.functions.dates import SECONDS_PER_DAY, clock_seconds
+from bankmart.operators.lookup import lookup
 from bankmart.operators.ordered import SLICE, sliced, trailing_sum
 from bankmart.schemas import MONEY_TOTAL
 from bankmart.sources.scratch import materialize
@@ -35,9 +36,8 @@ def velocity_alerts(transactions: DataFrame, window_seconds: int = 600, min_coun
             F.when(F.col("amounts") > 0, F.col("turnover")).cast(MONEY_TOTAL).alias("window_value"),
         )
     )
-    return postings.join(materialize(bursts), ["account_id", "transaction_at"]).select(
-        "transaction_id", "account_id", "transaction_at", "window_count", "window_value"
-    )
+    alerts = lookup(postings, {("account_id", "transaction_at"): materialize(bursts)}, row_id="transaction_id")
+    return alerts.select("transaction_id", "account_id", "transaction_at", "window_count", "window_value")
 
 
 def unusual_amounts(
@@ -71,7 +71,7 @@ def unusual_amounts(
         .select("account_id", "day", history_count, history_sum)
     )
     return (
-        postings.join(materialize(notable_days), ["account_id", "day"])
+        lookup(postings, {("account_id", "day"): materialize(notable_days)}, row_id="transaction_id")
         .where(stands_out("amount"))
         .withColumn("history_mean", ratio(history_sum, history_count))
         .select("transaction_id", "account_id", "amount", "history_count", "history_mean")

@@ -10,6 +10,7 @@ from bankmart.functions.dates import clock_seconds
 from bankmart.functions.draws import Draws
 from bankmart.operators.frames import join_groups
 from bankmart.operators.ordered import middle_values
+from bankmart.reports.core import with_names
 from bankmart.sources.scratch import materialize
 
 REVIEW_RATE = 0.012
@@ -21,20 +22,8 @@ def high_value_transactions(
     fact: DataFrame, customers: DataFrame, channels: DataFrame, min_amount: int = AMOUNT_BANDS["Large"]
 ) -> DataFrame:
     """All transactions of the top amount band, also those whose customer or channel is unknown."""
-    return (
-        fact.where(F.col("amount") >= min_amount)
-        .join(channels.select("channel_id", "channel_name"), "channel_id", "left")
-        .join(customers.select("customer_id", "full_name"), "customer_id", "left")
-        .select(
-            "transaction_id",
-            "transaction_code",
-            "full_name",
-            "channel_name",
-            "amount",
-            "status",
-            "is_fraud",
-            "fraud_score",
-        )
+    return with_names(fact.where(F.col("amount") >= min_amount), customers, channels, "left").select(
+        "transaction_id", "transaction_code", "full_name", "channel_name", "amount", "status", "is_fraud", "fraud_score"
     )
 
 

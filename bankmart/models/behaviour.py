@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.banking import failed, on_timeline, ratio
 from bankmart.functions.dates import clock_seconds
+from bankmart.operators.lookup import lookup
 from bankmart.operators.ordered import trailing_sum
 from bankmart.sources.scratch import materialize
 
@@ -47,9 +48,9 @@ def with_behaviour(transactions: DataFrame, history: DataFrame) -> DataFrame:
             against_usual("failures", usual_at_first=0).alias("recent_failures"),
         )
     )
+    timed = transactions.withColumn("clock_hour", clock_hour)
     return (
-        transactions.withColumn("clock_hour", clock_hour)
-        .join(account_hours, ["account_id", "clock_hour"], "left")
+        lookup(timed, {("account_id", "clock_hour"): account_hours}, "left", row_id="transaction_id")
         .withColumns(
             {
                 "amount_excess": log_amount - F.col("usual_log_amount"),

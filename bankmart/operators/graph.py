@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bankmart.operators import partition_graph
 from bankmart.operators.frames import union_all
+from bankmart.operators.lookup import lookup
 from bankmart.sources.scratch import Scratch, materialize
 
 # A component with more memberships than this is never handed to a single task.
@@ -38,10 +39,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
             grandparents = parents.selectExpr("node AS parent", "lowest AS grandparent")
             has_two_parents = parents.where("lowest < highest").select("node")
-            has_grandparent = links.join(grandparents, "parent", "left_semi").select("node")
+            has_grandparent = links.select("parent").distinct().join(grandparents, "parent", "left_semi")
             if has_two_parents.union(has_grandparent).isEmpty():
                 return materialize(parents.selectExpr("node", "lowest AS component"))
-            links = links.join(grandparents, "parent", "left").select(
+            links = lookup(links, {"parent": grandparents}, "left", row_id="node").select(
                 "node", F.coalesce("grandparent", "parent").alias("parent")
             )
 
@@ -58,7 +59,7 @@ def linked_memberships(memberships: DataFrame) -> DataFrame:
         .where("centre < highest")
         .select("group", "centre")
     )
-    linked = materialize(memberships.join(materialize(centres), "group"))
+    linked = materialize(lookup(memberships, {"group": materialize(centres)}, row_id="member"))
     components = connected_components(linked.where("member != centre").select("member", "centre"))
     return linked.join(components.withColumnRenamed("node", "member"), "member", "left").select(
         "member", "group", F.coalesce("component", "member").alias("component")
@@ -80,15 +81,15 @@ def nearest_sources(
         .agg((F.count("*") > max_local_memberships).alias("is_large"), F.bool_or("is_source").alias("has_source"))
         .where("has_source")
     )
-    large = reached_components.where("is_large")
-    small = linked.join(reached_components.where("NOT is_large"), "component", "left_semi")
+    reachable = lookup(linked, {"component": reached_components}, row_id="member")
+    small = reachable.where("NOT is_large").repartition("component")
 
     found = [
         sources.select("member", F.lit(0).alias("distance"), F.col("member").alias("source")),
-        small.repartition("component").mapInArrow(partition_graph.search_components, _DISTANCES),
+        small.mapInArrow(partition_graph.search_components, _DISTANCES),
     ]
-    if not large.isEmpty():
-        found.extend(_search_cluster(linked.join(large, "component", "left_semi")))
+    if not reached_components.where("is_large").isEmpty():
+        found.extend(_search_cluster(reachable.where("is_large")))
     return union_all(found)
 
 
@@ -98,7 +99,8 @@ def _search_cluster(linked: DataFrame) -> Iterator[DataFrame]:
     unreached = linked.where("NOT is_source").select("member", "group")
     for distance in count(1):
         offers = materialize(frontier.groupBy("group").agg(F.min("source").alias("source")))
-        reached = materialize(unreached.join(offers, "group").groupBy("member").agg(F.min("source").alias("source")))
+        offered = lookup(unreached, {"group": offers}, row_id="member")
+        reached = materialize(offered.groupBy("member").agg(F.min("source").alias("source")))
         if reached.isEmpty():
             return
         yield reached.withColumn("distance", F.lit(distance))

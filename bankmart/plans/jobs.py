@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankmart import schemas
 from bankmart.bank import REPORTING_DATE, Bank
+from bankmart.operators.lookup import lookup
 from bankmart.plans import dashboard
 from bankmart.plans.warehouse_run import control_totals, load_summary, run_warehouse
 from bankmart.schemas import Table
@@ -50,9 +51,8 @@ def warehouse_refresh(
     """The stored fact with an attribute of each dimension, after a run that takes in all deliveries."""
     store = open_store(spark, output_dir)
     run_warehouse(spark, restore_feeds(Bank(spark, data_dir), store, *schemas.FEEDS), store.root, as_of)
-    star = store.read(schemas.FACT)
-    for dimension, attribute in SHOWN_ATTRIBUTES.items():
-        star = star.join(store.read(dimension).select(dimension.key, attribute), dimension.key, "left")
+    attributes = {table.key: store.read(table).select(table.key, name) for table, name in SHOWN_ATTRIBUTES.items()}
+    star = lookup(store.read(schemas.FACT), attributes, "left", row_id="transaction_id")
     return star.select(
         "transaction_id", "date_id", "amount", "status", "is_fraud", "fraud_score", *SHOWN_ATTRIBUTES.values()
     )

@@ -9,6 +9,7 @@ from bankmart import schemas
 from bankmart.functions.dates import date_key
 from bankmart.functions.parsing import parse_date, parse_time
 from bankmart.operators.frames import finding, list_findings
+from bankmart.operators.lookup import lookup
 from bankmart.schemas import Table
 
 # The longest text, in code points, that the warehouse takes in each staged column.
@@ -86,13 +87,12 @@ def orphans(staged: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -
     """The foreign keys that are neither null nor found. `parents` gives each key column's parent rows."""
     if table is schemas.STG_TRANSACTIONS:
         staged = staged.withColumn("date_id", date_key(parse_date(F.col("transaction_date"))))
-    # One scan serves all keys. Spark broadcasts the parents that are small and splits hot keys otherwise.
-    findings = []
-    for name, parent in parents.items():
-        staged = staged.join(parent.select(name, F.lit(True).alias(f"_has_{name}")), name, "left")
-        is_orphan = F.col(name).isNotNull() & F.col(f"_has_{name}").isNull()
-        findings.append(finding(is_orphan, column_name=name, missing_value=F.col(name)))
-    return list_findings(staged, _row_identity(table), findings)
+    known = {name: parent.select(name, F.lit(True).alias(f"_has_{name}")) for name, parent in parents.items()}
+    findings = [
+        finding(F.col(name).isNotNull() & F.col(f"_has_{name}").isNull(), column_name=name, missing_value=F.col(name))
+        for name in parents
+    ]
+    return list_findings(lookup(staged, known, "left", row_id=table.key), _row_identity(table), findings)
 
 
 def _row_identity(table: Table) -> list[Column]:

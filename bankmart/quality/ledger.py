@@ -8,6 +8,7 @@ from bankmart.functions import banking
 from bankmart.functions.banking import on_timeline, succeeded
 from bankmart.functions.parsing import parse_date
 from bankmart.operators.frames import finding, list_findings
+from bankmart.operators.lookup import lookup
 from bankmart.operators.ordered import consecutive_pairs
 from bankmart.schemas import Table
 
@@ -48,8 +49,7 @@ def account_conflicts(transactions: DataFrame, accounts: DataFrame) -> DataFrame
         finding(F.col("booking_date") < F.col("open_date"), rule="before_opening"),
         finding(F.col("booking_date") > F.col("close_date"), rule="after_closing"),
     ]
-    # Both sides come straight from a scan, so adaptive execution can split the busiest accounts.
-    postings = transactions.join(facts_of_account, "account_id")
+    postings = lookup(transactions, {"account_id": facts_of_account}, row_id="transaction_id")
     conflicts = list_findings(postings, ["transaction_id", "account_id"], broken_rules)
     return conflicts.select("transaction_id", "rule", "account_id")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.banking import SUSPICIOUS_SCORE, failed, ratio, succeeded, suspicious, total
 from bankmart.operators.frames import union_all
+from bankmart.operators.lookup import lookup
 
 LOOKUP_OUTCOMES = ("matched", "no_key", "unknown_key")
 
@@ -26,6 +27,15 @@ def roll_up(turnover: DataFrame, *keys: Column | str) -> DataFrame:
     return turnover.groupBy(*keys).agg(F.sum("tx_count").alias("tx_count"), total("tx_value").alias("tx_value"))
 
 
+def with_names(transactions: DataFrame, customers: DataFrame, channels: DataFrame, how: str = "inner") -> DataFrame:
+    """Adds each transaction's `full_name` and `channel_name`."""
+    names = {
+        "channel_id": channels.select("channel_id", "channel_name"),
+        "customer_id": customers.select("customer_id", "full_name"),
+    }
+    return lookup(transactions, names, how, row_id="transaction_id")
+
+
 def daily_transactions(transactions: DataFrame, dates: DataFrame) -> DataFrame:
     """Successful volume and value on each day that the calendar knows."""
     per_day = turnover_by(transactions, "date_id").join(dates, "date_id")
@@ -97,9 +107,7 @@ def fraud_watchlist(
 ) -> DataFrame:
     """The most suspicious transactions of any status. Confirmed fraud without a score comes first."""
     return (
-        fact.where(suspicious(threshold))
-        .join(channels.select("channel_id", "channel_name"), "channel_id")
-        .join(customers.select("customer_id", "full_name"), "customer_id")
+        with_names(fact.where(suspicious(threshold)), customers, channels)
         .orderBy(F.desc_nulls_first("fraud_score"), "transaction_id")
         .limit(places)
         .select("transaction_code", "full_name", "channel_name", "amount", "status", "fraud_score")

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With over 2,000 partitions Spark otherwise averages block sizes, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Passes of a loop and micro-batches of a stream repeat their plans, and so can reuse compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bankmart.functions.banking import suspicious
 from bankmart.operators.frames import union_all
 from bankmart.operators.keyed import restrict_to_keys
+from bankmart.reports.core import with_names
 from bankmart.schemas import FACT, Table
 from bankmart.session import run_together
 from bankmart.sources.scratch import Scratch
@@ -69,11 +70,7 @@ def raise_fraud_alerts(
         )
         by_new_verdict = restrict_to_keys(store.read(SEEN_POSTINGS), verdicts, FACT.key).join(verdicts, FACT.key)
         by_old_verdict = postings.join(store.read_or_empty(SEEN_VERDICTS), FACT.key)
-        alerts = (
-            by_new_verdict.unionByName(by_old_verdict)
-            .join(channels.select("channel_id", "channel_name"), "channel_id")
-            .join(customers.select("customer_id", "full_name"), "customer_id")
-        )
+        alerts = with_names(by_new_verdict.unionByName(by_old_verdict), customers, channels)
         # The verdicts go last: after a stop in between, they must not count as both new and old.
         store.append(FRAUD_ALERTS, alerts, batch_id)
         store.append(SEEN_VERDICTS, verdicts, batch_id)

@@ -1,7 +1,8 @@
 """Runs jobs as a cluster would have to, and prints for each how many shuffled rows its busiest task read.
 
-Nothing may be broadcast and partitions are not merged, as if every table were large. It is a program of its
-own because it needs a session with an event log: `python -m tests.skew_probe EXPORT SCRATCH JOB...`.
+Nothing may be broadcast and partitions are not merged, as if every table were large, and Spark's own handling
+of skew is off. It is a program of its own because it needs a session with an event log:
+`python -m tests.skew_probe EXPORT SCRATCH JOB...`.
 """
 
 import json
@@ -18,10 +19,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.crossJoin.enabled": "false",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    # A third of the rows is hundreds of times a cluster's median partition, but only a few times this one's.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
 }
 
 

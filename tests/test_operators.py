@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from bankmart.operators import graph, keyed, ordered, similarity
 from bankmart.operators.communities import find_communities
-from tests.support import bag, tuples
+from bankmart.operators.lookup import lookup
+from tests.support import bag, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -30,6 +31,17 @@ def test_deduplication_keeps_whole_rows_and_drops_null_keys(spark):
     assert sorted(tuples(keyed.dedupe_by_key(frame, "id"))) in ([rows[0], rows[2]], [rows[1], rows[2]])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_lookup_equals_a_plain_join(spark, how):
+    rows = spark.range(900).selectExpr("id", "CASE WHEN id < 400 THEN 7 WHEN id > 600 THEN id END AS a", "id % 3 AS b")
+    by_a = spark.range(700).selectExpr("int(id) AS a", "-id AS of_a")
+    by_both = spark.range(800).selectExpr("id AS a", "id % 2 AS b", "2 * id AS of_both")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        salted = lookup(rows, {"a": by_a, ("a", "b"): by_both}, how, row_id="id")
+        assert bag(salted) == bag(rows.join(by_a, "a", how).join(by_both, ["a", "b"], how))
+        assert lookup(rows.limit(0), {"a": by_a}, how, row_id="id").isEmpty()
+
+
 @pytest.mark.parametrize("size", [1, 5, 300])
 def test_consecutive_pairs_cross_the_seams_of_slices(spark, size):
     rng = random.Random(size)
