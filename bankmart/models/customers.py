@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.banking import is_debit, ratio, succeeded
 from bankmart.models.fitting import predict_chance
+from bankmart.operators.lookup import lookup
 from bankmart.sources.scratch import materialize
 
 ACTIVE_WITHIN_DAYS = 365
@@ -60,9 +61,9 @@ def behaviour_clusters(
 ) -> DataFrame:
     """Groups customers by k-means on activity, size of amounts, digital use and spending, equally weighted."""
     postings = F.count("*")
+    counted = transactions.where(succeeded() & F.col("amount").isNotNull())
     profiles = materialize(
-        transactions.where(succeeded() & F.col("amount").isNotNull())
-        .join(channels.select("channel_id", "is_digital"), "channel_id", "left")
+        lookup(counted, {"channel_id": channels.select("channel_id", "is_digital")}, "left", row_id="transaction_id")
         .groupBy("customer_id")
         .agg(
             F.log1p(postings).alias("log_count"),

@@ -11,14 +11,14 @@ from __future__ import annotations
 import csv
 import hashlib
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.functions.parsing import matches, without_null_tokens
+from bankmart.functions.parsing import without_null_tokens
 from bankmart.sources.files import FileSystem, literal_path
 
 MIN_ROWS_PER_FILE, MAX_ROWS_PER_FILE = 20_000, 1_000_000
@@ -29,11 +29,6 @@ _RAW_RECORD = "_raw_record"
 # Left unset, the escape of the escape is the NUL character, which the reader would then drop from values.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
-_OPEN_FIELD = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_FIELD}"|[^",][^,]*+|)'
-_ENDS_OUTSIDE_QUOTES = rf"(?:{_FIELD},)*+{_FIELD}"
-_ENDS_INSIDE_QUOTES = rf"(?:{_FIELD},)*+{_OPEN_FIELD}"
-
 
 class BadHeader(ValueError):
     """A delivery's header cannot be used."""
@@ -50,6 +45,12 @@ class Delivery:
     fingerprint: str
 
 
+@dataclass(frozen=True)
+class Header:
+    names: tuple[str, ...]
+    follows_blank_lines: bool
+
+
 def find_deliveries(spark: SparkSession, feed_dir: str, feed: str) -> list[Delivery]:
     """A feed's deliveries in the order in which they apply."""
     files = FileSystem(spark, feed_dir)
@@ -58,67 +59,54 @@ def find_deliveries(spark: SparkSession, feed_dir: str, feed: str) -> list[Deliv
     return [_delivery(files, name, f"{feed_dir}/{name}") for name in first + later]
 
 
-def read_header(spark: SparkSession, delivery: Delivery) -> list[str]:
-    """The column names that all files of a delivery share. Only their first lines are read."""
+def read_header(spark: SparkSession, delivery: Delivery) -> Header:
+    """The header that all files of a delivery share. Only their first lines are read."""
     with ThreadPoolExecutor() as pool:
-        lines = set(pool.map(FileSystem(spark, delivery.path).first_line, delivery.files)) - {""}
+        lines = set(pool.map(FileSystem(spark, delivery.path).first_line, delivery.files)) - {None}
     try:
-        headers = {tuple(next(csv.reader([line], strict=True))) for line in lines}
+        headers = {tuple(next(csv.reader([line], strict=True))) for _, line in lines}
     except csv.Error as error:
         raise BadHeader("the header is malformed") from error
     if len(headers) != 1:
         raise BadHeader("the files have different headers" if headers else "there is no header")
-    (header,) = headers
-    if len(set(header)) < len(header):
+    (names,) = headers
+    if len(set(names)) < len(names):
         raise BadHeader("the header repeats a name")
-    return list(header)
+    return Header(names, follows_blank_lines=any(index for index, _ in lines))
 
 
-def read_records(spark: SparkSession, deliveries: Mapping[int, Delivery], header: Sequence[str]) -> DataFrame:
+def read_records(spark: SparkSession, deliveries: Mapping[int, Delivery], header: Header) -> DataFrame:
     """The records of numbered deliveries with one header, as raw text, with their `delivery_no`.
 
     The column `RAGGED` marks the records with too few or too many fields.
     """
-    schema = ", ".join(f"`{name}` string" for name in (*header, _RAW_RECORD))
+    # Left to detect CRLF itself, Spark would also rewrite the line breaks inside quoted fields. So records
+    # end at LF and their carriage returns are dealt with here: a lone one is a blank line, which must not
+    # be taken for the header or a record, and one at the end of a record is dropped.
+    names = header.names
     records = spark.read.options(**_DIALECT).csv(
-        _paths(deliveries), schema, multiLine=True, columnNameOfCorruptRecord=_RAW_RECORD
+        _paths(deliveries),
+        schema=", ".join(f"`{name}` string" for name in (*names, _RAW_RECORD)),
+        multiLine=True,
+        comment="\r" if header.follows_blank_lines else None,
+        columnNameOfCorruptRecord=_RAW_RECORD,
     )
-    # Left to detect CRLF itself, Spark would also rewrite the line breaks inside quoted fields. So
-    # records end at LF, and a carriage return at the end of one is taken off here.
-    first, last, is_ragged = F.col(header[0]), F.col(header[-1]), F.col(_RAW_RECORD).isNotNull()
-    is_blank = first.eqNullSafe("\r") & (F.col(_RAW_RECORD).eqNullSafe("") | (len(header) == 1))
+    first, last, is_ragged = F.col(names[0]), F.col(names[-1]), F.col(_RAW_RECORD).isNotNull()
+    is_blank = first.eqNullSafe("\r") & (F.col(_RAW_RECORD).eqNullSafe("") | (len(names) == 1))
     last_field = F.when(last.endswith("\r"), F.left(last, F.length(last) - 1)).otherwise(last)
     return records.where(~is_blank).select(
-        *header[:-1], last_field.alias(header[-1]), is_ragged.alias(RAGGED), _delivery_no(deliveries)
+        *names[:-1], last_field.alias(names[-1]), is_ragged.alias(RAGGED), _delivery_no(deliveries)
     )
 
 
-def read_lines(spark: SparkSession, deliveries: Mapping[int, Delivery]) -> DataFrame:
-    """The physical lines of numbered deliveries, as `line`, `file` and `delivery_no`."""
+def read_quoted_lines(spark: SparkSession, deliveries: Mapping[int, Delivery]) -> DataFrame:
+    """Each physical `line` that holds a quote, with its `delivery_no`, `file` and sortable `position`."""
     lines = spark.read.text(_paths(deliveries))
-    return lines.select("value", "_metadata.file_name", _delivery_no(deliveries)).toDF("line", "file", "delivery_no")
-
-
-def badly_quoted_files(lines: DataFrame) -> DataFrame:
-    """The files with text after a closing quote or with a quote that never closes.
-
-    Spark's reader passes both silently, and an open quote swallows the rest of its file. A line is tried
-    both as the start of a record and as the continuation of a quoted field, so lines need no order and
-    a well-formed file is never reported. All columns but `line` identify a file.
-    """
-    as_start, as_continuation = F.col("line"), F.concat(F.lit('"'), "line")
-    is_record = matches(as_start, _ENDS_OUTSIDE_QUOTES)
-    may_open = matches(as_start, _ENDS_INSIDE_QUOTES)
-    may_close = matches(as_continuation, _ENDS_OUTSIDE_QUOTES)
-    may_continue = may_close | matches(as_continuation, _ENDS_INSIDE_QUOTES)
-    unreadable = F.bool_or(~(is_record | may_open | may_continue))
-    left_open = F.count_if(may_open & ~may_continue) > F.count_if(may_close)
-    return (
-        lines.where(F.col("line").contains('"'))
-        .groupBy(*(name for name in lines.columns if name != "line"))
-        .agg((unreadable | left_open).alias("is_bad"))
-        .where("is_bad")
-        .drop("is_bad")
+    return lines.where(F.col("value").contains('"')).select(
+        F.col("value").alias("line"),
+        _delivery_no(deliveries),
+        F.col("_metadata.file_name").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
     )
 
 
@@ -128,7 +116,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     header = read_header(spark, delivery)
     is_whole = F.assert_true(~F.col(RAGGED), f"{path} has a record that does not match its header").isNull()
     records = read_records(spark, {0: delivery}, header).where(is_whole)
-    return records.select(*(without_null_tokens(name).alias(name) for name in header))
+    return records.select(*(without_null_tokens(name).alias(name) for name in header.names))
 
 
 def write_feed(

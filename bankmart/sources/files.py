@@ -65,8 +65,8 @@ class FileSystem:
         """The bytes of all files below a path."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def first_line(self, path: str) -> str:
-        """The first line that is not empty of a UTF-8 file, which may be compressed."""
+    def first_line(self, path: str) -> tuple[int, str] | None:
+        """The index and text of the first line that is not empty in a UTF-8 file, which may be compressed."""
         java_io, file = self._jvm.java.io, self._path(path)
         codec = self._hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(file)
         stream = self._fs.open(file)
@@ -75,7 +75,7 @@ class FileSystem:
                 stream = codec.createInputStream(stream)
             reader = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))
             lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
-            return next(filter(None, lines), "")
+            return next(((index, line) for index, line in enumerate(lines) if line), None)
         finally:
             stream.close()
 

@@ -80,7 +80,7 @@ def _within_reach(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The stored sessions that the arrivals could touch. Older ones are skipped by the scan."""
     (earliest,) = arrived.agg(F.min("session_start").cast("string")).first()
     is_recent = F.col("session_end") >= F.lit(earliest).cast("timestamp_ntz") - timedelta(seconds=IDLE_SECONDS)
-    return stored.where(is_recent).join(arrived, "account_id", "left_semi")
+    return stored.where(is_recent).join(arrived.select("account_id").distinct(), "account_id", "left_semi")
 
 
 def _combine(intervals: DataFrame, *groups: Column | str) -> DataFrame:

@@ -13,7 +13,6 @@ from bankmart.functions.parsing import parse_number, without_null_tokens
 from bankmart.operators.keyed import dedupe_by_key
 from bankmart.schemas import Table
 from bankmart.sources.archive import distinct_lines
-from bankmart.sources.scratch import materialize
 
 
 def typed_lines(lines: DataFrame, table: Table) -> DataFrame:
@@ -58,23 +57,23 @@ class ArchivedFeed:
 
     def __init__(self, archive: DataFrame, table: Table):
         self.table = table
-        self._archive = archive
-        self.verdicts = materialize(judge_deliveries(typed_lines(distinct_lines(archive), table), table.key))
+        # There is one verdict per delivered file. As a list, the refused ones become a filter of the scan.
+        verdicts = judge_deliveries(typed_lines(distinct_lines(archive), table), table.key).toArrow()
+        refused = [verdict["delivery_no"] for verdict in verdicts.to_pylist() if not verdict["accepted"]]
+        self.verdicts = archive.sparkSession.createDataFrame(verdicts)
+        self._accepted = archive.where(~F.col("delivery_no").isin(refused))
 
     def accepted_lines(self) -> DataFrame:
         """The typed lines of the accepted deliveries, so at most one per key and `delivery_no`."""
-        return self._typed(distinct_lines(self._accepted()))
+        return self._typed(distinct_lines(self._accepted))
 
     def latest_rows(self) -> DataFrame:
         """The staging row that the accepted deliveries leave for each key that they bring."""
-        return dedupe_by_key(self._typed(self._accepted()), self.table.key, ["delivery_no"]).drop("delivery_no")
+        return dedupe_by_key(self._typed(self._accepted), self.table.key, ["delivery_no"]).drop("delivery_no")
 
     def delivered_keys(self) -> DataFrame:
         """The keys that the accepted deliveries bring, possibly more than once."""
-        return self._accepted().select(self.table.key)
-
-    def _accepted(self) -> DataFrame:
-        return self._archive.join(self.verdicts.where("accepted"), "delivery_no", "left_semi")
+        return self._accepted.select(self.table.key)
 
     def _typed(self, lines: DataFrame) -> DataFrame:
         return typed_lines(lines, self.table).select(*self.table.columns, "delivery_no")

@@ -23,7 +23,8 @@ from bankmart.operators.keyed import dedupe_by_key, fold_patches
 from bankmart.schemas import FEEDS, Table
 from bankmart.session import run_together
 from bankmart.sources import csv_feeds
-from bankmart.sources.csv_feeds import BadHeader, Delivery
+from bankmart.sources.csv_feeds import BadHeader, Delivery, Header
+from bankmart.sources.quoting import badly_quoted_files
 from bankmart.sources.scratch import Scratch
 from bankmart.sources.store import TableStore
 from bankmart.warehouse.deliveries import judge_deliveries, typed_lines
@@ -99,7 +100,7 @@ def _apply(store: TableStore, table: Table, deliveries: Sequence[Delivery]) -> l
         with Scratch(store.spark) as scratch:
             # The files are parsed once, so the rows that are stored are the ones that were validated.
             parse = partial(scratch.materialize, typed_lines(_records(store.spark, readable, headers), table))
-            quoting_faults = csv_feeds.badly_quoted_files(csv_feeds.read_lines(store.spark, readable))
+            quoting_faults = badly_quoted_files(csv_feeds.read_quoted_lines(store.spark, readable))
             lines, badly_quoted = run_together(store.spark, [parse, quoting_faults.collect])
             for fault in sorted(badly_quoted):
                 reasons[fault.delivery_no].append(f"malformed quoting in {fault.file}")
@@ -116,34 +117,32 @@ def _apply(store: TableStore, table: Table, deliveries: Sequence[Delivery]) -> l
     ]
 
 
-def _checked_header(spark: SparkSession, delivery: Delivery, table: Table) -> list[str]:
+def _checked_header(spark: SparkSession, delivery: Delivery, table: Table) -> Header:
     header = csv_feeds.read_header(spark, delivery)
-    if table.key not in header:
+    if table.key not in header.names:
         raise BadHeader(f"the header lacks {table.key}")
-    if unknown := [name for name in header if name not in table.columns]:
+    if unknown := [name for name in header.names if name not in table.columns]:
         raise BadHeader(f"unknown columns: {', '.join(unknown)}")
     return header
 
 
-def _records(spark: SparkSession, deliveries: Mapping[int, Delivery], headers: Mapping[int, list[str]]) -> DataFrame:
+def _records(spark: SparkSession, deliveries: Mapping[int, Delivery], headers: Mapping[int, Header]) -> DataFrame:
     """All records, read with one scan per distinct header."""
     by_header = defaultdict(dict)
     for number, delivery in deliveries.items():
-        by_header[tuple(headers[number])][number] = delivery
+        by_header[headers[number]][number] = delivery
     return union_all(csv_feeds.read_records(spark, alike, header) for header, alike in by_header.items())
 
 
-def _resulting_rows(
-    store: TableStore, table: Table, lines: DataFrame, headers: Mapping[int, list[str]]
-) -> DataFrame:
+def _resulting_rows(store: TableStore, table: Table, lines: DataFrame, headers: Mapping[int, Header]) -> DataFrame:
     """One whole row per delivered key. Staging is read only if a delivery lacks columns."""
     lines = lines.where(F.col("delivery_no").isin(*headers))
-    if all(len(header) == len(table.columns) for header in headers.values()):
+    if all(len(header.names) == len(table.columns) for header in headers.values()):
         return lines if len(headers) == 1 else dedupe_by_key(lines, table.key, ["delivery_no"])
 
     supplied = {}
     for name in table.columns:
-        carriers = [number for number, header in headers.items() if name in header]
+        carriers = [number for number, header in headers.items() if name in header.names]
         if carriers and name != table.key:
             supplied[name] = F.col("delivery_no").isin(carriers)
     return fold_patches(store.read(table), lines, table.key, "delivery_no", supplied)

@@ -20,7 +20,7 @@ def staged_after_files(export: str, feed: str) -> list[dict]:
     files = [file for file in read_export(export, schemas.FILE_ARCHIVE) if file["feed"] == feed]
     for file in sorted(files, key=lambda file: (file["delivery_no"], file["file_path"])):
         try:
-            rows = _parse_file(file["content"], table)
+            rows = parse_file(file["content"], table)
         except (ValueError, csv.Error):
             continue
         for row in rows:
@@ -28,7 +28,8 @@ def staged_after_files(export: str, feed: str) -> list[dict]:
     return list(staged.values())
 
 
-def _parse_file(content: str, table: Table) -> list[dict]:
+def parse_file(content: str, table: Table) -> list[dict]:
+    """A file's rows. Raises `ValueError` or `csv.Error` if it has to be refused."""
     header, *records = filter(None, csv.reader(io.StringIO(content, newline=""), strict=True))
     if table.key not in header or len(table.columns.keys() & header) < len(header):
         raise ValueError("header")

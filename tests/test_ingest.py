@@ -2,7 +2,9 @@
 
 import csv
 import gzip
+import io
 import itertools
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -10,12 +12,13 @@ import pytest
 
 from bankmart.catalog import all_jobs
 from bankmart.schemas import FEEDS, STG_ACCOUNTS
-from bankmart.sources.csv_feeds import badly_quoted_files, find_deliveries, read_feed, read_lines, write_feed
+from bankmart.sources.csv_feeds import find_deliveries, read_feed, read_quoted_lines, write_feed
+from bankmart.sources.quoting import badly_quoted_files
 from bankmart.sources.store import TableStore
 from bankmart.warehouse import ingest
 from bankmart.warehouse.ingest import delivery_log, ingest_feed
 from tests.brute_force import staged_after_files
-from tests.support import arrow_table, bag, frame, tuples
+from tests.support import arrow_table, bag, frame, settings, tuples
 
 
 @pytest.fixture
@@ -92,8 +95,8 @@ def test_absent_columns_keep_their_value_and_delivered_nulls_overwrite(store, fe
 
 
 def test_line_ends_marks_and_compression_do_not_change_values(store, feed_dir, deliver):
-    deliver("accounts/1.csv", 'account_id,status\r\n2,"a\r\nb"\r\n\r\n3,c\r\n4,\r\n')
-    deliver("accounts/2.csv", "﻿account_id,status\n5,d\r\n\n6, é\\")
+    deliver("accounts/1.csv", '\r\n\r\naccount_id,status\r\n2,"a\r\nb"\r\n\r\n3,c\r\n4,\r\n')
+    deliver("accounts/2.csv", "\ufeffaccount_id,status\n5,d\r\n\n6, é\\")
     deliver("accounts/3.csv.gz", gzip.compress(b"\naccount_id,status\n7,007\n"))
     assert all(receipt.accepted for receipt in ingest_feed(store, str(feed_dir), "accounts"))
     assert staged(store, "status")[1:] == [(2, "a\r\nb"), (3, "c"), (4, None), (5, "d"), (6, " é\\"), (7, "007")]
@@ -136,7 +139,7 @@ def test_any_text_survives_a_round_trip_and_other_csv_readers_agree(spark, tmp_p
 
     assert bag(read_feed(spark, str(tmp_path / "feed.csv"))) == bag(rows)
     (delivery,) = find_deliveries(spark, str(tmp_path), "feed")
-    assert badly_quoted_files(read_lines(spark, {0: delivery})).isEmpty()
+    assert badly_quoted_files(read_quoted_lines(spark, {0: delivery})).isEmpty()
     records = []
     for part in (tmp_path / "feed.csv").glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as file:
@@ -144,6 +147,22 @@ def test_any_text_survives_a_round_trip_and_other_csv_readers_agree(spark, tmp_p
     assert bag(map(tuple, records)) == bag(rows)
 
 
+def test_quoting_is_judged_as_a_strict_reader_does_even_when_files_are_split(spark, feed_dir, deliver):
+    rng, malformed = random.Random(4), set()
+    for number in range(300):
+        content = "".join(rng.choices(['"', '"', '""', ",", ",", "a", "\n", "\n", "\r\n"], k=rng.randint(1, 14)))
+        deliver(f"accounts.csv/{number}", content)
+        try:
+            list(csv.reader(io.StringIO(content, newline=""), strict=True))
+        except csv.Error:
+            malformed.add((0, str(number)))
+
+    (delivery,) = find_deliveries(spark, str(feed_dir), "accounts")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 6, "spark.sql.files.maxPartitionNum": 16}):
+        assert bag(badly_quoted_files(read_quoted_lines(spark, {0: delivery}))) == bag(malformed)
+    assert 100 < len(malformed) < 200
+
+
 def test_feeds_spell_flags_dates_money_and_null_plainly(spark, tmp_path):
     row = (True, False, date(999, 1, 2), Decimal("1E+6"), None)
     rows = spark.createDataFrame([row], "a boolean, b boolean, c date, d decimal(15,2), e int")
