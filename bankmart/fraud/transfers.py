@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 from bankmart.functions.banking import on_timeline, succeeded
 from bankmart.functions.dates import SECONDS_PER_DAY, clock_seconds
 from bankmart.operators.frames import union_all
-from bankmart.sources.scratch import materialize
-
-# The steps of a trace are gathered into one table this often, so that its plan stays small.
-STEPS_PER_TABLE = 16
+from bankmart.sources.scratch import GrowingTable, materialize
 
 
 def match_transfers(transactions: DataFrame) -> DataFrame:
@@ -54,20 +51,17 @@ def trace_funds(transfers: DataFrame, labels: DataFrame, max_wait_seconds: int =
         )
     )
     fraudulent = labels.where("is_fraud").select(F.col("transaction_id").alias("out_transaction_id"))
-    step = timed.join(fraudulent, "out_transaction_id").withColumn("origin", F.col("out_transaction_id"))
+    step = timed.join(fraudulent, "out_transaction_id").selectExpr("*", "out_transaction_id AS origin", "1 AS hops")
 
-    traced = []
-    for hops in count(1):
-        step = materialize(step.withColumn("hops", F.lit(hops)))
-        traced.append(step)
+    traced = GrowingTable(step.sparkSession, step.schema)
+    for hops in count(2):
+        step = traced.add(step)
         if step.isEmpty():
             break
-        if len(traced) > STEPS_PER_TABLE:
-            traced = [materialize(union_all(traced))]
-        step = _onward_transfers(step, timed).join(union_all(traced), "out_transaction_id", "left_anti")
-    return union_all(traced).selectExpr(
-        "out_transaction_id", "from_account_id", "to_account_id", "amount", "hops", "origin AS origin_transaction_id"
-    )
+        onward = _onward_transfers(step, timed).withColumn("hops", F.lit(hops))
+        step = onward.join(traced.read(), "out_transaction_id", "left_anti")
+    origin = F.col("origin").alias("origin_transaction_id")
+    return traced.read().select("out_transaction_id", "from_account_id", "to_account_id", "amount", "hops", origin)
 
 
 def _onward_transfers(arrived: DataFrame, timed: DataFrame) -> DataFrame:

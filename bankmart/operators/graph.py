@@ -3,7 +3,6 @@
 Every pass is written to scratch space, so a lost executor costs one pass at most.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from bankmart.operators import partition_graph
 from bankmart.operators.frames import union_all
 from bankmart.operators.lookup import lookup
-from bankmart.sources.scratch import Scratch, materialize
+from bankmart.sources.scratch import GrowingTable, Scratch, materialize
 
 # A component with more memberships than this is never handed to a single task.
 MAX_LOCAL_MEMBERSHIPS = 50_000
@@ -89,21 +88,25 @@ def nearest_sources(
         small.mapInArrow(partition_graph.search_components, _DISTANCES),
     ]
     if not reached_components.where("is_large").isEmpty():
-        found.extend(_search_cluster(reachable.where("is_large")))
+        found.append(_search_cluster(reachable.where("is_large")))
     return union_all(found)
 
 
-def _search_cluster(linked: DataFrame) -> Iterator[DataFrame]:
+def _search_cluster(linked: DataFrame) -> DataFrame:
     """The members at distance 1, 2 and so on. A group passes on one source, however many members it has."""
     frontier = linked.where("is_source").select("group", F.col("member").alias("source"))
     unreached = linked.where("NOT is_source").select("member", "group")
-    for distance in count(1):
-        offers = materialize(frontier.groupBy("group").agg(F.min("source").alias("source")))
-        offered = lookup(unreached, {"group": offers}, row_id="member")
-        reached = materialize(offered.groupBy("member").agg(F.min("source").alias("source")))
-        if reached.isEmpty():
-            return
-        yield reached.withColumn("distance", F.lit(distance))
-        marked = materialize(unreached.join(reached, "member", "left"))
-        frontier = marked.where("source IS NOT NULL")
-        unreached = marked.where("source IS NULL").drop("source")
+    found = GrowingTable(linked.sparkSession, _DISTANCES)
+    with Scratch(linked.sparkSession) as scratch:
+        for distance in count(1):
+            offers = scratch.materialize(frontier.groupBy("group").agg(F.min("source").alias("source")))
+            reached = found.add(
+                lookup(unreached, {"group": offers}, row_id="member")
+                .groupBy("member")
+                .agg(F.lit(distance).alias("distance"), F.min("source").alias("source"))
+            )
+            if reached.isEmpty():
+                return found.read()
+            marked = scratch.materialize(unreached.join(reached, "member", "left"))
+            frontier = marked.where("source IS NOT NULL")
+            unreached = marked.where("source IS NULL").select("member", "group")

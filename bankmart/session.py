@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # With over 2,000 partitions Spark otherwise averages block sizes, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Join by hash instead of sorting the transactions when each partition of the other side is small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Passes of a loop and micro-batches of a stream repeat their plans, and so can reuse compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

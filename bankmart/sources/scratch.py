@@ -9,6 +9,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from bankmart.sources.files import FileSystem, literal_path
 
@@ -48,6 +49,22 @@ class Scratch:
         return _write_and_read(self._spark, rows, f"{self._own_folder}/{uuid.uuid4().hex}")
 
 
+class GrowingTable:
+    """A scratch table to which a loop adds rows. It is read with one scan however many passes there were."""
+
+    def __init__(self, spark: SparkSession, schema: StructType | str):
+        self._spark, self._schema = spark, schema
+        self._folder = scratch_path(spark, "passes")
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Stores the rows and returns just these as read back."""
+        return _write_and_read(self._spark, rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def read(self) -> DataFrame:
+        """All rows so far. Something, if only an empty frame, must have been added."""
+        return self._spark.read.schema(self._schema).parquet(literal_path(self._folder), recursiveFileLookup=True)
+
+
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))

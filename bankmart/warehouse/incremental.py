@@ -22,7 +22,8 @@ def merge_into_fact(
     """Rebuilds the stored fact rows that new staging rows touch, and returns those that changed.
 
     The staging tables may or may not hold the new rows yet. They supply the other half of a touched row:
-    the transaction of a late label, or the label that came before its transaction.
+    the transaction of a late label, or the label that came before its transaction. No constraint is checked
+    here; that is left to the next checked load.
     """
     key = FACT.key
     touched = new_transactions.select(key).union(new_labels.select(key))

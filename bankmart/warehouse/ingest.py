@@ -76,6 +76,7 @@ def ingest_feed(store: TableStore, feed_dir: str, feed: str, *, reapply: bool =
     logged = set() if reapply else {(receipt.delivery, receipt.fingerprint) for receipt in receipts.values()}
     settled = list(takewhile(lambda delivery: (delivery.name, delivery.fingerprint) in logged, deliveries))
     outstanding = deliveries[len(settled) :]
+    # Forgetting them now makes a run that stops between two writes resume with the rest.
     for delivery in outstanding:
         receipts.pop(delivery.name, None)
 

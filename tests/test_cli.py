@@ -1,5 +1,7 @@
 """The command line, from invented feeds through the warehouse to a report."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -33,6 +35,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line.startswith(" "))
     assert listed.keys() == all_jobs().keys()
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in listed if f"`{name}`" not in readme] == []
 
 
 def test_an_option_that_a_job_does_not_have_is_refused(empty_export):

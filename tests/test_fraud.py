@@ -6,7 +6,7 @@ import random
 import pytest
 
 from bankmart.definitions import definition
-from bankmart.fraud import jobs, transfers
+from bankmart.fraud import jobs
 from tests.support import assert_matches_sql, connect, posting, tuples, write_export
 
 DAY = 86_400
@@ -53,8 +53,7 @@ def test_money_moves_on_strictly_later_and_within_a_day(spark, tmp_path):
     ]
 
 
-def test_a_trace_through_busy_accounts_equals_following_every_chain(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(transfers, "STEPS_PER_TABLE", 3)
+def test_a_trace_through_busy_accounts_equals_following_every_chain(spark, tmp_path):
     rng = random.Random(3)
     moves = [(*rng.sample(range(5), 2), rng.randrange(-12, 12) * DAY // 4) for _ in range(90)]
     export = export_of_transfers(tmp_path, moves, [place for place, move in enumerate(moves) if move[2] < -2.5 * DAY])
