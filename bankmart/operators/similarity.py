@@ -62,10 +62,15 @@ def _sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def _deletion_signatures(texts: DataFrame) -> DataFrame:
     """A hash of every way to delete up to two characters. The place after the end deletes nothing."""
-    variants = texts.withColumn("place", F.lit(1))
+    variants, place = texts.withColumn("start", F.lit(1)), F.col("place")
+    # Deleting any letter of a run gives the same text, so only the first is tried.
+    starts_run = (place == F.col("start")) | (F.substring("text", place, 1) != F.substring("text", place - 1, 1))
     for _ in range(MAX_EDITS):
-        variants = variants.withColumn("place", F.explode(F.sequence("place", F.length("text") + 1)))
-        variants = variants.withColumn("text", F.overlay("text", F.lit(""), "place", 1))
+        variants = (
+            variants.withColumn("place", F.explode(F.sequence("start", F.length("text") + 1)))
+            .where(starts_run)
+            .withColumns({"text": F.overlay("text", F.lit(""), place, 1), "start": place})
+        )
     return variants.select("id", F.xxhash64("block", "text").alias("signature"))
 
 

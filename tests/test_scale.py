@@ -1,4 +1,4 @@
-"""No task may be handed a hot key's rows, even if the rows are copies and nothing can be broadcast."""
+"""What must hold on a cluster: hot keys are spread, lost work is redone alike, and scans read little."""
 
 import json
 import subprocess
@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bankmart.bank import Bank
+from bankmart.catalog import all_jobs
 from bankmart.reports import core, jobs
 from bankmart.schemas import FACT
 from bankmart.warehouse.jobs import load_fact_transaction
@@ -59,6 +60,23 @@ def test_a_hot_key_is_spread_over_tasks(busiest_shares, name):
     assert 0 < busiest_shares[name] < 0.6
 
 
+@pytest.mark.parametrize("name", ["balance_continuity_breaks", "failure_streaks"])
+def test_sliced_jobs_give_the_same_rows_after_part_of_every_shuffle_is_lost(spark, spread_out, sample_export, name):
+    context = spark.sparkContext._jsc.sc()
+    first_shuffle = context.newShuffleId()
+    result = all_jobs()[name](spark, sample_export)
+    before = sorted(result.collect())
+
+    # This is what Spark notes when an executor dies. Collecting again recomputes just the lost parts.
+    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager().shuffleServerId()
+    shuffles = list(filter(tracker.containsShuffle, range(first_shuffle, context.newShuffleId())))
+    for shuffle in shuffles:
+        tracker.unregisterMapOutput(shuffle, tracker.getNumAvailableOutputs(shuffle) // 2, executor)
+
+    assert len(shuffles) == 3
+    assert sorted(result.collect()) == before
+
+
 def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
