@@ -45,6 +45,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--reapply", action="store_true", help="also ingest the deliveries seen by earlier runs")
     load.set_defaults(command=_load)
 
+    superseded = commands.add_parser("superseded", help="list a warehouse's folders that are no longer needed")
+    superseded.add_argument("warehouse_dir")
+    superseded.set_defaults(command=_list_superseded)
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
 
     run = commands.add_parser("run", help="run a job on a warehouse or an export")
@@ -82,6 +86,11 @@ def _load(arguments: argparse.Namespace) -> int:
     return 0 if report.all_loaded else 1
 
 
+def _list_superseded(arguments: argparse.Namespace) -> None:
+    for folder in TableStore(build_session(), arguments.warehouse_dir).superseded():
+        print(folder)
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for area in catalog.AREAS:
         print(area)

@@ -15,6 +15,7 @@ rows that it brings, and an interrupted one changes nothing. A table may have on
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import takewhile
 
@@ -98,11 +99,12 @@ class TableStore:
         """Rewrites the table as one folder, so that reading it no longer has to merge changes."""
         self._write(table, self.read(table), "full", _last_batch(self._current(table)))
 
-    def superseded(self, table: Table) -> list[str]:
-        """The folders that no new reader needs. They are left for a retention policy to remove."""
-        current = self._current(table)
-        latest = max((version.number for version in current), default=0)
-        return [old.path for old in self._versions(table, "*") if old.number < latest and old not in current]
+    def superseded(self) -> Iterator[str]:
+        """The folders of all tables that no new reader needs. They are left for a retention policy to remove."""
+        for table in (Table(entry.name, {}) for entry in self._files.entries(self.root)):
+            if current := self._current(table):
+                older = (version for version in self._versions(table, "*") if version.number < current[-1].number)
+                yield from (version.path for version in older if version not in current)
 
     def _change(self, table: Table, rows: DataFrame, kind: str, batch_id: int | None) -> None:
         if table.partition_by:

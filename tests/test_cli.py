@@ -23,6 +23,9 @@ def test_invented_feeds_load_strictly_and_reports_on_the_warehouse_are_right(spa
     main(["sql", statement, warehouse])
     assert "rows=3000" in capsys.readouterr().out
 
+    main(["superseded", warehouse])
+    assert [Path(folder).name for folder in capsys.readouterr().out.splitlines()] == ["0000000001-empty"] * 13
+
     export = write_export(tmp_path / "export")
     for table in STAGING_TABLES:
         pq.write_table(Bank(spark, warehouse).read(table).toArrow(), f"{export}/{table.name}.parquet")

@@ -76,7 +76,7 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(store, notes):
     store.replace(NOTES, notes((1, "a")))
     store.replace(NOTES, store.read(NOTES).withColumn("note", F.upper("note")))
     assert stored(store) == [(1, "A")]
-    assert [Path(path).name for path in store.superseded(NOTES)] == ["0000000001-full"]
+    assert [Path(path).name for path in store.superseded()] == ["0000000001-full"]
 
 
 @pytest.mark.parametrize("write", ["replace", "append", "upsert"])
@@ -112,7 +112,7 @@ def test_many_small_changes_are_merged_without_rewriting_the_table(store, notes,
     for step in range(4):
         store.upsert(NOTES, notes((1, f"step {step}"), (10 + step, "new")))
     assert folder_kinds(store) == ["full", "upsert", "upsert", "upsert", "merged", "upsert"]
-    assert len(store.superseded(NOTES)) == 3
+    assert len(list(store.superseded())) == 3
     assert stored(store) == [(0, "kept"), (1, "step 3"), *((10 + step, "new") for step in range(4))]
 
 
