@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.banking import total_or_zero
 from bankmart.operators.communities import find_communities
+from bankmart.operators.lookup import lookup
 from bankmart.operators.ordered import value_ranks
 from bankmart.sources.scratch import materialize
 
@@ -25,14 +26,17 @@ def transfer_communities(transfers: DataFrame, labels: DataFrame, min_internal_s
         transfers.join(fraud_ids.toDF("out_transaction_id", "sent_in_fraud"), "out_transaction_id", "left")
         .join(fraud_ids.toDF("in_transaction_id", "received_in_fraud"), "in_transaction_id", "left")
         .withColumn("is_fraud", F.coalesce("sent_in_fraud", "received_in_fraud", F.lit(False)))
-        .select("from_account_id", "to_account_id", "amount", "is_fraud")
+        .select("out_transaction_id", "from_account_id", "to_account_id", "amount", "is_fraud")
     )
     members = materialize(find_communities(judged.select("from_account_id", "to_account_id")))
 
     internal, touching = F.col("internal_transfers"), F.col("transfer_count")
+    ends = {
+        "from_account_id": members.toDF("from_account_id", "sender"),
+        "to_account_id": members.toDF("to_account_id", "receiver"),
+    }
     traffic = (
-        judged.join(members.toDF("from_account_id", "sender"), "from_account_id")
-        .join(members.toDF("to_account_id", "receiver"), "to_account_id")
+        lookup(judged, ends, row_id="out_transaction_id")
         .withColumn("community", F.explode(F.array_distinct(F.array("sender", "receiver"))))
         .groupBy("community")
         .agg(

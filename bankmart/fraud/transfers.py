@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bankmart.functions.banking import on_timeline, succeeded
 from bankmart.functions.dates import SECONDS_PER_DAY, clock_seconds
 from bankmart.operators.frames import union_all
-from bankmart.sources.scratch import GrowingTable, materialize
+from bankmart.sources.scratch import Scratch, materialize, scratch_path
 
 
 def match_transfers(transactions: DataFrame) -> DataFrame:
@@ -53,15 +53,18 @@ def trace_funds(transfers: DataFrame, labels: DataFrame, max_wait_seconds: int =
     fraudulent = labels.where("is_fraud").select(F.col("transaction_id").alias("out_transaction_id"))
     step = timed.join(fraudulent, "out_transaction_id").selectExpr("*", "out_transaction_id AS origin", "1 AS hops")
 
-    traced = GrowingTable(step.sparkSession, step.schema)
+    traced = Scratch(step.sparkSession, scratch_path(step.sparkSession, "trace"))
     for hops in count(2):
-        step = traced.add(step)
+        step = traced.materialize(step)
         if step.isEmpty():
             break
         onward = _onward_transfers(step, timed).withColumn("hops", F.lit(hops))
-        step = onward.join(traced.read(), "out_transaction_id", "left_anti")
-    origin = F.col("origin").alias("origin_transaction_id")
-    return traced.read().select("out_transaction_id", "from_account_id", "to_account_id", "amount", "hops", origin)
+        step = onward.join(traced.read_all(step.schema), "out_transaction_id", "left_anti")
+    return (
+        traced.read_all(step.schema)
+        .select("out_transaction_id", "from_account_id", "to_account_id", "amount", "hops", "origin")
+        .withColumnRenamed("origin", "origin_transaction_id")
+    )
 
 
 def _onward_transfers(arrived: DataFrame, timed: DataFrame) -> DataFrame:

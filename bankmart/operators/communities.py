@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.functions.draws import Draws
-from bankmart.sources.scratch import Scratch, materialize
+from bankmart.sources.scratch import Scratch, materialize, temporary_scratch
 
 
 def find_communities(edges: DataFrame, levels: int = 3, passes_per_level: int = 4, seed: int = 0) -> DataFrame:
@@ -21,7 +21,7 @@ def find_communities(edges: DataFrame, levels: int = 3, passes_per_level: int =
 
     membership = None
     for level in range(1, levels + 1):
-        with Scratch(edges.sparkSession) as scratch:
+        with temporary_scratch(edges.sparkSession) as scratch:
             draws = Draws(F.col("node"), seed + level)
             assigned = materialize(_settle(arcs, total_weight, passes_per_level, draws, scratch))
         membership = assigned if membership is None else _to_communities(membership, "community", assigned)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bankmart.operators import partition_graph
 from bankmart.operators.frames import union_all
 from bankmart.operators.lookup import lookup
-from bankmart.sources.scratch import GrowingTable, Scratch, materialize
+from bankmart.sources.scratch import Scratch, materialize, scratch_path, temporary_scratch
 
 # A component with more memberships than this is never handed to a single task.
 MAX_LOCAL_MEMBERSHIPS = 50_000
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     higher end, never by the centre of a star.
     """
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent"))
-    with Scratch(edges.sparkSession) as scratch:
+    with temporary_scratch(edges.sparkSession) as scratch:
         while True:
             combined = links.mapInArrow(partition_graph.stars, _LINKS).repartition("node")
             links = scratch.materialize(combined.mapInArrow(partition_graph.stars, _LINKS))
@@ -96,17 +96,17 @@ def _search_cluster(linked: DataFrame) -> DataFrame:
     """The members at distance 1, 2 and so on. A group passes on one source, however many members it has."""
     frontier = linked.where("is_source").select("group", F.col("member").alias("source"))
     unreached = linked.where("NOT is_source").select("member", "group")
-    found = GrowingTable(linked.sparkSession, _DISTANCES)
-    with Scratch(linked.sparkSession) as scratch:
+    found = Scratch(linked.sparkSession, scratch_path(linked.sparkSession, "search"))
+    with temporary_scratch(linked.sparkSession) as scratch:
         for distance in count(1):
             offers = scratch.materialize(frontier.groupBy("group").agg(F.min("source").alias("source")))
-            reached = found.add(
+            reached = found.materialize(
                 lookup(unreached, {"group": offers}, row_id="member")
                 .groupBy("member")
                 .agg(F.lit(distance).alias("distance"), F.min("source").alias("source"))
             )
             if reached.isEmpty():
-                return found.read()
+                return found.read_all(_DISTANCES)
             marked = scratch.materialize(unreached.join(reached, "member", "left"))
             frontier = marked.where("source IS NOT NULL")
             unreached = marked.where("source IS NULL").select("member", "group")

@@ -23,6 +23,8 @@ SETTINGS = {
     # Passes of a loop and micro-batches of a stream repeat their plans, and so can reuse compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression doubles the calls that build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

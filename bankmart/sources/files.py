@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -87,5 +90,12 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def remove_folder(self, path: str) -> None:
-        self._fs.delete(self._path(path), True)
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Makes a folder of a new name inside `parent`, and removes just that folder after the block."""
+        own_folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self.make_folder(own_folder)
+        try:
+            yield own_folder
+        finally:
+            self._fs.delete(self._path(own_folder), True)

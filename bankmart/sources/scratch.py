@@ -7,6 +7,9 @@ import functools
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,8 +21,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nobody has used yet, under this application's part of the cluster's shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/bankmart-{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -29,45 +31,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows: a join with them is broadcast only if they are small, and otherwise has a plain shuffle on
     this side, which adaptive execution needs in order to split a hot key.
     """
-    return _write_and_read(rows.sparkSession, rows, scratch_path(rows.sparkSession, "rows"))
+    return Scratch(rows.sparkSession, _application_folder(rows.sparkSession)).materialize(rows)
 
 
+@dataclass(frozen=True)
 class Scratch:
-    """Scratch tables that are needed only within a `with` block, and are removed at its end."""
+    """A folder for scratch tables."""
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._own_folder = scratch_path(spark, "step")
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        FileSystem(self._spark, self._own_folder).remove_folder(self._own_folder)
+    spark: SparkSession
+    folder: str
 
     def materialize(self, rows: DataFrame) -> DataFrame:
-        return _write_and_read(self._spark, rows, f"{self._own_folder}/{uuid.uuid4().hex}")
-
-
-class GrowingTable:
-    """A scratch table to which a loop adds rows. It is read with one scan however many passes there were."""
+        """Like the function of this name, into this folder."""
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(literal_path(path))
 
-    def __init__(self, spark: SparkSession, schema: StructType | str):
-        self._spark, self._schema = spark, schema
-        self._folder = scratch_path(spark, "passes")
+    def read_all(self, schema: StructType | str) -> DataFrame:
+        """The rows of all tables here. It is one scan, so a loop's plan does not grow with its passes."""
+        return self.spark.read.schema(schema).parquet(literal_path(self.folder), recursiveFileLookup=True)
 
-    def add(self, rows: DataFrame) -> DataFrame:
-        """Stores the rows and returns just these as read back."""
-        return _write_and_read(self._spark, rows, f"{self._folder}/{uuid.uuid4().hex}")
 
-    def read(self) -> DataFrame:
-        """All rows so far. Something, if only an empty frame, must have been added."""
-        return self._spark.read.schema(self._schema).parquet(literal_path(self._folder), recursiveFileLookup=True)
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[Scratch]:
+    """Room for tables that are needed only within a `with` block, and are removed at its end."""
+    parent = _application_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        yield Scratch(spark, folder)
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark)}/bankmart-{spark.sparkContext.applicationId}"
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bankmart.schemas import Table
 from bankmart.sources.files import literal_path
-from bankmart.sources.scratch import Scratch
+from bankmart.sources.scratch import Scratch, temporary_scratch
 from bankmart.sources.store import TableStore
 
 
@@ -34,7 +34,7 @@ def start_stream(
     """
 
     def apply_with_scratch(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(store.spark) as scratch:
+        with temporary_scratch(store.spark) as scratch:
             apply_batch(batch, batch_id, scratch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

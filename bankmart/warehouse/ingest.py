@@ -25,7 +25,7 @@ from bankmart.session import run_together
 from bankmart.sources import csv_feeds
 from bankmart.sources.csv_feeds import BadHeader, Delivery, Header
 from bankmart.sources.quoting import badly_quoted_files
-from bankmart.sources.scratch import Scratch
+from bankmart.sources.scratch import temporary_scratch
 from bankmart.sources.store import TableStore
 from bankmart.warehouse.deliveries import judge_deliveries, typed_lines
 
@@ -98,7 +98,7 @@ def _apply(store: TableStore, table: Table, deliveries: Sequence[Delivery]) -> l
             reasons[number].append(str(fault))
 
     if readable := {number: deliveries[number] for number in headers}:
-        with Scratch(store.spark) as scratch:
+        with temporary_scratch(store.spark) as scratch:
             # The files are parsed once, so the rows that are stored are the ones that were validated.
             parse = partial(scratch.materialize, typed_lines(_records(store.spark, readable, headers), table))
             quoting_faults = badly_quoted_files(csv_feeds.read_quoted_lines(store.spark, readable))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bankmart.schemas import Table
 from bankmart.sources import store as store_module
-from bankmart.sources.scratch import SHARED_FOLDER_SETTING, Scratch, materialize, scratch_path
+from bankmart.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path, temporary_scratch
 from bankmart.sources.store import TableStore
 from tests.support import tuples
 
@@ -130,7 +130,7 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
 
 
 def test_a_scratch_block_removes_its_own_tables_and_no_others(spark):
-    with Scratch(spark) as scratch:
+    with temporary_scratch(spark) as scratch:
         passing = scratch.materialize(spark.range(3))
         lasting = materialize(passing)
     assert not any(Path(urlparse(file).path).exists() for file in passing.inputFiles())
