@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.sources.scratch import Scratch
+from bankmart.sources.scratch import temporary_scratch
 
 # Features are hashed into this many weights, so the model's size does not depend on the data, and a
 # category that was never seen or a null needs no special care.
@@ -32,7 +32,7 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], penalty: float)
 
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS)
     classifier = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=MAX_ITERATIONS, tol=1e-4)
-    with Scratch(examples.sparkSession) as scratch:
+    with temporary_scratch(examples.sparkSession) as scratch:
         return Pipeline(stages=[hasher, classifier]).fit(scratch.materialize(weighted))
 
 
