@@ -1,11 +1,16 @@
 """Joining many rows to the one row that each of their keys names, when a few keys may be on most of them."""
 
 import math
+import re
 from collections.abc import Mapping
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.sources.files import FileSystem
+
 Key = str | tuple[str, ...]
 
 # This many of the most frequent keys can be salted. Milder skew is left to adaptive execution.
@@ -39,8 +44,13 @@ def lookup(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "inner",
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether the table is read from files that together stay within the session's limit for broadcasts."""
+    spark, files = table.sparkSession, table.inputFiles()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    limit = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    sizes = (FileSystem(spark, path).size(path) for path in map(unquote, files))
+    return bool(files) and all(total <= limit for total in accumulate(sizes))
 
 
 def _spreads(rows: DataFrame, keys: list[tuple[str, ...]]) -> dict[tuple[str, ...], Column]:

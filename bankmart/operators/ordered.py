@@ -65,37 +65,49 @@ def trailing_sum(value: Column | str, window: WindowSpec, oldest: int, newest: i
     return running_sum(newest) - running_sum(oldest + 1)
 
 
-def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct non-null value, with the value's exact place in the group.
+def running_totals(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], *values: str) -> DataFrame:
+    """Adds `<value>_before`, the sum over the earlier rows of the row's group, and `<value>_total`, that over all.
 
-    `occurrences` counts the rows with the value, `smaller` those with a smaller one and `group_size` all.
+    The values must not be null. Rows that tie in `order_by` follow one another in some order.
     """
     # As a struct, a group equals itself even if a key is null. The constant allows for no keys at all.
-    group = F.struct(F.lit(0).alias("_any"), *keys).alias("_group")
-    occurrences = F.col("occurrences")
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("occurrences"))
+    grouped = rows.withColumn("_group", F.struct(F.lit(0).alias("_any"), *keys))
+
+    def sum_before(value: str, window: WindowSpec) -> Column:
+        return F.zeroifnull(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
-    in_slice = Window.partitionBy(SLICE, "_group").orderBy(value)
-    ranked_in_slice = materialize(
-        sliced(histogram, ["_group", value]).withColumn("smaller", F.sum(occurrences).over(in_slice) - occurrences)
+    in_slice = Window.partitionBy(SLICE, "_group").orderBy(*order_by)
+    summed_in_slice = materialize(
+        sliced(grouped, ["_group", *order_by]).withColumns(
+            {f"{value}_before": sum_before(value, in_slice) for value in values}
+        )
     )
     across_slices = Window.partitionBy("_group")
     offsets = (
-        ranked_in_slice.groupBy(SLICE, "_group")
-        .agg(F.sum(occurrences).alias("occurrences"))
+        summed_in_slice.groupBy(SLICE, "_group")
+        .agg(*(F.sum(value).alias(value) for value in values))
         .select(
             SLICE,
             "_group",
-            (F.sum(occurrences).over(across_slices.orderBy(SLICE)) - occurrences).alias("_offset"),
-            F.sum(occurrences).over(across_slices).alias("group_size"),
+            *(sum_before(value, across_slices.orderBy(SLICE)).alias(f"_{value}_offset") for value in values),
+            *(F.sum(value).over(across_slices).alias(f"{value}_total") for value in values),
         )
     )
-    return ranked_in_slice.join(offsets, [SLICE, "_group"]).select(
-        *(f"_group.{key}" for key in keys),
-        value,
-        occurrences,
-        (F.col("smaller") + F.col("_offset")).alias("smaller"),
-        "group_size",
+    return summed_in_slice.join(offsets, [SLICE, "_group"]).select(
+        *rows.columns,
+        *((F.col(f"{value}_before") + F.col(f"_{value}_offset")).alias(f"{value}_before") for value in values),
+        *(f"{value}_total" for value in values),
+    )
+
+
+def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row per group and distinct non-null value, with the value's exact place in the group.
+
+    `occurrences` counts the rows with the value, `smaller` those with a smaller one and `group_size` all.
+    """
+    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("occurrences"))
+    return running_totals(histogram, keys, [value], "occurrences").withColumnsRenamed(
+        {"occurrences_before": "smaller", "occurrences_total": "group_size"}
     )
 
 

@@ -37,17 +37,23 @@ def search_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch([list(column) for column in zip(*found)], schema=_DISTANCES)
 
 
+def merge_components(root: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Given each node's lowest connected node and two rows with the ends of further edges, the new lowest."""
+    root, ends = root.copy(), root[edges]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    return root
+
+
 def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replaces a partition's edges with one from each node to the lowest node that they connect it to."""
     pairs = [np.stack([batch["node"].to_numpy(), batch["parent"].to_numpy()]) for batch in batches]
     if not pairs:
         return
     nodes, places = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-    ends, root = places.reshape(2, -1), np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-        ends = root[ends]
+    root = merge_components(np.arange(len(nodes)), places.reshape(2, -1))
     is_leaf = nodes != nodes[root]
     yield pa.record_batch({"node": nodes[is_leaf], "parent": nodes[root[is_leaf]]})
