@@ -6,7 +6,7 @@ small pieces then go, longest first, into the tightest gap that takes them.
 """
 
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +26,12 @@ def cut_documents(documents: DataFrame, encoder: Encoder, capacity: int = 4096)
     little-endian unsigned 32-bit integers. These replace `text` and any columns of their names. A null or empty text
     is one piece with the end id, and every row counts as a document, whatever its other columns hold.
     """
+    shared = encoder.broadcast(documents.sparkSession)
 
     @F.arrow_udf("binary")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            parts = stretches(byte_lengths(texts), BATCH_BYTES)
-            yield pa.concat_arrays([split_bytes(*encoder.encode(texts[part])) for part in parts])
+    def token_ids(texts: pa.Array) -> pa.Array:
+        parts = stretches(byte_lengths(texts), BATCH_BYTES)
+        return pa.concat_arrays([split_bytes(*shared.value.encode(texts[part])) for part in parts])
 
     piece, piece_bytes = F.col("piece"), capacity * ID_TYPE.itemsize
     return (

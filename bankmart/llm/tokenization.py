@@ -1,14 +1,18 @@
 """Token ids from a vocabulary file of the `tokenizers` library.
 
-Most of a text is words that have occurred before. So a batch is cut into fragments at white space that no token
-spans, each distinct fragment goes through the tokenizer once, and the ids are gathered back in order.
+Most of a text is words that have occurred before. So a batch is cut into fragments at places that no token spans,
+only fragments that the worker has not met yet go through the tokenizer, and the ids are gathered back in order.
 """
 
+import pickle
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from bankmart.llm.arrays import MEGABYTE, byte_lengths, joined_bytes, offsets_of, split_bytes, stretches
@@ -19,6 +23,9 @@ ID_TYPE = np.dtype("<u4")
 # So much text is encoded at once. A larger batch repeats more of its words, and needs more memory.
 BATCH_BYTES = 16 * MEGABYTE
 
+# A worker forgets its fragments and their ids when they take more than this.
+MEMO_BYTES = 96 * MEGABYTE
+
 # Fragments are sent to the tokenizer in strings of this size, parted by a Unicode noncharacter.
 _CALL_BYTES = 4096
 _SEPARATOR = "\ufdd0"
@@ -36,6 +43,14 @@ class Encoder:
     def __init__(self, tokenizer_path: str, end_id: int):
         self.end_id = end_id
         self._definition = Path(tokenizer_path).read_text("utf-8")
+        self._forget()
+
+    def broadcast(self, spark: SparkSession) -> Broadcast:
+        """The encoder as a value that each Python worker keeps, with its memo, from one task to the next.
+
+        It is as large as the vocabulary file.
+        """
+        return spark.sparkContext.broadcast(_ByValue(self))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets. A null or empty text is just the end id."""
@@ -81,27 +96,58 @@ class Encoder:
             return np.empty(0, ID_TYPE), text_offsets
         cuts = _cuts(data, text_offsets)
         fragments = split_bytes(data, cuts).view(pa.string()).dictionary_encode()
-        distinct = fragments.dictionary
-        calls = (self._encode_together(distinct[part]) for part in stretches(byte_lengths(distinct), _CALL_BYTES))
-        encoded = pa.concat_arrays([pa.LargeListArray.from_arrays(offsets, ids) for ids, offsets in calls])
-        gathered = encoded.take(fragments.indices)
+        gathered = self._recall(fragments.dictionary).take(fragments.indices)
         return gathered.values.to_numpy(), gathered.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
+    def _recall(self, fragments: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct fragments from the memo, to which the new ones are added first."""
+        if self._known.nbytes + self._known_ids.nbytes > MEMO_BYTES:
+            self._forget()
+        # Searching this way round hashes the batch's fragments rather than the larger memo.
+        matches = pc.index_in(self._known, fragments).fill_null(-1).to_numpy()
+        places = np.full(len(fragments), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+
+        new = fragments.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        calls = (self._encode_together(new[part]) for part in stretches(byte_lengths(new), _CALL_BYTES))
+        new_ids = [pa.LargeListArray.from_arrays(offsets, ids) for ids, offsets in calls]
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        return self._known_ids.take(places)
+
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.large_list(pa.uint32()))
+
+
+class _ByValue:
+    """Unpickles as its value, class included. A broadcast would otherwise only name the class."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
 
 def _ids_of(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
 
 def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Where fragments start: with a text, with a run of white space, or with the last space before a word."""
+    """Where fragments start: at texts, runs of white space, the last space before a word, and a stop after one."""
     byte = np.arange(256)
-    ends_word = (byte > 0x20) & (byte < 0x7F)
-    # Letters, digits, and the first bytes of those blocks of Unicode that hold no white space.
-    starts_word = np.array([bytes([value]).isalnum() for value in byte]) | (byte >= 0xC3) & (byte <= 0xE0)
-    starts_word[0xE4:] = True
-
-    gaps = np.flatnonzero((data[1:-1] == 0x20) | (data[1:-1] == 0x0A)) + 1
+    is_letter = np.array([bytes([value]).isalpha() for value in byte])
+    # With the letters go the first bytes of those blocks of Unicode that hold no white space.
+    starts_word = is_letter | (byte >= 0xC3) & (byte <= 0xE0) | (byte >= 0xE4)
+    may_cut_between = np.zeros((256, 256), bool)
+    may_cut_between[0x21:0x7F, list(b" \n")] = True
+    may_cut_between[np.ix_(is_letter, list(b",."))] = True
+
+    inner = data[1:-1]
+    places = np.flatnonzero((inner <= ord(" ")) | (inner == ord(",")) | (inner == ord(".")))
+    before, at, after = data[places], inner[places], data[2:][places]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps] = ends_word[data[gaps - 1]] | (data[gaps] == 0x20) & starts_word[data[gaps + 1]]
+    is_cut[1:][places] = may_cut_between[before, at] | (at == ord(" ")) & starts_word[after]
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
