@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.llm.arrays import byte_lengths, split_bytes, stretches
-from bankmart.llm.tokenization import BATCH_BYTES, ID_TYPE, Encoder
+from bankmart.llm.arrays import split_bytes
+from bankmart.llm.tokenization import ID_TYPE, Encoder
 from bankmart.operators.ordered import running_totals
 from bankmart.sources.scratch import materialize
 
@@ -30,8 +30,7 @@ def cut_documents(documents: DataFrame, encoder: Encoder, capacity: int = 4096)
 
     @F.arrow_udf("binary")
     def token_ids(texts: pa.Array) -> pa.Array:
-        parts = stretches(byte_lengths(texts), BATCH_BYTES)
-        return pa.concat_arrays([split_bytes(*shared.value.encode(texts[part])) for part in parts])
+        return split_bytes(*shared.value.encode(texts))
 
     piece, piece_bytes = F.col("piece"), capacity * ID_TYPE.itemsize
     return (

@@ -10,7 +10,6 @@ stream. A token file holds whole documents and is, in little-endian order:
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.llm import pfor
-from bankmart.llm.arrays import bounded_batches, offsets_of, split_bytes
+from bankmart.llm.arrays import MEGABYTE, bounded_batches, offsets_of, split_bytes
 from bankmart.llm.binary_files import read_files, write_chunks
-from bankmart.llm.tokenization import BATCH_BYTES, Encoder
+from bankmart.llm.tokenization import Encoder
 from bankmart.operators.ordered import running_totals
 from bankmart.sources.files import literal_path
+from bankmart.sources.scratch import materialize
 
 MAGIC = b"PFOR"
 
@@ -31,9 +31,13 @@ _HEADER = np.dtype([("magic", "S4"), ("rank", "<i8"), ("documents", "<i8"), ("to
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
 
 
-def write_tokens(documents: DataFrame, folder: str, encoder: Encoder, percentile: float = 90) -> None:
+def write_tokens(
+    documents: DataFrame, folder: str, encoder: Encoder, percentile: float = 90, text_per_file: int = 8 * MEGABYTE
+) -> None:
     """Encodes every whole `text` and writes the ids in ascending order of `doc_id` into a new corpus folder.
 
+    A file holds one document, or several with at most `text_per_file` bytes of text; it is built and read in memory.
+
     A null or empty text is just the end id. Every row is a document: null ids come first, and rows with the same id
     follow in the order of their texts. Other columns are ignored, and no rows give an empty corpus. The manifest
     is written last, so a folder that has it is complete.
@@ -43,10 +47,13 @@ def write_tokens(documents: DataFrame, folder: str, encoder: Encoder, percentile
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    files = ordered.mapInArrow(partial(_encode_files, encoder, percentile), "chunk binary")
+    shared = encoder.broadcast(documents.sparkSession)
+    files = ordered.mapInArrow(
+        lambda batches: _encode_files(shared.value, percentile, bounded_batches(batches, text_per_file)), "chunk binary"
+    )
     write_chunks(files, f"{folder}/tokens", MAGIC, chunks_per_file=1)
 
-    headers = (
+    headers = materialize(
         read_files(documents.sparkSession, f"{folder}/tokens")
         .withColumn("content", F.substring("content", 1, _HEADER.itemsize))
         .mapInArrow(_parse_headers, "file string, rank bigint, tokens bigint")
@@ -92,7 +99,7 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def _encode_files(encoder: Encoder, percentile: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first_rank = TaskContext.get().partitionId() << 32
-    for rank, batch in enumerate(bounded_batches(batches, BATCH_BYTES), first_rank):
+    for rank, batch in enumerate(batches, first_rank):
         ids, offsets = encoder.encode(batch["text"])
         documents = np.zeros(len(batch), _DOCUMENT)
         documents["doc_id"], documents["n_tokens"] = batch["doc_id"].fill_null(0), np.diff(offsets)

@@ -20,8 +20,8 @@ from bankmart.llm.arrays import MEGABYTE, byte_lengths, joined_bytes, offsets_of
 # Ids are stored and exchanged as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# So much text is encoded at once. A larger batch repeats more of its words, and needs more memory.
-BATCH_BYTES = 16 * MEGABYTE
+# So much text is encoded at once, which takes some twenty times as much memory.
+BATCH_BYTES = 4 * MEGABYTE
 
 # A worker forgets its fragments and their ids when they take more than this.
 MEMO_BYTES = 96 * MEGABYTE
@@ -54,8 +54,12 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets. A null or empty text is just the end id."""
-        ids, offsets = self._encode_fragments(texts) if self._may_cut else self._encode_whole(texts)
-        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+        encode_batch, closed, lengths = self._encode_fragments if self._may_cut else self._encode_whole, [], []
+        for part in stretches(byte_lengths(texts), BATCH_BYTES):
+            ids, offsets = encode_batch(texts[part])
+            closed.append(np.insert(ids, offsets[1:], self.end_id))
+            lengths.append(np.diff(offsets) + 1)
+        return np.concatenate(closed), offsets_of(np.concatenate(lengths))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
