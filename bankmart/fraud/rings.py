@@ -58,10 +58,9 @@ def transfer_communities(transfers: DataFrame, labels: DataFrame, min_internal_s
 
     rank = (F.col("group_size") - F.col("smaller") - F.col("occurrences") + 1).alias("ring_rank")
     ranks = materialize(value_ranks(groups, [], "ring_score").select("ring_score", rank))
-    return (
-        members.withColumnRenamed("node", "account_id")
-        .join(groups.join(ranks, "ring_score"), "community")
-        .select("account_id", *groups.drop("community").columns, "ring_rank")
+    ranked = lookup(groups, {"ring_score": ranks}, row_id="community")
+    return lookup(members, {"community": ranked}, row_id="node").select(
+        F.col("node").alias("account_id"), *groups.drop("community").columns, "ring_rank"
     )
 
 

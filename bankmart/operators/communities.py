@@ -1,67 +1,119 @@
 """Community detection by modularity (Blondel et al., "Fast unfolding of communities", 2008).
 
 Nodes move to the neighbouring community that raises modularity most; then each community becomes one node
-and the same is done on the smaller graph. Unlike plain label propagation, modularity charges a community
-for its size, so a node that everyone is tied to does not pull the whole graph together.
+and the same is done on the smaller graph, until none has a move left. Unlike plain label propagation,
+modularity charges a community for its size, so a node that everyone is tied to does not pull the whole
+graph together.
+
+In a large graph that charge is too slight to keep small rings apart. So a group that already has most of its
+weight inside joins another only over a tie that is substantial for both.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.functions.draws import Draws
+from bankmart.operators.lookup import lookup
 from bankmart.sources.scratch import Scratch, materialize, temporary_scratch
 
 
-def find_communities(edges: DataFrame, levels: int = 3, passes_per_level: int = 4, seed: int = 0) -> DataFrame:
-    """For two columns of node ids, with a row per unit of weight: each `node` and its `community`."""
+def find_communities(edges: DataFrame, min_tie_share: float = 0.05, seed: int = 0) -> DataFrame:
+    """For two columns of node ids, with a row per unit of weight: each `node` and its `community`.
+
+    A tie is substantial if it is `min_tie_share` of the weight of the heavier side.
+    """
     first, second = edges.columns
     both_ways = edges.selectExpr(f"stack(2, `{first}`, `{second}`, `{second}`, `{first}`) AS (node, neighbour)")
-    arcs = materialize(both_ways.groupBy("node", "neighbour").agg(F.count("*").alias("weight")))
-    (total_weight,) = arcs.agg(F.zeroifnull(F.sum("weight"))).first()
-
-    membership = None
-    for level in range(1, levels + 1):
-        with temporary_scratch(edges.sparkSession) as scratch:
-            draws = Draws(F.col("node"), seed + level)
-            assigned = materialize(_settle(arcs, total_weight, passes_per_level, draws, scratch))
-        membership = assigned if membership is None else _to_communities(membership, "community", assigned)
-        if level < levels:
-            merged = _to_communities(_to_communities(arcs, "node", assigned), "neighbour", assigned)
-            arcs = materialize(merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
-    return membership.select("node", "community")
-
-
-def _settle(arcs: DataFrame, total_weight: int, passes: int, draws: Draws, scratch: Scratch) -> DataFrame:
-    """Lets nodes move between communities. Only a random half may in a pass, or neighbours would just swap."""
-    degrees = scratch.materialize(arcs.groupBy("node").agg(F.sum("weight").alias("degree")))
+    arcs, levels = both_ways.withColumn("weight", F.lit(1)), []
+    with temporary_scratch(edges.sparkSession) as scratch:
+        while True:
+            summed = arcs.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+            arcs = scratch.materialize(summed).withColumn("arc", F.xxhash64("node", "neighbour"))
+            assigned = _settle(arcs, min_tie_share, Draws(F.col("node"), seed + len(levels)), scratch)
+            if assigned is None:
+                break
+            levels.append(assigned)
+            ends = {end: assigned.toDF(end, f"{end}_community") for end in ("node", "neighbour")}
+            arcs = lookup(arcs, ends, row_id="arc").selectExpr(
+                "node_community AS node", "neighbour_community AS neighbour", "weight"
+            )
+
+        membership = arcs.selectExpr("node", "node AS community").distinct()
+        for assigned in reversed(levels):
+            above = {"above": membership.toDF("above", "community")}
+            membership = lookup(assigned.toDF("node", "above"), above, row_id="node").select("node", "community")
+        return materialize(membership)
+
+
+def _settle(arcs: DataFrame, min_tie_share: float, draws: Draws, scratch: Scratch) -> DataFrame | None:
+    """Each node's community once a pass of moves no longer raises modularity, or None if no node has a move.
+
+    All nodes move at once, and together they may overshoot. Such a pass is dropped. If it was the first, it is
+    tried again with a random half of the movers, and so on; a single move always gains.
+    """
+    is_loop = F.col("node") == F.col("neighbour")
+    is_closed = F.sum(F.when(is_loop, F.col("weight")).otherwise(-F.col("weight"))) > 0
+    nodes = scratch.materialize(arcs.groupBy("node").agg(F.sum("weight").alias("degree"), is_closed.alias("is_closed")))
+    (total_weight,) = nodes.agg(F.zeroifnull(F.sum("degree"))).first()
     # A weightless arc to itself makes staying put one of a node's options.
-    options = scratch.materialize(
-        arcs.where("node != neighbour")
-        .join(degrees, "node")
-        .unionByName(degrees.withColumns({"neighbour": F.col("node"), "weight": F.lit(0)}))
-    )
-    is_staying, degree = F.col("node") == F.col("neighbour"), F.col("degree")
-    others_volume = F.max("volume") - F.when(F.bool_or(is_staying), degree).otherwise(0)
-    gain = F.sum("weight") - degree * (others_volume / total_weight)
-
-    assigned = degrees.withColumn("community", F.col("node"))
-    volumes = degrees.toDF("community", "volume")
-    for turn in range(passes):
-        if turn:
-            assigned = scratch.materialize(assigned)
-            volumes = scratch.materialize(assigned.groupBy("community").agg(F.sum(degree).alias("volume")))
-        neighbours = assigned.join(volumes, "community").selectExpr("node AS neighbour", "community", "volume")
-        assigned = (
-            options.where(is_staying | draws.chance(f"turn {turn}", 0.5))
-            .join(neighbours, "neighbour")
-            .groupBy("node", degree, "community")
-            .agg(gain.alias("gain"), F.bool_or(is_staying).alias("is_own"))
-            .groupBy("node", degree)
-            .agg(F.max_by("community", F.struct("gain", "is_own", F.bitwise_not("community"))).alias("community"))
-        )
-    return assigned.select("node", "community")
+    staying = nodes.withColumns({"neighbour": F.col("node"), "weight": F.lit(0), "arc": F.xxhash64("node")})
+    options = scratch.materialize(lookup(arcs.where(~is_loop), {"node": nodes}, row_id="arc").unionByName(staying))
+
+    def review(placed: DataFrame) -> tuple[DataFrame, int, int]:
+        wishes = scratch.materialize(_wishes(options, placed, total_weight, min_tie_share))
+        inside, squares, movers = wishes.selectExpr(
+            "zeroifnull(sum(inside))",
+            "zeroifnull(sum(CAST(degree AS decimal(19,0)) * volume))",
+            "count_if(wish != community)",
+        ).first()
+        return wishes, inside * total_weight - int(squares), movers
+
+    wishes, modularity, movers = review(nodes.selectExpr("node", "node AS community", "degree AS volume"))
+    assigned, chance = None, 1.0
+    for turn in count():
+        if not movers:
+            break
+        community = F.when(draws.chance(f"turn {turn}", chance), F.col("wish")).otherwise(F.col("community"))
+        moved = wishes.select("node", "degree", community.alias("community"))
+        volumes = moved.groupBy("community").agg(F.sum("degree").alias("volume"))
+        trial = review(lookup(moved, {"community": volumes}, row_id="node"))
+        if trial[1] > modularity:
+            wishes, modularity, movers = trial
+            assigned = wishes.select("node", "community")
+        elif assigned is None:
+            chance = max(chance / 2, 1 / movers)
+        else:
+            break
+    return assigned
 
 
-def _to_communities(rows: DataFrame, column: str, assigned: DataFrame) -> DataFrame:
-    """Replaces the nodes in a column with their communities."""
-    return rows.join(assigned.toDF(column, "_community"), column).drop(column).withColumnRenamed("_community", column)
+def _wishes(options: DataFrame, placed: DataFrame, total_weight: int, min_tie_share: float) -> DataFrame:
+    """Each node with its `community`, the `volume` of that, its weight `inside` it, and the `wish` to go to."""
+    is_own, weight, degree, volume = (F.col(name) for name in ("is_own", "weight", "degree", "volume"))
+    exact = "decimal(19,0)"
+    gain = weight.cast(exact) * total_weight - degree.cast(exact) * (volume - F.when(is_own, degree).otherwise(0))
+    standing = F.struct("volume", "community")
+    neighbours = placed.selectExpr("node AS neighbour", "community", "volume")
+    # A lone node only joins a heavier community. So two never swap places, and a hub never invades a ring.
+    stays = (F.col("own.volume") == degree) & (F.col("best") < F.col("own"))
+    return (
+        lookup(options, {"neighbour": neighbours}, row_id="arc")
+        .groupBy("node", "degree", "is_closed", "community", "volume")
+        .agg(F.sum(weight).alias("weight"), F.bool_or(F.col("node") == F.col("neighbour")).alias("is_own"))
+        .where(is_own | ~F.col("is_closed") | (weight >= min_tie_share * F.greatest(degree, volume)))
+        .groupBy("node", "degree")
+        .agg(
+            F.max(F.when(is_own, standing)).alias("own"),
+            F.max(F.when(is_own, weight)).alias("inside"),
+            F.max_by(standing, F.struct(gain, is_own, "community")).alias("best"),
+        )
+        .select(
+            "node",
+            "degree",
+            "own.*",
+            "inside",
+            F.when(stays, F.col("own")).otherwise(F.col("best"))["community"].alias("wish"),
+        )
+    )

@@ -17,7 +17,7 @@ Key = str | tuple[str, ...]
 MAX_HOT_KEYS = 100
 
 # Parts are hashed to tasks, so each is kept well below a task's share in case several meet.
-PARTS_PER_TASK = 4
+PARTS_PER_TASK = 16
 
 _SALT = "_salt"
 
@@ -30,7 +30,7 @@ def lookup(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "inner",
     over as many tasks as its share calls for, and its row of the table is copied to each of them.
     """
     by_columns = {(key,) if isinstance(key, str) else key: table for key, table in tables.items()}
-    spreads = _spreads(rows, [key for key, table in by_columns.items() if not _fits_broadcast(table)])
+    spreads = _spreads(rows, [key for key, table in by_columns.items() if not fits_broadcast(table)])
     for key, table in by_columns.items():
         if key in spreads:
             salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(row_id), spreads[key]).cast("int"))
@@ -43,7 +43,7 @@ def lookup(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "inner",
     return rows
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is read from files that together stay within the session's limit for broadcasts."""
     spark, files = table.sparkSession, table.inputFiles()
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
