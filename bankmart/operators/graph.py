@@ -3,21 +3,16 @@
 Every pass is written to scratch space, so a lost executor costs one pass at most.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.operators import partition_graph
-from bankmart.operators.frames import union_all
 from bankmart.operators.lookup import lookup
-from bankmart.sources.scratch import Scratch, materialize, scratch_path, temporary_scratch
-
-# A component with more memberships than this is never handed to a single task.
-MAX_LOCAL_MEMBERSHIPS = 50_000
+from bankmart.operators.ordered import SLICE, sliced
+from bankmart.sources.scratch import materialize, temporary_scratch
 
 _LINKS = "node bigint, parent bigint"
-_DISTANCES = "member bigint, distance int, source bigint"
+_WAYS = f"member bigint, group string, {SLICE} int, distance int, source bigint"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,66 +42,49 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def linked_memberships(memberships: DataFrame) -> DataFrame:
-    """The rows of `member` and `group` whose group has several members, with the member's `component`.
+    """The rows of `member` and `group` whose `group_size` is above one, with the member's `component`.
 
     Members are connected through shared groups. A group is wired as a star around its lowest member, so
     it costs one edge per member rather than one per pair.
     """
     centres = (
         memberships.groupBy("group")
-        .agg(F.min("member").alias("centre"), F.max("member").alias("highest"))
-        .where("centre < highest")
-        .select("group", "centre")
+        .agg(F.min("member").alias("centre"), F.count("*").alias("group_size"))
+        .where("group_size > 1")
     )
     linked = materialize(lookup(memberships, {"group": materialize(centres)}, row_id="member"))
     components = connected_components(linked.where("member != centre").select("member", "centre"))
     return linked.join(components.withColumnRenamed("node", "member"), "member", "left").select(
-        "member", "group", F.coalesce("component", "member").alias("component")
+        "member", "group", "group_size", F.coalesce("component", "member").alias("component")
     )
 
 
-def nearest_sources(
-    memberships: DataFrame, sources: DataFrame, max_local_memberships: int = MAX_LOCAL_MEMBERSHIPS
-) -> DataFrame:
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """For each `member` that a source reaches: its `distance` in shared groups, and the lowest such `source`.
 
-    `sources` is a column of distinct members. A search across the cluster takes a pass per step, which is
-    slow on chains. So it is kept for the large components, and the small ones are searched within tasks.
+    `sources` is a column of distinct members. The memberships are cut into equal slices that keep a component
+    together as far as it fits, and its large groups apart from its small ones. Each pass searches within the
+    slices and then takes the minimum across them, until nothing changes. So passes are spent on the crossings
+    between slices, not on the length of a chain.
     """
-    sources = sources.toDF("member").withColumn("is_source", F.lit(True))
-    linked = materialize(linked_memberships(memberships).join(sources, "member", "left").fillna(False))
-    reached_components = materialize(
-        linked.groupBy("component")
-        .agg((F.count("*") > max_local_memberships).alias("is_large"), F.bool_or("is_source").alias("has_source"))
-        .where("has_source")
-    )
-    reachable = lookup(linked, {"component": reached_components}, row_id="member")
-    small = reachable.where("NOT is_large").repartition("component")
-
-    found = [
-        sources.select("member", F.lit(0).alias("distance"), F.col("member").alias("source")),
-        small.mapInArrow(partition_graph.search_components, _DISTANCES),
-    ]
-    if not reached_components.where("is_large").isEmpty():
-        found.append(_search_cluster(reachable.where("is_large")))
-    return union_all(found)
-
-
-def _search_cluster(linked: DataFrame) -> DataFrame:
-    """The members at distance 1, 2 and so on. A group passes on one source, however many members it has."""
-    frontier = linked.where("is_source").select("group", F.col("member").alias("source"))
-    unreached = linked.where("NOT is_source").select("member", "group")
-    found = Scratch(linked.sparkSession, scratch_path(linked.sparkSession, "search"))
-    with temporary_scratch(linked.sparkSession) as scratch:
-        for distance in count(1):
-            offers = scratch.materialize(frontier.groupBy("group").agg(F.min("source").alias("source")))
-            reached = found.materialize(
-                lookup(unreached, {"group": offers}, row_id="member")
-                .groupBy("member")
-                .agg(F.lit(distance).alias("distance"), F.min("source").alias("source"))
+    starts = sources.toDF("member").selectExpr("member", "0 AS distance", "member AS source")
+    way = F.when(F.col("distance").isNotNull(), F.struct("distance", "source"))
+    one_further = F.min(way).withField("distance", F.min("distance") + 1)
+    with temporary_scratch(memberships.sparkSession) as scratch:
+        linked = scratch.materialize(linked_memberships(memberships).join(starts, "member", "left"))
+        rows = sliced(linked, ["component", "group_size", "group", "member"]).drop("component", "group_size")
+        while True:
+            relaxed = scratch.materialize(rows.groupBy(SLICE).applyInArrow(partition_graph.relax_distances, _WAYS))
+            offers = {
+                "member": relaxed.groupBy("member").agg(F.min(way).alias("own")),
+                "group": relaxed.groupBy("group").agg(one_further.alias("offered")),
+            }
+            best = F.least("own", "offered")
+            merged = scratch.materialize(
+                lookup(relaxed, offers, row_id="member").select(
+                    "member", "group", SLICE, best.alias("best"), (~best.eqNullSafe(way)).alias("is_better")
+                )
             )
-            if reached.isEmpty():
-                return found.read_all(_DISTANCES)
-            marked = scratch.materialize(unreached.join(reached, "member", "left"))
-            frontier = marked.where("source IS NOT NULL")
-            unreached = marked.where("source IS NULL").select("member", "group")
+            rows = merged.select("member", "group", SLICE, "best.*")
+            if merged.where("is_better").isEmpty():
+                return materialize(starts.union(rows.where("distance > 0").select(starts.columns).distinct()))

@@ -1,7 +1,6 @@
-"""The two steps of `bankmart.operators.graph` that run inside a task, on one partition's share of a graph."""
+"""The steps of `bankmart.operators.graph` that run inside a task, on one partition's share of a graph."""
 
 import sys
-from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,30 +10,37 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so executors do not need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_DISTANCES = pa.schema([("member", pa.int64()), ("distance", pa.int32()), ("source", pa.int64())])
 
+def relax_distances(memberships: pa.Table) -> pa.Table:
+    """Lowers each member's `distance` and `source`, null if unreached, as far as these memberships allow.
 
-def search_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Breadth-first search of whole components. Lower sources go first, and so win ties."""
-    groups_of, members_of, sources = defaultdict(list), defaultdict(list), set()
-    for batch in batches:
-        for member, group, is_source in zip(*(batch[name].to_pylist() for name in ("member", "group", "is_source"))):
-            groups_of[member].append(group)
-            members_of[group].append(member)
-            if is_source:
-                sources.add(member)
+    A whole frontier of members moves on at a time, and only the memberships next to it are read.
+    """
+    members, groups = (memberships[name].combine_chunks().dictionary_encode() for name in ("member", "group"))
+    member_of, group_of = members.indices.to_numpy(), groups.indices.to_numpy()
+    rows_of_member, rows_of_group = _rows_by_value(member_of), _rows_by_value(group_of)
 
-    queue = deque((source, 0, source) for source in sorted(sources))
-    seen, found = set(sources), []
-    while queue:
-        member, distance, source = queue.popleft()
-        neighbours = {other for group in groups_of[member] for other in members_of.pop(group, ())} - seen
-        seen |= neighbours
-        steps = [(neighbour, distance + 1, source) for neighbour in neighbours]
-        queue.extend(steps)
-        found.extend(steps)
-    if found:
-        yield pa.record_batch([list(column) for column in zip(*found)], schema=_DISTANCES)
+    # One number orders the ways to a member: first by their length, then by their source.
+    known = np.flatnonzero(memberships["distance"].is_valid())
+    sources, ranks = np.unique(memberships["source"].take(known).to_numpy(), return_inverse=True)
+    if not known.size:
+        return memberships
+    step, unreached = len(sources), np.iinfo(np.int64).max
+    best, best_in_group = np.full(len(rows_of_member), unreached), np.full(len(rows_of_group), unreached)
+
+    frontier = _lower(best, member_of[known], memberships["distance"].take(known).to_numpy() * np.int64(step) + ranks)
+    while frontier.size:
+        rows = rows_of_member.take(frontier).flatten().to_numpy()
+        rows = rows_of_group.take(_lower(best_in_group, group_of[rows], best[member_of[rows]])).flatten().to_numpy()
+        frontier = _lower(best, member_of[rows], best_in_group[group_of[rows]] + step)
+
+    distances, ranks = np.divmod(best[member_of], step)
+    is_unreached = best[member_of] == unreached
+    return (
+        memberships.drop_columns(["distance", "source"])
+        .append_column("distance", pa.array(distances.astype(np.int32), mask=is_unreached))
+        .append_column("source", pa.array(sources[ranks], mask=is_unreached))
+    )
 
 
 def merge_components(root: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -57,3 +63,14 @@ def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     root = merge_components(np.arange(len(nodes)), places.reshape(2, -1))
     is_leaf = nodes != nodes[root]
     yield pa.record_batch({"node": nodes[is_leaf], "parent": nodes[root[is_leaf]]})
+
+
+def _rows_by_value(values: np.ndarray) -> pa.LargeListArray:
+    return pa.LargeListArray.from_arrays(np.append(0, np.cumsum(np.bincount(values))), np.argsort(values))
+
+
+def _lower(best: np.ndarray, places: np.ndarray, offers: np.ndarray) -> np.ndarray:
+    """Takes the offers that beat the best so far, and returns the places that changed."""
+    changed = np.unique(places[offers < best[places]])
+    np.minimum.at(best, places, offers)
+    return changed
