@@ -16,20 +16,13 @@ from bankmart.sources.scratch import temporary_scratch
 FEATURE_SLOTS = 1024
 MAX_ITERATIONS = 40
 
-# Numeric features are logarithms and shares, for which finer differences than this teach little.
-GRID_STEP = 0.25
-
 
 def fit_classifier(examples: DataFrame, features: Sequence[str], penalty: float) -> PipelineModel:
     """Learns the numeric `label` of the examples. Text features are categories; `penalty` is an L2 weight.
 
-    Every example counts, but those that agree once their numbers are put on a grid become one weighted
-    example. The optimiser's passes then read a table that stops growing with the data.
+    Every example counts, with its features exactly as scoring sees them. Identical ones become one weighted example.
     """
-    numeric = [name for name, sql_type in examples.dtypes if name in features and sql_type == "double"]
-    on_grid = examples.withColumns({name: F.rint(F.col(name) / GRID_STEP) * GRID_STEP for name in numeric})
-    weighted = on_grid.groupBy("label", *features).agg(F.count("*").alias("weight"))
-
+    weighted = examples.groupBy("label", *features).agg(F.count("*").alias("weight"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS)
     classifier = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=MAX_ITERATIONS, tol=1e-4)
     with temporary_scratch(examples.sparkSession) as scratch:
