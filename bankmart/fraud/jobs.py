@@ -25,7 +25,8 @@ def fraud_loss_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts, precision and recall of the delivered fraud score at each threshold, for tuning the watchlist."""
-    return review.threshold_tradeoff(Bank(spark, data_dir).labels)
+    bank = Bank(spark, data_dir)
+    return review.threshold_tradeoff(bank.labels, bank.transactions)
 
 
 def fraud_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,10 +59,13 @@ def loss_summary(transactions: DataFrame, labels: DataFrame, channels: DataFrame
     return join_groups(totals, delays, groups, "left")
 
 
-def threshold_tradeoff(labels: DataFrame) -> DataFrame:
-    """For each threshold: the scored labels above it, the share of them that is fraud, and of all fraud."""
+def threshold_tradeoff(labels: DataFrame, transactions: DataFrame) -> DataFrame:
+    """For each threshold: the transactions that score above it, and the share of them that is fraud.
+
+    `recall` is their share of all confirmed fraud, scored or not. Labels without a transaction do not count.
+    """
     per_score = (
-        labels.where(F.col("fraud_score").isNotNull())
+        labels.join(transactions, "transaction_id", "left_semi")
         .groupBy("fraud_score")
         .agg(F.count("*").alias("labels"), F.count_if("is_fraud").alias("frauds"))
     )
