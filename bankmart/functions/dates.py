@@ -28,6 +28,12 @@ def months_apart(start: Column, end: Column) -> Column:
     return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
 
 
+def month_starts(start: Column, end: Column) -> Column:
+    """The first days of the months from that of `start` to that of `end`, which must not be earlier."""
+    steps = F.sequence(F.lit(0), months_apart(start, end))
+    return F.transform(steps, lambda step: F.add_months(F.trunc(start, "month"), step))
+
+
 def iso_weekday(day: Column) -> Column:
     """Monday is 1 and Sunday is 7."""
     return F.weekday(day) + 1

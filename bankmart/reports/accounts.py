@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart.functions.banking import is_debit, on_timeline, status_is, succeeded, total, total_or_zero
+from bankmart.functions.dates import month_starts
 from bankmart.schemas import MONEY, MONEY_TOTAL, Table
 
+DAYS_PER_YEAR = 365
+
 STATEMENTS = Table(
     "account_monthly_statement",
     {
@@ -48,13 +51,9 @@ def product_daily_balances(transactions: DataFrame, accounts: DataFrame, dates:
     only how its balance changed on its active days, and each product keeps a running sum of the changes.
     Both windows hold at most one row per day.
     """
-    closing = (
-        transactions.where(succeeded() & on_timeline() & F.col("balance_after").isNotNull())
-        .groupBy("account_id", F.unix_date(F.col("transaction_at").cast("date")).alias("day"))
-        .agg(F.max_by("balance_after", F.struct("transaction_at", "transaction_id")).alias("balance"))
-    )
     changes = (
-        closing.withColumn("before", F.lag("balance").over(Window.partitionBy("account_id").orderBy("day")))
+        _closing_balances(transactions)
+        .withColumn("before", F.lag("balance").over(Window.partitionBy("account_id").orderBy("day")))
         .join(accounts.select("account_id", "product_name"), "account_id")
         .groupBy("product_name", "day")
         .agg(
@@ -84,6 +83,58 @@ def product_daily_balances(transactions: DataFrame, accounts: DataFrame, dates:
     )
 
 
+def interest_accrual(transactions: DataFrame, accounts: DataFrame, period_end: date) -> DataFrame:
+    """Each account's simple interest per month on its end-of-day balances, negative ones earning nothing.
+
+    An account accrues from its first balance to its closing or the period's end. A balance is carried as the
+    interval over which it stands and is cut only at the ends of months, so there is no row per account and day.
+    A year has 365 days, and a month's interest is rounded once.
+    """
+    next_change = F.lead("day").over(Window.partitionBy("account_id").orderBy("day"))
+    since, through, month = F.col("since"), F.col("through"), F.col("month_start")
+    days = F.datediff(F.least(through, F.last_day(month)), F.greatest(since, month)) + 1
+    # With so few whole digits the quotient keeps enough decimals for its rounding to be that of the exact one.
+    interest = F.col("earning_balance_sum").cast("decimal(17,2)") * F.col("interest_rate") / (100 * DAYS_PER_YEAR)
+    return (
+        _closing_balances(transactions)
+        .withColumns({"since": F.date_from_unix_date("day"), "through": F.date_from_unix_date(next_change - 1)})
+        .join(accounts.select("account_id", "currency", "interest_rate", "close_date"), "account_id")
+        .withColumn("through", F.least(through, "close_date", F.lit(period_end)))
+        .where(since <= through)
+        .withColumn("month_start", F.explode(month_starts(since, through)))
+        .groupBy("account_id", "month_start", "currency", "interest_rate")
+        .agg(
+            F.sum(days).cast("int").alias("accrual_days"),
+            total(F.greatest("balance", F.lit(0)) * days).alias("earning_balance_sum"),
+        )
+        .withColumn("interest", interest.cast(MONEY_TOTAL))
+    )
+
+
+def monthly_portfolio(accounts: DataFrame, as_of: date) -> DataFrame:
+    """Accounts opened, closed and still open per branch and product, in every month since its first opening.
+
+    An account closes on its close date, whatever its status, but not before it opens. The window holds one row
+    per month with a movement, and the quiet months are filled in afterwards.
+    """
+    group, month = ["branch_id", "product_name"], F.col("month")
+    closing = F.when(F.col("close_date") <= as_of, F.greatest("open_date", "close_date"))
+    by_month = Window.partitionBy(*group).orderBy(month)
+    has_movement = F.col("month_start") == month
+    return (
+        accounts.where(F.col("open_date") <= as_of)
+        .unpivot(group, [F.col("open_date").alias("opened"), closing.alias("closed")], "event", "day")
+        .dropna(subset="day")
+        .groupBy(*group, F.trunc("day", "month").alias("month"))
+        .agg(*(F.count_if(F.col("event") == event).alias(event) for event in ("opened", "closed")))
+        .withColumn("open_at_end", F.sum(F.col("opened") - F.col("closed")).over(by_month))
+        .withColumn("through", F.coalesce(F.lead(month).over(by_month) - 1, F.lit(as_of)))
+        .withColumn("month_start", F.explode(month_starts(month, F.col("through"))))
+        .withColumns({event: F.when(has_movement, F.col(event)).otherwise(0) for event in ("opened", "closed")})
+        .select(*group, "month_start", "opened", "closed", "open_at_end")
+    )
+
+
 def currency_flows(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Successful money in and out per booking month and account currency, which gross turnover mixes.
 
@@ -119,3 +170,12 @@ def dormant_accounts(
         .where(F.col("idle_days") >= min_idle_days)
         .select("account_id", "customer_id", "product_name", "last_transaction_date", "idle_days")
     )
+
+
+def _closing_balances(transactions: DataFrame) -> DataFrame:
+    """Each account's `balance` at the end of each `day`, counted from 1970, on which a posting gave it one."""
+    return (
+        transactions.where(succeeded() & on_timeline() & F.col("balance_after").isNotNull())
+        .groupBy("account_id", F.unix_date(F.col("transaction_at").cast("date")).alias("day"))
+        .agg(F.max_by("balance_after", F.struct("transaction_at", "transaction_id")).alias("balance"))
+    )

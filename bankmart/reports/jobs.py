@@ -9,6 +9,9 @@ from bankmart.reports import accounts, core, customers, estimates, trends
 from bankmart.schemas import STG_CUSTOMERS
 from bankmart.sources.store import open_store
 
+# The close of the last financial year, up to which interest accrues by default.
+INTEREST_PERIOD_END = date(2025, 12, 31)
+
 
 def daily_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and value of successful transactions on each calendar day."""
@@ -119,7 +122,8 @@ def customer_rfm(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAT
 def credit_salary_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, turnover and failure rate for each pair of credit band and salary band."""
     bank = Bank(spark, data_dir)
-    return customers.credit_salary_matrix(bank.read(STG_CUSTOMERS), bank.transactions)
+    loaded = bank.read(STG_CUSTOMERS).join(bank.customers, "customer_id", "left_semi")
+    return customers.credit_salary_matrix(loaded, bank.transactions)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +144,17 @@ def product_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.product_daily_balances(bank.transactions, bank.accounts, bank.dates)
 
 
+def interest_accrual(spark: SparkSession, data_dir: str, as_of: date = INTEREST_PERIOD_END) -> DataFrame:
+    """Each account's interest per month, from its end-of-day balances and its rate."""
+    bank = Bank(spark, data_dir)
+    return accounts.interest_accrual(bank.transactions, bank.accounts, as_of)
+
+
+def account_portfolio_monthly(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Accounts opened, closed and still open per branch, product and month."""
+    return accounts.monthly_portfolio(Bank(spark, data_dir).accounts, as_of)
+
+
 def currency_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money in, money out and their difference per month and currency."""
     bank = Bank(spark, data_dir)

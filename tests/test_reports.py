@@ -82,3 +82,99 @@ def test_saved_datasets_equal_the_reports_and_replace_earlier_ones(spark, sample
         assert sorted(datasets) == sorted(folder.name for folder in tmp_path.iterdir()) and len(datasets) == 8
         for name, rows in datasets.items():
             assert_matches_sql(rows, connect(export), definition(name))
+
+
+def on_day(key: int, day: str, **values) -> dict:
+    return posting(key, transaction_date=day, transaction_at=f"{day} 12:00:00", **values)
+
+
+def test_rfm_scores_count_only_customers_that_are_strictly_worse(spark, tmp_path):
+    histories = {1: [(28, 10), (1, 10), (1, 10)], 2: [(28, 30)], 3: [(20, 50)], 4: [(10, None), (9, None)]}
+    rows = [(customer, *entry) for customer, entries in histories.items() for entry in entries]
+    export = write_export(
+        tmp_path,
+        stg_customers=[{"customer_id": key} for key in range(1, 6)],
+        stg_transactions=[
+            on_day(key, f"2026-02-{day:02}", customer_id=customer, amount=amount)
+            for key, (customer, day, amount) in enumerate(rows)
+        ],
+    )
+    assert sorted(tuples(jobs.customer_rfm(spark, export))) == [
+        (1, 0, 3, 30, 3, 4, 2),
+        (2, 0, 1, 30, 3, 1, 2),
+        (3, 8, 1, 50, 2, 1, 4),
+        (4, 18, 2, 0, 1, 3, 1),
+    ]
+
+
+def test_a_cohort_counts_its_silent_customers_and_ignores_earlier_months(spark, tmp_path):
+    visits = [(1, "2023-11-30"), (1, "2023-12-01"), (1, "2023-12-31"), (1, "2024-02-01"), (2, "2024-02-29")]
+    export = write_export(
+        tmp_path,
+        stg_customers=[{"customer_id": key, "registration_date": "2023-12-15"} for key in (1, 2, 3, 4)],
+        stg_transactions=[on_day(key, day, customer_id=customer) for key, (customer, day) in enumerate(visits)],
+    )
+    december = date(2023, 12, 1)
+    assert sorted(tuples(jobs.cohort_retention(spark, export))) == [(december, 0, 1, 4, 0.25), (december, 2, 2, 4, 0.5)]
+
+
+def test_migration_needs_consecutive_years_and_ties_go_to_the_lower_channel(spark, tmp_path):
+    visits = [(1, 2023, 1), (1, 2023, 2), (1, 2024, 2), (1, 2025, 2), (2, 2023, 1), (2, 2025, 2)]
+    export = write_export(
+        tmp_path,
+        stg_channels=[{"channel_id": 1}, {"channel_id": 2, "is_digital": "TRUE"}],
+        stg_transactions=[
+            on_day(key, f"{year}-06-01", customer_id=customer, channel_id=channel)
+            for key, (customer, year, channel) in enumerate(visits)
+        ],
+    )
+    assert sorted(tuples(jobs.channel_migration(spark, export))) == [(2024, 1, 2, 1, True), (2025, 2, 2, 1, False)]
+
+
+def test_flows_keep_currencies_and_directions_apart(spark, tmp_path):
+    export = write_export(
+        tmp_path,
+        stg_accounts=[{"account_id": 1, "currency": "IDR"}, {"account_id": 2, "currency": "USD"}],
+        stg_transactions=[
+            posting(1, amount=70),
+            posting(2, amount=100, transaction_type="KREDIT"),
+            posting(3, amount=999, status="FAILED"),
+            posting(4, amount=5, account_id=2, transaction_type="pembayaran"),
+        ],
+    )
+    march = date(2024, 3, 1)
+    assert sorted(tuples(jobs.currency_flows(spark, export))) == [(march, "IDR", 100, 70, 30), (march, "USD", 0, 5, -5)]
+
+
+def test_interest_runs_over_quiet_days_up_to_the_closing_and_is_rounded_once(spark, tmp_path):
+    balances = [(1, "2024-01-30", 9), (1, "2024-01-30", 1000), (1, "2024-03-02", -5), (2, "2025-12-31", 182.5)]
+    export = write_export(
+        tmp_path,
+        stg_accounts=[
+            {"account_id": 1, "interest_rate": 3.65, "close_date": "2024-03-10"},
+            {"account_id": 2, "interest_rate": 1},
+        ],
+        stg_transactions=[
+            on_day(key, day, account_id=account, balance_after=balance)
+            for key, (account, day, balance) in enumerate(balances)
+        ],
+    )
+    assert sorted(tuples(jobs.interest_accrual(spark, export).drop("currency", "interest_rate"))) == [
+        (1, date(2024, 1, 1), 2, 2_000, Decimal("0.20")),
+        (1, date(2024, 2, 1), 29, 29_000, Decimal("2.90")),
+        (1, date(2024, 3, 1), 10, 1_000, Decimal("0.10")),
+        (2, date(2025, 12, 1), 1, Decimal("182.50"), Decimal("0.01")),
+    ]
+
+
+def test_the_portfolio_fills_quiet_months_and_closes_no_account_before_it_opens(spark, tmp_path):
+    lives = [("2025-11-30", "2026-01-01"), ("2025-11-01", "2020-01-01"), ("2025-11-02", "2026-03-01")]
+    lives += [("2026-03-01", ""), ("soon", None)]
+    accounts = [{"account_id": key, "open_date": life[0], "close_date": life[1]} for key, life in enumerate(lives)]
+    portfolio = jobs.account_portfolio_monthly(spark, write_export(tmp_path, stg_accounts=accounts))
+    assert sorted(tuples(portfolio.drop("branch_id", "product_name"))) == [
+        (date(2025, 11, 1), 3, 1, 2),
+        (date(2025, 12, 1), 0, 0, 2),
+        (date(2026, 1, 1), 0, 1, 1),
+        (date(2026, 2, 1), 0, 0, 1),
+    ]
