@@ -13,6 +13,7 @@ from bankmart.schemas import Table
 from bankmart.sources.files import FileSystem, literal_path
 from bankmart.sources.store import TableStore
 from bankmart.warehouse import transforms
+from bankmart.warehouse.ingest import archived_lines
 
 # The close of the current reporting period. Ages, recency and idleness count up to it by default.
 REPORTING_DATE = date(2026, 2, 28)
@@ -44,8 +45,15 @@ class Bank:
         return self._store.read(table)
 
     def archive(self, feed: str) -> DataFrame:
-        """The archived lines of one of the four large feeds."""
-        return self.read(schemas.LINE_ARCHIVES[feed])
+        """The archived lines of a feed. An export has them for the four large feeds only."""
+        if self._store.exists(schemas.FEEDS[feed]):
+            return archived_lines(self._store, feed)
+        return self.read(schemas.ARCHIVE_OF[schemas.FEEDS[feed]])
+
+    def before_deliveries(self, staging_table: Table) -> DataFrame:
+        """A staging table as it was before the archived deliveries. An export has not applied them yet."""
+        is_warehouse = self._store.exists(staging_table)
+        return (self._store.read_seed if is_warehouse else self.read)(staging_table)
 
     @property
     def branches(self) -> DataFrame:

@@ -6,7 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-AREAS = ("plans", "warehouse", "reports", "quality", "fraud", "streaming", "models", "synthetic")
+AREAS = ("plans", "warehouse", "reports", "quality", "fraud", "streaming", "models")
 
 
 def jobs_of(area: str) -> dict[str, Callable[..., DataFrame]]:

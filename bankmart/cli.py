@@ -14,8 +14,8 @@ from bankmart.plans.dashboard import register_views
 from bankmart.plans.warehouse_run import load_summary, run_warehouse
 from bankmart.session import build_session
 from bankmart.sources.store import TableStore
-from bankmart.synthetic.feeds import generate_feeds
-from bankmart.synthetic.tables import DEFAULT_SEED
+from bankmart.warehouse.progress import compact_warehouse
+from bankmart.warehouse.publish import publish
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -30,21 +30,25 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bankmart", description="A retail bank's warehouse and analytics on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    generate = commands.add_parser("generate", help="write an invented bank as CSV feeds")
-    generate.add_argument("feed_dir")
-    generate.add_argument("--customers", type=int, default=2_000)
-    generate.add_argument("--transactions", type=int, default=50_000)
-    generate.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    generate.set_defaults(command=_generate)
-
     load = commands.add_parser("load", help="merge new deliveries into a warehouse and rebuild its star schema")
     load.add_argument("feed_dir")
     load.add_argument("warehouse_dir")
     load.add_argument("--as-of", type=date.fromisoformat, help="the day up to which ages count (default: today)")
     load.add_argument("--strict", action="store_true", help="refuse a faulty table instead of quarantining rows")
     load.add_argument("--reapply", action="store_true", help="also ingest the deliveries seen by earlier runs")
+    load.add_argument("--incremental", action="store_true", help="judge and write only the rows that are affected")
+    load.add_argument("--iso-times", action="store_true", help="also accept transaction times in other ISO forms")
     load.set_defaults(command=_load)
 
+    publishing = commands.add_parser("publish", help="write a warehouse's star schema as plain Parquet")
+    publishing.add_argument("warehouse_dir")
+    publishing.add_argument("destination")
+    publishing.set_defaults(command=_publish)
+
+    compact = commands.add_parser("compact", help="rewrite each table of a warehouse as one folder")
+    compact.add_argument("warehouse_dir")
+    compact.set_defaults(command=_compact)
+
     superseded = commands.add_parser("superseded", help="list a warehouse's folders that are no longer needed")
     superseded.add_argument("warehouse_dir")
     superseded.set_defaults(command=_list_superseded)
@@ -67,11 +71,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _generate(arguments: argparse.Namespace) -> None:
-    spark = build_session()
-    generate_feeds(spark, arguments.feed_dir, arguments.customers, arguments.transactions, seed=arguments.seed)
-
-
 def _load(arguments: argparse.Namespace) -> int:
     spark = build_session()
     report = run_warehouse(
@@ -81,11 +80,21 @@ def _load(arguments: argparse.Namespace) -> int:
         arguments.as_of,
         strict=arguments.strict,
         reapply=arguments.reapply,
+        incremental=arguments.incremental,
+        iso_times=arguments.iso_times,
     )
     load_summary(TableStore(spark, arguments.warehouse_dir)).orderBy("table_name").show(truncate=False)
     return 0 if report.all_loaded else 1
 
 
+def _publish(arguments: argparse.Namespace) -> None:
+    print(publish(build_session(), arguments.warehouse_dir, arguments.destination))
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    compact_warehouse(TableStore(build_session(), arguments.warehouse_dir))
+
+
 def _list_superseded(arguments: argparse.Namespace) -> None:
     for folder in TableStore(build_session(), arguments.warehouse_dir).superseded():
         print(folder)

@@ -1,8 +1,6 @@
 """Repeatable random draws."""
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,18 +30,3 @@ class Draws:
     def integer(self, name: str, low: int, high: Column | int) -> Column:
         """Uniform from `low` to `high`, both included."""
         return F.floor(self.fraction(name) * (high - low + 1)) + low
-
-    def day(self, name: str, first: Column | date, last: date) -> Column:
-        """Uniform from `first` to `last`, both included."""
-        offset = self.integer(name, 0, F.datediff(F.lit(last), F.lit(first)))
-        return F.date_add(F.lit(first), offset.cast("int"))
-
-    def choice(self, name: str, options: Column | Sequence) -> Column:
-        """One element of a list or of an array column, all equally likely."""
-        array = options if isinstance(options, Column) else F.lit(list(options))
-        return F.get(array, self.integer(name, 0, F.size(array) - 1).cast("int"))
-
-    def weighted(self, name: str, weights: Mapping[object, int]) -> Column:
-        """One key of `weights`, as likely as its share of the total of these small whole numbers."""
-        lots = (F.array_repeat(F.lit(option), weight) for option, weight in weights.items())
-        return self.choice(name, F.concat(*lots))

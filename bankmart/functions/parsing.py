@@ -4,9 +4,13 @@ Spark's own casts are too forgiving for a bank: they read `2024` and `2024-03-05
 as true. Every conversion here checks the form first.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Parser = Callable[[Column], Column]
+
 # The spellings of a missing value in a delivered file: the defaults of pandas' CSV reader.
 NULL_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -42,6 +46,12 @@ def parse_time(text: Column) -> Column:
     return F.when(matches(text, f"{_DATE} {_TIME}"), text.try_cast("timestamp_ntz"))
 
 
+def parse_iso_time(text: Column) -> Column:
+    """A day, alone or with `T` or a space and a time to the minute, second or microsecond. A zone is ignored."""
+    clock, zone = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?", r"Z|[+-](?:0\d|1[0-5])(?::[0-5]\d)?"
+    return F.regexp_extract(text, rf"\A({_DATE}(?:{clock}|\z))(?:{zone})?\z", 1).try_cast("timestamp_ntz")
+
+
 def parse_flag(text: Column) -> Column:
     """True for `true` in any case. Everything else, null included, is false."""
     return F.lower(text).eqNullSafe("true")

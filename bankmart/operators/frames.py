@@ -1,11 +1,20 @@
 """Small helpers for combining and reshaping frames."""
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankmart.schemas import Table
+
+
+def local_rows(spark: SparkSession, rows: Iterable[tuple], table: Table) -> DataFrame:
+    """A few rows of bookkeeping as one partition. They travel as JSON, so no Python task is started."""
+    document = json.dumps([dict(zip(table.columns, row)) for row in rows], default=str)
+    return spark.tvf.inline(F.from_json(F.lit(document), f"array<struct<{table.ddl}>>"))
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of at least one frame, matching columns by name. A missing column is null."""

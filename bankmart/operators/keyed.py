@@ -1,10 +1,13 @@
 """Merging and reducing rows by key."""
 
-from collections.abc import Mapping, Sequence
+import heapq
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_HISTOGRAM_BITS = 12
+
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target with the batch's keys inserted or overwritten, nulls included. Nothing is deleted.
@@ -19,14 +22,32 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return target.join(batch, keys, "left_anti").unionByName(batch).select(*target.columns)
 
 
-def restrict_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is in `wanted`, which is read twice and should be cheap to read.
+def covering_ranges(rows: DataFrame, value: Column | str, max_ranges: int = 32) -> list[tuple[int, int]]:
+    """A few closed ranges that hold every value of an integer column and leave out the widest gaps.
 
-    The range of the wanted keys goes down to the scan. Where ids grow with time, looking up recent ones
-    thus skips most of a long Parquet history.
+    The rows are read twice, and a histogram of fixed size is all that leaves the cluster.
+    """
+    values = rows.select(value).toDF("value").dropna()
+    lowest, highest = values.agg(F.min("value"), F.max("value")).first()
+    if lowest is None:
+        return []
+    bin_bits = max(0, (highest - lowest).bit_length() - _HISTOGRAM_BITS)
+    bins = values.groupBy(F.shiftright("value", bin_bits)).agg(F.min("value"), F.max("value")).collect()
+    _, starts, ends = zip(*sorted(bins))
+    gaps = [(start - end, end, start) for end, start in zip(ends, starts[1:]) if start - end > 1]
+    edges = sorted(edge for _, *sides in heapq.nlargest(max_ranges - 1, gaps) for edge in sides)
+    return list(zip([lowest, *edges[1::2]], [*edges[::2], highest]))
+
+
+def key_restriction(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose key is in `wanted`, which is read repeatedly and should be stored.
+
+    The ranges of the wanted keys go down to the scan. Where rows are stored by ranges of their key, as they
+    are if ids grow with time, the rest of a long Parquet history is neither read nor shuffled.
     """
-    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(lowest, highest)).join(wanted, key, "left_semi")
+    ranges = (f"(`{key}` >= {low} AND `{key}` <= {high})" for low, high in covering_ranges(wanted, key))
+    is_in_range = " OR ".join(ranges) or "false"
+    return lambda rows: rows.where(is_in_range).join(wanted, key, "left_semi")
 
 
 def dedupe_by_key(

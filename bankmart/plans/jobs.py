@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankmart import schemas
 from bankmart.bank import REPORTING_DATE, Bank
+from bankmart.operators.frames import union_all
 from bankmart.operators.lookup import lookup
 from bankmart.plans import dashboard
-from bankmart.plans.warehouse_run import control_totals, load_summary, run_warehouse
+from bankmart.plans.warehouse_run import control_totals, create_tables, load_summary, run_warehouse
 from bankmart.schemas import Table
 from bankmart.session import run_together
-from bankmart.sources.csv_feeds import export_table
+from bankmart.sources.csv_feeds import write_feed
+from bankmart.sources.files import FileSystem
 from bankmart.sources.scratch import scratch_path
-from bankmart.sources.store import open_store
+from bankmart.sources.store import TableStore, open_store
+from bankmart.warehouse.publish import current_publication, publication_totals, publish
 from bankmart.warehouse.restore import restore_feeds
 
 # The attribute by which a refreshed fact row shows each of its dimensions.
@@ -37,10 +40,8 @@ def warehouse_first_load(
 ) -> DataFrame:
     """Rows loaded and quarantined per table, when staging is sent as CSV feeds to an empty warehouse."""
     bank, store, feed_dir = Bank(spark, data_dir), open_store(spark, output_dir), scratch_path(spark, "feeds")
-    exports = (
-        partial(export_table, bank.read(table), f"{feed_dir}/{feed}.csv") for feed, table in schemas.FEEDS.items()
-    )
-    run_together(spark, exports)
+    exports = (partial(write_feed, bank.read(table), f"{feed_dir}/{feed}.csv") for feed, table in schemas.FEEDS.items())
+    run_together(spark, [*exports, partial(create_tables, store)])
     run_warehouse(spark, feed_dir, store.root, as_of)
     return load_summary(store)
 
@@ -76,7 +77,36 @@ def warehouse_restart(
     return control_totals(store)
 
 
+def warehouse_incremental_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """The rows that the deliveries add to, change in, release into or withdraw from a loaded warehouse."""
+    store = open_store(spark, output_dir)
+    feed_dir = _load_before_deliveries(Bank(spark, data_dir, as_of), store)
+    return union_all(run_warehouse(spark, feed_dir, store.root, as_of, incremental=True).changes.values())
+
+
+def warehouse_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Control totals of the star schema as plain Parquet, published before the deliveries and again after them."""
+    store, destination = open_store(spark), output_dir or scratch_path(spark, "published")
+    feed_dir = _load_before_deliveries(Bank(spark, data_dir, as_of), store)
+    publish(spark, store.root, destination)
+    run_warehouse(spark, feed_dir, store.root, as_of)
+    publish(spark, store.root, destination)
+    return publication_totals(spark, current_publication(spark, destination))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The size and totals of each dashboard dataset, after all are recomputed from their SQL and saved."""
     datasets = dashboard.refresh_datasets(Bank(spark, data_dir), open_store(spark, output_dir))
     return dashboard.dataset_totals(datasets)
+
+
+def _load_before_deliveries(bank: Bank, store: TableStore) -> str:
+    """Loads the warehouse from the bank's staging tables alone, and returns a feed folder with the deliveries."""
+    feed_dir, no_feeds = restore_feeds(bank, store, *schemas.FEEDS), scratch_path(bank.spark, "feeds")
+    FileSystem(bank.spark, no_feeds).make_folder(no_feeds)
+    run_warehouse(bank.spark, no_feeds, store.root, bank.as_of, incremental=True)
+    return feed_dir

@@ -7,12 +7,14 @@ therefore restarted by running it again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,22 +24,14 @@ from bankmart.operators.frames import union_all
 from bankmart.schemas import Table
 from bankmart.session import run_together
 from bankmart.sources.files import FileSystem
+from bankmart.sources.scratch import materialize, temporary_scratch
 from bankmart.sources.store import TableStore
+from bankmart.warehouse import progress
 from bankmart.warehouse.ingest import Receipt, ingest_feed
-from bankmart.warehouse.load import ConstraintViolation, load_checked, quarantine_table
+from bankmart.warehouse.load import ConstraintViolation, LoadSettings, load_checked, quarantine_table
 
 log = logging.getLogger(__name__)
 
-# The tables of a stage load side by side, once all their parents are stored.
-DIMENSION_STAGES = (
-    (schemas.DIM_BRANCHES, schemas.DIM_CHANNELS, schemas.DIM_DATE),
-    (schemas.DIM_CUSTOMERS,),
-    (schemas.DIM_ACCOUNTS,),
-)
-
-# Only the fact needs these feeds, so they are ingested while the dimensions are built.
-FACT_FEEDS = ("transactions", "fraud_labels")
-
 
 class Outcome(Enum):
     LOADED = "loaded"
@@ -47,10 +41,11 @@ class Outcome(Enum):
 
 @dataclass(frozen=True)
 class RunReport:
-    """The receipts of each feed and the outcome of each warehouse table, both by name."""
+    """By name: each feed's receipts, each warehouse table's outcome, and its `row_changes` in an incremental run."""
 
     deliveries: dict[str, list[Receipt]]
     tables: dict[str, Outcome]
+    changes: dict[str, DataFrame]
 
     @property
     def all_loaded(self) -> bool:
@@ -65,49 +60,69 @@ def run_warehouse(
     *,
     strict: bool = False,
     reapply: bool = False,
+    incremental: bool = False,
+    iso_times: bool = False,
     on_loaded: Callable[[Table], None] | None = None,
 ) -> RunReport:
     """Merges the deliveries in `feed_dir` into staging and rebuilds the star schema, with ages at `as_of`.
 
     Rows that break a constraint are quarantined. With `strict` they instead get their table refused and
     its dependants skipped. `reapply` also ingests the deliveries that earlier runs have seen.
-    `on_loaded` is called with each warehouse table as soon as it is stored.
+    `iso_times` also accepts transaction times in other ISO forms. `on_loaded` is called with each
+    warehouse table as soon as it is stored.
+
+    An `incremental` run ends in the same tables, but judges and writes only the rows that the changes
+    since the last finished run can affect.
     """
     if not FileSystem(spark, feed_dir).exists(feed_dir):
         raise FileNotFoundError(f"no feed folder {feed_dir}")
-    as_of = as_of or date.today()
+    settings = LoadSettings(as_of or date.today(), strict, iso_times)
     store = TableStore(spark, warehouse_dir)
     create_tables(store)
-    report = RunReport(deliveries={}, tables={})
+    report = RunReport(deliveries={}, tables={}, changes={})
+    marks = progress.last_run(store) if incremental else {}
 
-    def ingest(feeds: Sequence[str]) -> None:
-        ingests = (partial(ingest_feed, store, feed_dir, feed, reapply=reapply) for feed in feeds)
-        report.deliveries.update(zip(feeds, run_together(spark, ingests)))
+    def update(table: Table) -> None:
+        with temporary_scratch(spark) as scratch:
+            keys = scratch.materialize(progress.affected_keys(store, table, marks, report.changes))
+            if not keys.isEmpty():
+                load_checked(store, table, settings, keys)
 
     def load(table: Table) -> Outcome:
         if any(report.tables[parent.name] is not Outcome.LOADED for parent in schemas.PARENTS[table]):
             return Outcome.SKIPPED
         try:
-            load_checked(store, table, as_of, strict=strict)
+            if marks and marks[table.name].settings == settings.shaping(table):
+                update(table)
+            else:
+                load_checked(store, table, settings)
         except ConstraintViolation as violation:
             log.error("%s", violation)
             return Outcome.REFUSED
+        if marks:
+            report.changes[table.name] = materialize(progress.row_changes(store, table, marks))
         if on_loaded:
             on_loaded(table)
         return Outcome.LOADED
 
-    def load_stage(stage: Sequence[Table]) -> None:
-        for table, outcome in zip(stage, run_together(spark, (partial(load, table) for table in stage))):
-            log.info("%s %s", outcome.value, table.name)
-            report.tables[table.name] = outcome
-
-    def build_dimensions() -> None:
-        ingest([feed for feed in schemas.FEEDS if feed not in FACT_FEEDS])
-        for stage in DIMENSION_STAGES:
-            load_stage(stage)
-
-    run_together(spark, [build_dimensions, partial(ingest, FACT_FEEDS)])
-    load_stage([schemas.FACT])
+    def build(table: Table, parents: list[Future]) -> None:
+        feeds = [feed for feed, staging in schemas.FEEDS.items() if staging in schemas.SOURCES[table]]
+        ingests = (partial(ingest_feed, store, feed_dir, feed, reapply=reapply) for feed in feeds)
+        report.deliveries.update(zip(feeds, run_together(spark, ingests)))
+        for parent in parents:
+            parent.result()
+        report.tables[table.name] = load(table)
+        log.info("%s %s", report.tables[table.name].value, table.name)
+
+    # All feeds are ingested side by side, and each table is loaded as soon as its parents are stored.
+    builds = {}
+    with ThreadPoolExecutor(max_workers=len(schemas.STAR_TABLES)) as pool:
+        for table, parents in schemas.PARENTS.items():
+            builds[table] = pool.submit(inheritable_thread_target(spark)(build), table, list(map(builds.get, parents)))
+    for finished in builds.values():
+        finished.result()
+    if report.all_loaded:
+        progress.record_run(store, settings)
     return report
 
 

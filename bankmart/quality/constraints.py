@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankmart import schemas
-from bankmart.functions.dates import date_key
-from bankmart.functions.parsing import parse_date, parse_time
+from bankmart.functions.parsing import Parser, parse_date, parse_time
 from bankmart.operators.frames import finding, list_findings
 from bankmart.operators.lookup import lookup
 from bankmart.schemas import Table
+from bankmart.warehouse.transforms import with_foreign_keys
 
 # The longest text, in code points, that the warehouse takes in each staged column.
 LENGTH_LIMITS = {
@@ -64,13 +64,16 @@ def key_violations(rows: DataFrame, key: str, within: tuple[str, ...] = ()) -> D
     return counted.select(*within, "key_value", violation.alias("violation"), "line_count").dropna(subset="violation")
 
 
+def domain_rules(table: Table, read_time: Parser = parse_time) -> list[tuple[str, str, Column]]:
+    """For each limit on a staged column: the column's name, the name of the rule, and the test for breaking it."""
+    limits = LENGTH_LIMITS[table].items()
+    too_long = [(name, "too_long", F.expr(f"length({name}) > {limit}")) for name, limit in limits]
+    return too_long + _conversion_rules(table, read_time)
+
+
 def domain_violations(staged: DataFrame, table: Table) -> DataFrame:
     """The staged values that are too long, are no date or time, or overflow their warehouse type."""
-    too_long = [(name, "too_long", F.length(name) > limit) for name, limit in LENGTH_LIMITS[table].items()]
-    findings = [
-        finding(is_broken, column_name=name, rule=rule)
-        for name, rule, is_broken in too_long + _conversion_rules(table)
-    ]
+    findings = [finding(is_broken, column_name=name, rule=rule) for name, rule, is_broken in domain_rules(table)]
     return list_findings(staged, _row_identity(table), findings)
 
 
@@ -83,31 +86,32 @@ def conversion_errors(staged: DataFrame, table: Table) -> DataFrame:
     return list_findings(staged, _row_identity(table), findings)
 
 
+def mark_orphans(rows: DataFrame, key: str, parents: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows joined to their parents, and for each foreign key the test that it is neither null nor found."""
+    known = {name: parent.selectExpr(name, f"true AS _has_{name}") for name, parent in parents.items()}
+    tests = {name: F.expr(f"{name} IS NOT NULL AND _has_{name} IS NULL") for name in parents}
+    return lookup(rows, known, "left", row_id=key), tests
+
+
 def orphans(staged: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     """The foreign keys that are neither null nor found. `parents` gives each key column's parent rows."""
-    if table is schemas.STG_TRANSACTIONS:
-        staged = staged.withColumn("date_id", date_key(parse_date(F.col("transaction_date"))))
-    known = {name: parent.select(name, F.lit(True).alias(f"_has_{name}")) for name, parent in parents.items()}
-    findings = [
-        finding(F.col(name).isNotNull() & F.col(f"_has_{name}").isNull(), column_name=name, missing_value=F.col(name))
-        for name in parents
-    ]
-    return list_findings(lookup(staged, known, "left", row_id=table.key), _row_identity(table), findings)
+    marked, tests = mark_orphans(with_foreign_keys(staged), table.key, parents)
+    findings = [finding(is_orphan, column_name=name, missing_value=F.col(name)) for name, is_orphan in tests.items()]
+    return list_findings(marked, _row_identity(table), findings)
 
 
 def _row_identity(table: Table) -> list[Column]:
     return [F.lit(table.name).alias("table_name"), F.col(table.key).alias("key_value")]
 
 
-def _conversion_rules(table: Table) -> list[tuple[str, str, Column]]:
-    """For each converted column: its name, the name of its rule, and the test for breaking the rule."""
+def _conversion_rules(table: Table, read_time: Parser = parse_time) -> list[tuple[str, str, Column]]:
     rules = []
     for name, sql_type in CONVERSIONS.get(table, {}).items():
         value = F.nullif(F.col(name), F.lit("")) if name in MAY_BE_EMPTY else F.col(name)
         if sql_type == "date":
             rule, converted = "bad_date", parse_date(value)
         elif sql_type == "timestamp_ntz":
-            rule, converted = "bad_time", parse_time(value)
+            rule, converted = "bad_time", read_time(value)
         else:
             rule, converted = "overflow", value.try_cast(sql_type)
         rules.append((name, rule, value.isNotNull() & converted.isNull()))

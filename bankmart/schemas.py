@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame
 MONEY = "decimal(15,2)"
 MONEY_TOTAL = "decimal(25,2)"
 
+# The columns of the large tables whose values seldom repeat.
+MOSTLY_UNIQUE_COLUMNS = {
+    "transaction_id", "transaction_code", "transaction_at", "reference_no", "amount", "balance_before", "balance_after",
+    "row", "text",
+}
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -35,15 +41,16 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
+    def conform(self, rows: DataFrame, *extras: str) -> DataFrame:
         """Selects the declared columns in order and in their types. A value that does not fit fails.
 
-        A column may be left out only if `defaults` has an SQL value for it.
+        A column may be left out only if `defaults` has an SQL value for it. The `extras` follow as they are.
         """
         values = {**self.defaults, **{name: f"`{name}`" for name in rows.columns}}
         if missing := self.columns.keys() - values.keys():
             raise ValueError(f"rows for {self.name} lack {', '.join(sorted(missing))}")
-        return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
+        casts = (f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+        return rows.selectExpr(*casts, *extras)
 
 
 def _text(*names: str) -> dict[str, str]:
@@ -219,6 +226,9 @@ STAGED_IN = {
     FACT: STG_TRANSACTIONS,
 }
 
+# All staging tables that each warehouse table reads.
+SOURCES = {table: (staging,) for table, staging in STAGED_IN.items()} | {FACT: (STG_TRANSACTIONS, STG_LABELS)}
+
 # The eight foreign keys. Each is nullable and named like the key of its parent.
 PARENTS = {
     DIM_BRANCHES: (),
@@ -240,10 +250,9 @@ def _line_archive(feed: str) -> Table:
     return Table(f"feed_{feed}", arrival | delivered)
 
 
-# Deliveries of the large feeds are archived line by line, those of the lookup feeds file by file.
-LINE_ARCHIVES = {
-    feed: _line_archive(feed) for feed in ("customers", "accounts", "transactions", "fraud_labels")
-}
+# Jobs see past deliveries line by line. An export keeps the large feeds so, and whole files for the others.
+ARCHIVE_OF = {table: _line_archive(feed) for feed, table in FEEDS.items()}
+LINE_ARCHIVES = {feed: ARCHIVE_OF[FEEDS[feed]] for feed in ("customers", "accounts", "transactions", "fraud_labels")}
 FILE_ARCHIVE = Table(
     "feed_lookup_files",
     {

@@ -2,168 +2,167 @@
 
 In a feed folder, `customers.csv` is the first delivery of the feed `customers`, and whatever lies in
 `customers/` are its later ones, in the natural order of their names. A delivery is one file or a folder
-of files with the same header. A quoted field may hold line breaks, so Spark cannot split a file:
-deliver a large feed as many files.
+of files with the same header. Only tasks open the files, and a large file is read by many tasks.
 """
 
 from __future__ import annotations
 
-import csv
-import hashlib
 import re
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.functions.parsing import without_null_tokens
 from bankmart.sources.files import FileSystem, literal_path
-
-MIN_ROWS_PER_FILE, MAX_ROWS_PER_FILE = 20_000, 1_000_000
+from bankmart.sources.quoting import is_whole_record, join_continued_lines, split_fields
+from bankmart.sources.scratch import Scratch, scratch_path
 
 RAGGED = "_ragged"
-_RAW_RECORD = "_raw_record"
+MALFORMED = "_malformed"
 
-# Left unset, the escape of the escape is the NUL character, which the reader would then drop from values.
+# Left unset, the escape of the escape is the NUL character, which would then be doubled in values.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
 
-class BadHeader(ValueError):
-    """A delivery's header cannot be used."""
-
-
 @dataclass(frozen=True)
 class Delivery:
     """Files that are accepted or refused together. The fingerprint changes if any of them does."""
 
     name: str
     path: str
-    uri: str
-    files: tuple[str, ...]
     fingerprint: str
 
 
 @dataclass(frozen=True)
 class Header:
-    names: tuple[str, ...]
-    follows_blank_lines: bool
+    """The column names that all files of a delivery share, or else the `fault` that makes them unusable."""
+
+    names: tuple[str, ...] = ()
+    fault: str | None = None
+
+
+NO_HEADER = Header(fault="there is no header")
 
 
 def find_deliveries(spark: SparkSession, feed_dir: str, feed: str) -> list[Delivery]:
     """A feed's deliveries in the order in which they apply."""
     files = FileSystem(spark, feed_dir)
-    first = [f"{feed}.csv"] if files.exists(f"{feed_dir}/{feed}.csv") else []
-    later = sorted((f"{feed}/{entry.name}" for entry in files.entries(f"{feed_dir}/{feed}")), key=_natural)
-    return [_delivery(files, name, f"{feed_dir}/{name}") for name in first + later]
-
-
-def read_header(spark: SparkSession, delivery: Delivery) -> Header:
-    """The header that all files of a delivery share. Only their first lines are read."""
-    with ThreadPoolExecutor() as pool:
-        lines = set(pool.map(FileSystem(spark, delivery.path).first_line, delivery.files)) - {None}
-    try:
-        headers = {tuple(next(csv.reader([line], strict=True))) for _, line in lines}
-    except csv.Error as error:
-        raise BadHeader("the header is malformed") from error
-    if len(headers) != 1:
-        raise BadHeader("the files have different headers" if headers else "there is no header")
-    (names,) = headers
-    if len(set(names)) < len(names):
-        raise BadHeader("the header repeats a name")
-    return Header(names, follows_blank_lines=any(index for index, _ in lines))
-
-
-def read_records(spark: SparkSession, deliveries: Mapping[int, Delivery], header: Header) -> DataFrame:
-    """The records of numbered deliveries with one header, as raw text, with their `delivery_no`.
-
-    The column `RAGGED` marks the records with too few or too many fields.
-    """
-    # Left to detect CRLF itself, Spark would also rewrite the line breaks inside quoted fields. So records
-    # end at LF and their carriage returns are dealt with here: a lone one is a blank line, which must not
-    # be taken for the header or a record, and one at the end of a record is dropped.
-    names = header.names
-    records = spark.read.options(**_DIALECT).csv(
-        _paths(deliveries),
-        schema=", ".join(f"`{name}` string" for name in (*names, _RAW_RECORD)),
-        multiLine=True,
-        comment="\r" if header.follows_blank_lines else None,
-        columnNameOfCorruptRecord=_RAW_RECORD,
-    )
-    first, last, is_ragged = F.col(names[0]), F.col(names[-1]), F.col(_RAW_RECORD).isNotNull()
-    is_blank = first.eqNullSafe("\r") & (F.col(_RAW_RECORD).eqNullSafe("") | (len(names) == 1))
-    last_field = F.when(last.endswith("\r"), F.left(last, F.length(last) - 1)).otherwise(last)
-    return records.where(~is_blank).select(
-        *names[:-1], last_field.alias(names[-1]), is_ragged.alias(RAGGED), _delivery_no(deliveries)
+    later = {f"{feed}/{path.rpartition('/')[2]}": path for path in files.matching(feed_dir, f"{feed}/[^._]*")}
+    paths = {f"{feed}.csv": path for path in files.matching(feed_dir, f"{feed}.csv")}
+    paths |= {name: later[name] for name in sorted(later, key=_natural)}
+    if not paths:
+        return []
+
+    # Without the column `content`, this scan lists files and opens none.
+    listing = spark.read.load(list(map(literal_path, paths.values())), "binaryFile", recursiveFileLookup=True)
+    name, path = next(iter(paths.items()))
+    below_feed_dir = F.substr("path", F.lit(len(path) - len(name) + 1))
+    name_of_delivery = F.regexp_substr(below_feed_dir, F.lit(f"{feed}(.csv|/[^/]+)"))
+    fingerprint = F.expr("hex(bit_xor(xxhash64(_metadata.file_name, length, modificationTime)))")
+    fingerprints = dict(listing.groupBy(name_of_delivery).agg(fingerprint).collect())
+    return [Delivery(name, path, fingerprints.get(name, "")) for name, path in paths.items()]
+
+
+def read_lines(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
+    """The physical lines of numbered deliveries, as `quoting` describes them. Store them to fix their `row`."""
+    return spark.read.text(list(map(literal_path, paths.values())), lineSep="\n").select(
+        F.expr("monotonically_increasing_id() AS row"),
+        _delivery_no(spark, paths),
+        *map(F.expr, ["_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS text"]),
     )
 
 
-def read_quoted_lines(spark: SparkSession, deliveries: Mapping[int, Delivery]) -> DataFrame:
-    """Each physical `line` that holds a quote, with its `delivery_no`, `file` and sortable `position`."""
-    lines = spark.read.text(_paths(deliveries))
-    return lines.where(F.col("value").contains('"')).select(
-        F.col("value").alias("line"),
-        _delivery_no(deliveries),
-        F.col("_metadata.file_name").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-    )
+def read_records(lines: DataFrame, scratch: Scratch) -> tuple[dict[int, Header], DataFrame]:
+    """From stored lines: the header of each delivery that has any text, and the other records that are not blank."""
+    text, is_blank = F.col("text"), F.expr(r"text IN ('', '\r')")
+    summaries = {
+        summary.delivery_no: summary
+        for summary in lines.where(~is_blank)
+        .groupBy("delivery_no", "file")
+        .agg(F.min(F.struct("split", "row", text)).alias("header"), F.bool_and(is_whole_record(text)).alias("is_plain"))
+        .withColumn("names", split_fields(F.col("header.text")))
+        .groupBy("delivery_no")
+        .agg(
+            F.min("names").alias("names"),
+            F.expr("min(names) = max(names) AS is_shared"),
+            F.bool_and(is_whole_record(F.col("header.text"))).alias("is_sound"),
+            F.bool_and("is_plain").alias("is_plain"),
+            F.expr("array_join(collect_list(header.row), ',') AS header_rows"),
+        )
+        .collect()
+    }
+
+    # Where every line is a whole record, nothing has to be joined.
+    if continued := [number for number, summary in summaries.items() if not summary.is_plain]:
+        is_continued = F.col("delivery_no").isin(continued)
+        lines = lines.where(~is_continued).union(join_continued_lines(lines.where(is_continued), scratch))
+    # One number per file is far less than Spark keeps to plan the scan, and as a filter it saves a join.
+    header_rows = ", ".join(["-1", *(summary.header_rows for summary in summaries.values())])
+    records = lines.where(~is_blank).where(f"row NOT IN ({header_rows})")
+    return {number: _header(summary) for number, summary in summaries.items()}, records
+
+
+def named_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Records of one header with a raw text column per name in place of their `text`.
+
+    `MALFORMED` marks the records with broken quoting, and `RAGGED` those with too few or too many fields.
+    """
+    text = F.col("text")
+    # A generator keeps Spark from splitting the text again for every field that a later filter reads.
+    split = records.withColumns({MALFORMED: ~is_whole_record(text), "fields": F.explode(F.array(split_fields(text)))})
+    others = [name for name in records.columns if name != "text"]
+    values = (f"get(fields, {place}) AS `{name}`" for place, name in enumerate(names))
+    is_ragged = f"size(fields) != {len(names)} AS {RAGGED}"
+    return split.selectExpr(*others, MALFORMED, is_ragged, *values)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """One delivery by its header, all values as text and null tokens as null. A ragged record fails."""
-    delivery = _delivery(FileSystem(spark, path), path, path)
-    header = read_header(spark, delivery)
-    is_whole = F.assert_true(~F.col(RAGGED), f"{path} has a record that does not match its header").isNull()
-    records = read_records(spark, {0: delivery}, header).where(is_whole)
-    return records.select(*(without_null_tokens(name).alias(name) for name in header.names))
-
-
-def write_feed(
-    rows: DataFrame, path: str, delivery_column: str | None = None, rows_per_file: int = MAX_ROWS_PER_FILE
-) -> None:
+    """One delivery by its header, all values as text and null tokens as null. A faulty record fails."""
+    scratch = Scratch(spark, scratch_path(spark, "lines"))
+    headers, records = read_records(scratch.materialize(read_lines(spark, {0: path})), scratch)
+    header = headers.get(0, NO_HEADER)
+    if header.fault:
+        raise ValueError(f"{path}: {header.fault}")
+    is_sound = F.assert_true(~F.col(RAGGED) & ~F.col(MALFORMED), f"{path} has a record that does not match its header")
+    fields = named_fields(records, header.names).where(is_sound.isNull())
+    return fields.select(*(without_null_tokens(name).alias(name) for name in header.names))
+
+
+def write_feed(rows: DataFrame, path: str, delivery_column: str | None = None) -> None:
     """Writes a new folder of CSV files: flags as `True` and `False`, null as an empty field.
 
     With `delivery_column`, each of its values becomes a delivery of its own inside the folder.
     """
-    fields = rows.select(*(_as_field(name, sql_type) for name, sql_type in rows.dtypes))
-    writer = fields.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
+    writer = rows.selectExpr(*(_as_field(name, sql_type) for name, sql_type in rows.dtypes)).write.options(**_DIALECT)
     if delivery_column:
         writer = writer.partitionBy(delivery_column)
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def export_table(stored_rows: DataFrame, path: str) -> None:
-    """Writes a table that is cheap to count as a feed with a file for every core that will read it."""
-    rows_per_core = stored_rows.count() // stored_rows.sparkSession.sparkContext.defaultParallelism + 1
-    write_feed(stored_rows, path, rows_per_file=min(max(rows_per_core, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE))
-
+def _header(summary: Row) -> Header:
+    if not summary.is_sound:
+        return Header(fault="the header is malformed")
+    if not summary.is_shared:
+        return Header(fault="the files have different headers")
+    if len(set(summary.names)) < len(summary.names):
+        return Header(fault="the header repeats a name")
+    return Header(tuple(summary.names))
 
-def _paths(deliveries: Mapping[int, Delivery]) -> list[str]:
-    return [literal_path(delivery.path) for delivery in deliveries.values()]
 
-
-def _delivery_no(deliveries: Mapping[int, Delivery]) -> Column:
+def _delivery_no(spark: SparkSession, paths: Mapping[int, str]) -> Column:
     """The number of the delivery that is, or holds, the file being read."""
-    file = F.col("_metadata.file_path")
-    numbers = (
-        F.when(file.startswith(f"{delivery.uri}/") | (file == delivery.uri), number)
-        for number, delivery in deliveries.items()
-    )
+    file, files = F.col("_metadata.file_path"), FileSystem(spark, next(iter(paths.values())))
+    uris = {number: files.uri(path) for number, path in paths.items()}
+    numbers = (F.when(file.startswith(f"{uri}/") | (file == uri), number) for number, uri in uris.items())
     stray_file = F.raise_error(F.concat(file, F.lit(" belongs to no delivery")))
     return F.coalesce(*numbers, stray_file).alias("delivery_no")
 
 
-def _as_field(name: str, sql_type: str) -> Column:
-    text = F.col(name).cast("string")
-    return (F.initcap(text) if sql_type == "boolean" else text).alias(name)
-
-
-def _delivery(files: FileSystem, name: str, path: str) -> Delivery:
-    parts = sorted((entry for entry in files.entries(path) if not entry.is_folder), key=lambda part: part.name)
-    listing = "\n".join(f"{part.name} {part.size} {part.modified}" for part in parts)
-    fingerprint = hashlib.sha256(listing.encode()).hexdigest()
-    return Delivery(name, path, files.uri(path), tuple(part.path for part in parts), fingerprint)
+def _as_field(name: str, sql_type: str) -> str:
+    text = f"CAST(`{name}` AS string)"
+    return f"initcap({text}) AS `{name}`" if sql_type == "boolean" else f"{text} AS `{name}`"
 
 
 def _natural(name: str) -> tuple[list[str | int], str]:

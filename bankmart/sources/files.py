@@ -2,29 +2,15 @@
 
 from __future__ import annotations
 
+import functools
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
-class Entry:
-    """A file or folder."""
-
-    path: str
-    is_folder: bool
-    size: int
-    modified: int
-
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
-
-
 def literal_path(path: str) -> str:
     """Escapes a path for Spark's readers, which would take brackets and stars in it for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -34,31 +20,17 @@ class FileSystem:
     """The file system that holds `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark._jvm
-        self._hadoop = self._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path
-        self._settings = spark._jsc.hadoopConfiguration()
-        self._fs = self._path(root).getFileSystem(self._settings)
+        self._path, self._paths_of, self._as_sequence = _java_members(spark._jvm)
+        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def entries(self, path: str) -> list[Entry]:
-        """What a folder holds, without the names that Spark hides. A file lists itself."""
-        if not self.exists(path):
-            return []
-        found = (
-            Entry(status.getPath().toString(), status.isDirectory(), status.getLen(), status.getModificationTime())
-            for status in self._fs.listStatus(self._path(path))
-        )
-        return [entry for entry in found if not entry.name.startswith(("_", "."))]
-
     def matching(self, folder: str, pattern: str) -> list[str]:
         """The paths below a folder that match a glob pattern."""
         found = self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
         # Joined in the JVM, because fetching the paths one by one takes several calls each.
-        paths = self._jvm.scala.Predef.genericWrapArray(self._hadoop.fs.FileUtil.stat2Paths(found))
-        return paths.mkString("\n").splitlines()
+        return self._as_sequence(self._paths_of(found)).mkString("\n").splitlines() if found else []
 
     def uri(self, path: str) -> str:
         """The path as Spark spells it in `_metadata.file_path`."""
@@ -68,20 +40,6 @@ class FileSystem:
         """The bytes of all files below a path."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def first_line(self, path: str) -> tuple[int, str] | None:
-        """The index and text of the first line that is not empty in a UTF-8 file, which may be compressed."""
-        java_io, file = self._jvm.java.io, self._path(path)
-        codec = self._hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(file)
-        stream = self._fs.open(file)
-        try:
-            if codec is not None:
-                stream = codec.createInputStream(stream)
-            reader = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))
-            lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
-            return next(((index, line) for index, line in enumerate(lines) if line), None)
-        finally:
-            stream.close()
-
     def move(self, source: str, target: str) -> None:
         self._fs.mkdirs(self._path(target).getParent())
         if not self._fs.rename(self._path(source), self._path(target)):
@@ -90,6 +48,10 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def make_marker(self, path: str) -> None:
+        """Creates an empty file, which any file system does in one step."""
+        self._fs.create(self._path(path), False).close()
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Makes a folder of a new name inside `parent`, and removes just that folder after the block."""
@@ -99,3 +61,10 @@ class FileSystem:
             yield own_folder
         finally:
             self._fs.delete(self._path(own_folder), True)
+
+
+@functools.cache
+def _java_members(jvm: object) -> tuple:
+    """Looked up once, because each step of a dotted name is a call to the JVM."""
+    hadoop = jvm.org.apache.hadoop.fs
+    return hadoop.Path, hadoop.FileUtil.stat2Paths, jvm.scala.Predef.genericWrapArray

@@ -1,51 +1,115 @@
-"""Finds CSV files with text after a closing quote, or with a quote that never closes.
+"""From the physical lines of CSV files to records and fields, exactly and with any number of tasks per file.
 
-Spark's reader passes both silently, and an open quote swallows the rest of its file.
+Spark's CSV reader either ends a record at every line break or gives a whole file to one task. It also passes
+text after a closing quote, and cannot tell a quoted carriage return from that of a line end.
+
+Lines and records have a `delivery_no`, a `file`, the `split` of the file that they start in, a `row` that
+rises within the split, and their `text` without the final line feed.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bankmart.functions.parsing import matches
+from bankmart.sources.scratch import Scratch
+
+# A file that has changed is delivered again under its old name.
+_FILE = ("delivery_no", "file")
 
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_FIELD}"|[^",][^,]*+|)'
+_CLOSED_FIELD = rf'{_OPEN_FIELD}"'
+_FIELD = rf'(?:{_CLOSED_FIELD}|[^",][^,]*+|)'
+_EARLIER_FIELDS = rf"(?:{_FIELD},)*+"
+
+
+def is_whole_record(text: Column) -> Column:
+    """Whether every quoted field of a text is closed, and is followed by a comma or the line end."""
+    return ~text.contains('"') | matches(text, rf"{_EARLIER_FIELDS}{_FIELD}\r?")
+
+
+def split_fields(record: Column) -> Column:
+    """The values of a whole record. A final carriage return lies outside quotes, and so is part of the line end."""
+    text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
 
+    def unquoted(field: Column) -> Column:
+        inner = field.substr(F.lit(2), F.length(field) - 2)
+        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-def badly_quoted_files(lines: DataFrame) -> DataFrame:
-    """The `delivery_no` and `file` of each such file among the result of `read_quoted_lines`.
+    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(rf",({_CLOSED_FIELD}|[^,]*+)"))
+    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(text, ","))
 
-    Whether a line is sound depends on whether it starts inside a quoted field. Each line is read both
-    ways, and only the two outcomes are shuffled. Most lines end the same way whichever applies.
-    The others keep or flip the state, so the state anywhere follows from the last sure one and a parity.
+
+def join_continued_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """The records of files in which quoted fields may span lines. A malformed line ends its record.
+
+    What a line means depends on whether it starts inside a quoted field. Each split is read for both cases, and
+    one row per split then carries the true case through the file.
     """
-    outcomes = lines.select(
-        "delivery_no",
-        "file",
-        "position",
-        _ends_inside_quotes(F.col("line")).alias("from_outside"),
-        _ends_inside_quotes(F.concat(F.lit('"'), "line")).alias("from_inside"),
+    text, starts_inside, ends_inside = F.col("text"), F.col("starts_inside"), F.col("ends_inside")
+    in_split, in_file = Window.partitionBy(*_FILE, "split").orderBy("row"), Window.partitionBy(*_FILE).orderBy("split")
+    outcomes = lines.withColumns(
+        {
+            "from_outside": text.contains('"') & _is_left_open(text),
+            "from_inside": ~text.contains('"') | _is_left_open(F.concat(F.lit('"'), text)),
+        }
     )
-    from_outside, from_inside, is_flipped = F.col("from_outside"), F.col("from_inside"), F.col("is_flipped")
-    sure_state = F.when(from_outside != from_inside, None).otherwise(F.coalesce(from_outside, from_inside))
+    traced = scratch.materialize(_accumulate_outcomes(outcomes, in_split))
+    last_lines = traced.groupBy(*_FILE, "split").agg(
+        *(F.max_by(name, "row").alias(name) for name in ("from_outside", "from_inside"))
+    )
+    entries = _accumulate_outcomes(last_lines, in_file).select(
+        *_FILE, "split", F.lag("from_outside", default=False).over(in_file).alias("enters_inside")
+    )
+    placed = traced.join(entries, [*_FILE, "split"]).withColumns(
+        {
+            "starts_inside": F.when(F.col("enters_inside"), F.col("was_inside")).otherwise(F.col("was_outside")),
+            "ends_inside": F.when(F.col("enters_inside"), F.col("from_inside")).otherwise(F.col("from_outside")),
+        }
+    )
+
+    # The lines of a record are joined within each split. At most two such parts per split then cross the seams.
+    opening = F.when(~starts_inside, F.struct("split", "row"))
+    parts = _concatenate(placed.where(starts_inside | ends_inside), F.max(opening).over(in_split), "split")
+    parts = parts.withColumn("whole_in", F.when(~starts_inside & ~ends_inside, F.col("split")))
+    across_seams = Window.partitionBy(*_FILE, "whole_in").orderBy("split", "row")
+    continued = _concatenate(parts, F.max(opening).over(across_seams), "whole_in")
+    single = placed.where(~starts_inside & ~ends_inside)
+    return scratch.materialize(single.select(lines.columns).union(continued.select(lines.columns)))
+
+
+def _is_left_open(record_start: Column) -> Column:
+    return matches(record_start, _EARLIER_FIELDS + _OPEN_FIELD)
+
 
-    in_file = Window.partitionBy("delivery_no", "file").orderBy("position")
-    unflipped_state = F.last(sure_state != is_flipped, ignorenulls=True).over(in_file).eqNullSafe(True)
-    starts_inside = F.lag("ends_inside", default=False).over(in_file)
-    is_unreadable = F.when(starts_inside, from_inside).otherwise(from_outside).isNull()
-    is_left_open = F.col("ends_inside") & F.lead("position").over(in_file).isNull()
+def _accumulate_outcomes(steps: DataFrame, window: WindowSpec) -> DataFrame:
+    """Makes `from_outside` and `from_inside`, whether a step ends inside quotes, count from the window's start.
+
+    `was_outside` and `was_inside` say the same of the step's own start. A step either ends the same way in both
+    cases, or keeps or flips the state. So the state anywhere follows from the last sure one and a parity.
+    """
+    from_outside, from_inside, is_flipped = F.col("from_outside"), F.col("from_inside"), F.col("is_flipped")
+    sure_state = F.when(from_outside == from_inside, from_outside != is_flipped)
+    cases = {"outside": False, "inside": True}
     return (
-        outcomes.withColumn("is_flipped", F.count_if(from_outside & ~from_inside).over(in_file) % 2 == 1)
-        .withColumn("ends_inside", unflipped_state != is_flipped)
-        .withColumn("is_bad", is_unreadable | is_left_open)
-        .where("is_bad")
-        .select("delivery_no", "file")
-        .distinct()
+        steps.withColumn("is_flipped", F.count_if(from_outside & ~from_inside).over(window) % 2 == 1)
+        .withColumn("sure", F.last(sure_state, ignorenulls=True).over(window))
+        .withColumns({f"from_{case}": F.coalesce("sure", F.lit(state)) != is_flipped for case, state in cases.items()})
+        .withColumns({f"was_{case}": F.lag(f"from_{case}", 1, state).over(window) for case, state in cases.items()})
+        .drop("is_flipped", "sure")
     )
 
 
-def _ends_inside_quotes(record_start: Column) -> Column:
-    """Whether text that starts a record ends within a quoted field. Null if it is malformed."""
-    earlier_fields = rf"(?:{_FIELD},)*+"
-    is_closed = matches(record_start, earlier_fields + _FIELD)
-    return F.when(is_closed, False).when(matches(record_start, earlier_fields + _OPEN_FIELD), True)
+def _concatenate(pieces: DataFrame, record: Column, *within: str) -> DataFrame:
+    """Joins the pieces of each record in order."""
+    ordered = F.array_sort(F.collect_list(F.struct("split", "row", "starts_inside", "ends_inside", "text")))
+    return (
+        pieces.withColumn("record", record)
+        .groupBy(*_FILE, "record", *within)
+        .agg(ordered.alias("pieces"))
+        .select(
+            *_FILE,
+            *(F.col("pieces")[0][name].alias(name) for name in ("split", "row", "starts_inside")),
+            F.element_at("pieces.ends_inside", -1).alias("ends_inside"),
+            F.array_join("pieces.text", "\n").alias("text"),
+        )
+    )

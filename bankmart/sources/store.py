@@ -3,39 +3,33 @@
 Spark cannot update Parquet in place, and an overwrite that stops halfway loses the table. So every write
 goes to a new numbered folder, which counts once Spark has marked it with `_SUCCESS`:
 
-    stg_accounts/0000000001-full      the whole table
+    stg_accounts/0000000001-full      the whole table; the first may also be `empty` or a `seed`
     stg_accounts/0000000002-append    rows with new keys
     stg_accounts/0000000003-upsert    rows that replace or delete the earlier rows of their keys
-    stg_accounts/0000000004-merged    all changes since the full folder, in place of their folders
 
-A table is its latest full folder with the later ones applied. A write therefore costs as much as the
+A table is its latest whole folder with the later ones applied. A write therefore costs as much as the
 rows that it brings, and an interrupted one changes nothing. A table may have one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankmart.schemas import Table
+from bankmart.schemas import MOSTLY_UNIQUE_COLUMNS, Table
 from bankmart.sources.files import FileSystem, literal_path
 from bankmart.sources.scratch import scratch_path
 
-_FOLDER = re.compile(r".*/(\d{10})-(empty|full|append|upsert|merged)(?:-batch(\d+))?")
+_FOLDER = re.compile(r".*/(\d{10})-(empty|seed|full|append|upsert)(?:-batch(\d+))?")
 _DELETED = "_deleted"
 
-# Changes are merged into one folder when they lie in more than this many.
-MAX_FOLDERS = 100
-
-# They are merged into the table itself when they weigh more than both of these.
-MAX_CHANGED_SHARE = 0.25
-NEGLIGIBLE_BYTES = 128 * 2**20
-
 
 @dataclass(frozen=True)
 class _Version:
@@ -45,6 +39,13 @@ class _Version:
     batch_id: int | None
 
 
+class Draft(NamedTuple):
+    """Stored `rows`, and a function that makes one part of them the whole table or an upsert of it."""
+
+    rows: DataFrame
+    adopt: Callable[..., None]
+
+
 class TableStore:
     """The tables under one folder.
 
@@ -60,24 +61,45 @@ class TableStore:
     def exists(self, table: Table) -> bool:
         return bool(self._current(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
-        base, changes = _split(self._current(table))
+    def version(self, table: Table) -> int:
+        """The number of the table's last write, or 0."""
+        return max((version.number for version in self._current(table)), default=0)
+
+    def last_batch(self, table: Table) -> int | None:
+        return _last_batch(self._current(table))
+
+    def read(self, table: Table, version: int | None = None) -> DataFrame:
+        """The table as it is now, or was at a version. Later writes do not change the returned frame."""
+        base, changes = _split(self._current(table, version))
         if not base:
             raise FileNotFoundError(f"no table {table.name} in {self.root}")
-        rows = self._scan(table, base).select(*table.columns)
+        rows = self._scan(table, base)
         if not changes:
-            return rows
+            return rows.select(*table.columns) if table.partition_by else rows
         latest = self._latest(table, changes)
         return rows.join(latest, table.keys, "left_anti").unionByName(_surviving(latest))
 
     def read_or_empty(self, table: Table) -> DataFrame:
-        return self.read(table) if self.exists(table) else self._no_rows(table)
+        return self.read(table) if self.exists(table) else self._scan(table, [])
+
+    def read_seed(self, table: Table) -> DataFrame:
+        """The rows that the table was seeded with, if any."""
+        return self._scan(table, self._versions(table, "*-seed/_SUCCESS"))
+
+    def written_keys(self, table: Table, since: int) -> DataFrame:
+        """The keys of all rows written after a version, possibly more than once."""
+        later = [version for version in self._versions(table, "*/_SUCCESS") if version.number > since]
+        return self._scan(table, later).select(*table.keys)
 
     def create(self, table: Table) -> None:
         """Creates the table without rows, unless it exists."""
         if not self.exists(table):
-            self._write(table, self._no_rows(table), "empty", None)
+            self._write(table, self._scan(table, []), "empty", None)
+
+    def seed(self, table: Table, rows: DataFrame) -> None:
+        """Starts the table with rows from elsewhere, unless it exists."""
+        if not self.exists(table):
+            self._write(table, rows, "seed", None)
 
     def replace(self, table: Table, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Makes `rows` the whole table and returns it as read back."""
@@ -95,16 +117,37 @@ class TableStore:
             rows = rows.withColumn(_DELETED, F.when(deletes, True))
         self._change(table, rows, "upsert", batch_id)
 
+    @contextmanager
+    def draft(self, table: Table, rows: DataFrame, part_column: str) -> Iterator[Draft]:
+        """Writes rows that have yet to be judged, a folder per value of `part_column`, for the length of a block.
+
+        The rows have the table's columns in their types, and may have more. One part can then become a write of the
+        table without being written again.
+        """
+        with self._files.temporary_folder(f"{self.root}/{table.name}") as folder:
+            _writer(rows).parquet(f"{folder}/rows", partitionBy=part_column)
+
+            def adopt(part: object, is_whole_table: bool) -> None:
+                is_whole_table |= all(version.kind == "empty" for version in self._current(table))
+                target = self._next_folder(table, "full" if is_whole_table else "upsert", None)
+                self._files.make_folder(source := f"{folder}/rows/{part_column}={part}")
+                self._files.move(source, target)
+                self._files.make_marker(f"{target}/_SUCCESS")
+
+            yield Draft(self.spark.read.schema(rows.schema).parquet(literal_path(f"{folder}/rows")), adopt)
+
     def compact(self, table: Table) -> None:
-        """Rewrites the table as one folder, so that reading it no longer has to merge changes."""
-        self._write(table, self.read(table), "full", _last_batch(self._current(table)))
+        """Rewrites a table of several folders as one, in ranges of its key that a lookup can skip."""
+        if len(current := self._current(table)) > 1:
+            self._write(table, self.read(table).orderBy(*table.keys), "full", _last_batch(current))
 
     def superseded(self) -> Iterator[str]:
         """The folders of all tables that no new reader needs. They are left for a retention policy to remove."""
-        for table in (Table(entry.name, {}) for entry in self._files.entries(self.root)):
+        for folder in sorted(self._files.matching(self.root, "[^._]*")):
+            table = Table(folder.rpartition("/")[2], {})
             if current := self._current(table):
                 older = (version for version in self._versions(table, "*") if version.number < current[-1].number)
-                yield from (version.path for version in older if version not in current)
+                yield from (version.path for version in older if version not in current and version.kind != "seed")
 
     def _change(self, table: Table, rows: DataFrame, kind: str, batch_id: int | None) -> None:
         if table.partition_by:
@@ -114,28 +157,20 @@ class TableStore:
             self._write(table, _surviving(rows), "full", batch_id)
         elif batch_id is None or _is_new(batch_id, current):
             self._write(table, rows, kind, batch_id)
-            self._keep_cheap_to_read(table)
-
-    def _keep_cheap_to_read(self, table: Table) -> None:
-        current = self._current(table)
-        base, changes = _split(current)
-        changed_bytes = self._bytes(changes)
-        if changed_bytes > NEGLIGIBLE_BYTES and changed_bytes > MAX_CHANGED_SHARE * self._bytes(base):
-            self.compact(table)
-        elif len(current) > MAX_FOLDERS:
-            merged = self._latest(table, current[1:]).hint("rebalance")
-            self._write(table, merged, "merged", _last_batch(current))
 
     def _write(self, table: Table, rows: DataFrame, kind: str, batch_id: int | None) -> None:
+        writer = _writer((_change_layout(table) if _DELETED in rows.columns else table).conform(rows))
+        writer.parquet(self._next_folder(table, kind, batch_id), partitionBy=list(table.partition_by) or None)
+
+    def _next_folder(self, table: Table, kind: str, batch_id: int | None) -> str:
         number = max((version.number for version in self._versions(table, "*")), default=0) + 1
-        folder = f"{number:010d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
-        layout = _change_layout(table) if _DELETED in rows.columns else table
-        writer = layout.conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.root}/{table.name}/{folder}", partitionBy=list(table.partition_by) or None)
+        return f"{self.root}/{table.name}/{number:010d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
 
     def _scan(self, table: Table, versions: list[_Version]) -> DataFrame:
-        paths = (literal_path(version.path) for version in versions)
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        if not versions:
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
+            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
+        return self.spark.read.schema(table.ddl).parquet(*(literal_path(version.path) for version in versions))
 
     def _latest(self, table: Table, versions: list[_Version]) -> DataFrame:
         """For each key, its change in the last of these folders that has one."""
@@ -151,26 +186,19 @@ class TableStore:
             .select(*rows.columns)
         )
 
-    def _no_rows(self, table: Table) -> DataFrame:
-        nulls = self.spark.range(1).selectExpr(*(f"NULL AS `{name}`" for name in table.columns))
-        return table.conform(nulls).limit(0)
-
-    def _bytes(self, versions: list[_Version]) -> int:
-        return sum(self._files.size(version.path) for version in versions)
-
     def _versions(self, table: Table, pattern: str) -> list[_Version]:
         paths = sorted(self._files.matching(f"{self.root}/{table.name}", pattern))
         folders = filter(None, (_FOLDER.fullmatch(path.removesuffix("/_SUCCESS")) for path in paths))
         return [_Version(found[0], int(found[1]), found[2], int(found[3]) if found[3] else None) for found in folders]
 
-    def _current(self, table: Table) -> list[_Version]:
+    def _current(self, table: Table, last_number: int | None = None) -> list[_Version]:
         """The finished folders that make up the table, oldest first."""
         current = []
         for version in self._versions(table, "*/_SUCCESS"):
-            if version.kind in ("empty", "full"):
+            if last_number is not None and version.number > last_number:
+                break
+            if version.kind not in ("append", "upsert"):
                 current.clear()
-            elif version.kind == "merged":
-                del current[1:]
             current.append(version)
         return current
 
@@ -180,6 +208,12 @@ def open_store(spark: SparkSession, folder: str | None = None) -> TableStore:
     return TableStore(spark, folder or scratch_path(spark, "warehouse"))
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    # Parquet would first build a dictionary of these columns, only to throw it away.
+    options = {f"parquet.enable.dictionary#{name}": False for name in rows.columns if name in MOSTLY_UNIQUE_COLUMNS}
+    return rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def _change_layout(table: Table) -> Table:
     """The table's columns and a mark that is null except on the key of a deleted row."""
     return Table(table.name, {**table.columns, _DELETED: "boolean"}, table.key_width)
@@ -187,7 +221,7 @@ def _change_layout(table: Table) -> Table:
 
 def _split(versions: list[_Version]) -> tuple[list[_Version], list[_Version]]:
     """The folders that can simply be read together, and the later ones that have to be merged in."""
-    base = list(takewhile(lambda version: version.kind not in ("upsert", "merged"), versions))
+    base = list(takewhile(lambda version: version.kind != "upsert", versions))
     return base, versions[len(base) :]
 
 

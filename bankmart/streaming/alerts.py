@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bankmart.functions.banking import suspicious
 from bankmart.operators.frames import union_all
-from bankmart.operators.keyed import restrict_to_keys
+from bankmart.operators.keyed import key_restriction
 from bankmart.reports.core import with_names
 from bankmart.schemas import FACT, Table
 from bankmart.session import run_together
@@ -68,8 +68,9 @@ def raise_fraud_alerts(
                 lambda: store.append(SEEN_POSTINGS, postings, batch_id),
             ],
         )
-        by_new_verdict = restrict_to_keys(store.read(SEEN_POSTINGS), verdicts, FACT.key).join(verdicts, FACT.key)
-        by_old_verdict = postings.join(store.read_or_empty(SEEN_VERDICTS), FACT.key)
+        by_new_verdict = key_restriction(verdicts, FACT.key)(store.read(SEEN_POSTINGS)).join(verdicts, FACT.key)
+        old_verdicts = key_restriction(postings, FACT.key)(store.read_or_empty(SEEN_VERDICTS))
+        by_old_verdict = postings.join(old_verdicts, FACT.key)
         alerts = with_names(by_new_verdict.unionByName(by_old_verdict), customers, channels)
         # The verdicts go last: after a stop in between, they must not count as both new and old.
         store.append(FRAUD_ALERTS, alerts, batch_id)

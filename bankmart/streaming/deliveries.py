@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bankmart.functions.banking import status_is, total
 from bankmart.functions.parsing import parse_date
 from bankmart.operators.frames import union_all
-from bankmart.operators.keyed import dedupe_by_key, restrict_to_keys
+from bankmart.operators.keyed import dedupe_by_key, key_restriction
 from bankmart.schemas import LINE_ARCHIVES, MONEY, MONEY_TOTAL, STG_TRANSACTIONS, Table
 from bankmart.session import run_together
 from bankmart.sources.archive import distinct_lines
@@ -40,8 +40,7 @@ DAILY_TOTALS = Table(
 
 def seed_transactions(store: TableStore, staged: DataFrame) -> None:
     """Starts `LIVE_TRANSACTIONS` from staging, unless it exists. Any delivered line outranks these rows."""
-    if not store.exists(LIVE_TRANSACTIONS):
-        store.replace(LIVE_TRANSACTIONS, staged.withColumns({name: F.lit(None) for name in _VERSION}))
+    store.seed(LIVE_TRANSACTIONS, staged.withColumns({name: F.lit(None) for name in _VERSION}))
 
 
 def upsert_transactions(store: TableStore, lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -107,7 +106,7 @@ def _winning_lines(store: TableStore, table: Table, typed: DataFrame, scratch: S
     """Each transaction's latest good line if it outranks the table's row, and that row as `stored`."""
     good = typed.where(_is_good()).select(*table.columns)
     latest = scratch.materialize(dedupe_by_key(good, table.key, list(_VERSION)))
-    stored = restrict_to_keys(store.read_or_empty(table), latest, table.key)
+    stored = key_restriction(latest, table.key)(store.read_or_empty(table))
     stored_version = F.struct(*(F.col(f"stored.{name}").alias(name) for name in _VERSION))
     is_newer = F.col("stored.delivery_no").isNull() | (F.struct(*_VERSION) > stored_version)
     return latest.join(stored.select(table.key, F.struct("*").alias("stored")), table.key, "left").where(is_newer)

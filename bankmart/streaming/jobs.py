@@ -1,4 +1,8 @@
-"""Replays the bank's tables in `data_dir` through each streaming query and returns the table that it keeps."""
+"""Replays the bank's tables in `data_dir` through each streaming query and returns the table that it keeps.
+
+Tables and progress go to `output_dir`, or to a new scratch folder. With the same `output_dir`, a later call
+resumes a replay that was stopped, and leaves a finished one as it is.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -13,49 +17,52 @@ from bankmart.streaming import alerts, deliveries, monitors, sessions
 from bankmart.streaming.replay import replay
 
 
-def stream_transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_transaction_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Staged transactions with every good delivered line applied; bad lines are set aside singly."""
-    bank, store = Bank(spark, data_dir), open_store(spark)
-    deliveries.seed_transactions(store, bank.read(STG_TRANSACTIONS))
+    bank, store = Bank(spark, data_dir), open_store(spark, output_dir)
+    deliveries.seed_transactions(store, bank.before_deliveries(STG_TRANSACTIONS))
     _replay(bank, store, deliveries.upsert_transactions, deliveries.DELIVERED_LINES)
     return store.read(deliveries.LIVE_TRANSACTIONS).drop("line_id")
 
 
-def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily volume and value of the delivered transactions, revised as corrections arrive."""
-    bank, store = Bank(spark, data_dir), open_store(spark)
+    bank, store = Bank(spark, data_dir), open_store(spark, output_dir)
     _replay(bank, store, deliveries.track_daily_totals, deliveries.DELIVERED_LINES)
     return store.read_or_empty(deliveries.DAILY_TOTALS).drop("amount_count")
 
 
-def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fraud_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An alert for each transaction with a suspicious label, whichever of the two arrives first."""
-    bank, store = Bank(spark, data_dir), open_store(spark)
-    query = partial(alerts.raise_fraud_alerts, customers=bank.customers, channels=bank.channels)
-    _replay(bank, store, query, STG_TRANSACTIONS, STG_LABELS)
+    bank, store = Bank(spark, data_dir), open_store(spark, output_dir)
+    names = {"customers": bank.customers, "channels": bank.channels}
+    _replay(bank, store, alerts.raise_fraud_alerts, STG_TRANSACTIONS, STG_LABELS, **names)
     return store.read_or_empty(alerts.FRAUD_ALERTS)
 
 
-def stream_repeated_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_repeated_failures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The accounts that have reached three failures, and the failure with which they did."""
-    bank, store = Bank(spark, data_dir), open_store(spark)
+    bank, store = Bank(spark, data_dir), open_store(spark, output_dir)
     _replay(bank, store, monitors.report_repeated_failures, STG_TRANSACTIONS)
     return store.read_or_empty(monitors.REPEATED_FAILURES)
 
 
-def stream_channel_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_channel_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each channel's failure rate over 24-hour windows that start every six hours."""
-    bank, store = Bank(spark, data_dir), open_store(spark)
+    bank, store = Bank(spark, data_dir), open_store(spark, output_dir)
     _replay(bank, store, monitors.watch_channel_health, STG_TRANSACTIONS)
     return store.read_or_empty(monitors.CHANNEL_HEALTH)
 
 
-def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_account_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each account's visits: runs of transactions with no pause of over half an hour."""
-    bank, store = Bank(spark, data_dir), open_store(spark)
+    bank, store = Bank(spark, data_dir), open_store(spark, output_dir)
     _replay(bank, store, sessions.track_sessions, STG_TRANSACTIONS)
     return store.read_or_empty(sessions.SESSIONS)
 
 
-def _replay(bank: Bank, store: TableStore, query: Callable[..., StreamingQuery], *tables: Table) -> None:
-    replay(bank.spark, {table: bank.read(table) for table in tables}, partial(query, store))
+def _replay(
+    bank: Bank, store: TableStore, query: Callable[..., StreamingQuery], *tables: Table, **options: DataFrame
+) -> None:
+    start = partial(query, store, **options)
+    replay({table: bank.read(table) for table in tables}, start, f"{store.root}/_replays/{query.__name__}")

@@ -1,9 +1,10 @@
 """Replays stored tables through a streaming query, as when backfilling it."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,35 +12,38 @@ from bankmart.functions.draws import Draws
 from bankmart.schemas import Table
 from bankmart.session import run_together
 from bankmart.sources.files import FileSystem
-from bankmart.sources.scratch import scratch_path
 from bankmart.streaming.runner import watch_folder
 
 DEFAULT_BATCHES = 3
 
 
 def replay(
-    spark: SparkSession,
-    inputs: Mapping[Table, DataFrame],
-    start: Callable[..., StreamingQuery],
-    batches: int = DEFAULT_BATCHES,
+    inputs: Mapping[Table, DataFrame], start: Callable[..., StreamingQuery], root: str, batches: int = DEFAULT_BATCHES
 ) -> None:
     """Feeds all rows of the inputs, in no particular order, to the query that `start` makes of their streams.
 
     The rows arrive in instalments. For each one the query resumes from its checkpoint, catches up and
-    stops, as it does when a scheduler runs it.
+    stops, as it does when a scheduler runs it. The instalments are kept under `root`, so that a second call
+    sends no row again.
     """
-    root = scratch_path(spark, "replay")
+    spark = next(iter(inputs.values())).sparkSession
     files = FileSystem(spark, root)
 
-    def divide(table: Table) -> None:
-        instalment = Draws(F.col(table.key), seed=0).integer(table.name, 1, batches)
-        inputs[table].withColumn("batch", instalment).write.parquet(f"{root}/due/{table.name}", partitionBy="batch")
+    def divide(table: Table) -> str:
+        """The folder of the table's instalments. One that a stopped call left unfinished is passed over."""
         files.make_folder(f"{root}/arrived/{table.name}")
+        if finished := files.matching(f"{root}/due/{table.name}", "*/_SUCCESS"):
+            return finished[0].removesuffix("/_SUCCESS")
+        folder = f"{root}/due/{table.name}/{uuid.uuid4().hex}"
+        instalment = Draws(F.col(table.key), seed=0).integer(table.name, 1, batches)
+        writer = inputs[table].withColumn("batch", instalment).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder, partitionBy="batch")
+        return folder
 
-    run_together(spark, (partial(divide, table) for table in inputs))
+    folders = run_together(spark, (partial(divide, table) for table in inputs))
     streams = [watch_folder(spark, f"{root}/arrived/{table.name}", table) for table in inputs]
     for batch in range(1, batches + 1):
-        for table in inputs:
-            if files.exists(due := f"{root}/due/{table.name}/batch={batch}"):
+        for table, folder in zip(inputs, folders):
+            if files.exists(due := f"{folder}/batch={batch}"):
                 files.move(due, f"{root}/arrived/{table.name}/{batch}")
         start(*streams).awaitTermination()

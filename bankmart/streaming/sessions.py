@@ -4,7 +4,6 @@ Spark's `session_window` needs a watermark, which would drop late rows, and sort
 in one task. So sessions are merged here as intervals, in a stored table.
 """
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bankmart.functions.banking import failed, on_timeline, total
 from bankmart.functions.dates import clock_seconds
+from bankmart.operators.keyed import covering_ranges
 from bankmart.schemas import MONEY_TOTAL, Table
 from bankmart.sources.scratch import Scratch
 from bankmart.sources.store import TableStore
@@ -77,10 +77,15 @@ def _merge_batch(store: TableStore, postings: DataFrame, batch_id: int, scratch:
 
 
 def _within_reach(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored sessions that the arrivals could touch. Older ones are skipped by the scan."""
-    (earliest,) = arrived.agg(F.min("session_start").cast("string")).first()
-    is_recent = F.col("session_end") >= F.lit(earliest).cast("timestamp_ntz") - timedelta(seconds=IDLE_SECONDS)
-    return stored.where(is_recent).join(arrived.select("account_id").distinct(), "account_id", "left_semi")
+    """The stored sessions that the arrivals could touch. Those at other times are dropped before any shuffle."""
+    start, end = (clock_seconds(F.col(name)) for name in ("session_start", "session_end"))
+    # An arrival lasts half an hour at most, so its start tells how far it can reach.
+    overlaps = (
+        f"(end >= {first - IDLE_SECONDS} AND start <= {last + 2 * IDLE_SECONDS})"
+        for first, last in covering_ranges(arrived, start)
+    )
+    nearby = stored.withColumns({"start": start, "end": end}).where(" OR ".join(overlaps) or "false")
+    return nearby.select(stored.columns).join(arrived.select("account_id").distinct(), "account_id", "left_semi")
 
 
 def _combine(intervals: DataFrame, *groups: Column | str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.banking import succeeded, total_or_zero
 from bankmart.operators.frames import union_all
-from bankmart.operators.keyed import changed_rows, upsert
+from bankmart.operators.keyed import changed_rows, key_restriction, upsert
 from bankmart.schemas import FACT
 from bankmart.sources.scratch import materialize
 from bankmart.sources.store import TableStore
@@ -23,15 +23,14 @@ def merge_into_fact(
 
     The staging tables may or may not hold the new rows yet. They supply the other half of a touched row:
     the transaction of a late label, or the label that came before its transaction. No constraint is checked
-    here; that is left to the next checked load.
+    here; an incremental `run_warehouse` does that.
     """
     key = FACT.key
-    touched = new_transactions.select(key).union(new_labels.select(key))
+    touched = key_restriction(new_transactions.select(key).union(new_labels.select(key)), key)
     rebuilt = fact_transaction(
-        upsert(staged_transactions.join(touched, key, "left_semi"), new_transactions, [key]),
-        upsert(staged_labels.join(touched, key, "left_semi"), new_labels, [key]),
+        upsert(touched(staged_transactions), new_transactions, [key]), upsert(touched(staged_labels), new_labels, [key])
     )
-    changes = materialize(changed_rows(store.read(FACT).join(touched, key, "left_semi"), rebuilt, key))
+    changes = materialize(changed_rows(touched(store.read(FACT)), rebuilt, key))
     store.upsert(FACT, changes)
     return changes
 

@@ -3,6 +3,9 @@
 The result is that of applying the deliveries one after another, but they are validated together and
 stored with one write, which either happens or does not. A log next to the table accounts for every
 delivery and lets the next run start where this one ended.
+
+A file is read just once, into an archive of its lines as they came. Validating and storing both work from
+the archive, and so do the audit and history jobs. Archived lines count once the log has their receipt.
 """
 
 from __future__ import annotations
@@ -10,22 +13,19 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
+from dataclasses import astuple, dataclass, field, replace
+from datetime import datetime
 from itertools import takewhile
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from bankmart.operators.frames import union_all
+from bankmart.operators.frames import local_rows, union_all
 from bankmart.operators.keyed import dedupe_by_key, fold_patches
-from bankmart.schemas import FEEDS, Table
-from bankmart.session import run_together
+from bankmart.schemas import ARCHIVE_OF, FEEDS, Table
 from bankmart.sources import csv_feeds
-from bankmart.sources.csv_feeds import BadHeader, Delivery, Header
-from bankmart.sources.quoting import badly_quoted_files
-from bankmart.sources.scratch import temporary_scratch
+from bankmart.sources.csv_feeds import MALFORMED, NO_HEADER, RAGGED, Delivery, Header
+from bankmart.sources.scratch import Scratch, scratch_path, temporary_scratch
 from bankmart.sources.store import TableStore
 from bankmart.warehouse.deliveries import judge_deliveries, typed_lines
 
@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 DELIVERIES_PER_WRITE = 64
 
 _FAULTS = {
-    csv_feeds.RAGGED: "records that do not match the header",
+    RAGGED: "records that do not match the header",
     "invalid_numbers": "lines with an invalid number",
     "null_keys": "lines without a key",
     "repeated_keys": "keys on several lines",
@@ -44,12 +44,19 @@ _FAULTS = {
 
 @dataclass(frozen=True)
 class Receipt:
-    """What became of one delivery. If its header is unusable, none of its rows is read."""
+    """What became of one delivery. If its header is unusable, none of its rows is read.
+
+    Deliveries are numbered as they are first seen, and one that has changed counts as new. A delivery is not
+    settled while it waits to be applied, or applied again.
+    """
 
+    delivery_no: int
     delivery: str
     fingerprint: str
-    rows_read: int
-    reasons: list[str]
+    received_at: datetime
+    rows_read: int = 0
+    reasons: list[str] = field(default_factory=list)
+    is_settled: bool = False
 
     @property
     def accepted(self) -> bool:
@@ -58,8 +65,15 @@ class Receipt:
 
 def delivery_log(feed: str) -> Table:
     """The table that keeps a feed's receipts."""
-    columns = {"delivery": "string", "fingerprint": "string", "rows_read": "bigint", "reasons": "array<string>"}
-    return Table(f"{FEEDS[feed].name}_deliveries", columns)
+    arrival = {"delivery_no": "int", "delivery": "string", "fingerprint": "string", "received_at": "timestamp_ntz"}
+    outcome = {"rows_read": "bigint", "reasons": "array<string>", "is_settled": "boolean"}
+    return Table(f"{FEEDS[feed].name}_deliveries", arrival | outcome)
+
+
+def delivery_archive(feed: str) -> Table:
+    """The table that keeps every physical line of a feed's deliveries, accepted or refused."""
+    line = {"row": "bigint", "delivery_no": "int", "file": "string", "split": "bigint", "text": "string"}
+    return Table(f"{FEEDS[feed].name}_archive", line)
 
 
 def ingest_feed(store: TableStore, feed_dir: str, feed: str, *, reapply: bool = False) -> list[Receipt]:
@@ -68,96 +82,160 @@ def ingest_feed(store: TableStore, feed_dir: str, feed: str, *, reapply: bool =
     Work starts at the first delivery that is new or has changed, and takes in all later ones, so a late
     delivery cannot overwrite a newer one. With `reapply` it starts at the very first.
     """
-    table = FEEDS[feed]
-    store.create(table)
-    deliveries = csv_feeds.find_deliveries(store.spark, feed_dir, feed)
-    receipts = _logged_receipts(store, feed)
-
-    logged = set() if reapply else {(receipt.delivery, receipt.fingerprint) for receipt in receipts.values()}
-    settled = list(takewhile(lambda delivery: (delivery.name, delivery.fingerprint) in logged, deliveries))
-    outstanding = deliveries[len(settled) :]
-    # Forgetting them now makes a run that stops between two writes resume with the rest.
-    for delivery in outstanding:
-        receipts.pop(delivery.name, None)
-
+    store.create(FEEDS[feed])
+    found = csv_feeds.find_deliveries(store.spark, feed_dir, feed)
+    deliveries = {(delivery.name, delivery.fingerprint): delivery for delivery in found}
+    receipts = {(receipt.delivery, receipt.fingerprint): receipt for receipt in _logged_receipts(store, feed)}
+
+    settled = list(takewhile(lambda key: not reapply and key in receipts and receipts[key].is_settled, deliveries))
+    outstanding = list(deliveries)[len(settled) :]
+    receipts |= {key: replace(receipts[key], is_settled=False) for key in outstanding if key in receipts}
     for start in range(0, len(outstanding), DELIVERIES_PER_WRITE):
-        for receipt in _apply(store, table, outstanding[start : start + DELIVERIES_PER_WRITE]):
-            _announce(receipt)
-            receipts[receipt.delivery] = receipt
-        _log_receipts(store, feed, list(receipts.values()))
-    return [receipts[delivery.name] for delivery in deliveries]
-
-
-def _apply(store: TableStore, table: Table, deliveries: Sequence[Delivery]) -> list[Receipt]:
-    """Validates deliveries, which are known here by their place in the list, and stores the good ones."""
-    headers, reasons, rows_read = {}, defaultdict(list), {}
-    for number, delivery in enumerate(deliveries):
-        try:
-            headers[number] = _checked_header(store.spark, delivery, table)
-        except BadHeader as fault:
-            reasons[number].append(str(fault))
-
-    if readable := {number: deliveries[number] for number in headers}:
+        batch = outstanding[start : start + DELIVERIES_PER_WRITE]
+        if new := [key for key in batch if key not in receipts]:
+            receipts.update(zip(new, _archive(store, feed, [deliveries[key] for key in new])))
         with temporary_scratch(store.spark) as scratch:
-            # The files are parsed once, so the rows that are stored are the ones that were validated.
-            parse = partial(scratch.materialize, typed_lines(_records(store.spark, readable, headers), table))
-            quoting_faults = badly_quoted_files(csv_feeds.read_quoted_lines(store.spark, readable))
-            lines, badly_quoted = run_together(store.spark, [parse, quoting_faults.collect])
-            for fault in sorted(badly_quoted):
-                reasons[fault.delivery_no].append(f"malformed quoting in {fault.file}")
-            for verdict in judge_deliveries(lines, table.key, [csv_feeds.RAGGED]).collect():
+            receipts.update(zip(batch, _apply(store, feed, [receipts[key] for key in batch], scratch)))
+        store.replace(delivery_log(feed), _as_rows(store, feed, list(receipts.values())))
+        for key in batch:
+            _announce(receipts[key])
+    return [receipts[key] for key in deliveries]
+
+
+def archived_lines(store: TableStore, feed: str) -> DataFrame:
+    """A feed's archived records in the layout of a line archive: typed ids, and raw text for the rest.
+
+    Where an accepted delivery lacks a column, its lines show the value that their rows kept. A line that is ragged,
+    malformed or has an invalid id loses its key, so that the jobs too find its delivery refused.
+    """
+    table, layout, receipts = FEEDS[feed], ARCHIVE_OF[FEEDS[feed]], _logged_receipts(store, feed)
+    headers, fields = _read_fields(store, feed, receipts, Scratch(store.spark, scratch_path(store.spark, "records")))
+    if fields is None:
+        return store.read_or_empty(layout)
+    accepted = {receipt.delivery_no: headers[receipt.delivery_no] for receipt in receipts if receipt.accepted}
+    is_intact = ~F.col(RAGGED) & ~F.col(MALFORMED) & F.col("invalid_columns").isNull()
+    return layout.conform(
+        typed_lines(_completed(fields, table, store.read_seed(table), accepted), layout)
+        .withColumns({"line_id": F.col("row"), table.key: F.when(is_intact, F.col(table.key))})
+        .join(_as_rows(store, feed, receipts).select("delivery_no", "received_at"), "delivery_no")
+    )
+
+
+def _archive(store: TableStore, feed: str, deliveries: Sequence[Delivery]) -> list[Receipt]:
+    """Numbers new deliveries and appends their lines to the archive."""
+    archive, first_row = delivery_archive(feed), 0
+    if last_number := store.last_batch(archive) or 0:
+        # Row numbers rise, so the last write has the highest unless it was empty.
+        writes = (store.written_keys(archive, since) for since in (store.version(archive) - 1, 0))
+        first_row = next(filter(None, (rows.selectExpr("max(row) + 1").first()[0] for rows in writes)), 0)
+    numbered = dict(enumerate(deliveries, last_number + 1))
+    lines = csv_feeds.read_lines(store.spark, {number: delivery.path for number, delivery in numbered.items()})
+    store.append(archive, lines.withColumn("row", F.col("row") + first_row), batch_id=max(numbered))
+    return [Receipt(number, each.name, each.fingerprint, datetime.now()) for number, each in numbered.items()]
+
+
+def _apply(store: TableStore, feed: str, receipts: Sequence[Receipt], scratch: Scratch) -> list[Receipt]:
+    """Validates archived deliveries, stores the good ones in the order given, and returns the settled receipts."""
+    table, rows_read = FEEDS[feed], {}
+    headers, fields = _read_fields(store, feed, receipts, scratch)
+    reasons = {number: [header.fault] if header.fault else [] for number, header in headers.items()}
+    if fields is not None:
+        fields = fields.drop("row", "split").withColumn("file", F.expr(f"if({MALFORMED}, file, NULL)"))
+        with store.draft(table, typed_lines(fields, table), "delivery_no") as (lines, adopt):
+            for verdict in judge_deliveries(lines, table.key, [RAGGED, MALFORMED]).collect():
                 rows_read[verdict.delivery_no] = verdict.rows_read
-                faults = (f"{text}: {verdict[fault]}" for fault, text in _FAULTS.items() if verdict[fault])
-                reasons[verdict.delivery_no].extend(faults)
-            if accepted := {number: headers[number] for number in rows_read if not reasons[number]}:
+                reasons[verdict.delivery_no] = _reasons(verdict, lines)
+            accepted = {number: headers[number] for number in headers if number in rows_read and not reasons[number]}
+            if [len(header.names) for header in accepted.values()] == [len(table.columns)]:
+                adopt(*accepted, is_whole_table=False)
+            elif accepted:
                 store.upsert(table, _resulting_rows(store, table, lines, accepted))
-
     return [
-        Receipt(delivery.name, delivery.fingerprint, rows_read.get(number, 0), reasons[number])
-        for number, delivery in enumerate(deliveries)
+        replace(receipt, rows_read=rows_read.get(number, 0), reasons=reasons[number], is_settled=True)
+        for number, receipt in zip(headers, receipts)
     ]
 
 
-def _checked_header(spark: SparkSession, delivery: Delivery, table: Table) -> Header:
-    header = csv_feeds.read_header(spark, delivery)
-    if table.key not in header.names:
-        raise BadHeader(f"the header lacks {table.key}")
+def _reasons(verdict: Row, lines: DataFrame) -> list[str]:
+    if not verdict[MALFORMED]:
+        return [f"{text}: {verdict[fault]}" for fault, text in _FAULTS.items() if verdict[fault]]
+    # Broken quoting garbles the fields, so the other counts would only mislead.
+    (file,) = lines.where(f"{MALFORMED} AND delivery_no = {verdict.delivery_no}").agg(F.min("file")).first()
+    return [f"malformed quoting in {file.rpartition('/')[2]}"]
+
+
+def _read_fields(
+    store: TableStore, feed: str, receipts: Sequence[Receipt], scratch: Scratch
+) -> tuple[dict[int, Header], DataFrame | None]:
+    """The headers of archived deliveries in the order given, and the fields under the usable ones, if there are any."""
+    numbers = [receipt.delivery_no for receipt in receipts]
+    lines = store.read_or_empty(delivery_archive(feed)).where(F.col("delivery_no").isin(numbers))
+    found, records = csv_feeds.read_records(lines, scratch)
+    headers = {number: _checked_header(found.get(number, NO_HEADER), FEEDS[feed]) for number in numbers}
+
+    by_names = defaultdict(list)
+    for number, header in headers.items():
+        if not header.fault:
+            by_names[header.names].append(number)
+    scans = [
+        csv_feeds.named_fields(records.where(F.col("delivery_no").isin(alike)), names)
+        for names, alike in by_names.items()
+    ]
+    return headers, union_all(scans) if scans else None
+
+
+def _checked_header(header: Header, table: Table) -> Header:
+    if not header.fault and table.key not in header.names:
+        return Header(fault=f"the header lacks {table.key}")
     if unknown := [name for name in header.names if name not in table.columns]:
-        raise BadHeader(f"unknown columns: {', '.join(unknown)}")
+        return Header(fault=f"unknown columns: {', '.join(unknown)}")
     return header
 
 
-def _records(spark: SparkSession, deliveries: Mapping[int, Delivery], headers: Mapping[int, Header]) -> DataFrame:
-    """All records, read with one scan per distinct header."""
-    by_header = defaultdict(dict)
-    for number, delivery in deliveries.items():
-        by_header[headers[number]][number] = delivery
-    return union_all(csv_feeds.read_records(spark, alike, header) for header, alike in by_header.items())
+def _resulting_rows(store: TableStore, table: Table, lines: DataFrame, accepted: Mapping[int, Header]) -> DataFrame:
+    """One whole row per delivered key. Staging is read only if a delivery lacks columns."""
+    delivered = [name for name in table.columns if _turns_with(name, accepted)]
+    lines = lines.where(F.col("delivery_no").isin(*accepted)).selectExpr(*delivered, f"{_turn(accepted)} AS turn")
+    if all(len(header.names) == len(table.columns) for header in accepted.values()):
+        return dedupe_by_key(lines, table.key, ["turn"])
+    supplied = {name: F.col("turn").isin(_turns_with(name, accepted)) for name in delivered if name != table.key}
+    return fold_patches(store.read(table), lines, table.key, "turn", supplied)
 
 
-def _resulting_rows(store: TableStore, table: Table, lines: DataFrame, headers: Mapping[int, Header]) -> DataFrame:
-    """One whole row per delivered key. Staging is read only if a delivery lacks columns."""
-    lines = lines.where(F.col("delivery_no").isin(*headers))
-    if all(len(header.names) == len(table.columns) for header in headers.values()):
-        return lines if len(headers) == 1 else dedupe_by_key(lines, table.key, ["delivery_no"])
+def _completed(fields: DataFrame, table: Table, staged: DataFrame, accepted: Mapping[int, Header]) -> DataFrame:
+    """Gives lines all columns: each with its last supplied value for an accepted delivery, else with null."""
+    absent = {name: F.lit(None).cast("string") for name in table.columns if name not in fields.columns}
+    lines = fields.withColumns(absent | {"turn": F.expr(_turn(accepted)), "key": F.col(table.key).try_cast("bigint")})
+    if not (kept := [name for name in table.columns if len(_turns_with(name, accepted)) < len(accepted)]):
+        return lines
+
+    def last_supplied(name: str) -> Column:
+        supplied = F.when(F.col("turn").isin(0, *_turns_with(name, accepted)), F.struct(name))
+        return F.last(supplied, ignorenulls=True).over(Window.partitionBy("key").orderBy("turn"))[name]
+
+    patches = lines.where("turn > 0")
+    before = staged.selectExpr(f"{table.key} AS key", "0 AS turn", *(f"string({name}) AS {name}" for name in kept))
+    states = union_all([patches, before.join(patches, "key", "left_semi")])
+    completed = states.withColumns({name: last_supplied(name) for name in kept}).where("turn > 0")
+    return completed.unionByName(lines.where("turn = 0"))
+
+
+def _turn(accepted: Mapping[int, Header]) -> str:
+    """SQL for when a line's delivery applies, counted from 1; 0 if it is refused."""
+    return f"find_in_set(string(delivery_no), '{','.join(map(str, accepted))}')"
+
 
-    supplied = {}
-    for name in table.columns:
-        carriers = [number for number, header in headers.items() if name in header.names]
-        if carriers and name != table.key:
-            supplied[name] = F.col("delivery_no").isin(carriers)
-    return fold_patches(store.read(table), lines, table.key, "delivery_no", supplied)
+def _turns_with(name: str, accepted: Mapping[int, Header]) -> list[int]:
+    return [turn for turn, header in enumerate(accepted.values(), 1) if name in header.names]
 
 
-def _logged_receipts(store: TableStore, feed: str) -> dict[str, Receipt]:
-    rows = store.read_or_empty(delivery_log(feed)).collect()
-    return {row.delivery: Receipt(**row.asDict()) for row in rows}
+def _logged_receipts(store: TableStore, feed: str) -> list[Receipt]:
+    rows = store.read(delivery_log(feed)).collect() if store.exists(delivery_log(feed)) else []
+    return [Receipt(*row) for row in sorted(rows)]
 
 
-def _log_receipts(store: TableStore, feed: str, receipts: list[Receipt]) -> None:
-    table = delivery_log(feed)
-    rows = pa.Table.from_pylist([asdict(receipt) for receipt in receipts])
-    store.replace(table, store.spark.createDataFrame(rows, table.ddl).coalesce(1))
+def _as_rows(store: TableStore, feed: str, receipts: Sequence[Receipt]) -> DataFrame:
+    return local_rows(store.spark, map(astuple, receipts), delivery_log(feed))
 
 
 def _announce(receipt: Receipt) -> None:

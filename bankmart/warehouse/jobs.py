@@ -117,18 +117,13 @@ def quarantine_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The fact rows that delivered transactions and labels insert or update, merged into the stored fact."""
     bank, store = Bank(spark, data_dir), open_store(spark, output_dir)
-    transactions, labels = bank.read(schemas.STG_TRANSACTIONS), bank.read(schemas.STG_LABELS)
-
-    def ensure_fact() -> None:
-        if not store.exists(schemas.FACT):
-            store.replace(schemas.FACT, transforms.fact_transaction(transactions, labels))
-
+    transactions, labels = map(bank.before_deliveries, (schemas.STG_TRANSACTIONS, schemas.STG_LABELS))
     new_transactions, new_labels, _ = run_together(
         spark,
         [
             lambda: materialize(_archived(bank, "transactions").latest_rows()),
             lambda: materialize(_archived(bank, "fraud_labels").latest_rows()),
-            ensure_fact,
+            lambda: store.seed(schemas.FACT, transforms.fact_transaction(transactions, labels)),
         ],
     )
     return incremental.merge_into_fact(store, transactions, labels, new_transactions, new_labels)
@@ -138,7 +133,7 @@ def daily_totals_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily totals that have to be restated once the delivered transactions are merged."""
     bank = Bank(spark, data_dir)
     new_rows = _archived(bank, "transactions").latest_rows()
-    return incremental.restated_daily_totals(bank.read(schemas.STG_TRANSACTIONS), materialize(new_rows))
+    return incremental.restated_daily_totals(bank.before_deliveries(schemas.STG_TRANSACTIONS), materialize(new_rows))
 
 
 def dedupe_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +164,7 @@ def segment_totals_as_delivered(spark: SparkSession, data_dir: str) -> DataFrame
         spark,
         [lambda: _archived(bank, "transactions").accepted_lines(), lambda: materialize(_customer_versions(bank))],
     )
-    return history.segment_totals_as_delivered(bank.read(schemas.STG_TRANSACTIONS), lines, versions)
+    return history.segment_totals_as_delivered(bank.before_deliveries(schemas.STG_TRANSACTIONS), lines, versions)
 
 
 def feed_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -197,4 +192,4 @@ def _archived(bank: Bank, feed: str) -> ArchivedFeed:
 
 def _customer_versions(bank: Bank) -> DataFrame:
     lines = _archived(bank, "customers").accepted_lines()
-    return history.customer_history(bank.read(schemas.STG_CUSTOMERS), lines)
+    return history.customer_history(bank.before_deliveries(schemas.STG_CUSTOMERS), lines)

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.functions.parsing import Parser, parse_iso_time, parse_time
 from bankmart.operators.frames import union_all
+from bankmart.operators.keyed import key_restriction
+from bankmart.operators.lookup import fits_broadcast
 from bankmart.quality import constraints
-from bankmart.schemas import FACT, PARENTS, STAGED_IN, STG_LABELS, Table
+from bankmart.schemas import DIM_ACCOUNTS, DIM_BRANCHES, DIM_CUSTOMERS, FACT, PARENTS, STAGED_IN, STG_LABELS, Table
 from bankmart.session import run_together
-from bankmart.sources.scratch import materialize
+from bankmart.sources.scratch import Scratch, materialize, temporary_scratch
 from bankmart.sources.store import TableStore
-from bankmart.warehouse.transforms import ReadTable, derive
+from bankmart.warehouse.transforms import ReadTable, derive, typed_transactions, with_foreign_keys, with_labels
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +28,25 @@ class ConstraintViolation(Exception):
     """A strict load found rows that break a constraint."""
 
 
+@dataclass(frozen=True)
+class LoadSettings:
+    """Ages count up to `as_of`. `iso_times` also accepts transaction times in other ISO forms."""
+
+    as_of: date
+    strict: bool = False
+    iso_times: bool = False
+
+    @property
+    def read_time(self) -> Parser:
+        return parse_iso_time if self.iso_times else parse_time
+
+    def shaping(self, table: Table) -> str:
+        """Those settings on which a table's rows depend. If they change, all its rows have to be loaded again."""
+        if table in (DIM_BRANCHES, DIM_CUSTOMERS, DIM_ACCOUNTS):
+            return f"as_of={self.as_of}"
+        return f"iso_times={self.iso_times}" if table is FACT else ""
+
+
 @dataclass(frozen=True)
 class AppendOutcome:
     """`conflicting_keys` were stored already; `faulty_keys` are null or repeated within the batch."""
@@ -59,17 +82,43 @@ def load_unchecked(store: TableStore, table: Table, read_staging: ReadTable, as_
     return run_together(store.spark, writes)[0]
 
 
-def load_checked(store: TableStore, table: Table, as_of: date, *, strict: bool = False) -> None:
-    """Replaces a warehouse table with the staged rows that meet every constraint, and quarantines the rest.
+def load_checked(store: TableStore, table: Table, settings: LoadSettings, keys: DataFrame | None = None) -> None:
+    """Loads the staged rows that meet every constraint into a warehouse table, and quarantines the rest.
 
-    Foreign keys are checked against the stored parents, so quarantine cascades. A `strict` load that has
-    to quarantine anything leaves the table as it was and raises `ConstraintViolation`.
+    Both tables are replaced; or, given stored `keys`, only the rows of these are judged and merged in. Foreign
+    keys are checked against the stored parents, so quarantine cascades. A strict load that has to quarantine
+    anything leaves the table as it was and raises `ConstraintViolation`.
     """
-    staged = store.read(STAGED_IN[table])
-    quarantined = store.replace(quarantine_table(table), faulty_rows(staged, table, store.read))
-    if strict and not quarantined.isEmpty():
-        raise ConstraintViolation(f"{table.name} is refused; see {quarantine_table(table).name}")
-    store.replace(table, derive(table, _without(staged, quarantined, table.key), store.read, as_of))
+    key, quarantine = table.key, quarantine_table(table)
+    wanted = key_restriction(keys, key) if keys is not None else lambda rows: rows
+
+    def read(source: Table) -> DataFrame:
+        return store.read(source) if source in PARENTS[table] else wanted(store.read(source))
+
+    def merge(target: Table, rows: DataFrame, others: DataFrame) -> None:
+        leaving = wanted(store.read(target)).join(others, key, "left_semi").selectExpr(key, "true AS is_leaving")
+        store.upsert(target, union_all([target.conform(rows), leaving]), deletes=F.col("is_leaving"))
+
+    with temporary_scratch(store.spark) as scratch:
+        as_staged = F.expr(f"if(verdict = 'faulty', struct({', '.join(quarantine.columns)}), NULL)")
+        judged = judge_rows(table, read, scratch, settings.read_time).withColumn("as_staged", as_staged)
+        if table is FACT:
+            derived = typed_transactions(judged, settings.read_time)
+        else:
+            derived = derive(table, judged, read, settings.as_of)
+
+        with store.draft(table, table.conform(derived, "as_staged", "verdict"), "verdict") as (rows, adopt):
+            sound, faulty = rows.where("verdict = 'sound'"), rows.where("verdict = 'faulty'").select("as_staged.*")
+            if keys is None:
+                store.replace(quarantine, faulty)
+            else:
+                merge(quarantine, faulty, sound)
+            if settings.strict and not faulty.isEmpty():
+                raise ConstraintViolation(f"{table.name} is refused; see {quarantine.name}")
+            if keys is None:
+                adopt("sound", is_whole_table=True)
+            else:
+                merge(table, sound, faulty)
 
 
 def preview_quarantine(read_staging: ReadTable) -> DataFrame:
@@ -79,36 +128,46 @@ def preview_quarantine(read_staging: ReadTable) -> DataFrame:
     def read(table: Table) -> DataFrame:
         return loadable[table] if table in loadable else read_staging(table)
 
-    for table, source in STAGED_IN.items():
-        staged = read_staging(source)
-        faulty = materialize(faulty_rows(staged, table, read).select(table.key, "reasons"))
-        loadable[table] = _without(staged, faulty, table.key)
-        reasons.append(faulty.select(F.lit(table.name).alias("table_name"), F.explode("reasons").alias("reason")))
+    with temporary_scratch(read_staging(STG_LABELS).sparkSession) as scratch:
+        for table in STAGED_IN:
+            judged = materialize(judge_rows(table, read, scratch).select(table.key, "reasons", "verdict"))
+            loadable[table] = judged.where("verdict = 'sound'")
+            reasons.append(judged.select(F.lit(table.name).alias("table_name"), F.explode("reasons").alias("reason")))
     return union_all(reasons).groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))
 
 
-def faulty_rows(staged: DataFrame, table: Table, read: ReadTable) -> DataFrame:
-    """The staged rows that may not enter a warehouse table, with `reasons` such as `gender: too_long`.
+def judge_rows(table: Table, read: ReadTable, scratch: Scratch, read_time: Parser = parse_time) -> DataFrame:
+    """The staged rows of a warehouse table with their `reasons`, such as `gender: too_long`, and `verdict`.
 
-    The checks carry keys only, so whole rows are shuffled at most once and never by a foreign key.
+    Transactions come with their labels. Staging is scanned twice. The first scan takes only the keys, on which
+    all joins and counts are done. So whole rows are shuffled at most once, and never by a foreign key.
     """
-    source, key = STAGED_IN[table], table.key
-
-    def reasons(violations: DataFrame, subject: Column, problem: Column) -> DataFrame:
-        return violations.select("key_value", F.concat_ws(": ", subject, problem).alias("reason"))
-
-    column_name, rule = F.col("column_name"), F.col("rule")
-    found = [
-        reasons(constraints.key_violations(staged, key), F.lit(key), F.col("violation")),
-        reasons(constraints.domain_violations(staged, source), column_name, rule),
-    ]
-    if parents := {parent.key: read(parent) for parent in PARENTS[table]}:
-        found.append(reasons(constraints.orphans(staged, source, parents), column_name, F.lit("no_parent")))
+    key, staged = table.key, read(STAGED_IN[table])
+    parents = {parent.key: read(parent) for parent in PARENTS[table]}
+    links = with_foreign_keys(staged).select(key, *parents)
+    if not all(map(fits_broadcast, parents.values())):
+        # The search for hot keys reads these once more.
+        links = scratch.materialize(links)
+    marked, orphan_tests = constraints.mark_orphans(links, key, parents)
+    key_tests = {f"{name}: no_parent": F.bool_or(is_orphan) for name, is_orphan in orphan_tests.items()}
+    key_tests[f"{key}: repeated_key"] = F.count("*") > 1
+    key_faults = marked.groupBy(key).agg(_broken(key_tests).alias("reasons")).where("reasons != ''")
+
+    rules = [(key, "null_key", F.isnull(key)), *constraints.domain_rules(STAGED_IN[table], read_time)]
     if table is FACT:
-        found.append(reasons(constraints.domain_violations(read(STG_LABELS), STG_LABELS), column_name, rule))
-
-    per_key = union_all(found).groupBy("key_value").agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
-    return staged.join(per_key, F.col(key).eqNullSafe(F.col("key_value"))).drop("key_value")
+        staged, rules = with_labels(staged, read(STG_LABELS)), rules + constraints.domain_rules(STG_LABELS)
+        # Once their size is known, few faults are broadcast and the transactions are not shuffled for them.
+        key_faults = scratch.materialize(key_faults)
+    row_tests = {f"{name}: {rule}": is_broken for name, rule, is_broken in rules}
+    return (
+        staged.join(key_faults, key, "left")
+        .withColumn("reasons", _broken(row_tests, "reasons"))
+        .selectExpr(
+            *staged.columns,
+            "if(reasons = '', NULL, sort_array(split(reasons, ','))) AS reasons",
+            "if(reasons = '', 'sound', 'faulty') AS verdict",
+        )
+    )
 
 
 def append_batch(store: TableStore, table: Table, batch: DataFrame) -> AppendOutcome:
@@ -134,5 +193,6 @@ def append_batch(store: TableStore, table: Table, batch: DataFrame) -> AppendOut
     return outcome
 
 
-def _without(staged: DataFrame, faulty: DataFrame, key: str) -> DataFrame:
-    return staged.where(F.col(key).isNotNull()).join(faulty, key, "left_anti")
+def _broken(tests: Mapping[str, Column], *found_before: str) -> Column:
+    """The reasons whose tests are true, separated by commas."""
+    return F.concat_ws(",", *found_before, *(F.when(is_broken, reason) for reason, is_broken in tests.items()))

@@ -24,12 +24,11 @@ def restore_feeds(bank: Bank, store: TableStore, *feeds: str) -> str:
 
 def restore_staging(bank: Bank, store: TableStore, feed: str) -> None:
     """Copies a feed's staging table into the store, unless the store has one."""
-    if not store.exists(FEEDS[feed]):
-        store.replace(FEEDS[feed], bank.read(FEEDS[feed]))
+    store.seed(FEEDS[feed], bank.before_deliveries(FEEDS[feed]))
 
 
 def _restore_deliveries(bank: Bank, feed_dir: str, feed: str) -> None:
-    if feed in LINE_ARCHIVES:
+    if feed in LINE_ARCHIVES or not bank.holds(FILE_ARCHIVE):
         archive.restore_lines(bank.archive(feed), feed_dir, feed)
     else:
         archive.restore_files(bank.read(FILE_ARCHIVE), feed_dir, feed)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bankmart import schemas
 from bankmart.functions import banking
 from bankmart.functions.dates import date_key, is_weekend, month_year_label, whole_years
-from bankmart.functions.parsing import parse_date, parse_flag, parse_time
+from bankmart.functions.parsing import Parser, parse_date, parse_flag, parse_time
 from bankmart.schemas import Table
 
 ReadTable = Callable[[Table], DataFrame]
@@ -56,13 +56,16 @@ def dim_customers(staged: DataFrame, as_of: date) -> DataFrame:
             "birth_date": parse_date(F.col("birth_date")),
             "registration_date": parse_date(F.col("registration_date")),
             "is_active": parse_flag(F.col("is_active")),
+        }
+    )
+    return typed.withColumns(
+        {
             "estimated_salary": F.col("estimated_salary").try_cast(schemas.MONEY),
+            "age": whole_years(F.col("birth_date"), F.lit(as_of)),
             "credit_score_segment": banking.credit_score_segment(F.col("credit_score")),
             "salary_segment": banking.salary_segment(F.col("estimated_salary")),
         }
     )
-    aged = typed.withColumn("age", whole_years(F.col("birth_date"), F.lit(as_of)))
-    return aged.select(*schemas.DIM_CUSTOMERS.columns)
 
 
 def dim_accounts(staged: DataFrame, as_of: date) -> DataFrame:
@@ -81,12 +84,12 @@ def dim_accounts(staged: DataFrame, as_of: date) -> DataFrame:
     return aged.withColumn("tenure_segment", banking.tenure_segment(F.col("account_age_years")))
 
 
-def typed_transactions(staged: DataFrame) -> DataFrame:
+def typed_transactions(staged: DataFrame, read_time: Parser = parse_time) -> DataFrame:
     """The columns of the fact that need no fraud label, and `booking_date`, the day of `date_id`."""
     typed = staged.withColumns(
         {
             "booking_date": parse_date(F.col("transaction_date")),
-            "transaction_at": parse_time(F.col("transaction_at")),
+            "transaction_at": read_time(F.col("transaction_at")),
             "transaction_type": F.upper("transaction_type"),
             "status": F.upper("status"),
             "is_success": banking.status_is(F.col("status"), "SUCCESS"),
@@ -102,6 +105,13 @@ def typed_transactions(staged: DataFrame) -> DataFrame:
     )
 
 
+def with_foreign_keys(staged: DataFrame) -> DataFrame:
+    """Gives staged transactions their `date_id`, the one foreign key that is derived rather than staged."""
+    if "transaction_date" not in staged.columns:
+        return staged
+    return staged.withColumn("date_id", date_key(parse_date(F.col("transaction_date"))))
+
+
 def typed_labels(staged: DataFrame) -> DataFrame:
     """Fraud labels with a typed verdict and time."""
     return staged.drop("transaction_code").withColumns(

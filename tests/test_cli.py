@@ -1,4 +1,4 @@
-"""The command line, from invented feeds through the warehouse to a report."""
+"""The command line, from feeds through the warehouse to a report."""
 
 from pathlib import Path
 
@@ -9,22 +9,42 @@ from bankmart.bank import Bank
 from bankmart.catalog import all_jobs
 from bankmart.cli import main
 from bankmart.definitions import definition
-from bankmart.schemas import STAGING_TABLES
-from tests.support import assert_matches_sql, connect, write_export
+from bankmart.schemas import FEEDS, STAGING_TABLES
+from bankmart.sources.csv_feeds import write_feed
+from tests.support import assert_matches_sql, connect, frame, posting, write_export
 
 
-def test_invented_feeds_load_strictly_and_reports_on_the_warehouse_are_right(spark, tmp_path, capsys):
-    feeds, warehouse = str(tmp_path / "feeds"), str(tmp_path / "warehouse")
-    assert main(["generate", feeds, "--customers", "60", "--transactions", "3000"]) == 0
-    assert main(["load", feeds, warehouse, "--strict", "--as-of", "2026-02-28"]) == 0
+def test_sound_feeds_load_strictly_and_reports_on_the_warehouse_are_right(spark, tmp_path, capsys):
+    # A small bank that is made up for the test.
+    feeds, warehouse = tmp_path / "feeds", str(tmp_path / "warehouse")
+    rows_by_feed = {
+        "branches": [{"branch_id": 1}],
+        "channels": [{"channel_id": 1, "channel_name": "Teller"}],
+        "dim_date": [{"date_id": 20240300 + day, "full_date": f"2024-03-0{day}"} for day in (1, 2, 3)],
+        "customers": [{"customer_id": key, "full_name": f"Customer, no. {key}"} for key in range(60)],
+        "accounts": [{"account_id": key, "customer_id": key} for key in range(60)],
+        "transactions": [posting(key, 60 * key, account_id=key % 60, customer_id=key % 60) for key in range(3000)],
+        "fraud_labels": [{"transaction_id": key, "is_fraud": "True", "fraud_score": 0.9} for key in range(0, 3000, 99)],
+    }
+    for feed, rows in rows_by_feed.items():
+        write_feed(frame(spark, FEEDS[feed], rows), str(feeds / f"{feed}.csv"))
+    assert main(["load", str(feeds), warehouse, "--strict", "--incremental", "--as-of", "2026-02-28"]) == 0
 
     capsys.readouterr()
     statement = "SELECT concat('rows=', count(*)) FROM fact_transaction JOIN dim_accounts USING (account_id)"
     main(["sql", statement, warehouse])
     assert "rows=3000" in capsys.readouterr().out
 
+    main(["compact", warehouse])
     main(["superseded", warehouse])
-    assert [Path(folder).name for folder in capsys.readouterr().out.splitlines()] == ["0000000001-empty"] * 13
+    assert [Path(folder).name for folder in capsys.readouterr().out.splitlines()] == [
+        *["0000000001-empty"] * 6,
+        "0000000001-full",
+        *["0000000001-empty"] * 7,
+    ]
+
+    main(["publish", warehouse, str(tmp_path / "published")])
+    assert pq.read_table(f"{capsys.readouterr().out.strip()}/fact_transaction").num_rows == 3000
 
     export = write_export(tmp_path / "export")
     for table in STAGING_TABLES:

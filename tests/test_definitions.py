@@ -13,6 +13,7 @@ DEFINED = [name for name in JOBS if has_definition(name)]
 ROWS_WITHOUT_INPUT = {
     "warehouse_first_load": 13,
     "warehouse_restart": 13,
+    "warehouse_publish": 6,
     "dashboard_refresh": 8,
     "report_reconciliation": 15,
     "approx_column_profile": 47,

@@ -109,8 +109,22 @@ def test_codes_are_padded_but_never_cut(check):
     check(banking.reference_no, "bigint date", {(5, date(999, 1, 2)): "REF0999010200000005", (5, None): None})
 
 
-def test_draws_follow_their_weights_and_are_independent(spark):
+def test_draws_are_uniform_and_independent(spark):
     draws = Draws(F.col("id"), seed=3)
-    drawn = spark.range(80_000).groupBy(draws.weighted("a", {"x": 3, "y": 1}), draws.integer("b", 5, 6)).count()
-    shares = {(letter, number): count / 80_000 for letter, number, count in tuples(drawn)}
-    assert shares == pytest.approx({("x", 5): 0.375, ("x", 6): 0.375, ("y", 5): 0.125, ("y", 6): 0.125}, abs=0.01)
+    drawn = spark.range(80_000).groupBy(draws.chance("a", 0.75), draws.integer("b", 5, 6)).count()
+    shares = {(hit, number): count / 80_000 for hit, number, count in tuples(drawn)}
+    assert shares == pytest.approx({(True, 5): 0.375, (True, 6): 0.375, (False, 5): 0.125, (False, 6): 0.125}, abs=0.01)
+
+
+def test_iso_times_keep_their_wall_clock_and_nothing_looser_passes(check):
+    readable = {
+        "2024-02-29": datetime(2024, 2, 29),
+        "2024-03-10T02:30": datetime(2024, 3, 10, 2, 30),
+        "0001-01-01 23:59Z": datetime(1, 1, 1, 23, 59),
+        "2024-03-01 10:11:12.25-15:59": datetime(2024, 3, 1, 10, 11, 12, 250_000),
+        "9999-12-31T23:59:59.999999+07": datetime(9999, 12, 31, 23, 59, 59, 999_999),
+    }
+    clocks = "Z +07 T T10 t10:11 T24:00 T10:60 T23:59:60 T1:11 T10:11.5 T10:11:12. T10:11:12.1234567".split()
+    clocks += ["T10:11z", "T10:11+16", "T10:11+0700", "T10:11+07:60", "  10:11", " 10:11 ", "T10:11\n"]
+    unreadable = [None, "", "2023-02-29", "0000-01-01", " 2024-03-01", *(f"2024-03-01{clock}" for clock in clocks)]
+    check(parsing.parse_iso_time, "string", readable | dict.fromkeys(unreadable))

@@ -9,11 +9,15 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from bankmart.bank import Bank
 from bankmart.catalog import all_jobs
+from bankmart.plans.warehouse_run import create_tables
 from bankmart.schemas import FEEDS, STG_ACCOUNTS
-from bankmart.sources.csv_feeds import find_deliveries, read_feed, read_quoted_lines, write_feed
-from bankmart.sources.quoting import badly_quoted_files
+from bankmart.sources.csv_feeds import find_deliveries, named_fields, read_feed, read_lines, read_records, write_feed
+from bankmart.sources.quoting import is_whole_record, split_fields
+from bankmart.sources.scratch import temporary_scratch
 from bankmart.sources.store import TableStore
 from bankmart.warehouse import ingest
 from bankmart.warehouse.ingest import delivery_log, ingest_feed
@@ -134,12 +138,10 @@ def test_a_rerun_skips_settled_deliveries_and_a_late_one_loses_to_newer_ones(sto
 
 def test_any_text_survives_a_round_trip_and_other_csv_readers_agree(spark, tmp_path):
     texts = ["".join(pieces) for length in (1, 2, 3) for pieces in itertools.product(' ,"\\\n\r#é\0', repeat=length)]
-    rows = [(text, text, f"{text}.") for text in (*texts, 'a "long" one, ' * 5_000)]
+    rows = [(text, text, text) for text in (*texts, 'a "long" one, ' * 5_000)]
     write_feed(spark.createDataFrame(rows, "a string, b string, c string"), str(tmp_path / "feed.csv"))
 
     assert bag(read_feed(spark, str(tmp_path / "feed.csv"))) == bag(rows)
-    (delivery,) = find_deliveries(spark, str(tmp_path), "feed")
-    assert badly_quoted_files(read_quoted_lines(spark, {0: delivery})).isEmpty()
     records = []
     for part in (tmp_path / "feed.csv").glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as file:
@@ -147,20 +149,72 @@ def test_any_text_survives_a_round_trip_and_other_csv_readers_agree(spark, tmp_p
     assert bag(map(tuple, records)) == bag(rows)
 
 
-def test_quoting_is_judged_as_a_strict_reader_does_even_when_files_are_split(spark, feed_dir, deliver):
-    rng, malformed = random.Random(4), set()
-    for number in range(300):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_quoted_carriage_return_is_part_of_its_value(store, feed_dir, deliver, line_end):
+    deliver("accounts/1.csv", line_end.join(["account_id,status", '2,"x\r"', '3,"NA\r"', '4,"x"', ""]))
+    deliver("accounts/2.csv", line_end.join(["account_id,interest_rate", '5,"100\r"', ""]))
+    assert [receipt.accepted for receipt in ingest_feed(store, str(feed_dir), "accounts")] == [True, False]
+    assert staged(store, "status")[1:] == [(2, "x\r"), (3, "NA\r"), (4, "x")]
+
+
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, spread_out, tmp_path):
+    rng, path = random.Random(1), tmp_path / "large.csv"
+    values = ["plain", "two\r\nlines", '","\n', "\n\n", "7,looks like a record\n" * 400]
+    rows = [(str(key), *rng.choices(values, [200, 20, 20, 20, 1])) for key in range(3_000)]
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([("key", "value"), *rows])
+
+    with temporary_scratch(spark) as scratch:
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": 3_000}):
+            lines = scratch.materialize(read_lines(spark, {0: str(path)}))
+        assert len(lines.inputFiles()) > 10
+        _, records = read_records(lines, scratch)
+        assert bag(named_fields(records, ["key", "value"]).select("key", "value")) == bag(rows)
+
+
+def test_any_file_is_read_as_a_strict_reader_does_even_when_it_is_split(spark, feed_dir, deliver):
+    rng, expected = random.Random(4), {}
+    for name in map(str, range(300)):
         content = "".join(rng.choices(['"', '"', '""', ",", ",", "a", "\n", "\n", "\r\n"], k=rng.randint(1, 14)))
-        deliver(f"accounts.csv/{number}", content)
+        deliver(name, f"header\n{content}")
         try:
-            list(csv.reader(io.StringIO(content, newline=""), strict=True))
+            expected[name] = list(filter(None, csv.reader(io.StringIO(content, newline=""), strict=True)))
         except csv.Error:
-            malformed.add((0, str(number)))
+            expected[name] = None
 
-    (delivery,) = find_deliveries(spark, str(feed_dir), "accounts")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 6, "spark.sql.files.maxPartitionNum": 16}):
-        assert bag(badly_quoted_files(read_quoted_lines(spark, {0: delivery}))) == bag(malformed)
-    assert 100 < len(malformed) < 200
+    with temporary_scratch(spark) as scratch:
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": 6, "spark.sql.files.maxPartitionNum": 16}):
+            lines = scratch.materialize(read_lines(spark, {0: str(feed_dir)}))
+        _, records = read_records(lines, scratch)
+        fields = F.when(is_whole_record(F.col("text")), split_fields(F.col("text")))
+        found = {name: [] for name in expected}
+        for file, _, _, values in sorted(tuples(records.select("file", "split", "row", fields))):
+            found[file.rpartition("/")[2]].append(values)
+    assert {name: None if None in values else values for name, values in found.items()} == expected
+    assert 100 < list(expected.values()).count(None) < 200
+
+
+def test_each_delivery_is_archived_once_and_audited_as_it_was_applied(spark, feed_dir, deliver, tmp_path):
+    store = TableStore(spark, tmp_path / "warehouse")
+    create_tables(store)
+    deliver("customers.csv", "customer_id,segment,credit_score\n1,RETAIL,500\n2,VIP,600\n")
+    ingest_feed(store, str(feed_dir), "customers")
+    deliver("customers/1.csv", "customer_id,segment\n1,VIP\n2,VIP\n3,RETAIL\n")
+    deliver("customers/2.csv", "customer_id,segment\n1,RAGGED,x\n")
+    deliver("customers/3.csv", "customer_id,credit_score\n1,NA\n")
+    for reapply in (False, True):
+        ingest_feed(store, str(feed_dir), "customers", reapply=reapply)
+
+    assert Bank(spark, store.root).archive("customers").count() == 7
+    assert sorted(tuples(all_jobs()["delivery_audit"](spark, store.root).drop("feed"))) == [
+        (1, 2, True, 2, 0, 0),
+        (2, 3, True, 1, 1, 1),
+        (3, 1, False, 0, 0, 0),
+        (4, 1, True, 0, 1, 0),
+    ]
+    versions = all_jobs()["customer_history"](spark, store.root).where("customer_id = 1")
+    found = sorted(tuples(versions.select("from_delivery", "segment", "credit_score")))
+    assert found == [(1, "RETAIL", 500), (2, "VIP", 500), (4, "VIP", None)]
 
 
 def test_feeds_spell_flags_dates_money_and_null_plainly(spark, tmp_path):

@@ -11,11 +11,45 @@ from pyspark.sql import functions as F
 from bankmart.operators import graph, keyed, ordered, similarity
 from bankmart.operators.communities import find_communities
 from bankmart.operators.lookup import lookup
+from bankmart.sources.scratch import Scratch
 from tests.support import bag, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
 
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """Grows with every scratch table that is written."""
+    calls, write = [], Scratch.materialize
+    monkeypatch.setattr(Scratch, "materialize", lambda *call: calls.append(call) or write(*call))
+    return calls
+
+
+def communities(spark, edges) -> set[frozenset]:
+    members = defaultdict(set)
+    for node, community in tuples(find_communities(spark.createDataFrame(edges, "a long, b long"))):
+        members[community].add(node)
+    return set(map(frozenset, members.values()))
+
+
+def test_covering_ranges_leave_out_the_widest_gaps(spark):
+    keys = spark.createDataFrame([(key,) for key in (None, -5, -4, 0, 100, 101, 101, 900)], "key long")
+    assert keyed.covering_ranges(keys, "key") == [(-5, -4), (0, 0), (100, 101), (900, 900)]
+    assert keyed.covering_ranges(keys, "key", max_ranges=2) == [(-5, 101), (900, 900)]
+    assert keyed.covering_ranges(keys.where("key IS NULL"), "key") == []
+    extremes = spark.createDataFrame([(-(2**63),), (2**63 - 1,)], "key long")
+    assert bag(keyed.key_restriction(extremes, "key")(keys.union(extremes))) == bag(extremes)
+
+
+def test_running_totals_cross_the_seams_of_slices(spark):
+    rows = [(None if place % 5 else "rare", place, place % 7) for place in range(400)]
+    found = ordered.running_totals(spark.createDataFrame(rows, "key string, place int, n int"), ["key"], ["place"], "n")
+    assert bag(found) == bag(
+        (key, place, n, *(sum(row[2] for row in rows[:end] if row[0] == key) for end in (place, None)))
+        for key, place, n in rows
+    )
+
+
 def test_an_upsert_takes_its_columns_from_the_batch(spark):
     target = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "id int, first string, second string")
     batch = spark.createDataFrame([(None, 2), ("c", 3)], "first string, id int")
@@ -112,7 +146,7 @@ def test_near_pairs_misses_nothing_at_any_length(spark):
     assert bag(similarity.near_pairs(frame)) == bag(expected)
 
 
-def test_components_of_a_long_chain_and_of_stars_take_few_passes(spark, monkeypatch):
+def test_components_of_a_long_chain_and_of_stars_take_few_passes(spark, written):
     chain = random.Random(7).sample(range(-1_000, 1_000), 2_000)
     edges = [
         *itertools.pairwise(chain),
@@ -120,10 +154,6 @@ def test_components_of_a_long_chain_and_of_stars_take_few_passes(spark, monkeypa
         *((6_400, leaf) for leaf in range(6_000, 6_400)),
         (7_000, 7_000),
     ]
-    written = []
-    write = graph.Scratch.materialize
-    monkeypatch.setattr(graph.Scratch, "materialize", lambda *call: written.append(call) or write(*call))
-
     found = graph.connected_components(spark.createDataFrame(edges, "a long, b long"))
 
     members = {-1_000: range(-999, 1_000), 5_000: range(5_001, 5_400), 6_000: range(6_001, 6_401)}
@@ -131,8 +161,7 @@ def test_components_of_a_long_chain_and_of_stars_take_few_passes(spark, monkeypa
     assert len(written) <= 2 * 12
 
 
-@pytest.mark.parametrize("local_limit", [0, 12, graph.MAX_LOCAL_MEMBERSHIPS])
-def test_nearest_sources_agree_within_tasks_and_across_the_cluster(spark, local_limit):
+def test_nearest_sources_are_exact_across_slices(spark):
     rng = random.Random(11)
     groups_of = {member: {f"p{rng.randrange(110)}", f"e{rng.randrange(110)}"} for member in range(120)}
     sources = rng.sample(range(125), 18)
@@ -148,7 +177,6 @@ def test_nearest_sources_agree_within_tasks_and_across_the_cluster(spark, local_
     found = graph.nearest_sources(
         spark.createDataFrame(memberships, "member long, group string"),
         spark.createDataFrame([(source,) for source in sources], "id long"),
-        local_limit,
     )
     assert max(best.values())[0] > 2
     assert bag(found) == bag((member, *way) for member, way in best.items())
@@ -158,7 +186,28 @@ def test_communities_recover_cliques_that_a_hub_ties_together(spark):
     cliques = [range(start, start + 6) for start in range(10, 130, 10)]
     edges = [pair for clique in cliques for pair in itertools.combinations(clique, 2)]
     edges += [(0, node) for clique in cliques for node in clique[:2]]
-    members = defaultdict(set)
-    for node, community in tuples(find_communities(spark.createDataFrame(edges, "a long, b long"))):
-        members[community].add(node)
-    assert {frozenset(nodes - {0}) for nodes in members.values()} - {frozenset()} == set(map(frozenset, cliques))
+    assert {nodes - {0} for nodes in communities(spark, edges)} - {frozenset()} == set(map(frozenset, cliques))
+
+
+def test_no_triangle_is_left_unfinished(spark):
+    triangles = [range(start, start + 3) for start in range(0, 60_000, 3)]
+    edges = [pair for triangle in triangles for pair in itertools.combinations(triangle, 2)]
+    assert communities(spark, edges) == set(map(frozenset, triangles))
+
+
+def test_rings_stay_apart_although_all_pay_one_hub_and_some_each_other(spark):
+    rng = random.Random(2)
+    accounts = iter(rng.sample(range(1, 10_000), 5_000))
+    rings = [list(itertools.islice(accounts, rng.randint(4, 9))) for _ in range(300)]
+    edges = [pair for ring in rings for pair in itertools.permutations(ring, 2)]
+    edges += [(account, 0) for ring in rings for account in ring]
+    edges += [(ring[0], other[1]) for ring, other in itertools.pairwise(rings)]
+    assert communities(spark, edges) == set(map(frozenset, [[0], *rings]))
+
+
+def test_a_long_chain_joined_to_a_huge_star_is_searched_in_few_passes(spark, written):
+    chain = spark.range(2_000).selectExpr("(id + 1) DIV 2 AS member", "md5(string(id DIV 2)) AS group")
+    star = spark.range(1_000, 101_000).selectExpr("id AS member", "'placeholder' AS group")
+    found = graph.nearest_sources(chain.union(star), spark.range(1))
+    assert bag(found) == bag((member, min(member, 1_001), 0) for member in range(101_000))
+    assert len(written) < 40

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankmart.schemas import Table
-from bankmart.sources import store as store_module
 from bankmart.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path, temporary_scratch
 from bankmart.sources.store import TableStore
 from tests.support import tuples
@@ -62,11 +61,12 @@ def test_later_writes_win_with_nulls_too(store, notes):
     assert sorted(tuples(earlier)) == [(1, "a"), (2, "b")]
 
 
-@pytest.mark.parametrize("max_folders", [1, 100])
-def test_a_deleted_key_stays_away_until_it_is_written_again(store, notes, monkeypatch, max_folders):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", max_folders)
+@pytest.mark.parametrize("compact", [False, True])
+def test_a_deleted_key_stays_away_until_it_is_written_again(store, notes, compact):
     store.upsert(NOTES, notes((1, "a"), (2, "b"), (9, None)), deletes=F.isnull("note"))
     store.upsert(NOTES, notes((1, None), (2, None), (3, "c")), deletes=F.isnull("note"))
+    if compact:
+        store.compact(NOTES)
     assert stored(store) == [(3, "c")]
     store.append(NOTES, notes((2, "d")))
     assert stored(store) == [(2, "d"), (3, "c")]
@@ -106,22 +106,25 @@ def test_a_batch_is_written_once_even_across_compaction(store, notes):
     assert stored(store) == [(1, "a"), (2, "b")]
 
 
-def test_many_small_changes_are_merged_without_rewriting_the_table(store, notes, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
-    store.replace(NOTES, notes((0, "kept"), (1, "old")))
-    for step in range(4):
+def test_changes_are_merged_into_the_table_only_on_request(store, notes):
+    store.seed(NOTES, notes((0, "kept"), (1, "old")))
+    for step in range(3):
         store.upsert(NOTES, notes((1, f"step {step}"), (10 + step, "new")))
-    assert folder_kinds(store) == ["full", "upsert", "upsert", "upsert", "merged", "upsert"]
+    assert list(store.superseded()) == []
+    store.compact(NOTES)
+    store.compact(NOTES)
+    assert folder_kinds(store) == ["seed", "upsert", "upsert", "upsert", "full"]
     assert len(list(store.superseded())) == 3
-    assert stored(store) == [(0, "kept"), (1, "step 3"), *((10 + step, "new") for step in range(4))]
+    assert stored(store) == [(0, "kept"), (1, "step 2"), *((10 + step, "new") for step in range(3))]
+    assert sorted(tuples(store.read_seed(NOTES))) == [(0, "kept"), (1, "old")]
 
 
-def test_heavy_changes_are_merged_into_the_table(store, notes, monkeypatch):
-    monkeypatch.setattr(store_module, "NEGLIGIBLE_BYTES", 0)
+def test_an_earlier_version_and_the_keys_written_since_can_be_read(store, notes):
     store.replace(NOTES, notes((1, "a"), (2, "b")))
-    store.upsert(NOTES, notes((2, "c")))
-    assert folder_kinds(store) == ["full", "upsert", "full"]
-    assert stored(store) == [(1, "a"), (2, "c")]
+    version = store.version(NOTES)
+    store.upsert(NOTES, notes((2, "c"), (3, "d")))
+    assert sorted(tuples(store.read(NOTES, version))) == [(1, "a"), (2, "b")]
+    assert sorted(tuples(store.written_keys(NOTES, version))) == [(2,), (3,)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

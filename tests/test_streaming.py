@@ -51,7 +51,7 @@ def test_a_stop_after_every_single_write_loses_and_doubles_nothing(spark, awkwar
             written.add(table.name)
             raise InterruptedError("stopped on purpose")
 
-    def replay_with_restarts(_, inputs, start):
+    def replay_with_restarts(inputs, start, root):
         def start_until_done(*streams):
             written.clear()
             while True:
@@ -62,7 +62,7 @@ def test_a_stop_after_every_single_write_loses_and_doubles_nothing(spark, awkwar
                     assert "stopped on purpose" in str(stop)
                     stops.append(stop)
 
-        replay(spark, inputs, start_until_done, batches=2)
+        replay(inputs, start_until_done, root, batches=2)
 
     monkeypatch.setattr(TableStore, "_write", write_and_stop)
     monkeypatch.setattr(jobs, "replay", replay_with_restarts)
@@ -70,6 +70,23 @@ def test_a_stop_after_every_single_write_loses_and_doubles_nothing(spark, awkwar
     assert len(stops) >= 2
 
 
+def test_a_later_call_resumes_a_stopped_job_and_leaves_a_finished_one_alone(spark, awkward_export, tmp_path):
+    upsert = TableStore.upsert
+
+    def stop_at_second_batch(store, table, rows, batch_id, **options):
+        if batch_id:
+            raise InterruptedError("stopped on purpose")
+        upsert(store, table, rows, batch_id, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        patch.setattr(TableStore, "upsert", stop_at_second_batch)
+        jobs.stream_account_sessions(spark, awkward_export, str(tmp_path))
+    for _ in range(2):
+        found = jobs.stream_account_sessions(spark, awkward_export, str(tmp_path))
+        assert_matches_sql(found, connect(awkward_export), definition("stream_account_sessions"))
+        assert TableStore(spark, tmp_path).version(sessions.SESSIONS) == 3
+
+
 def test_a_bad_line_is_quarantined_once_and_the_rest_applies(store, send):
     bad_lines = [line(1, 1, None), line(2, 1, 7, amount="tbd", balance_after="1e99")]
     send(deliveries.upsert_transactions, deliveries.DELIVERED_LINES, *bad_lines, *bad_lines, line(3, 1, 8))

@@ -9,13 +9,21 @@ from bankmart import schemas
 from bankmart.bank import REPORTING_DATE, Bank
 from bankmart.definitions import definition
 from bankmart.plans import jobs as plan_jobs
-from bankmart.plans.warehouse_run import DIMENSION_STAGES, Outcome, control_totals, run_warehouse
+from bankmart.plans.warehouse_run import Outcome, control_totals, run_warehouse
+from bankmart.reports.jobs import credit_salary_matrix
 from bankmart.schemas import DIM_ACCOUNTS, DIM_BRANCHES, DIM_CUSTOMERS, FACT, Table
 from bankmart.sources.csv_feeds import read_feed
 from bankmart.sources.store import TableStore
 from bankmart.warehouse import jobs
 from bankmart.warehouse.calendar import calendar
-from bankmart.warehouse.load import AppendOutcome, append_batch, conversion_error_table, load_checked, quarantine_table
+from bankmart.warehouse.load import (
+    AppendOutcome,
+    LoadSettings,
+    append_batch,
+    conversion_error_table,
+    load_checked,
+    quarantine_table,
+)
 from bankmart.warehouse.restore import restore_feeds
 from tests.brute_force import after_deliveries, through_csv, with_star_schema
 from tests.support import assert_matches_sql, bag, connect, frame, tuples, write_export
@@ -34,11 +42,6 @@ def assert_tables_match(store, expected):
         assert_matches_sql(store.read(table), expected, f"FROM {table.name}")
 
 
-def test_every_table_loads_after_its_parents():
-    stage_of = {table: number for number, stage in enumerate([*DIMENSION_STAGES, [FACT]]) for table in stage}
-    assert all(stage_of[parent] < stage_of[table] for table in schemas.STAR_TABLES for parent in schemas.PARENTS[table])
-
-
 def test_a_first_load_stores_or_quarantines_every_row(spark, awkward_export, tmp_path):
     loaded = plan_jobs.warehouse_first_load(spark, awkward_export, str(tmp_path))
     summary = {name: figures for name, *figures in tuples(loaded)}
@@ -104,13 +107,17 @@ def test_strict_mode_refuses_a_table_and_quarantine_cascades_until_the_correctio
         return tuples(store.read(quarantine_table(table)).select(table.key, "reasons"))
 
     report = run_warehouse(spark, str(feed_dir), store.root, strict=True)
-    assert list(report.tables.values()) == [Outcome.LOADED] * 3 + [Outcome.REFUSED] + [Outcome.SKIPPED] * 2
+    outcomes = [report.tables[table.name] for table in schemas.STAR_TABLES]
+    assert outcomes == [Outcome.LOADED] * 3 + [Outcome.REFUSED] + [Outcome.SKIPPED] * 2
     assert keys(DIM_CUSTOMERS) == keys(FACT) == []
 
-    run_warehouse(spark, str(feed_dir), store.root)
+    loaded = []
+    run_warehouse(spark, str(feed_dir), store.root, on_loaded=loaded.append)
+    assert all(loaded.index(parent) < loaded.index(table) for table in loaded for parent in schemas.PARENTS[table])
     assert quarantined(DIM_CUSTOMERS) == [(1, ["branch_id: no_parent", "gender: too_long"])]
     assert quarantined(DIM_ACCOUNTS) == [(10, ["customer_id: no_parent"])]
     assert (keys(FACT), quarantined(FACT)) == ([200], [(100, ["account_id: no_parent"])])
+    assert tuples(credit_salary_matrix(spark, store.root).select("customer_count")) == [(1,)]
 
     (feed_dir / "customers" / "fix.csv").write_text("customer_id,gender,branch_id\n1,M,\n")
     assert run_warehouse(spark, str(feed_dir), store.root, strict=True).all_loaded
@@ -127,7 +134,7 @@ def test_null_and_repeated_staging_keys_are_quarantined(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     branches = [{"branch_id": key} for key in (1, 2, 2, None)]
     store.replace(schemas.STG_BRANCHES, frame(spark, schemas.STG_BRANCHES, branches))
-    load_checked(store, DIM_BRANCHES, REPORTING_DATE)
+    load_checked(store, DIM_BRANCHES, LoadSettings(REPORTING_DATE))
     assert tuples(store.read(DIM_BRANCHES).select("branch_id")) == [(1,)]
     reasons = store.read(quarantine_table(DIM_BRANCHES)).select("branch_id", F.explode("reasons"))
     assert bag(reasons) == {(2, "branch_id: repeated_key"): 2, (None, "branch_id: null_key"): 1}
