@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bankmart.functions.banking import on_timeline, succeeded
 from bankmart.functions.dates import SECONDS_PER_DAY, clock_seconds
 from bankmart.operators.frames import union_all
+from bankmart.operators.keyed import covering_ranges
 from bankmart.sources.scratch import Scratch, materialize, scratch_path
 
 
@@ -37,7 +38,8 @@ def trace_funds(transfers: DataFrame, labels: DataFrame, max_wait_seconds: int =
 
     Money moves on with any transfer that leaves its account strictly later, within `max_wait_seconds`.
     The search goes breadth first until it finds nothing new, so `hops` is the length of the shortest chain
-    and `origin_transaction_id` the lowest fraudulent start among the chains of that length.
+    and `origin_transaction_id` the lowest fraudulent start among the chains of that length. The transfers are
+    stored in order of time, and each hop reads only the periods that its frontier can reach.
     """
     second = clock_seconds(F.col("transferred_at"))
     timed = materialize(
@@ -48,7 +50,7 @@ def trace_funds(transfers: DataFrame, labels: DataFrame, max_wait_seconds: int =
             "amount",
             F.floor(second / max_wait_seconds).alias("period"),
             F.pmod(second, max_wait_seconds).alias("offset"),
-        )
+        ).orderBy("period", "out_transaction_id")
     )
     fraudulent = labels.where("is_fraud").select(F.col("transaction_id").alias("out_transaction_id"))
     step = timed.join(fraudulent, "out_transaction_id").selectExpr("*", "out_transaction_id AS origin", "1 AS hops")
@@ -56,10 +58,11 @@ def trace_funds(transfers: DataFrame, labels: DataFrame, max_wait_seconds: int =
     traced = Scratch(step.sparkSession, scratch_path(step.sparkSession, "trace"))
     for hops in count(2):
         step = traced.materialize(step)
-        if step.isEmpty():
+        if not (periods := covering_ranges(step, "period")):
             break
-        onward = _onward_transfers(step, timed).withColumn("hops", F.lit(hops))
-        step = onward.join(traced.read_all(step.schema), "out_transaction_id", "left_anti")
+        is_reachable = " OR ".join(f"(period >= {first} AND period <= {last + 1})" for first, last in periods)
+        onward = _onward_transfers(step, timed.where(is_reachable)).withColumn("hops", F.lit(hops))
+        step = onward.join(traced.read_all(step.schema).where(is_reachable), "out_transaction_id", "left_anti")
     return (
         traced.read_all(step.schema)
         .select("out_transaction_id", "from_account_id", "to_account_id", "amount", "hops", "origin")

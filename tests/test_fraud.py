@@ -6,7 +6,7 @@ import random
 import pytest
 
 from bankmart.definitions import definition
-from bankmart.fraud import jobs
+from bankmart.fraud import jobs, transfers
 from tests.support import assert_matches_sql, connect, posting, tuples, write_export
 
 DAY = 86_400
@@ -41,6 +41,36 @@ def test_a_streak_may_span_many_slices(spark, spread_out, tmp_path, history):
     assert_matches_sql(jobs.failure_streaks(spark, export), connect(export), definition("failure_streaks"))
 
 
+def test_an_amount_is_unusual_only_above_five_times_the_mean_of_five_earlier_days(spark, tmp_path):
+    history = [posting(key, key * DAY, amount=100) for key in range(5)]
+    later = [posting(5, 5 * DAY, amount=500), posting(6, 5 * DAY, amount="500.01"), posting(7, 368 * DAY, amount=9_999)]
+    unusual = jobs.unusual_amounts(spark, write_export(tmp_path, stg_transactions=history + later))
+    assert tuples(unusual.select("transaction_id", "history_count", "history_mean")) == [(6, 5, 100)]
+
+
+def test_thresholds_ignore_labels_without_a_transaction_and_recall_counts_unscored_fraud(spark, tmp_path):
+    labels = {1: ("true", 0.9), 2: ("false", 0.8), 3: ("true", None), 99: ("true", 0.9)}
+    export = write_export(
+        tmp_path,
+        stg_transactions=map(posting, (1, 2, 3)),
+        stg_fraud_labels=[
+            {"transaction_id": key, "is_fraud": flag, "fraud_score": score} for key, (flag, score) in labels.items()
+        ],
+    )
+    at_usual = jobs.fraud_threshold_tradeoff(spark, export).where("threshold = 0.7").drop("threshold")
+    assert tuples(at_usual) == [(2, 1, 0.5, 0.5)]
+
+
+def test_a_long_chain_through_a_busy_account_is_traced_from_its_own_periods(spark, tmp_path, monkeypatch):
+    chain = [((hop, 0) if hop % 2 else (0, hop + 1)) + (hop * DAY,) for hop in range(1, 13)]
+    bustle = [(1_000 + day, 0, day * DAY) for day in range(-200, 200)]
+    searched, onward = [], transfers._onward_transfers
+    monkeypatch.setattr(transfers, "_onward_transfers", lambda *given: searched.append(given[1]) or onward(*given))
+    traced = jobs.fraud_funds_trace(spark, export_of_transfers(tmp_path, chain + bustle, fraudulent=[0]))
+    assert sorted(tuples(traced.select("out_transaction_id", "hops"))) == [(hop, hop + 1) for hop in range(12)]
+    assert searched[5].count() == 4
+
+
 def test_money_moves_on_strictly_later_and_within_a_day(spark, tmp_path):
     moves = [(1, 2, 100), (2, 3, 100), (2, 4, 101), (2, 5, 100 + DAY), (2, 6, 101 + DAY), (4, 1, 500), (9, 4, 200)]
     traced = jobs.fraud_funds_trace(spark, export_of_transfers(tmp_path, moves, fraudulent=[0, 6]))
