@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.banking import succeeded
 from bankmart.functions.dates import clock_seconds
+from bankmart.operators.lookup import lookup
 from bankmart.operators.ordered import consecutive_pairs
 from bankmart.operators.similarity import near_pairs
 from bankmart.sources.scratch import materialize
@@ -37,15 +38,7 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
     Each spelling is searched once, however many customers bear it. Customers are paired up only for
     spellings that are known to match, so every pair formed is a row of the result.
     """
-    name = F.regexp_replace(F.trim(F.lower("full_name")), " +", " ")
-    people = customers.select("customer_id", F.col("birth_date").alias("block"), name.alias("text")).where(
-        "block IS NOT NULL AND text != ''"
-    )
-    spellings = materialize(
-        people.groupBy("block", "text").agg(F.min("customer_id").alias("id"), F.count("*").alias("bearers"))
-    )
-    shared_birth_dates = spellings.groupBy("block").count().where("count > 1")
-    similar = near_pairs(materialize(spellings.join(materialize(shared_birth_dates), "block", "left_semi")))
+    people, spellings, similar = _spellings(customers)
     identical = spellings.where("bearers > 1").selectExpr("block", "text", "text AS other_text", "0 AS distance")
 
     others = people.select(
@@ -66,3 +59,26 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
             F.col("distance").alias("name_distance"),
         )
     )
+
+
+def same_person_links(customers: DataFrame) -> DataFrame:
+    """Two columns of ids that connect what `duplicate_customers` connects, without pairing up a spelling's bearers."""
+    people, spellings, similar = _spellings(customers)
+    bearers = lookup(people, {("block", "text"): spellings.where("bearers > 1")}, row_id="customer_id")
+    others = spellings.selectExpr("block", "text AS other_text", "id AS other_id")
+    between_spellings = similar.join(spellings, ["block", "text"]).join(others, ["block", "other_text"])
+    return bearers.select("id", "customer_id").union(between_spellings.select("id", "other_id"))
+
+
+def _spellings(customers: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each customer's spelling; the distinct spellings of each birth date; and the pairs of those that are close."""
+    name = F.regexp_replace(F.trim(F.lower("full_name")), " +", " ")
+    people = customers.select("customer_id", F.col("birth_date").alias("block"), name.alias("text")).where(
+        "block IS NOT NULL AND text != ''"
+    )
+    spellings = materialize(
+        people.groupBy("block", "text").agg(F.min("customer_id").alias("id"), F.count("*").alias("bearers"))
+    )
+    shared_birth_dates = spellings.groupBy("block").count().where("count > 1")
+    similar = near_pairs(materialize(spellings.join(materialize(shared_birth_dates), "block", "left_semi")))
+    return people, spellings, similar

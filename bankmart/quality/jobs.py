@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from bankmart import schemas
 from bankmart.bank import Bank
 from bankmart.operators.frames import union_all
-from bankmart.quality import constraints, duplicates, feeds, ledger, profile
+from bankmart.operators.lookup import lookup
+from bankmart.quality import constraints, duplicates, feeds, ledger, mastering, profile
 from bankmart.schemas import FEEDS, LINE_ARCHIVES, PARENTS, STAGED_IN
 from bankmart.session import run_together
 from bankmart.sources.archive import distinct_lines
+from bankmart.sources.store import open_store
 from bankmart.warehouse.deliveries import ArchivedFeed
 
 
@@ -37,7 +39,7 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     bank = Bank(spark, data_dir)
 
     def audit(feed: str) -> DataFrame:
-        return feeds.delivery_audit(ArchivedFeed(bank.archive(feed), FEEDS[feed]), bank.read(FEEDS[feed]))
+        return feeds.delivery_audit(ArchivedFeed(bank.archive(feed), FEEDS[feed]), bank.before_deliveries(FEEDS[feed]))
 
     return _for_each_archive(spark, audit)
 
@@ -100,6 +102,15 @@ def duplicate_customer_candidates(spark: SparkSession, data_dir: str) -> DataFra
     return duplicates.duplicate_customers(Bank(spark, data_dir).customers)
 
 
+def customer_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every customer id with the master record of its person, after probable duplicates are merged."""
+    bank, store = Bank(spark, data_dir), open_store(spark, output_dir)
+    mapping = store.replace(mastering.MASTER_MAP, mastering.master_map(bank.customers))
+    masters = store.replace(mastering.MASTERS, mastering.master_records(bank.customers, bank.accounts, mapping))
+    mastered = lookup(mapping, {"master_id": masters}, row_id="customer_id")
+    return mastered.select("customer_id", *mastering.MASTERS.columns)
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, longest text and approximate distinct values of each column of the large staging tables."""
     bank = Bank(spark, data_dir)
