@@ -11,9 +11,10 @@ import pytest
 from bankmart.bank import Bank
 from bankmart.catalog import all_jobs
 from bankmart.reports import core, jobs
-from bankmart.schemas import FACT
+from bankmart.schemas import FACT, STG_CUSTOMERS, STG_LABELS, STG_TRANSACTIONS
 from bankmart.warehouse.jobs import load_fact_transaction
-from tests.support import INPUT_TABLES, connect
+from tests.scale_probe import TASKS
+from tests.support import INPUT_TABLES, arrow_table, connect, posting
 
 ROW_LEVEL_JOBS = (
     "top_customers",
@@ -32,32 +33,66 @@ ROW_LEVEL_JOBS = (
     "transfer_matching",
     "stream_account_sessions",
     "transaction_anomaly_scores",
+    "interest_accrual",
+    "ingest_transactions",
+    "checked_fact_load",
 )
+HOT_ROWS = 15_000
+
+
+def probe(folder: Path, tables: dict, *names: str) -> dict[str, dict]:
+    for name, rows in tables.items():
+        pq.write_to_dataset(rows, folder / f"{name}.parquet", max_rows_per_file=4_000, row_group_size=4_000)
+    command = [sys.executable, "-m", "tests.scale_probe", folder, folder, *names]
+    probed = subprocess.run(command, cwd=Path(__file__).parents[1], stdout=subprocess.PIPE, check=True, timeout=900)
+    return json.loads(probed.stdout.splitlines()[-1])
 
 
 @pytest.fixture(scope="module")
-def busiest_shares(sample_export, tmp_path_factory) -> dict[str, float]:
-    """Per job, the rows that its busiest task read for each copy of the posting that is a third of all rows."""
-    export, connection = tmp_path_factory.mktemp("hot"), connect(sample_export)
+def figures(sample_export, tmp_path_factory) -> dict[str, dict]:
+    """Each job's figures when a third of all transactions are copies of one posting."""
+    connection = connect(sample_export)
     tables = {table.name: connection.table(table.name).to_arrow_table() for table in INPUT_TABLES}
-    copies = tables["stg_transactions"].num_rows // 2
     tables["stg_transactions"] = connection.sql(
         f"""FROM (FROM stg_transactions UNION ALL
                   SELECT -range, NULL, 1, 1, 1, 1, '2025-05-05', '2025-05-05 10:00:00', 'TRANSFER_IN',
-                    90_000_000, 0, 0, 'SUCCESS', NULL FROM range({copies}))
+                    90_000_000, 0, 0, 'SUCCESS', NULL FROM range({HOT_ROWS}))
             ORDER BY hash(transaction_id)"""
     ).to_arrow_table()
-    for name, rows in tables.items():
-        pq.write_to_dataset(rows, export / f"{name}.parquet", max_rows_per_file=4_000, row_group_size=4_000)
-
-    command = [sys.executable, "-m", "tests.skew_probe", export, tmp_path_factory.mktemp("probe"), *ROW_LEVEL_JOBS]
-    probe = subprocess.run(command, cwd=Path(__file__).parents[1], stdout=subprocess.PIPE, check=True, timeout=900)
-    return {name: rows / copies for name, rows in json.loads(probe.stdout.splitlines()[-1]).items()}
+    assert tables["stg_transactions"].num_rows == 3 * HOT_ROWS
+    return probe(tmp_path_factory.mktemp("hot"), tables, *ROW_LEVEL_JOBS, "merge_of_oldest_and_newest")
 
 
 @pytest.mark.parametrize("name", ROW_LEVEL_JOBS)
-def test_a_hot_key_is_spread_over_tasks(busiest_shares, name):
-    assert 0 < busiest_shares[name] < 0.6
+def test_a_hot_key_is_spread_over_tasks(figures, name):
+    fair_share = 3 * HOT_ROWS / TASKS
+    assert 0 < figures[name]["busiest_task"] < 2.5 * fair_share
+
+
+def test_a_checked_load_scans_staging_twice(figures):
+    assert figures["checked_fact_load"]["staging_scans"] == 2
+
+
+def test_a_merge_of_a_very_old_and_a_new_key_skips_most_stored_rows(figures):
+    stored_rows = 2 * 3 * HOT_ROWS
+    assert 0 < figures["merge_of_oldest_and_newest"]["rows_read"] < 0.2 * stored_rows
+    assert figures["merge_of_oldest_and_newest"]["rows_shuffled"] < 100
+
+
+def test_graph_jobs_spread_a_hub_over_tasks(tmp_path):
+    """Two thirds of the transfers are within pairs, and a third go to one account. A third share one phone."""
+    moves = [(key + 1, 0 if key % 3 == 0 else key - key % 3 + 1) for key in range(3 * HOT_ROWS)]
+    postings = [
+        posting(key if kind == "OUT" else ~key, key, account_id=account, transaction_type=f"TRANSFER_{kind}")
+        for key, ends in enumerate(moves)
+        for kind, account in zip(("OUT", "IN"), ends)
+    ]
+    customers = [{"customer_id": key, "phone": str(key % 3 and key // 3)} for key in range(3 * HOT_ROWS)]
+    labels = [{"transaction_id": 1, "is_fraud": "true"}]
+    rows = {STG_TRANSACTIONS: postings, STG_CUSTOMERS: customers, STG_LABELS: labels}
+    tables = {table.name: arrow_table(table, values) for table, values in rows.items()}
+    for name, own in probe(tmp_path, tables, "transfer_communities", "fraud_contact_distance").items():
+        assert 0 < own["busiest_task"] < HOT_ROWS, name
 
 
 @pytest.mark.parametrize("name", ["balance_continuity_breaks", "failure_streaks"])
