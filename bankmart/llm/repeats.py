@@ -32,6 +32,9 @@ from bankmart.sources.scratch import Scratch, materialize, temporary_scratch
 # Groups shrink to a task's share of the suffixes, but not below this.
 MIN_GROUP_SUFFIXES = 256
 
+# What is joined to the texts grows with them, so it is never broadcast. Hashing it saves sorting the texts.
+_HASH_JOIN = "shuffle_hash"
+
 _TEXT_BYTES = 2 * MEGABYTE
 _FRAGMENTS_AT_ONCE = 8192
 _FRAGMENTS = "doc_id bigint, text_hash bigint, first bigint, lead bigint, prefix bigint, parts bigint, text string"
@@ -57,7 +60,7 @@ def repeated_spans(documents: DataFrame, window: int = 50, group_suffixes: int =
         )
         part = F.pmod(F.xxhash64("doc_id", "first"), "parts")
         findings = scratch.materialize(
-            texts.join(wanted, "doc_id")
+            texts.join(wanted.hint(_HASH_JOIN), "doc_id")
             .withColumn("text_hash", F.xxhash64("text"))
             .mapInArrow(partial(_cut_fragments, window), _FRAGMENTS)
             .withColumn("prefix", F.xxhash64("prefix", part))
@@ -99,7 +102,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, group_suffixes: int =
     rewritten = F.col("document").withField("text", F.col("text")).withField("n_removed", F.zeroifnull("n_removed"))
     return (
         documents.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_hash"))
-        .join(spans, ["doc_id", "text_hash"], "left")
+        .join(spans.hint(_HASH_JOIN), ["doc_id", "text_hash"], "left")
         .withColumn("text", F.coalesce(shortened, text))
         .select(rewritten.alias("document"))
         .select("document.*")
