@@ -42,12 +42,13 @@ class Bank:
             return self.spark.read.schema(table.ddl).parquet(literal_path(self._export_path(table)))
         if table in schemas.STAGED_IN and not self._store.exists(table):
             return transforms.derive(table, self.read(schemas.STAGED_IN[table]), self.read, self.as_of)
+        for feed, staging_table in schemas.FEEDS.items():
+            if table is schemas.ARCHIVE_OF[staging_table] and self._store.exists(staging_table):
+                return archived_lines(self._store, feed)
         return self._store.read(table)
 
     def archive(self, feed: str) -> DataFrame:
         """The archived lines of a feed. An export has them for the four large feeds only."""
-        if self._store.exists(schemas.FEEDS[feed]):
-            return archived_lines(self._store, feed)
         return self.read(schemas.ARCHIVE_OF[schemas.FEEDS[feed]])
 
     def before_deliveries(self, staging_table: Table) -> DataFrame:

@@ -10,7 +10,7 @@ from bankmart.operators.ordered import consecutive_pairs
 from bankmart.operators.similarity import near_pairs
 from bankmart.sources.scratch import materialize
 
-# The pairs among customers of one name and birth date are produced in this many independent parts.
+# The pairs among customers of one name and birth date are produced in up to this many independent parts.
 PAIR_SALTS = 64
 
 
@@ -47,9 +47,10 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("customer_id"), PAIR_SALTS).alias("salt"),
         F.col("customer_id").alias("other_id"),
     )
+    salts_in_use = others.drop("other_id").distinct()
+    matches = materialize(similar.unionByName(identical).join(salts_in_use, ["block", "other_text"]))
     return (
-        people.join(materialize(similar.unionByName(identical)), ["block", "text"])
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(PAIR_SALTS - 1))))
+        people.join(matches, ["block", "text"])
         .join(others, ["block", "other_text", "salt"])
         .where("distance > 0 OR customer_id < other_id")
         .select(
