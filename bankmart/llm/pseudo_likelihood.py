@@ -1,7 +1,7 @@
 """Scoring documents by masked pseudo-likelihood (Besag, 1975; Salazar et al., 2020).
 
 Each word in turn is masked and predicted from its neighbours on both sides. The sum of these conditional
-log-probabilities is high for text like the rest of the corpus, and low for junk.
+log-probabilities is low for garbled or foreign text, and strikingly high for boilerplate and endless repetition.
 
 The model learns from every word of the corpus. Spark counts the vocabulary. Then the tasks train copies of the
 network on their own documents, and the copies are averaged several times (McDonald, Hall and Mann, 2010).

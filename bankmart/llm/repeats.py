@@ -96,9 +96,10 @@ def remove_repeats(documents: DataFrame, window: int = 50, group_suffixes: int =
     def without_spans(texts: pa.Array, edges: pa.Array) -> pa.Array:
         return pa.array([_cut_spans(text.as_py(), cuts.as_py()) for text, cuts in zip(texts, edges)], pa.binary())
 
-    # Only the texts that change pass through Python.
+    # Only the texts that change pass through Python, and a later filter on the result may not send them again.
     text = F.col("document.text").cast("string")
-    shortened = without_spans(F.when(F.col("edges").isNotNull(), text.cast("binary")), "edges").cast("string")
+    changing = F.when(F.col("edges").isNotNull(), text.cast("binary"))
+    shortened = without_spans.asNondeterministic()(changing, "edges").cast("string")
     rewritten = F.col("document").withField("text", F.col("text")).withField("n_removed", F.zeroifnull("n_removed"))
     return (
         documents.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_hash"))
@@ -190,7 +191,8 @@ def _findings(
     fragments: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int, digests: list
 ) -> pa.RecordBatch:
     owners = {name: fragments[name].take(rows) for name in ("doc_id", "text_hash")}
-    return pa.record_batch(owners | {"start": starts, "end": starts + lengths, "digest": pa.array(digests, pa.binary())})
+    spans = {"start": starts, "end": starts + lengths, "digest": pa.array(digests, pa.binary())}
+    return pa.record_batch(owners | spans)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:

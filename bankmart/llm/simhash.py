@@ -64,7 +64,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4, shard_rows: int
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     trees = _grow_tops(distinct, max_distance, shard_rows)
     links = (
-        distinct.mapInArrow(partial(_deal, trees), "leaf bigint, cell bigint, fingerprint bigint, node bigint")
+        distinct.mapInArrow(partial(_deal, trees), "fingerprint bigint, node bigint, leaf bigint, cell bigint")
         .groupBy("leaf", "cell")
         .applyInArrow(lambda shard: _link_shard(trees, max_distance, shard), "node bigint, parent bigint")
     )
@@ -120,7 +120,7 @@ def _deal(trees: VantageTrees, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         own, other = np.repeat(scrambled * blocks >> 32, blocks), ranges(np.zeros_like(blocks), blocks)
         cells = np.minimum(own, other) << 32 | np.maximum(own, other)
         copies = batch.take(np.repeat(rows, blocks))
-        yield pa.record_batch([np.repeat(leaves, blocks), cells, *copies.columns], ["leaf", "cell", *copies.column_names])
+        yield copies.append_column("leaf", pa.array(np.repeat(leaves, blocks))).append_column("cell", pa.array(cells))
 
 
 def _link_shard(trees: VantageTrees, max_distance: int, shard: pa.Table) -> pa.Table:

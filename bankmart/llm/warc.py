@@ -57,27 +57,27 @@ def write_archives(
     pages: DataFrame,
     folder: str,
     min_revisit_bytes: int = 0,
-    captured_at: datetime | None = None,
+    captured_at: Column | None = None,
     archive_bytes: int = 64 * MEGABYTE,
 ) -> None:
     """Writes a record for each `page_id`, `url` and `html` into a new folder, each record a gzip member.
 
     Among equal payloads of at least `min_revisit_bytes`, that with the largest id is the response and the others
     revisit it; smaller payloads are all responses. An archive holds about `archive_bytes` at most before compression.
-    All headers are made afresh and dated `captured_at`, by default now.
+    All headers are made afresh. `captured_at` gives their dates as text like `2024-05-06T07:08:09Z`, by default now.
 
     A null `html` is an empty payload, a null `url` is `about:blank`, and a null id counts as the smallest. Rows that
-    agree in all three columns are one capture, and other columns are ignored. No pages give no records.
+    agree in these and the date are one capture, and other columns are ignored. No pages give no records.
     """
     spark = pages.sparkSession
-    date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    captures = _captures(pages)
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    captures = _captures(pages, F.coalesce(F.lit(captured_at), F.lit(now)))
     with temporary_scratch(spark) as scratch:
         headers = scratch.materialize(captures.withColumn("payload_bytes", F.length("payload")).drop("payload"))
         repeatable = headers.where(F.col("payload_bytes") >= min_revisit_bytes)
         originals = scratch.materialize(
             repeatable.groupBy("digest")
-            .agg(F.max(F.struct("page_id", "record_id", "url")).alias("original"), F.count("*").alias("copies"))
+            .agg(F.max(F.struct("page_id", "record_id", "url", "date")).alias("original"), F.count("*").alias("copies"))
             .where("copies > 1")
         )
         revisits = (
@@ -94,7 +94,7 @@ def write_archives(
             .join(revisits, "record_id", "left")
             .withColumn("payload", F.when(F.col("original").isNull(), F.col("payload")))
         )
-        write_chunks(records.mapInArrow(lambda batches: _render(batches, date), "chunk binary"), folder, b"\0")
+        write_chunks(records.mapInArrow(_render, "chunk binary"), folder, b"\0")
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,41 +129,45 @@ def resolve_revisits(records: DataFrame, with_payloads: bool = False) -> DataFra
 
 
 def deduplicate_archives(spark: SparkSession, source: str, target: str, min_revisit_bytes: int = 0) -> None:
-    """Rewrites the archives of several crawls so that they share their payloads. Every revisit must resolve."""
+    """Rewrites the archives of several crawls so that they share their payloads.
+
+    Each record keeps its page id, address and date, and gets new HTTP headers. Every revisit must resolve.
+    """
     pages = resolve_revisits(read_records(spark, source), with_payloads=True)
     missing = F.raise_error(F.concat(F.lit("no response for the revisit "), "record_id"))
-    write_archives(pages.withColumn("html", F.coalesce("payload", missing)), target, min_revisit_bytes)
+    restored = pages.withColumn("html", F.coalesce("payload", missing))
+    write_archives(restored, target, min_revisit_bytes, F.col("captured_at"))
 
 
-def _captures(pages: DataFrame) -> DataFrame:
+def _captures(pages: DataFrame, date: Column) -> DataFrame:
     """A record's id is a name-based UUID of its content, so a retried task writes the same one."""
-    name = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
+    name = F.md5(F.to_json(F.struct("page_id", "url", "date", "digest")))
     uuid = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     return (
-        pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload.alias("payload"))
+        pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), date.alias("date"), payload)
         .withColumn("digest", payload_digest(F.col("payload")))
         .withColumn("record_id", uuid)
     )
 
 
-def _render(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.RecordBatch]:
+def _render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in stretches(byte_lengths(batch["payload"]), _BATCH_BYTES):
-            members = (gzip.compress(_record_bytes(record, date), 4, mtime=0) for record in batch[part].to_pylist())
+            members = (gzip.compress(_record_bytes(record), 4, mtime=0) for record in batch[part].to_pylist())
             # A member ends with the top byte of its size. From 16 MB on, an empty member supplies the zero.
             chunks = [member + gzip.compress(b"", mtime=0) if member[-1] else member for member in members]
             yield pa.record_batch({"chunk": chunks})
 
 
-def _record_bytes(record: dict, date: str) -> bytes:
+def _record_bytes(record: dict) -> bytes:
     payload, original = record["payload"] or b"", record["original"]
     length = b"" if original else b"Content-Length: %d\r\n" % len(payload)
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n" + length + b"\r\n" + payload
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": record["record_id"],
-        "WARC-Date": date,
+        "WARC-Date": record["date"],
         "WARC-Target-URI": quote(record["url"] or MISSING_URL, _URI_MARKS),
         "WARC-Page-ID": record["page_id"],
         "WARC-Payload-Digest": f"sha1:{record['digest']}",
@@ -173,7 +177,7 @@ def _record_bytes(record: dict, date: str) -> bytes:
             "WARC-Profile": REVISIT_PROFILE,
             "WARC-Refers-To": original["record_id"],
             "WARC-Refers-To-Target-URI": quote(original["url"] or MISSING_URL, _URI_MARKS),
-            "WARC-Refers-To-Date": date,
+            "WARC-Refers-To-Date": original["date"],
         }
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)

@@ -57,7 +57,8 @@ def test_odd_rows_are_kept_and_undetermined(spark, model):
     given = with_clashing_columns(documents(spark, rows)).withColumn("score", F.lit("old"))
     found = identify_languages(given, model)
     assert found.columns == [*given.columns, "lang_pred", "is_ambiguous"]
-    assert bag(found.select("lang_pred", F.round("score"), "is_ambiguous")) == {("und", 0, True): 3, ("dd", 1, False): 2}
+    verdicts = found.select("lang_pred", F.round("score"), "is_ambiguous")
+    assert bag(verdicts) == {("und", 0, True): 3, ("dd", 1, False): 2}
     assert bag(keep_identified(given, model)) == bag(given.where("doc_id IS NULL"))
 
 

@@ -44,7 +44,8 @@ def test_small_pieces_take_the_tightest_gap():
 
 
 def test_odd_rows_survive_cutting_packing_and_assembly(spark, distributed):
-    rows = [(1, None), (2, ""), (None, "no id"), (3, "a " * 31), (4, "a " * 32), (5, prose(0, 3000)), (6, "x"), (6, "x")]
+    rows = [(1, None), (2, ""), (None, "no id"), (3, "a " * 31), (4, "a " * 32), (5, prose(0, 3000))]
+    rows += [(6, "twice")] * 2
     given = with_clashing_columns(documents(spark, rows)).withColumns({"offset": F.lit("old"), "ids": F.lit("old")})
     packed = pack_pieces(cut_documents(given, jobs.sequence_encoder(), 32), 32, shard_rows=60)
     pieces, sequences = packed.collect(), dict(tuples(assemble_sequences(packed).select("sequence_id", "ids")))
@@ -63,8 +64,8 @@ def test_odd_rows_survive_cutting_packing_and_assembly(spark, distributed):
 def test_sequences_follow_a_given_order_and_unfit_pieces_get_nulls(spark, distributed):
     lengths = [*np.random.default_rng(0).integers(1, 60, 900).tolist(), None, 101, -1]
     pieces = spark.createDataFrame(pa.table({"turn": range(903), "length": lengths}))
-    packed = pack_pieces(pieces, 100, order_by=["turn"], shard_rows=300).select("turn", "sequence_id", "offset", "length")
-    found = [row[1:] for row in sorted(tuples(packed))]
+    packed = pack_pieces(pieces, 100, order_by=["turn"], shard_rows=300)
+    found = [row[1:] for row in sorted(tuples(packed.select("turn", "sequence_id", "offset", "length")))]
     assert [row[:2] for row in found[900:]] == [(None, None)] * 3
     assert max(found[:300]) < min(found[300:600]) and max(found[300:600]) < min(found[600:900])
     assert count_gapless_sequences(found[:900], 100) <= 1.02 * sum(lengths[:900]) / 100

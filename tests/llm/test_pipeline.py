@@ -15,7 +15,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     clean = {key: prose(key, 120, "bb" if key % 2 else "aa") for key in range(40)}
     clean[40] = prose(40, 5000)
     passage = " ".join(clean[2].split()[10:70])
-    planted = {50: None, 51: "12 34", 52: clean[4], 53: clean[40] + " tu", 54: f"{passage} {prose(54, 99)}", 55: passage}
+    planted = {50: None, 51: "12 34", 52: clean[4], 53: clean[40] + " tu"}
+    planted |= {54: f"{passage} {prose(54, 99)}", 55: passage}
     rows = [(key, text, "bb" if key % 2 else "aa", f"s{key % 3}") for key, text in clean.items()]
     rows += [rows[0], *((key, text, None, None) for key, text in planted.items())]
 

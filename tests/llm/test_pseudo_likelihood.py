@@ -65,8 +65,8 @@ def test_learning_follows_the_gradient():
     change = network.parameters - before
     for index in draw.choice(np.flatnonzero(np.abs(change) > 5e-4), 200):
         nudge = 0.05 * np.sign(change) * (np.arange(len(change)) == index)
-        better, worse = (WindowNetwork(before + step, 9).log_probabilities(contexts, leaves) for step in (nudge, -nudge))
-        assert (better - worse).sum() > 0
+        along, against = WindowNetwork(before + nudge, 9), WindowNetwork(before - nudge, 9)
+        assert (along.log_probabilities(contexts, leaves) - against.log_probabilities(contexts, leaves)).sum() > 0
 
 
 def test_odd_rows_are_kept_and_long_texts_are_scored_whole(spark, model):

@@ -83,6 +83,7 @@ def test_the_sample_matches_brute_force(spark, tiny_export):
     rows = sorted(sample_rows(tiny_export, "documents"), key=lambda row: row["doc_id"])
     prints = [plain_fingerprint(row["text"]) for row in rows]
     groups = plain_components(np.array(prints, np.uint64))
-    expected = [(row["doc_id"], f"{value:016x}", rows[group]["doc_id"]) for row, value, group in zip(rows, prints, groups)]
+    ids = [row["doc_id"] for row in rows]
+    expected = [(key, f"{value:016x}", ids[group]) for key, value, group in zip(ids, prints, groups)]
     assert sorted(tuples(jobs.near_duplicate_groups(spark, tiny_export))) == expected
     assert len(set(groups)) < len(rows)

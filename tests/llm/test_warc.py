@@ -3,10 +3,10 @@ import gzip
 import hashlib
 import re
 import zlib
-from datetime import datetime, timezone
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from bankmart.definitions import definition
 from bankmart.llm import jobs, warc
@@ -58,7 +58,7 @@ def test_odd_pages_round_trip_and_each_payload_is_stored_once(spark, distributed
 
 def test_a_revisit_names_its_response_and_small_payloads_are_not_shared(spark, tmp_path):
     rows = [(1, "long enough", "http://a/"), (2, "long enough", "http://b/"), (3, "tiny", "u"), (4, "tiny", "u")]
-    warc.write_archives(pages(spark, rows), str(tmp_path / "out"), 5, datetime(2024, 5, 6, tzinfo=timezone.utc))
+    warc.write_archives(pages(spark, rows), str(tmp_path / "out"), 5, F.lit("2024-05-06T00:00:00Z"))
     headers = {}
     for member in gzip_members(tmp_path / "out"):
         head, _, block = member.decode().partition("\r\n\r\n")
@@ -73,6 +73,7 @@ def test_a_revisit_names_its_response_and_small_payloads_are_not_shared(spark, t
     rewritten = warc.resolve_revisits(warc.read_records(spark, str(tmp_path / "again")))
     found = sorted(tuples(rewritten.select("page_id", "refers_to", "payload_bytes")))
     assert found == [(1, 2, 11), (2, None, 11), (3, 4, 4), (4, None, 4)]
+    assert bag(rewritten.select("captured_at")) == {("2024-05-06T00:00:00Z",): 4}
 
 
 def test_foreign_archives_are_read_and_damaged_ones_are_refused(spark, tmp_path):
