@@ -4,10 +4,15 @@ from pathlib import Path
 import pytest
 
 from bankmart.session import build_session
+from tests import parallel
 from tests.awkward import awkward_tables
 from tests.support import settings, write_export
 
 
+def pytest_configure(config):
+    config.pluginmanager.register(parallel)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -17,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )

@@ -63,7 +63,7 @@ def measure(export: str, scratch: str, names: list[str]) -> dict[str, Counter]:
     events.mkdir()
     logged = {
         "spark.checkpoint.dir": f"{scratch}/shared",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(events),
