@@ -87,8 +87,10 @@ class TableStore:
         return self._scan(table, self._versions(table, "*-seed/_SUCCESS"))
 
     def written_keys(self, table: Table, since: int) -> DataFrame:
-        """The keys of all rows written after a version, possibly more than once."""
+        """The keys of all rows written, deleted or replaced after a version, possibly more than once."""
         later = [version for version in self._versions(table, "*/_SUCCESS") if version.number > since]
+        if any(version.kind == "full" for version in later):
+            later += self._current(table, since)
         return self._scan(table, later).select(*table.keys)
 
     def create(self, table: Table) -> None:

@@ -125,6 +125,8 @@ def test_an_earlier_version_and_the_keys_written_since_can_be_read(store, notes)
     store.upsert(NOTES, notes((2, "c"), (3, "d")))
     assert sorted(tuples(store.read(NOTES, version))) == [(1, "a"), (2, "b")]
     assert sorted(tuples(store.written_keys(NOTES, version))) == [(2,), (3,)]
+    store.replace(NOTES, notes((4, "e")))
+    assert set(tuples(store.written_keys(NOTES, version))) == {(1,), (2,), (3,), (4,)}
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
