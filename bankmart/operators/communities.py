@@ -11,7 +11,7 @@ weight inside joins another only over a tie that is substantial for both.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bankmart.functions.draws import Draws
@@ -55,20 +55,18 @@ def _settle(arcs: DataFrame, min_tie_share: float, draws: Draws, scratch: Scratc
     """
     is_loop = F.col("node") == F.col("neighbour")
     is_closed = F.sum(F.when(is_loop, F.col("weight")).otherwise(-F.col("weight"))) > 0
-    nodes = scratch.materialize(arcs.groupBy("node").agg(F.sum("weight").alias("degree"), is_closed.alias("is_closed")))
-    (total_weight,) = nodes.agg(F.zeroifnull(F.sum("degree"))).first()
+    nodes = arcs.groupBy("node").agg(F.sum("weight").alias("degree"), is_closed.alias("is_closed"))
+    nodes, (total_weight,) = _store_with_sums(scratch, nodes, "degree")
     # A weightless arc to itself makes staying put one of a node's options.
     staying = nodes.withColumns({"neighbour": F.col("node"), "weight": F.lit(0), "arc": F.xxhash64("node")})
     options = scratch.materialize(lookup(arcs.where(~is_loop), {"node": nodes}, row_id="arc").unionByName(staying))
 
     def review(placed: DataFrame) -> tuple[DataFrame, int, int]:
-        wishes = scratch.materialize(_wishes(options, placed, total_weight, min_tie_share))
-        inside, squares, movers = wishes.selectExpr(
-            "zeroifnull(sum(inside))",
-            "zeroifnull(sum(CAST(degree AS decimal(19,0)) * volume))",
-            "count_if(wish != community)",
-        ).first()
-        return wishes, inside * total_weight - int(squares), movers
+        """The nodes' wishes, the modularity times the squared total weight, and how many nodes wish to move."""
+        wishes = _wishes(options, placed, total_weight, min_tie_share)
+        summands = ("inside", "CAST(degree AS decimal(19,0)) * volume", "int(wish != community)")
+        wishes, (inside, squares, movers) = _store_with_sums(scratch, wishes, *summands)
+        return wishes, inside * total_weight - squares, movers
 
     wishes, modularity, movers = review(nodes.selectExpr("node", "node AS community", "degree AS volume"))
     assigned, chance = None, 1.0
@@ -117,3 +115,10 @@ def _wishes(options: DataFrame, placed: DataFrame, total_weight: int, min_tie_sh
             F.when(stays, F.col("own")).otherwise(F.col("best"))["community"].alias("wish"),
         )
     )
+
+
+def _store_with_sums(scratch: Scratch, rows: DataFrame, *summands: str) -> tuple[DataFrame, list[int]]:
+    """Materializes rows and adds up integer expressions on the way, which saves reading them again."""
+    observation, sums = Observation(), {summand: F.sum(F.expr(summand)).alias(summand) for summand in summands}
+    stored = scratch.materialize(rows.observe(observation, *sums.values()))
+    return stored, [int(observation.get[summand] or 0) for summand in sums]
