@@ -2,7 +2,7 @@
 
 Each tree gives every vector a string of random-hyperplane bits and keeps the strings sorted, so that the vectors
 under any prefix are one stretch of an array. A query descends to its longest matching prefix in every tree. Then
-all trees ascend together, a bit at a time, and the vectors that come into view are scored exactly.
+all trees ascend together to shorter prefixes, and the vectors that come into view are scored exactly.
 
 The ascent stops once a vector as near as the k-th best would probably have been seen (Aumüller et al., "PUFFINN",
 2019). So recall holds on any data and at any size: it is the work that adapts.
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.llm.arrays import ranges
+from bankmart.llm.arrays import ranges, runs
 from bankmart.llm.vectors import (
     QUERIES_PER_BLOCK,
     Best,
@@ -31,6 +31,8 @@ from bankmart.llm.vectors import (
 
 HASH_BITS = 32
 
+_DESCENTS_AT_ONCE = 256
+
 
 def nearest_by_cosine(
     candidates: DataFrame,
@@ -62,59 +64,77 @@ def nearest_by_cosine(
     shards = max(1, math.ceil(row_count / shard_rows))
 
     def search(rows: pa.Table, visitors: pa.Table) -> Iterator[Best]:
-        planes = np.random.default_rng(seed).standard_normal((trees, dimensions, HASH_BITS), np.float32)
-        forest = Forest(rows["vec_id"].to_numpy(), _rescaled(as_matrix(rows["embedding"], dimensions)), planes)
-        vectors = _rescaled(as_matrix(visitors["embedding"], dimensions))
-        for query_id, vector, keys in zip(visitors["query_id"].to_numpy(), vectors, hash_keys(vectors, planes)):
-            yield forest.nearest(query_id, vector, keys, k, recall)
+        vectors, asking = (_rescaled(as_matrix(table["embedding"], dimensions)) for table in (rows, visitors))
+        forest = Forest(rows["vec_id"].to_numpy(), vectors, trees, seed)
+        return forest.search(visitors["query_id"].to_numpy(), asking, k, recall)
 
     indexed = candidates.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
     visits = queries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     return best_per_query(search_parts(for_each_block(indexed, blocks), visits, search, "double"), k)
 
 
-def hash_keys(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    """Vectors by trees: the tree's number, followed by the vector's hash string in that tree."""
-    single = vectors.astype(np.float32)
-    strings = np.hstack([np.packbits(single @ tree > 0, axis=1).view(">u4") for tree in planes])
-    return np.arange(len(planes)) << HASH_BITS | strings
-
-
 class Forest:
-    """The trees of one shard. Their sorted arrays lie end to end, so one binary search serves all."""
+    """The trees of one shard: for each, the sorted hash strings and the rows that they belong to."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, planes: np.ndarray):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int, seed: int = 0):
+        self._planes = np.random.default_rng(seed).standard_normal((trees, vectors.shape[1], HASH_BITS), np.float32)
         self._ids, self._vectors, self._norms = ids, vectors, np.sqrt((vectors * vectors).sum(axis=1))
-        keys = hash_keys(vectors, planes).T
-        order = np.argsort(keys, axis=1)
-        self._keys, self._rows = np.take_along_axis(keys, order, axis=1).ravel(), order.ravel()
+        self._directions = (vectors / self._norms[:, None]).astype(np.float32)
+        strings = self._hash(vectors)
+        order = np.argsort(strings, axis=1)
+        self._strings, self._rows = np.take_along_axis(strings, order, axis=1), order.ravel()
+
+    def search(self, query_ids: np.ndarray, vectors: np.ndarray, k: int, recall: float) -> Iterator[Best]:
+        for start in range(0, len(vectors), _DESCENTS_AT_ONCE):
+            part = slice(start, start + _DESCENTS_AT_ONCE)
+            for query_id, vector, stretches in zip(query_ids[part], vectors[part], self._descend(vectors[part])):
+                yield self._nearest(query_id, vector, stretches, k, recall)
+
+    def _hash(self, vectors: np.ndarray) -> np.ndarray:
+        """Trees by vectors: the hash strings."""
+        single = vectors.astype(np.float32)
+        return np.stack([np.packbits(single @ planes > 0).view(">u4") for planes in self._planes], dtype=np.uint32)
+
+    def _descend(self, vectors: np.ndarray) -> np.ndarray:
+        """For each query and depth: where the strings that share so long a prefix start and end in each tree."""
+        free_bits = ((2**HASH_BITS - 1) >> np.arange(HASH_BITS + 1)).astype(np.uint32)
+        stretches = np.empty((len(self._planes), 2, len(vectors), HASH_BITS + 1), np.int32)
+        for tree, (strings, wanted) in enumerate(zip(self._strings, self._hash(vectors)[:, :, None])):
+            stretches[tree, 0] = tree * len(strings) + strings.searchsorted(wanted & ~free_bits)
+            stretches[tree, 1] = tree * len(strings) + strings.searchsorted(wanted | free_bits, "right")
+        return stretches.transpose(2, 3, 1, 0)
+
+    def _ascend(self, stretches: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """From the longest matches up to the roots: depths, and the rows that each adds.
+
+        Matches are few near the leaves, so the ascent pauses only where their number is about to double.
+        """
+        matches = (stretches[:, 1] - stretches[:, 0]).sum(axis=1)
+        depths, _ = runs(np.frexp(matches // (4 * len(self._planes)))[1])
+        low = high = stretches[-1, 0]
+        for depth in reversed(depths.tolist()):
+            first, end = stretches[depth]
+            yield depth, self._rows[ranges(np.concatenate([first, high]), np.concatenate([low - first, end - high]))]
+            low, high = first, end
 
-    def nearest(self, query_id: int, vector: np.ndarray, keys: np.ndarray, k: int, recall: float) -> Best:
-        best, is_seen = (np.empty(0, np.int64), np.empty(0)), self._ids == query_id
+    def _nearest(self, query_id: int, vector: np.ndarray, stretches: np.ndarray, k: int, recall: float) -> Best:
+        best, floor, is_seen = (np.empty(0, np.int64), np.empty(0)), -math.inf, self._ids == query_id
         norm = math.sqrt((vector * vector).sum())
-        for depth, rows in self._ascend(keys):
+        direction = (vector / norm).astype(np.float32)
+        for depth, rows in self._ascend(stretches):
             is_new = np.zeros_like(is_seen)
             is_new[rows] = True
             rows = np.flatnonzero(is_new & ~is_seen)
-            is_seen[rows] = True
+            is_seen |= is_new
+            # Single precision, allowing for all its rounding, rules out most vectors at a fraction of the cost.
+            rows = rows[self._directions.take(rows, axis=0) @ direction >= floor - (len(vector) + 2) * 2**-23]
             # Unlike a matrix product, this sum gives equal vectors equal scores wherever they lie.
             scores = (self._vectors[rows] * vector).sum(axis=1) / (self._norms[rows] * norm)
             best = keep_best(best, self._ids[rows], scores, k)
-            if len(best[0]) == k and _chance_seen(best[1][-1], depth, len(keys)) > recall:
+            if len(best[0]) == k and _chance_seen(floor := best[1][-1], depth, len(self._planes)) > recall:
                 break
         return best
 
-    def _ascend(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """From the longest match in any tree up to the roots: each depth, and the rows that it adds."""
-        low = high = np.searchsorted(self._keys, keys)
-        beside = self._keys.take([low - 1, low], mode="clip")
-        for free_bits in range(int((beside ^ keys).min()).bit_length(), HASH_BITS + 1):
-            prefixes = keys >> free_bits
-            first, end = np.searchsorted(self._keys, [prefixes << free_bits, (prefixes + 1) << free_bits])
-            added = ranges(np.concatenate([first, high]), np.concatenate([low - first, end - high]))
-            yield HASH_BITS - free_bits, self._rows[added]
-            low, high = first, end
-
 
 def _chance_seen(cosine: float, depth: int, trees: int) -> float:
     """That a vector at this cosine shares so long a prefix with the query in some tree."""

@@ -5,9 +5,9 @@ import pyarrow as pa
 import pytest
 
 from bankmart.definitions import definition
-from bankmart.llm import jobs, pivot_index, prefix_forest
+from bankmart.llm import jobs, pivot_index
 from bankmart.llm.pivot_index import build_index, quantize, top_inner_products
-from bankmart.llm.prefix_forest import HASH_BITS, Forest, hash_keys, nearest_by_cosine
+from bankmart.llm.prefix_forest import Forest, nearest_by_cosine
 from tests.llm.corpus import connect, embeddings, sample_rows, with_clashing_columns
 from tests.support import assert_matches_sql, tuples
 
@@ -58,12 +58,11 @@ def test_the_forest_recalls_the_neighbours_of_the_sample(spark, sample_export):
 
 
 def test_the_forest_scores_few_vectors_where_neighbours_are_close(monkeypatch):
-    vectors, scored, keep_best = clusters(4000), [], prefix_forest.keep_best
-    planes = np.random.default_rng(0).standard_normal((32, 16, HASH_BITS), np.float32)
-    monkeypatch.setattr(prefix_forest, "keep_best", lambda *given: scored.extend(given[1]) or keep_best(*given))
-    ids, _ = Forest(np.arange(4000), vectors, planes).nearest(0, vectors[0], hash_keys(vectors, planes)[0], 5, 0.99)
+    vectors, seen, ascend = clusters(4000), set(), Forest._ascend
+    monkeypatch.setattr(Forest, "_ascend", lambda *given: (seen.update(step[1]) or step for step in ascend(*given)))
+    ((ids, _),) = Forest(np.arange(4000), vectors, trees=32).search(np.array([0]), vectors[:1], 5, 0.99)
     assert ids.tolist() == [row[2] for row in brute_force(list(enumerate(vectors)), [0], 5, cosine)]
-    assert len(scored) < 400
+    assert len(seen) < 400
 
 
 def test_the_forest_with_odd_rows(spark, distributed):
