@@ -42,11 +42,17 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
+def release_memory() -> None:
+    """Hands back what Arrow has freed. A worker that waits for its next task would keep it."""
+    pa.default_memory_pool().release_unused()
+
+
 def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most so many bytes of `text`, which bounds a task's working memory."""
     for batch in batches:
         for part in stretches(byte_lengths(batch["text"]), max_bytes):
             yield batch[part]
+    release_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -61,6 +67,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         unfinished.append(batch[last_start:])
     if unfinished:
         yield pa.concat_batches(unfinished)
+    release_memory()
 
 
 def split_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:

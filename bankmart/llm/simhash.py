@@ -63,7 +63,8 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4, shard_rows: int
     """Adds `component_id` to stored rows of `doc_id` and `fingerprint`, neither of them null."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     trees = _grow_tops(distinct, max_distance, shard_rows)
-    links = (
+    # Once stored, the links need no second Python worker in each task that goes on to merge them.
+    links = materialize(
         distinct.mapInArrow(partial(_deal, trees), "fingerprint bigint, node bigint, leaf bigint, cell bigint")
         .groupBy("leaf", "cell")
         .applyInArrow(lambda shard: _link_shard(trees, max_distance, shard), "node bigint, parent bigint")

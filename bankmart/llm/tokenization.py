@@ -15,16 +15,16 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from bankmart.llm.arrays import MEGABYTE, byte_lengths, joined_bytes, offsets_of, split_bytes, stretches
+from bankmart.llm.arrays import MEGABYTE, byte_lengths, joined_bytes, offsets_of, release_memory, split_bytes, stretches
 
 # Ids are stored and exchanged as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
 # So much text is encoded at once, which takes some twenty times as much memory.
-BATCH_BYTES = 4 * MEGABYTE
+BATCH_BYTES = 3 * MEGABYTE
 
-# A worker forgets its fragments and their ids when they take more than this.
-MEMO_BYTES = 96 * MEGABYTE
+# A worker forgets its later fragments when they and their ids take more than this.
+MEMO_BYTES = 48 * MEGABYTE
 
 # Fragments are sent to the tokenizer in strings of this size, parted by a Unicode noncharacter.
 _CALL_BYTES = 4096
@@ -43,7 +43,7 @@ class Encoder:
     def __init__(self, tokenizer_path: str, end_id: int):
         self.end_id = end_id
         self._definition = Path(tokenizer_path).read_text("utf-8")
-        self._forget()
+        self._memo: list[pa.RecordBatch] = []
 
     def broadcast(self, spark: SparkSession) -> Broadcast:
         """The encoder as a value that each Python worker keeps, with its memo, from one task to the next.
@@ -59,6 +59,7 @@ class Encoder:
             ids, offsets = encode_batch(texts[part])
             closed.append(np.insert(ids, offsets[1:], self.end_id))
             lengths.append(np.diff(offsets) + 1)
+        release_memory()
         return np.concatenate(closed), offsets_of(np.concatenate(lengths))
 
     @cached_property
@@ -73,8 +74,12 @@ class Encoder:
 
     @cached_property
     def _may_cut(self) -> bool:
-        probe = pa.array([_PROBE])
-        return np.array_equal(self._encode_fragments(probe)[0], self._encode_whole(probe)[0])
+        whole = _ids_of(self._separating_tokenizer, _PROBE)
+        return np.array_equal(self._encode_fragments(pa.array([_PROBE]))[0], whole)
+
+    @cached_property
+    def _narrowest_type(self) -> np.dtype:
+        return np.min_scalar_type(max(self._separating_tokenizer.get_vocab().values()))
 
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -101,27 +106,28 @@ class Encoder:
         cuts = _cuts(data, text_offsets)
         fragments = split_bytes(data, cuts).view(pa.string()).dictionary_encode()
         gathered = self._recall(fragments.dictionary).take(fragments.indices)
-        return gathered.values.to_numpy(), gathered.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
-
-    def _recall(self, fragments: pa.Array) -> pa.LargeListArray:
-        """The ids of distinct fragments from the memo, to which the new ones are added first."""
-        if self._known.nbytes + self._known_ids.nbytes > MEMO_BYTES:
-            self._forget()
+        offsets = gathered.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        return gathered.values.to_numpy().astype(ID_TYPE), offsets
+
+    def _recall(self, fragments: pa.Array) -> pa.ListArray:
+        """The ids of distinct fragments, from the memo where it has them. The others are added to it as a chunk."""
+        if sum(chunk.nbytes for chunk in self._memo) > MEMO_BYTES:
+            # What was met first tends to be frequent.
+            del self._memo[len(self._memo) // 2 :]
         # Searching this way round hashes the batch's fragments rather than the larger memo.
-        matches = pc.index_in(self._known, fragments).fill_null(-1).to_numpy()
-        places = np.full(len(fragments), -1)
-        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-
-        new = fragments.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        calls = (self._encode_together(new[part]) for part in stretches(byte_lengths(new), _CALL_BYTES))
-        new_ids = [pa.LargeListArray.from_arrays(offsets, ids) for ids, offsets in calls]
-        self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
-        return self._known_ids.take(places)
-
-    def _forget(self) -> None:
-        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.large_list(pa.uint32()))
+        known = pa.chunked_array([chunk["fragment"] for chunk in self._memo], pa.string())
+        matches = pc.index_in(known, fragments).fill_null(-1).to_numpy()
+        is_hit = np.split(matches >= 0, offsets_of(list(map(len, self._memo)))[1:])
+        found = [chunk["ids"].filter(hits) for chunk, hits in zip(self._memo, is_hit)]
+
+        is_new = np.ones(len(fragments), bool)
+        is_new[matches[matches >= 0]] = False
+        if new := fragments.filter(is_new):
+            calls = (self._encode_together(new[part]) for part in stretches(byte_lengths(new), _CALL_BYTES))
+            lists = [pa.ListArray.from_arrays(offsets, ids.astype(self._narrowest_type)) for ids, offsets in calls]
+            found.append(pa.concat_arrays(lists))
+            self._memo.append(pa.record_batch({"fragment": new, "ids": found[-1]}))
+        return pa.concat_arrays(found).take(np.argsort(np.append(matches[matches >= 0], np.flatnonzero(is_new))))
 
 
 class _ByValue:
