@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -35,8 +35,10 @@ MIN_GROUP_SUFFIXES = 256
 # What is joined to the texts grows with them, so it is never broadcast. Hashing it saves sorting the texts.
 _HASH_JOIN = "shuffle_hash"
 
+_TEXT_KEY = ["doc_id", "text_hash"]
 _TEXT_BYTES = 2 * MEGABYTE
 _FRAGMENTS_AT_ONCE = 8192
+_SUFFIXES = "doc_id bigint, text_hash bigint, path bigint"
 _FRAGMENTS = "doc_id bigint, text_hash bigint, first bigint, lead bigint, prefix bigint, parts bigint, text string"
 _FINDINGS = "doc_id bigint, text_hash bigint, start bigint, end bigint, digest binary"
 
@@ -50,42 +52,23 @@ def repeated_spans(documents: DataFrame, window: int = 50, group_suffixes: int =
     Repeats within a document, or among rows that share an id, do not count. Null texts have no words, rows
     without an id take no part, and other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).dropna()
-    with temporary_scratch(documents.sparkSession) as scratch:
-        suffixes = scratch.materialize(texts.mapInArrow(partial(_list_suffixes, window), "doc_id bigint, path bigint"))
-        wanted = (
-            lookup(suffixes, {"path": _assign_prefixes(suffixes, group_suffixes, scratch)}, row_id="doc_id")
-            .groupBy("doc_id")
-            .agg(F.collect_set(F.struct("path", "prefix", "parts")).alias("suffixes"))
-        )
-        part = F.pmod(F.xxhash64("doc_id", "first"), "parts")
-        findings = scratch.materialize(
-            texts.join(wanted.hint(_HASH_JOIN), "doc_id")
-            .withColumn("text_hash", F.xxhash64("text"))
-            .mapInArrow(partial(_cut_fragments, window), _FRAGMENTS)
-            .withColumn("prefix", F.xxhash64("prefix", part))
-            .repartition("prefix")
-            .sortWithinPartitions("prefix")
-            .mapInArrow(partial(_search_groups, window), _FINDINGS)
-        )
-        later_than_other_parts = (
-            findings.where("digest IS NOT NULL")
-            .withColumn("earliest", F.min("doc_id").over(Window.partitionBy("digest")))
-            .where("earliest < doc_id")
-            .drop("earliest")
-        )
-        return materialize(_merge_spans(findings.where("digest IS NULL").union(later_than_other_parts)))
+    return materialize(_find_spans(documents.select(*_keyed_text()), window, group_suffixes))
 
 
-def remove_repeats(documents: DataFrame, window: int = 50, group_suffixes: int = 16_384) -> DataFrame:
-    """Cuts the `repeated_spans` out of `text`, and adds the number of their words as `n_removed`.
+def remove_repeats(
+    documents: DataFrame, window: int = 50, group_suffixes: int = 16_384, count_as: str = "n_removed"
+) -> DataFrame:
+    """Cuts the `repeated_spans` out of `text`, and adds the number of their words as the column `count_as`.
 
     Spans are judged on the input, not on what is left. A word goes with the white space after it, and all else stays
-    as it was; a null text stays null. Every row and column is kept, except that `n_removed` is replaced.
+    as it was; a null text stays null. Every row and column is kept, except that one named like the count is replaced.
     """
+    names = {f"column_{number}": name for number, name in enumerate(documents.columns)}
+    rows = documents.select(*_keyed_text(), "*").toDF(*_TEXT_KEY, "text", *names)
+    replaced = [column for column, name in names.items() if name in ("text", count_as)]
     spans = (
-        repeated_spans(documents, window, group_suffixes)
-        .groupBy("doc_id", "text_hash")
+        _find_spans(rows.drop(*replaced), window, group_suffixes)
+        .groupBy(_TEXT_KEY)
         .agg(
             F.array_sort(F.flatten(F.collect_list(F.array("start", "end")))).alias("edges"),
             F.sum(F.col("end") - F.col("start")).alias("n_removed"),
@@ -97,23 +80,63 @@ def remove_repeats(documents: DataFrame, window: int = 50, group_suffixes: int =
         return pa.array([_cut_spans(text.as_py(), cuts.as_py()) for text, cuts in zip(texts, edges)], pa.binary())
 
     # Only the texts that change pass through Python, and a later filter on the result may not send them again.
-    text = F.col("document.text").cast("string")
-    changing = F.when(F.col("edges").isNotNull(), text.cast("binary"))
+    changing = F.when(F.col("edges").isNotNull(), F.col("text").cast("binary"))
     shortened = without_spans.asNondeterministic()(changing, "edges").cast("string")
-    rewritten = F.col("document").withField("text", F.col("text")).withField("n_removed", F.zeroifnull("n_removed"))
+    document = F.struct(*(F.col(column).alias(name) for column, name in names.items()))
+    rewritten = document.withField("text", F.col("text")).withField(count_as, F.zeroifnull("n_removed"))
     return (
-        documents.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_hash"))
-        .join(spans.hint(_HASH_JOIN), ["doc_id", "text_hash"], "left")
-        .withColumn("text", F.coalesce(shortened, text))
+        rows.join(spans.hint(_HASH_JOIN), _TEXT_KEY, "left")
+        .withColumn("text", F.coalesce(shortened, "text"))
         .select(rewritten.alias("document"))
         .select("document.*")
     )
 
 
+def _keyed_text() -> list[Column]:
+    text = F.col("text").cast("string")
+    return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text")]
+
+
+def _find_spans(rows: DataFrame, window: int, group_suffixes: int) -> DataFrame:
+    """The spans of rows of `_keyed_text`, as a plan that shuffles the rows by their key.
+
+    Spark runs equal shuffles of a plan once. This one looks at every column, so that none is pruned from it, and a
+    join of the spans back to the same rows moves no text again.
+    """
+    wanted = _wanted_suffixes(rows.select(*_TEXT_KEY, "text").dropna(), window, group_suffixes)
+    searched = F.when(F.col("suffixes").isNotNull(), F.col("text")).alias("text")
+    carried = [F.isnull(name).alias(name) for name in rows.drop(*_TEXT_KEY, "text").columns]
+    part = F.pmod(F.xxhash64(*_TEXT_KEY, "first"), "parts")
+    findings = (
+        rows.join(wanted.hint(_HASH_JOIN), _TEXT_KEY, "left")
+        .select(*_TEXT_KEY, searched, "suffixes", *carried)
+        .mapInArrow(partial(_cut_fragments, window), _FRAGMENTS)
+        .withColumn("prefix", F.xxhash64("prefix", part))
+        .repartition("prefix")
+        .sortWithinPartitions("prefix")
+        .mapInArrow(partial(_search_groups, window), _FINDINGS)
+    )
+    is_settled = F.col("digest").isNull()
+    across_parts = Window.partitionBy("digest", F.when(is_settled, F.xxhash64(*_TEXT_KEY)))
+    is_repeat = is_settled | (F.min("doc_id").over(across_parts) < F.col("doc_id"))
+    return _merge_spans(findings.withColumn("is_repeat", is_repeat).where("is_repeat"))
+
+
+def _wanted_suffixes(texts: DataFrame, window: int, group_suffixes: int) -> DataFrame:
+    """For each text that shares a stem with another document: those `suffixes`, each with its group."""
+    with temporary_scratch(texts.sparkSession) as scratch:
+        suffixes = scratch.materialize(texts.mapInArrow(partial(_list_suffixes, window), _SUFFIXES))
+        return materialize(
+            lookup(suffixes, {"path": _assign_prefixes(suffixes, group_suffixes, scratch)}, row_id="doc_id")
+            .groupBy(_TEXT_KEY)
+            .agg(F.collect_set(F.struct("path", "prefix", "parts")).alias("suffixes"))
+        )
+
+
 def _list_suffixes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, _TEXT_BYTES):
         anchors = find_anchors(*split_words(batch["text"]), window)
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(anchors.text), "path": anchors.path})
+        yield batch.select(_TEXT_KEY).take(anchors.text).append_column("path", pa.array(anchors.path))
 
 
 def _assign_prefixes(suffixes: DataFrame, group_suffixes: int, scratch: Scratch) -> DataFrame:

@@ -5,6 +5,8 @@ but the last return the columns that they were given. Every result is written as
 executor never costs more than one stage.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +26,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts out passages that an earlier document has, recounts `n_chars`, and drops documents that lose every word."""
-    wrapped = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("document"))
-    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
+    removed = f"removed_{uuid.uuid4().hex}"
     return (
-        repeats.remove_repeats(wrapped, jobs.REPEAT_WORDS)
-        .where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-        .select(F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars).alias("document"))
-        .select("document.*")
+        repeats.remove_repeats(docs, jobs.REPEAT_WORDS, count_as=removed)
+        .where((F.col(removed) == 0) | F.col("text").rlike(r"\S"))
+        .withColumn("n_chars", F.when(F.col(removed) > 0, F.length("text")).otherwise(F.col("n_chars")))
+        .drop(removed)
     )
 
 

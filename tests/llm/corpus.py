@@ -53,6 +53,13 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
 
 
+def scans_of_texts(result: DataFrame) -> int:
+    """Runs a plan, and counts its scans of stored texts. A shuffle that is used twice has one."""
+    result.collect()
+    final_plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return len(re.findall(r"FileScan parquet \[[^\]]*\btext#", final_plan))
+
+
 def sample_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 

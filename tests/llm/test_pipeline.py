@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bankmart.sources.scratch import materialize
-from tests.llm.corpus import documents, ids_in, prose, with_clashing_columns
+from tests.llm.corpus import documents, ids_in, prose, scans_of_texts, with_clashing_columns
 from tests.llm.test_packing import count_gapless_sequences, plain_pieces
 from tests.support import bag, tuples
 
@@ -39,6 +39,11 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     count_gapless_sequences(((piece.sequence_id, piece.offset, piece.length) for piece in pieces), 4096)
 
 
+def test_removing_passages_shuffles_the_texts_once(spark, distributed, tiny_export):
+    stored = spark.read.parquet(f"{tiny_export}/documents.parquet")
+    assert scans_of_texts(corpus_pipeline.remove_repeated_passages(spark, stored, tiny_export)) == 1
+
+
 def test_an_empty_table(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == []

@@ -10,7 +10,7 @@ from bankmart.llm import jobs
 from bankmart.llm.repeats import remove_repeats, repeated_spans
 from bankmart.llm.suffix_trees import Subtrees, find_anchors
 from bankmart.llm.words import split_words
-from tests.llm.corpus import connect, documents, prose, with_clashing_columns, words_in
+from tests.llm.corpus import connect, documents, prose, scans_of_texts, with_clashing_columns, words_in
 from tests.support import assert_matches_sql, bag, tuples
 
 
@@ -77,6 +77,19 @@ def test_odd_rows(spark):
     assert bag(found.select("doc_id", "text", "n_removed")) == bag((row[0], *kept) for row, kept in rows_and_results)
 
 
+def test_many_texts_under_one_id_are_each_cut_by_their_own_spans(spark, distributed):
+    passage = prose(1, 70)
+    rows = [(1, passage), *((2, f"{prose(number, number)} {passage}") for number in range(2, 200))]
+    found = tuples(remove_repeats(documents(spark, rows), group_suffixes=20))
+    assert bag((key, tuple(words_in(text)), removed) for key, text, removed in found) == bag(brute_force(rows, 50))
+
+
+def test_the_texts_are_shuffled_once(spark, distributed, tiny_export):
+    stored = jobs.read_table(spark, tiny_export, "documents")
+    for result in (remove_repeats(stored), jobs.removed_repeats(spark, tiny_export)):
+        assert scans_of_texts(result) == 1
+
+
 def test_an_empty_table(spark):
     assert tuples(remove_repeats(documents(spark, []))) == []
 
