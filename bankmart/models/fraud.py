@@ -5,7 +5,7 @@
 
 from datetime import date
 
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,17 +35,24 @@ def fraud_probabilities(fact: DataFrame, history: DataFrame, first_scored_day: d
     return scored.select("transaction_id", "is_fraud", F.col("chance").alias("fraud_probability"))
 
 
-def suggested_fraud_types(fact: DataFrame, history: DataFrame, first_scored_day: date) -> DataFrame:
-    """Learns the kinds of the confirmed cases before a day, and suggests one for each case from then on."""
+def suggested_fraud_types(
+    fact: DataFrame, history: DataFrame, first_scored_day: date, max_types: int = 100
+) -> DataFrame:
+    """Learns the kinds of the confirmed cases before a day, and suggests one for each case from then on.
+
+    A kind is free text, and the model has weights for each that it learns. So it is fitted on the cases of the
+    `max_types` most frequent kinds, with ties in code point order. Every later case gets one of those.
+    """
     cases = fact.where(F.col("is_fraud") & F.col("booking_date").isNotNull())
     earlier, later = _split_at(first_scored_day, with_behaviour(cases, history), "fraud_type")
-    examples = earlier.where(F.col("fraud_type").isNotNull())
-    if examples.isEmpty():
+    frequencies = earlier.where(F.col("fraud_type").isNotNull()).groupBy("fraud_type").count()
+    kinds = sorted(kind for kind, _ in frequencies.orderBy(F.desc("count"), "fraud_type").take(max_types))
+    if not kinds:
         suggested = later.withColumn("predicted_type", F.lit(None).cast("string"))
     else:
-        kinds = StringIndexer(inputCol="fraud_type", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-        model = fit_classifier(kinds.transform(examples), FEATURES, penalty=0.1)
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=kinds.labels)
+        numbering = StringIndexerModel.from_labels(kinds, "fraud_type", "label", handleInvalid="skip")
+        model = fit_classifier(numbering.transform(earlier), FEATURES, penalty=0.1)
+        naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=kinds)
         suggested = naming.transform(model.transform(later))
     return suggested.select("transaction_id", "fraud_type", "predicted_type")
 

@@ -1,13 +1,16 @@
 """Models must be accurate on held-out rows, blind to what they are not to know, and answer for every row."""
 
+from datetime import date
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from bankmart.bank import Bank
 from bankmart.definitions import definition, with_dependencies
 from bankmart.models import jobs
+from bankmart.models.fraud import suggested_fraud_types
 from tests.support import INPUT_TABLES, assert_matches_sql, connect, posting, tuples, write_export
 
 
@@ -52,6 +55,17 @@ def test_fraud_types_are_mostly_right_and_ignore_later_types(spark, sample_expor
     assert blind.predicted_type.equals(suggested.predicted_type)
 
 
+def test_fraud_types_that_are_mostly_free_text_still_give_every_case_a_frequent_one(spark, sample_export, tmp_path):
+    # Made up for the test: half of the labels get a type of their own.
+    retyped = """SELECT * REPLACE (if(hash(transaction_id) % 2, 'note ' || transaction_id, fraud_type) AS fraud_type)
+                 FROM stg_fraud_labels"""
+    bank = Bank(spark, altered(sample_export, tmp_path, stg_fraud_labels=retyped))
+    suggested = suggested_fraud_types(bank.fact, bank.transactions, date(2025, 1, 1), max_types=3).toPandas()
+    assert len(suggested) == bank.fact.where("is_fraud AND booking_date >= '2025-01-01'").count()
+    assert suggested.predicted_type.nunique(dropna=False) == 3
+    assert not suggested.predicted_type.str.startswith("note").any()
+
+
 def test_anomaly_scores_find_fraud_without_labels(spark, sample_export, tmp_path):
     scored = results(jobs.transaction_anomaly_scores, spark, sample_export)
     assert area_under_roc(scored.is_fraud, scored.anomaly_score) > 0.8
