@@ -1,6 +1,7 @@
 """SQL access to the warehouse, and the dashboard's datasets, which analysts keep as SQL files."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 from functools import partial
 from importlib import resources
 
@@ -34,17 +35,23 @@ def dataset_statements() -> dict[str, str]:
 def refresh_datasets(bank: Bank, store: TableStore) -> dict[str, DataFrame]:
     """Runs every dataset's statement, replaces its stored result and returns the results as read back."""
     register_views(bank)
+    statements, fact = dataset_statements(), bank.read(FACT)
     if not bank.holds(FACT):
         # Otherwise each statement would parse the transactions and join their labels again.
-        materialize(bank.read(FACT)).createOrReplaceTempView(FACT.name)
+        materialize(fact.select(columns_used(FACT, statements.values()))).createOrReplaceTempView(FACT.name)
+    try:
+        results = {name: bank.spark.sql(statement) for name, statement in statements.items()}
+    finally:
+        fact.createOrReplaceTempView(FACT.name)
 
-    def refresh(name: str, statement: str) -> DataFrame:
-        result = bank.spark.sql(statement)
-        return store.replace(Table(name, dict(result.dtypes)), result)
+    saves = (partial(store.replace, Table(name, dict(rows.dtypes)), rows) for name, rows in results.items())
+    return dict(zip(results, run_together(bank.spark, saves)))
 
-    statements = dataset_statements()
-    saved = run_together(bank.spark, (partial(refresh, name, text) for name, text in statements.items()))
-    return dict(zip(statements, saved))
+
+def columns_used(table: Table, statements: Iterable[str]) -> list[str]:
+    """A table's key and the columns that the statements name; all columns if they hold a star outside `count(*)`."""
+    words = set(re.findall(r"count\(\*\)|\w+|\*", " ".join(statements).lower()))
+    return [name for name in table.columns if name == table.key or words & {name, "*"}]
 
 
 def dataset_totals(datasets: Mapping[str, DataFrame]) -> DataFrame:

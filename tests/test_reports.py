@@ -5,8 +5,9 @@ from decimal import Decimal
 
 from bankmart.bank import Bank
 from bankmart.definitions import definition
-from bankmart.plans.dashboard import refresh_datasets
+from bankmart.plans.dashboard import columns_used, dataset_statements, refresh_datasets
 from bankmart.reports import jobs
+from bankmart.schemas import FACT
 from bankmart.sources.store import TableStore
 from tests.support import assert_matches_sql, connect, posting, tuples, write_export
 
@@ -82,6 +83,13 @@ def test_saved_datasets_equal_the_reports_and_replace_earlier_ones(spark, sample
         assert sorted(datasets) == sorted(folder.name for folder in tmp_path.iterdir()) and len(datasets) == 8
         for name, rows in datasets.items():
             assert_matches_sql(rows, connect(export), definition(name))
+    assert spark.table(FACT.name).columns == list(FACT.columns)
+
+
+def test_datasets_get_the_columns_that_they_name_or_all_for_a_star():
+    assert columns_used(FACT, ["SELECT count(*), sum(AMOUNT) FROM fact_transaction"]) == ["transaction_id", "amount"]
+    assert columns_used(FACT, ["SELECT 1", "SELECT f.* FROM fact_transaction f"]) == list(FACT.columns)
+    assert "transaction_at" not in columns_used(FACT, dataset_statements().values())
 
 
 def on_day(key: int, day: str, **values) -> dict:

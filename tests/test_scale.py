@@ -10,6 +10,7 @@ import pytest
 
 from bankmart.bank import Bank
 from bankmart.catalog import all_jobs
+from bankmart.plans.dashboard import dataset_statements, register_views
 from bankmart.reports import core, jobs
 from bankmart.schemas import FACT, STG_CUSTOMERS, STG_LABELS, STG_TRANSACTIONS
 from bankmart.warehouse.jobs import load_fact_transaction
@@ -129,5 +130,10 @@ def test_the_status_filter_reaches_the_scan_of_a_stored_fact(spark, awkward_expo
     assert "EqualTo(status,FAILED)" in physical_plan(core.repeated_failures(bank.transactions))
 
 
+def test_the_watchlist_dataset_cuts_a_customers_rows_short_before_the_shuffle(spark, sample_export):
+    register_views(Bank(spark, sample_export))
+    assert "row_number(), 20, Partial" in physical_plan(spark.sql(dataset_statements()["fraud_watchlist"]))
+
+
 def test_a_league_table_is_cut_short_before_the_shuffle(spark, sample_export):
     assert "row_number(), 20, Partial" in physical_plan(jobs.most_active_customers(spark, sample_export))
