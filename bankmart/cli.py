@@ -13,6 +13,7 @@ from bankmart.bank import Bank
 from bankmart.plans.dashboard import register_views
 from bankmart.plans.warehouse_run import load_summary, run_warehouse
 from bankmart.session import build_session
+from bankmart.sources.scratch import scratch_scope
 from bankmart.sources.store import TableStore
 from bankmart.warehouse.progress import compact_warehouse
 from bankmart.warehouse.publish import publish
@@ -73,16 +74,17 @@ def _parser() -> argparse.ArgumentParser:
 
 def _load(arguments: argparse.Namespace) -> int:
     spark = build_session()
-    report = run_warehouse(
-        spark,
-        arguments.feed_dir,
-        arguments.warehouse_dir,
-        arguments.as_of,
-        strict=arguments.strict,
-        reapply=arguments.reapply,
-        incremental=arguments.incremental,
-        iso_times=arguments.iso_times,
-    )
+    with scratch_scope(spark):
+        report = run_warehouse(
+            spark,
+            arguments.feed_dir,
+            arguments.warehouse_dir,
+            arguments.as_of,
+            strict=arguments.strict,
+            reapply=arguments.reapply,
+            incremental=arguments.incremental,
+            iso_times=arguments.iso_times,
+        )
     load_summary(TableStore(spark, arguments.warehouse_dir)).orderBy("table_name").show(truncate=False)
     return 0 if report.all_loaded else 1
 
@@ -112,7 +114,9 @@ def _run(arguments: argparse.Namespace) -> None:
     options = {name: value for name in ("as_of", "output_dir") if (value := getattr(arguments, name))}
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{arguments.job} takes no {' or '.join(sorted(unknown))}")
-    _deliver(job(build_session(), arguments.data_dir, **options), arguments.save)
+    spark = build_session()
+    with scratch_scope(spark):
+        _deliver(job(spark, arguments.data_dir, **options), arguments.save)
 
 
 def _sql(arguments: argparse.Namespace) -> None:

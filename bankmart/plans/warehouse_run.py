@@ -14,7 +14,6 @@ from datetime import date
 from enum import Enum
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from bankmart import schemas
 from bankmart.functions.banking import total
 from bankmart.operators.frames import union_all
 from bankmart.schemas import Table
-from bankmart.session import run_together
+from bankmart.session import for_thread, run_together
 from bankmart.sources.files import FileSystem
 from bankmart.sources.scratch import materialize, temporary_scratch
 from bankmart.sources.store import TableStore
@@ -118,7 +117,7 @@ def run_warehouse(
     builds = {}
     with ThreadPoolExecutor(max_workers=len(schemas.STAR_TABLES)) as pool:
         for table, parents in schemas.PARENTS.items():
-            builds[table] = pool.submit(inheritable_thread_target(spark)(build), table, list(map(builds.get, parents)))
+            builds[table] = pool.submit(for_thread(spark, build), table, list(map(builds.get, parents)))
     for finished in builds.values():
         finished.result()
     if report.all_loaded:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +36,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def for_thread(spark: SparkSession, action: Callable[..., Result]) -> Callable[..., Result]:
+    """Lets another thread run an action with this thread's job properties and scratch scope."""
+    return partial(copy_context().run, inheritable_thread_target(spark)(action))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submits independent Spark actions side by side, so that small ones do not wait for large ones.
 
@@ -41,5 +48,5 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     """
     actions = list(actions)
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(for_thread(spark, action)) for action in actions]
     return [future.result() for future in running]

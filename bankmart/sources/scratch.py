@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +19,22 @@ from bankmart.sources.files import FileSystem, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nobody has used yet, under this application's part of the cluster's shared folder."""
-    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Computes the rows once into a scratch table that lasts as long as the application, and reads it back.
+    """Computes the rows once into a scratch table, and reads it back. It lasts until its `scratch_scope` ends, if any.
 
     This cuts lineage in a way that survives lost executors. It also shows Spark the true size of the
     rows: a join with them is broadcast only if they are small, and otherwise has a plain shuffle on
     this side, which adaptive execution needs in order to split a hot key.
     """
-    return Scratch(rows.sparkSession, _application_folder(rows.sparkSession)).materialize(rows)
+    return Scratch(rows.sparkSession, _current_folder(rows.sparkSession)).materialize(rows)
 
 
 @dataclass(frozen=True)
@@ -55,13 +58,24 @@ class Scratch:
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[Scratch]:
     """Room for tables that are needed only within a `with` block, and are removed at its end."""
-    parent = _application_folder(spark)
+    parent = _current_folder(spark)
     with FileSystem(spark, parent).temporary_folder(parent) as folder:
         yield Scratch(spark, folder)
 
 
-def _application_folder(spark: SparkSession) -> str:
-    return f"{_shared_folder(spark)}/bankmart-{spark.sparkContext.applicationId}"
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Removes, at the end of a `with` block, all scratch that the jobs in it made. Save their results inside it."""
+    with temporary_scratch(spark) as scratch:
+        outer = _SCOPE_FOLDER.set(scratch.folder)
+        try:
+            yield
+        finally:
+            _SCOPE_FOLDER.reset(outer)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _SCOPE_FOLDER.get() or f"{_shared_folder(spark)}/bankmart-{spark.sparkContext.applicationId}"
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankmart import schemas
 from bankmart.schemas import Table
+from bankmart.sources.scratch import SHARED_FOLDER_SETTING
 
 INPUT_TABLES = (*schemas.STAGING_TABLES, *schemas.LINE_ARCHIVES.values(), schemas.FILE_ARCHIVE)
 
@@ -110,6 +111,18 @@ def _agree(value: object, other: object) -> bool:
     return value == other
 
 
+@contextmanager
+def leaving_no_scratch(spark: SparkSession) -> Iterator[None]:
+    """The shared folder must hold the same files after the block as before it."""
+
+    def files() -> set[Path]:
+        return set(filter(Path.is_file, Path(spark.conf.get(SHARED_FOLDER_SETTING)).rglob("*")))
+
+    before = files()
+    yield
+    assert files() == before
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Changes session settings for the length of a block."""

@@ -11,7 +11,7 @@ from bankmart.cli import main
 from bankmart.definitions import definition
 from bankmart.schemas import FEEDS, STAGING_TABLES
 from bankmart.sources.csv_feeds import write_feed
-from tests.support import assert_matches_sql, connect, frame, posting, write_export
+from tests.support import assert_matches_sql, connect, frame, leaving_no_scratch, posting, write_export
 
 
 def test_sound_feeds_load_strictly_and_reports_on_the_warehouse_are_right(spark, tmp_path, capsys):
@@ -28,7 +28,8 @@ def test_sound_feeds_load_strictly_and_reports_on_the_warehouse_are_right(spark,
     }
     for feed, rows in rows_by_feed.items():
         write_feed(frame(spark, FEEDS[feed], rows), str(feeds / f"{feed}.csv"))
-    assert main(["load", str(feeds), warehouse, "--strict", "--incremental", "--as-of", "2026-02-28"]) == 0
+    with leaving_no_scratch(spark):
+        assert main(["load", str(feeds), warehouse, "--strict", "--incremental", "--as-of", "2026-02-28"]) == 0
 
     capsys.readouterr()
     statement = "SELECT concat('rows=', count(*)) FROM fact_transaction JOIN dim_accounts USING (account_id)"
@@ -54,6 +55,12 @@ def test_sound_feeds_load_strictly_and_reports_on_the_warehouse_are_right(spark,
         assert_matches_sql(spark.read.parquet(str(tmp_path / job)), connect(export), definition(job))
 
 
+def test_a_job_leaves_nothing_in_the_shared_folder(spark, awkward_export, tmp_path):
+    with leaving_no_scratch(spark):
+        main(["run", "customer_rfm", awkward_export, "--save", str(tmp_path / "scores")])
+    assert pq.read_table(tmp_path / "scores").num_rows
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line.startswith(" "))

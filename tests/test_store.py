@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankmart.schemas import Table
-from bankmart.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path, temporary_scratch
+from bankmart.session import run_together
+from bankmart.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path, scratch_scope, temporary_scratch
 from bankmart.sources.store import TableStore
 from tests.support import tuples
 
@@ -142,6 +143,16 @@ def test_a_scratch_block_removes_its_own_tables_and_no_others(spark):
     assert lasting.count() == 3
 
 
+def test_a_scope_removes_what_was_made_within_it_even_after_a_failure(spark):
+    before = materialize(spark.range(3))
+    with pytest.raises(RuntimeError, match="stopped"), scratch_scope(spark):
+        within = [materialize(before), *run_together(spark, [lambda: materialize(before)])]
+        assert [rows.count() for rows in within] == [3, 3]
+        raise RuntimeError("stopped")
+    assert not any(Path(urlparse(file).path).exists() for rows in within for file in rows.inputFiles())
+    assert materialize(before).count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
