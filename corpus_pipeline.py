@@ -5,13 +5,18 @@ but the last return the columns that they were given. Every result is written as
 executor never costs more than one stage.
 """
 
+import argparse
 import uuid
+from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.llm import curriculum, jobs, language, packing, repeats, simhash
-from bankmart.sources.scratch import materialize
+from bankmart.session import build_session
+from bankmart.sources.files import literal_path
+from bankmart.sources.scratch import scratch_path, scratch_scope, temporary_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +65,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the `documents` table of a folder, and returns the packed pieces."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Applies all stages to the `documents` table of a folder, and returns the packed pieces.
+
+    The pieces are stored in `output_dir`, a new folder, or else in scratch space. A stage's working tables and the
+    result before it are removed once its own result is written.
+    """
+    output_dir = output_dir or scratch_path(spark, "pieces")
+    *earlier_stages, last_stage = (stage for _, stage in STAGES)
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as latest_result:
+        for stage in earlier_stages:
+            with latest_result.pop_all():
+                folder = latest_result.enter_context(temporary_scratch(spark))
+                with scratch_scope(spark):
+                    docs = folder.materialize(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            last_stage(spark, docs, sf_dir).write.parquet(output_dir)
+    return spark.read.parquet(literal_path(output_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turns raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    arguments = parser.parse_args(argv)
+    pieces = run(build_session(), arguments.data_dir, arguments.output_dir)
+    sequences, tokens = pieces.agg(F.count_if(F.col("offset") == 0), F.zeroifnull(F.sum("length"))).first()
+    print(f"{tokens} tokens in {sequences} sequences")
+
+
+if __name__ == "__main__":
+    main()

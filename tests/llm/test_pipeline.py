@@ -4,7 +4,7 @@ import corpus_pipeline
 from bankmart.sources.scratch import materialize
 from tests.llm.corpus import documents, ids_in, prose, scans_of_texts, with_clashing_columns
 from tests.llm.test_packing import count_gapless_sequences, plain_pieces
-from tests.support import bag, tuples
+from tests.support import bag, leaving_no_scratch, tuples
 
 
 def corpus(spark, rows):
@@ -44,6 +44,19 @@ def test_removing_passages_shuffles_the_texts_once(spark, distributed, tiny_expo
     assert scans_of_texts(corpus_pipeline.remove_repeated_passages(spark, stored, tiny_export)) == 1
 
 
+def test_a_run_leaves_its_pieces_and_no_scratch(spark, tmp_path, capsys):
+    texts = {key: prose(key, 300) for key in range(20)}
+    rows = [(key, text, "aa", "web") for key, text in texts.items()]
+    corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    with leaving_no_scratch(spark):
+        corpus_pipeline.main([str(tmp_path), str(tmp_path / "pieces")])
+
+    expected = [(key, tuple(ids)) for key, text in texts.items() for ids in plain_pieces(text, 4096)]
+    pieces = spark.read.parquet(str(tmp_path / "pieces")).collect()
+    assert bag((piece.doc_id, tuple(ids_in(piece.ids))) for piece in pieces) == bag(expected)
+    assert capsys.readouterr().out.startswith(f"{sum(len(ids) for _, ids in expected)} tokens in ")
+
+
 def test_an_empty_table(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == []
