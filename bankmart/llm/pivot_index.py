@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.functions.draws import Draws
 from bankmart.llm.vectors import (
     QUERIES_PER_BLOCK,
     Best,
@@ -89,7 +90,9 @@ def build_index(
     candidates = usable_vectors(candidates)
     row_count, dimensions, longest = candidates.agg(F.count("*"), F.max(F.size("embedding")), F.max(_norm())).first()
     sphere = Sphere(dimensions or 0, longest or 1.0)
-    sample = candidates.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
+    # Without thinning, every partition would send a whole sample to the one task that takes the limit.
+    is_drawn = Draws(F.col("vec_id"), 0).chance("pivot", min(1.0, 2 * sample_rows / max(1, row_count)))
+    sample = candidates.where(is_drawn).orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
     pivots = _centres(sphere.lift(sample["embedding"]), pivot_count)
 
     @F.arrow_udf("pivot bigint, distance double")
