@@ -5,9 +5,14 @@ log-probabilities is low for garbled or foreign text, and strikingly high for bo
 
 The model learns from every word of the corpus. Spark counts the vocabulary. Then the tasks train copies of the
 network on their own documents, and the copies are averaged several times (McDonald, Hall and Mann, 2010).
+
+The network has a bounded size, so rare words share its inputs and outputs by hash. Their counts stay in a Spark
+table, which grows with the corpus and is joined to the documents' words for scoring.
 """
 
 import string
+import uuid
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -19,43 +24,48 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.llm.arrays import MEGABYTE, bounded_batches, byte_lengths, split_bytes, stretches
-from bankmart.llm.window_network import LEAVES, WINDOW, WindowNetwork
+from bankmart.llm.arrays import MEGABYTE, bounded_batches, offsets_of, split_bytes
+from bankmart.llm.window_network import LEAVES, LEAVES_PER_CLASS, WINDOW, WindowNetwork
 from bankmart.llm.words import split_words
-from bankmart.sources.scratch import temporary_scratch
+from bankmart.operators.lookup import lookup
+from bankmart.sources.scratch import materialize, temporary_scratch
 
 # This many of the most frequent words have a leaf of the network's output to themselves.
 OWN_LEAVES = 3 * LEAVES // 4
+# Rare words are hashed to this many ids, which lead to the last leaves. Without any, one id serves unseen words.
+RARE_IDS, RARE_LEAVES = 4096, LEAVES_PER_CLASS
 WORDS_PER_STEP = 2048
 
 _TEXT_BYTES = 8 * MEGABYTE
 _BLOCK_PARAMETERS = 2048
+_SCORES = "digest binary, words bigint, total double, rare_words array<struct<word: string, times: bigint>>"
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary in order of frequency, and a network. The bound on the vocabulary bounds its size.
+    """The `counts` of all words, a vocabulary of the frequent ones in order of frequency, and a network.
 
-    Two further ids follow the vocabulary: one for all other words, and one for the margins of a document. Words
-    that share one of the `leaves` divide its probability by their counts, as `log_shares`.
+    After the vocabulary come the ids to which the other, rare words are hashed, then one for the margins of a
+    document. Words that share one of the `leaves` divide its probability by their counts, as `log_shares`. The
+    share of a hashed id is that of a single use, to be multiplied by the word's own count.
     """
 
+    counts: DataFrame
     vocabulary: pa.Array
     leaves: np.ndarray
     log_shares: np.ndarray
     parameters: np.ndarray
 
+    def __getstate__(self) -> dict:
+        """Tasks get the model without its Spark table."""
+        return {**vars(self), "counts": None}
+
     def network(self) -> WindowNetwork:
-        return WindowNetwork(self.parameters.copy(), len(self.vocabulary) + 2)
+        return WindowNetwork(self.parameters.copy(), len(self.leaves) + 1)
 
     def word_stream(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all words with margins around each text; and each word's place in them and number of text."""
-        words, offsets = _normalized_words(texts)
-        margin, owners = WINDOW.max(), np.repeat(np.arange(len(texts)), np.diff(offsets))
-        places = np.arange(len(words)) + margin * (owners + 1)
-        stream = np.full(len(words) + margin * (len(texts) + 1), len(self.vocabulary) + 1, np.int32)
-        stream[places] = pc.index_in(words, self.vocabulary).fill_null(len(self.vocabulary)).to_numpy()
-        return stream, places, owners
+        return self._stream(*_normalized_words(texts))
 
     def steps(self, stream: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The places in batches for the network, each with its contexts and the leaves of its masked words."""
@@ -66,14 +76,30 @@ class MaskedModel:
             yield batch[order], stream[batch[order, None] + WINDOW], leaves[order]
 
     def score(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's number of words, and the sum of their log-probabilities."""
+        """Each text's number of words, the sum of their log-probabilities, and how often it has each rare word.
+
+        The sum takes every rare word's count in the corpus as 1. `score_documents` puts in the true counts.
+        """
         network = self.network()
-        stream, places, owners = self.word_stream(texts)
+        words, offsets = _normalized_words(texts)
+        stream, places, owners = self._stream(words, offsets)
         scores = np.zeros(len(stream))
         for batch, contexts, leaves in self.steps(stream, places):
             scores[batch] = network.log_probabilities(contexts, leaves) + self.log_shares[stream[batch]]
         sums = np.bincount(owners, scores[places], len(texts)).astype(np.float64)
-        return pa.StructArray.from_arrays([np.bincount(owners, minlength=len(texts)), sums], ["words", "total"])
+        is_rare = stream[places] >= len(self.vocabulary)
+        rare_words = _count_per_text(words.filter(is_rare), owners[is_rare], len(texts))
+        return pa.StructArray.from_arrays([np.diff(offsets), sums, rare_words], ["words", "total", "rare_words"])
+
+    def _stream(self, words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids = pc.index_in(words, self.vocabulary).fill_null(len(self.vocabulary)).to_numpy().copy()
+        is_rare = ids == len(self.vocabulary)
+        ids[is_rare] += _crc32(words.filter(is_rare)) % (len(self.leaves) - len(self.vocabulary))
+        margin, owners = WINDOW.max(), np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        places = np.arange(len(words)) + margin * (owners + 1)
+        stream = np.full(len(words) + margin * len(offsets), len(self.leaves), np.int32)
+        stream[places] = ids
+        return stream, places, owners
 
 
 def fit_masked_model(
@@ -83,6 +109,9 @@ def fit_masked_model(
 
     Words are lower-cased and lose the punctuation around them. Null texts hold no words, and repeated ones count
     again. An empty corpus gives a model to which all words are alike. The weights depend a little on partitioning.
+
+    The `vocabulary_size` most frequent words have an input of the network to themselves. Every word keeps its
+    count, in a scratch table that the model needs for scoring.
     """
     texts = corpus.select(F.col("text").cast("string"))
     model = _count_vocabulary(texts, vocabulary_size, seed)
@@ -106,19 +135,54 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     Every word of the whole `text` is scored. A null or empty text has no words, a sum of 0 and a null perplexity.
     Every row is kept, equal texts score alike, and columns of the three names are replaced.
     """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    digest = F.unhex(F.sha2(text, 256))
+    by_digest = _score_texts(documents.select(digest.alias("digest"), text.alias("text")), model)
+
+    # The given columns pass through the join under numbers, so that no name can clash.
+    given, scores = [f"column_{number}" for number in range(len(documents.columns))], f"scores_{uuid.uuid4().hex}"
+    row_id = F.col("doc_id") if "doc_id" in documents.columns else digest
+    keyed = documents.select("*", digest, row_id).toDF(*given, "digest", "row_id")
+    scored = lookup(keyed, {"digest": by_digest}, "left", row_id="row_id").select(*given, "scores")
+    words, total = F.col(scores)["words"], F.col(scores)["total"]
+    added = {"n_words": words, "pseudo_log_likelihood": total, "pseudo_perplexity": F.exp(-F.try_divide(total, words))}
+    return scored.toDF(*documents.columns, scores).withColumns(added).drop(scores)
+
+
+def _score_texts(texts: DataFrame, model: MaskedModel) -> DataFrame:
+    """One stored row per `digest`, with the `scores` of its text: the network's, and its rare words' own counts."""
+    with temporary_scratch(texts.sparkSession) as scratch:
+        scored = texts.mapInArrow(partial(_score_batches, model), _SCORES)
+        # A number is shorter than a digest, and is shuffled with every rare word.
+        scored = scratch.materialize(scored.withColumn("number", F.monotonically_increasing_id()))
+        log_counts = (
+            lookup(scored.select("number", F.inline("rare_words")), {"word": model.counts}, row_id="number")
+            .groupBy("number")
+            .agg(F.sum(F.col("times") * F.log("uses")).alias("log_counts"))
+        )
+        scores = F.struct("words", (F.col("total") + F.zeroifnull("log_counts")).alias("total"))
+        whole = scored.join(log_counts, "number", "left")
+        return materialize(whole.groupBy("digest").agg(F.min(scores).alias("scores")))
 
-    @F.arrow_udf("words bigint, total double")
-    def masked_scores(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([model.score(texts[part]) for part in stretches(byte_lengths(texts), _TEXT_BYTES)])
-
-    scores = masked_scores(F.col("text").cast("string"))
-    return documents.withColumns(
-        {
-            "n_words": scores["words"],
-            "pseudo_log_likelihood": scores["total"],
-            "pseudo_perplexity": F.exp(-F.try_divide(scores["total"], scores["words"])),
-        }
-    )
+
+def _score_batches(model: MaskedModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_batches(batches, _TEXT_BYTES):
+        yield pa.RecordBatch.from_struct_array(model.score(batch["text"])).add_column(0, "digest", batch["digest"])
+
+
+def _crc32(words: pa.Array) -> np.ndarray:
+    """Of each word, as Spark's function of this name gives it."""
+    coded = words.cast(pa.large_binary()).dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(zlib.crc32, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+
+
+def _count_per_text(words: pa.Array, owners: np.ndarray, texts: int) -> pa.ListArray:
+    """For each text, its distinct words and how many times it has them."""
+    coded = words.dictionary_encode()
+    pairs, times = np.unique(owners << 32 | coded.indices.to_numpy(), return_counts=True)
+    entries = pa.StructArray.from_arrays([coded.dictionary.take(pairs & 0xFFFFFFFF), times], ["word", "times"])
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(pairs >> 32, minlength=texts)), entries)
 
 
 def _normalized_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -134,22 +198,28 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_vocabulary(texts: DataFrame, vocabulary_size: int, seed: int) -> MaskedModel:
     """The untrained model of a corpus, which knows how frequent its words are."""
     partial_counts = texts.mapInArrow(_count_words, "word string, uses bigint")
-    with temporary_scratch(texts.sparkSession) as scratch:
-        counts = scratch.materialize(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
-        all_words, all_uses = counts.agg(F.count("*"), F.zeroifnull(F.sum("uses"))).first()
-        frequent = counts.orderBy(F.desc("uses"), "word").limit(vocabulary_size).toArrow()
-
-    # The other words, and one that was never seen, share the last leaf equally.
-    uses = frequent["uses"].to_numpy()
-    uses = np.append(uses, all_uses - uses.sum() + 1)
-    ranks = np.arange(frequent.num_rows)
-    shared_leaves = OWN_LEAVES + ranks % (LEAVES - 1 - OWN_LEAVES)
-    leaves = np.append(np.where(ranks < OWN_LEAVES, ranks, shared_leaves), LEAVES - 1).astype(np.int16)
-    leaf_counts = np.bincount(leaves, uses, LEAVES)
-    log_shares = np.log(uses / leaf_counts[leaves])
-    log_shares[-1] = -np.log(all_words - frequent.num_rows + 1)
-    network = WindowNetwork.untrained(frequent.num_rows + 2, leaf_counts, seed)
-    return MaskedModel(frequent["word"].combine_chunks(), leaves, log_shares, network.parameters)
+    counts = materialize(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
+    leaders = counts.orderBy(F.desc("uses"), "word").limit(vocabulary_size)
+    frequent = leaders.toArrow()
+    rare_ids = RARE_IDS if counts.count() > frequent.num_rows else 1
+    rare = (
+        counts.join(F.broadcast(leaders), "word", "left_anti")
+        .groupBy((F.crc32("word") % rare_ids).alias("id"))
+        .agg(F.sum("uses").alias("uses"))
+        .toArrow()
+    )
+
+    uses, ranks = frequent["uses"].to_numpy(), np.arange(frequent.num_rows)
+    shared_leaves = OWN_LEAVES + ranks % (LEAVES - RARE_LEAVES - OWN_LEAVES)
+    rare_leaves = LEAVES - RARE_LEAVES + np.arange(rare_ids) % RARE_LEAVES
+    leaves = np.append(np.where(ranks < OWN_LEAVES, ranks, shared_leaves), rare_leaves).astype(np.int16)
+    rare_uses = np.bincount(rare["id"].to_numpy(), rare["uses"].to_numpy(), rare_ids)
+    leaf_counts = np.bincount(leaves, np.append(uses, rare_uses), LEAVES)
+    # Each leaf of rare words keeps one use for a word that was never seen.
+    leaf_counts[np.unique(rare_leaves)] += 1
+    log_shares = np.log(np.append(uses, np.ones(rare_ids)) / leaf_counts[leaves])
+    network = WindowNetwork.untrained(len(leaves) + 1, leaf_counts, seed)
+    return MaskedModel(counts, frequent["word"].combine_chunks(), leaves, log_shares, network.parameters)
 
 
 def _train_copy(model: MaskedModel, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from bankmart.llm import jobs
 from bankmart.llm.pseudo_likelihood import MaskedModel, fit_masked_model, score_documents
 from bankmart.llm.window_network import LEAVES, WINDOW, WindowNetwork
 from tests.llm.corpus import documents, sample_rows, with_clashing_columns, words_in
-from tests.support import tuples
+from tests.support import settings, tuples
 
 
 def counting(seed: int, words: int = 400) -> list[str]:
@@ -22,6 +22,11 @@ def total(model: MaskedModel, words: list[str]) -> float:
     return model.score(pa.array([" ".join(words)]))[0]["total"].as_py()
 
 
+def likelihoods(spark, model: MaskedModel, texts: list[str]) -> list[float]:
+    scored = score_documents(documents(spark, list(enumerate(texts))), model)
+    return [score for _, score in sorted(tuples(scored.select("doc_id", "pseudo_log_likelihood")))]
+
+
 @pytest.fixture(scope="module")
 def model(spark) -> MaskedModel:
     corpus = documents(spark, [(seed, " ".join(counting(seed))) for seed in range(600)] + [(None, None), (1, "")])
@@ -53,7 +58,8 @@ def test_a_score_is_the_sum_over_words_masked_one_at_a_time(model):
         assert np.exp(logs).sum() == pytest.approx(1, abs=1e-3)
         expected += logs[ids[place]]
     scores = model.score(pa.array(["w1 w2", "W3 w4, unknown\nw7.", "w9"]))
-    assert scores[1].as_py() == {"words": 4, "total": pytest.approx(expected, rel=1e-4)}
+    rare_words = [{"word": "unknown", "times": 1}]
+    assert scores[1].as_py() == {"words": 4, "total": pytest.approx(expected, rel=1e-4), "rare_words": rare_words}
 
 
 def test_learning_follows_the_gradient():
@@ -79,10 +85,43 @@ def test_odd_rows_are_kept_and_long_texts_are_scored_whole(spark, model):
     assert found[5][0] == 100_001 and found[5][1] < found[4][1] - 5
 
 
-def test_words_beyond_the_vocabulary_share_what_they_leave(spark):
-    small = fit_masked_model(documents(spark, [(1, "a a a b b c d e")]), vocabulary_size=2, averagings=1)
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_words_beyond_the_vocabulary_share_their_leaves_by_their_own_counts(spark, broadcast_limit):
+    uses = {"a": 30, "b": 20} | {f"é{number}": 1 + number % 11 for number in range(100)}
+    corpus = " ".join(word for word, count in uses.items() for _ in range(count))
+    small = fit_masked_model(documents(spark, [(1, corpus)]), vocabulary_size=2, averagings=1)
     assert small.vocabulary.to_pylist() == ["a", "b"]
-    assert small.log_shares.tolist() == [0, 0, -math.log(4)]
+    stream, places, _ = small.word_stream(pa.array([corpus]))
+    leaf_uses = np.bincount(small.leaves[stream[places]], minlength=LEAVES)
+
+    def expected(text: str) -> float:
+        stream, places, _ = small.word_stream(pa.array([text]))
+        leaves = small.leaves[stream[places]]
+        totals = leaf_uses[leaves] + (stream[places] >= 2)
+        shares = np.array([uses.get(word, 1) for word in text.split()]) / totals
+        return (small.network().log_probabilities(stream[places[:, None] + WINDOW], leaves) + np.log(shares)).sum()
+
+    texts = [corpus, "a b", "é0", *["a é10 é10 unseen b é5"] * 20, *(f"é10 {word}" for word in uses)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert likelihoods(spark, small, ["", *texts]) == pytest.approx([0, *map(expected, texts)], rel=1e-5)
+
+
+def test_words_beyond_the_vocabulary_differ_as_context(spark):
+    corpus = documents(spark, list(enumerate(["red a", "blue b", "a", "b"] * 5000))).coalesce(1)
+    small = fit_masked_model(corpus, vocabulary_size=2, averagings=1)
+    stream, places, _ = small.word_stream(pa.array(["red a", "blue a"]))
+    masked = places[1::2]
+    contexts, leaves = stream[masked[:, None] + WINDOW], small.leaves[stream[masked]]
+    after_red, after_blue = small.network().log_probabilities(contexts, leaves)
+    assert after_red > after_blue + 1
+
+
+def test_many_copies_of_a_text_keep_their_columns_without_a_broadcast(spark, model):
+    given = with_clashing_columns(documents(spark, [(number, "w1 w2 zzz") for number in range(50)]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = sorted(tuples(score_documents(given, model)))
+    assert [row[:-3] for row in found] == sorted(tuples(given))
+    assert len({row[-3:] for row in found}) == 1 and found[0][-3] == 3
 
 
 def test_an_empty_corpus_gives_a_model(spark):
