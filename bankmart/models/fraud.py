@@ -5,14 +5,15 @@
 
 from datetime import date
 
-from pyspark.ml.feature import IndexToString, StringIndexerModel
+from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.functions.banking import succeeded
 from bankmart.models.behaviour import with_behaviour
 from bankmart.models.fitting import fit_classifier, predict_chance
-from bankmart.sources.scratch import materialize
+from bankmart.sources.scratch import materialize, temporary_scratch
 
 FEATURES = (
     "route",
@@ -40,21 +41,55 @@ def suggested_fraud_types(
 ) -> DataFrame:
     """Learns the kinds of the confirmed cases before a day, and suggests one for each case from then on.
 
-    A kind is free text, and the model has weights for each that it learns. So it is fitted on the cases of the
-    `max_types` most frequent kinds, with ties in code point order. Every later case gets one of those.
+    Every typed case is learned from, and every kind competes. A kind is free text and a classifier has weights for
+    each, so one classifier tells apart the `max_types` most frequent kinds and one class for all the rest. The next
+    divides that class in the same way, and so on. A case gets the kind with the highest overall chance, discounted
+    by how seldom the kind was seen.
     """
+    if max_types < 1:
+        raise ValueError("max_types must be at least 1")
     cases = fact.where(F.col("is_fraud") & F.col("booking_date").isNotNull())
     earlier, later = _split_at(first_scored_day, with_behaviour(cases, history), "fraud_type")
-    frequencies = earlier.where(F.col("fraud_type").isNotNull()).groupBy("fraud_type").count()
-    kinds = sorted(kind for kind, _ in frequencies.orderBy(F.desc("count"), "fraud_type").take(max_types))
-    if not kinds:
-        suggested = later.withColumn("predicted_type", F.lit(None).cast("string"))
-    else:
-        numbering = StringIndexerModel.from_labels(kinds, "fraud_type", "label", handleInvalid="skip")
-        model = fit_classifier(numbering.transform(earlier), FEATURES, penalty=0.1)
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=kinds)
-        suggested = naming.transform(model.transform(later))
-    return suggested.select("transaction_id", "fraud_type", "predicted_type")
+    examples = earlier.where(F.col("fraud_type").isNotNull())
+    suggested = later.selectExpr("*", "string(NULL) AS predicted_type", "0D AS chance", "1D AS chance_of_rest")
+    discount = _discount(examples)
+    with temporary_scratch(fact.sparkSession) as scratch:
+        while leaders := examples.groupBy("fraud_type").count().sort(F.desc("count"), "fraud_type").take(max_types + 1):
+            weights = [(kind, 1 - discount / count) for kind, count in leaders]
+            kinds, has_rest = dict(sorted(weights[:max_types])), len(weights) > max_types
+            suggested = _weigh_kinds(examples, suggested, kinds, has_rest)
+            if not has_rest:
+                break
+            suggested = scratch.materialize(suggested)
+            # No kind that is left has a higher weight than the next, so none can exceed this chance.
+            if suggested.where(F.col("chance_of_rest") * weights[-1][1] > F.col("chance")).isEmpty():
+                break
+            examples = scratch.materialize(examples.where(~F.col("fraud_type").isin(*kinds)))
+        return materialize(suggested.select("transaction_id", "fraud_type", "predicted_type"))
+
+
+def _discount(examples: DataFrame) -> float:
+    """The part of one case that each kind cedes to unseen kinds (Ney, Essen and Kneser, 1994). It stays below 1."""
+    counts = examples.groupBy("fraud_type").count()
+    once, twice = counts.selectExpr("count_if(count = 1)", "count_if(count = 2)").first()
+    return once / (once + 2 * twice + 1)
+
+
+def _weigh_kinds(examples: DataFrame, suggested: DataFrame, kinds: dict[str, float], has_rest: bool) -> DataFrame:
+    """Divides each case's `chance_of_rest` among these weighted kinds and the others, and keeps the best so far."""
+    unlisted = "keep" if has_rest else "error"
+    numbering = StringIndexerModel.from_labels(list(kinds), "fraud_type", "label", handleInvalid=unlisted)
+    model = fit_classifier(numbering.transform(examples), FEATURES, penalty=0.1)
+    weighted = F.zip_with(F.slice("shares", 1, len(kinds)), F.lit(list(kinds.values())), lambda a, b: a * b)
+    best_kind = F.element_at(F.lit(list(kinds)), F.array_position(weighted, F.array_max(weighted)).cast("int"))
+    chance = F.col("chance_of_rest") * F.array_max(weighted)
+    best = {
+        "predicted_type": F.when(chance > F.col("chance"), best_kind).otherwise(F.col("predicted_type")),
+        "chance": F.greatest(chance, "chance"),
+        "chance_of_rest": F.col("chance_of_rest") * F.get("shares", len(kinds)),
+    }
+    scored = model.transform(suggested).withColumn("shares", vector_to_array("probability"))
+    return scored.withColumns(best).select(suggested.columns)
 
 
 def _split_at(first_scored_day: date, described: DataFrame, answer: str) -> tuple[DataFrame, DataFrame]:

@@ -62,10 +62,30 @@ def test_fraud_types_that_are_mostly_free_text_still_give_every_case_a_frequent_
     bank = Bank(spark, altered(sample_export, tmp_path, stg_fraud_labels=retyped))
     suggested = suggested_fraud_types(bank.fact, bank.transactions, date(2025, 1, 1), max_types=3).toPandas()
     assert len(suggested) == bank.fact.where("is_fraud AND booking_date >= '2025-01-01'").count()
-    assert suggested.predicted_type.nunique(dropna=False) == 3
+    assert suggested.predicted_type.notna().all()
+    assert suggested.query("predicted_type == fraud_type").predicted_type.nunique() > 3
     assert not suggested.predicted_type.str.startswith("note").any()
 
 
+def test_fraud_types_beyond_one_classifier_are_learned_too(spark, tmp_path):
+    # Made up for the test: each kind has a type of transaction to itself, and is rarer than the one before.
+    earlier = [(kind, "2024-03-01") for kind in range(5) for _ in range(8 - kind)]
+    cases = list(enumerate(earlier + [(kind, "2025-03-01") for kind in range(5)]))
+    export = write_export(
+        tmp_path,
+        stg_transactions=[
+            posting(key, account_id=key, transaction_type=f"T{kind}", transaction_date=day)
+            for key, (kind, day) in cases
+        ],
+        stg_fraud_labels=[
+            {"transaction_id": key, "is_fraud": "true", "fraud_type": f"K{kind}"} for key, (kind, _) in cases
+        ],
+    )
+    bank = Bank(spark, export)
+    suggested = suggested_fraud_types(bank.fact, bank.transactions, date(2025, 1, 1), max_types=2)
+    assert sorted(tuples(suggested.drop("transaction_id"))) == [(f"K{kind}", f"K{kind}") for kind in range(5)]
+
+
 def test_anomaly_scores_find_fraud_without_labels(spark, sample_export, tmp_path):
     scored = results(jobs.transaction_anomaly_scores, spark, sample_export)
     assert area_under_roc(scored.is_fraud, scored.anomaly_score) > 0.8
