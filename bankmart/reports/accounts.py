@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.banking import is_debit, on_timeline, status_is, succeeded, total, total_or_zero
 from bankmart.functions.dates import month_starts
+from bankmart.operators.spreading import spread_by
 from bankmart.schemas import MONEY, MONEY_TOTAL, Table
 
 DAYS_PER_YEAR = 365
@@ -96,7 +97,7 @@ def interest_accrual(transactions: DataFrame, accounts: DataFrame, period_end: d
     # With so few whole digits the quotient keeps enough decimals for its rounding to be that of the exact one.
     interest = F.col("earning_balance_sum").cast("decimal(17,2)") * F.col("interest_rate") / (100 * DAYS_PER_YEAR)
     return (
-        _closing_balances(transactions)
+        spread_by(_closing_balances(transactions), "account_id", transactions.count())
         .withColumns({"since": F.date_from_unix_date("day"), "through": F.date_from_unix_date(next_change - 1)})
         .join(accounts.select("account_id", "currency", "interest_rate", "close_date"), "account_id")
         .withColumn("through", F.least(through, "close_date", F.lit(period_end)))
