@@ -6,8 +6,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.functions.bitmaps import bit_of
+from bankmart.operators.lookup import broadcast_limit
+
 _HISTOGRAM_BITS = 12
 
+# A Bloom filter has at most 2 ** 20 words of 64 bits, however many keys it holds.
+_FILTER_WORD_BITS = 20
+
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target with the batch's keys inserted or overwritten, nulls included. Nothing is deleted.
@@ -50,6 +56,18 @@ def key_restriction(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFr
     return lambda rows: rows.where(is_in_range).join(wanted, key, "left_semi")
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in `unwanted`. Both should be stored, and have their keys in the same types.
+
+    If the keys are too many to broadcast, the rows are scanned twice and only those that may match are shuffled.
+    """
+    keys = list(keys)
+    if not _needs_screen(unwanted):
+        return rows.join(unwanted, keys, "left_anti")
+    clear, suspect = (_screen(rows, unwanted, F.xxhash64(*keys), how) for how in ("left_anti", "left_semi"))
+    return clear.unionByName(suspect.join(unwanted, keys, "left_anti"))
+
+
 def dedupe_by_key(
     rows: DataFrame, key: str, order_by: Sequence[str] = (), count_as: str | None = None
 ) -> DataFrame:
@@ -96,3 +114,17 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
         .where(~whole_row.eqNullSafe(old))
         .select(*after.columns, F.when(old.isNull(), "insert").otherwise("update").alias("change_type"))
     )
+
+
+def _needs_screen(listed: DataFrame) -> bool:
+    """Whether the session allows broadcasts, but Spark will judge these keys too large for one."""
+    return 0 < broadcast_limit(listed.sparkSession) < listed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _screen(rows: DataFrame, listed: DataFrame, key_hash: Column, how: str) -> DataFrame:
+    """A semi or anti join to a broadcast Bloom filter of the listed keys. All of these match, and a few others."""
+    word = F.shiftrightunsigned(key_hash, 64 - _FILTER_WORD_BITS)
+    first, second, third = (bit_of(F.shiftright(key_hash, shift)) for shift in (0, 6, 12))
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = listed.groupBy(word.alias("_word")).agg(F.bitwise_not(F.bit_or(bits)).alias("_unset"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_unset")) == 0), how)

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.sources.files import FileSystem
@@ -46,13 +46,18 @@ def lookup(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "inner",
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is read from files that together stay within the session's limit for broadcasts."""
     spark, files = table.sparkSession, table.inputFiles()
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    limit = broadcast_limit(spark)
     sizes = (FileSystem(spark, path).size(path) for path in map(unquote, files))
     return bool(files) and all(total <= limit for total in accumulate(sizes))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's limit for broadcasts in bytes, negative if they are turned off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def _spreads(rows: DataFrame, keys: list[tuple[str, ...]]) -> dict[tuple[str, ...], Column]:
     """For each key that has hot values: into how many parts a row's value is to be split."""
     if not keys:

@@ -23,6 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bankmart.operators.keyed import without_keys
 from bankmart.schemas import MOSTLY_UNIQUE_COLUMNS, Table
 from bankmart.sources.files import FileSystem, literal_path
 from bankmart.sources.scratch import scratch_path
@@ -76,8 +77,8 @@ class TableStore:
         rows = self._scan(table, base)
         if not changes:
             return rows.select(*table.columns) if table.partition_by else rows
-        latest = self._latest(table, changes)
-        return rows.join(latest, table.keys, "left_anti").unionByName(_surviving(latest))
+        changed = self._scan(table, changes).select(*table.keys)
+        return without_keys(rows, changed, table.keys).unionByName(_surviving(self._latest(table, changes)))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.exists(table) else self._scan(table, [])

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.functions.banking import total
+from bankmart.functions.bitmaps import bit_of, block_of
 from bankmart.operators.frames import union_all
 from bankmart.schemas import MONEY, STAR_TABLES, Table
 from bankmart.session import run_together
 from bankmart.sources.files import FileSystem, literal_path
 from bankmart.sources.store import TableStore
+from bankmart.sources.writing import compact_writer
 from bankmart.warehouse.progress import last_run
 
 
@@ -35,7 +37,7 @@ def publish(spark: SparkSession, warehouse_dir: str, destination: str) -> str:
     folder = f"{destination}/publication-{max(numbers, default=0) + 1:010d}"
 
     def write(table: Table) -> None:
-        store.read(table, finished[table.name].version).write.parquet(f"{folder}/{table.name}")
+        compact_writer(store.read(table, finished[table.name].version)).parquet(f"{folder}/{table.name}")
 
     run_together(spark, (partial(write, table) for table in STAR_TABLES))
     files.make_marker(f"{folder}/_SUCCESS")
@@ -56,13 +58,21 @@ def publication_totals(spark: SparkSession, folder: str) -> DataFrame:
     def totals(table: Table) -> DataFrame:
         rows = spark.read.parquet(literal_path(f"{folder}/{table.name}"))
         nulls = " + ".join(f"int(`{name}` IS NULL)" for name in rows.columns)
-        return rows.agg(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(table.key).alias("distinct_keys"),
-            F.zeroifnull(F.sum(F.col(table.key).cast("decimal(38,0)"))).alias("key_sum"),
-            F.zeroifnull(F.sum(F.expr(nulls))).alias("null_count"),
+        key = F.col(table.key)
+        counts = {
+            "row_count": F.count("*"),
+            "distinct_keys": F.bit_count(F.bit_or(bit_of(key))),
+            "key_sum": F.sum(key.cast("decimal(38,0)")),
+            "null_count": F.sum(F.expr(nulls)),
+        }
+        per_block = rows.groupBy(block_of(key)).agg(
+            *(count.alias(name) for name, count in counts.items()),
             total("amount" if "amount" in rows.columns else F.lit(None).cast(MONEY)).alias("amount_sum"),
         )
+        return per_block.agg(
+            F.lit(table.name).alias("table_name"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
+            total("amount_sum").alias("amount_sum"),
+        )
 
     return union_all(map(totals, STAR_TABLES))

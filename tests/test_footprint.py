@@ -3,13 +3,20 @@
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from bankmart.operators import spreading
+from bankmart.operators import keyed, spreading
+from bankmart.plans.warehouse_run import create_tables
 from bankmart.reports.accounts import interest_accrual
-from bankmart.schemas import STG_TRANSACTIONS
+from bankmart.schemas import DIM_CHANNELS, STG_CHANNELS, STG_TRANSACTIONS, Table
+from bankmart.sources.store import TableStore
+from bankmart.warehouse.load import LoadSettings
+from bankmart.warehouse.progress import record_run
+from bankmart.warehouse.publish import publication_totals, publish
 from bankmart.warehouse.transforms import typed_transactions
-from tests.support import bag, posting
+from tests.support import bag, frame, posting, settings
 
 
 def staged_postings(spark, count: int):
@@ -28,3 +35,53 @@ def test_interest_on_more_rows_takes_more_tasks(spark, monkeypatch):
     rows_by_task = bag(interest.select(F.spark_partition_id()))
     assert rows_by_task.total() == 4_000 and max(rows_by_task.values()) < 200
     assert bag(interest.select("accrual_days", "interest")) == {(31, Decimal("3.10")): 4_000}
+
+
+def shuffled_rows(rows, column: str) -> int:
+    """How many rows with this column went through a shuffle when the frame was collected."""
+
+    def below(node) -> int:
+        is_counted = node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_counted else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def codecs(folder) -> set[str]:
+    files = map(pq.read_metadata, folder.rglob("*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+@pytest.fixture
+def changed_notes(spark, tmp_path):
+    """A store, its table and the expected rows, after scattered changes that are too many to broadcast."""
+    store, notes = TableStore(spark, tmp_path), Table("notes", {"id": "bigint", "note": "string"})
+    store.seed(notes, spark.range(-5_000, 5_000).selectExpr("nullif(id, 1) AS id", "'old' AS note"))
+    store.upsert(notes, spark.range(-5_000, 6_000, 20).withColumn("note", F.lit("new")), deletes=F.col("id") < 0)
+    expected = [(None if key == 1 else key, "old") for key in range(-5_000, 5_000) if key % 20]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 100, "spark.sql.adaptive.enabled": False}):
+        yield store, notes, expected + [(key, "new") for key in range(0, 6_000, 20)]
+
+
+def test_reading_a_changed_table_shuffles_few_unchanged_rows(changed_notes):
+    store, notes, expected = changed_notes
+    rows = store.read(notes)
+    assert bag(map(tuple, rows.collect())) == bag(expected)
+    assert 0 < shuffled_rows(rows, "note") < 1_000
+
+
+def test_an_overfull_bloom_filter_loses_no_row(changed_notes, monkeypatch):
+    monkeypatch.setattr(keyed, "_FILTER_WORD_BITS", 4)
+    store, notes, expected = changed_notes
+    assert bag(store.read(notes)) == bag(expected)
+
+
+def test_a_publication_is_compact_and_its_totals_are_exact(spark, tmp_path):
+    store, keys = TableStore(spark, tmp_path / "store"), [-(2**63), -65, -1, -1, 0, 63, 64, 2**63 - 1, None]
+    store.seed(DIM_CHANNELS, frame(spark, STG_CHANNELS, [{"channel_id": key} for key in keys]))
+    create_tables(store)
+    record_run(store, LoadSettings(date(2024, 3, 31)))
+    totals = bag(publication_totals(spark, publish(spark, store.root, str(tmp_path / "published"))))
+    assert ("dim_channels", 9, 7, 59, 46, None) in totals and ("fact_transaction", 0, 0, 0, 0, None) in totals
+    assert codecs(tmp_path / "published") == {"ZSTD"}
