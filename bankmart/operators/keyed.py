@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from bankmart.functions.bitmaps import bit_of
 from bankmart.operators.lookup import broadcast_limit
 
+Restriction = Callable[[DataFrame], DataFrame]
+
 _HISTOGRAM_BITS = 12
 
 # A Bloom filter has at most 2 ** 20 words of 64 bits, however many keys it holds.
@@ -45,7 +47,7 @@ def covering_ranges(rows: DataFrame, value: Column | str, max_ranges: int = 32)
     return list(zip([lowest, *edges[1::2]], [*edges[::2], highest]))
 
 
-def key_restriction(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+def key_restriction(wanted: DataFrame, key: str) -> Restriction:
     """A function that keeps the rows whose key is in `wanted`, which is read repeatedly and should be stored.
 
     The ranges of the wanted keys go down to the scan. Where rows are stored by ranges of their key, as they
@@ -56,6 +58,17 @@ def key_restriction(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFr
     return lambda rows: rows.where(is_in_range).join(wanted, key, "left_semi")
 
 
+def screened_restriction(wanted: DataFrame, key: str) -> Restriction:
+    """A `key_restriction` for keys that may be scattered over a much larger table.
+
+    If they are too many to broadcast, a Bloom filter of them drops most other rows ahead of the shuffle.
+    """
+    exact = key_restriction(wanted, key)
+    if not _needs_screen(wanted.select(key)):
+        return exact
+    return lambda rows: exact(_screen(rows, wanted, F.xxhash64(F.col(key).cast("bigint")), "left_semi"))
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in `unwanted`. Both should be stored, and have their keys in the same types.
 

@@ -23,7 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankmart.operators.keyed import without_keys
+from bankmart.operators.keyed import Restriction, without_keys
 from bankmart.schemas import MOSTLY_UNIQUE_COLUMNS, Table
 from bankmart.sources.files import FileSystem, literal_path
 from bankmart.sources.scratch import scratch_path
@@ -80,6 +80,14 @@ class TableStore:
         changed = self._scan(table, changes).select(*table.keys)
         return without_keys(rows, changed, table.keys).unionByName(_surviving(self._latest(table, changes)))
 
+    def read_keys(self, table: Table, wanted: Restriction, version: int | None = None) -> DataFrame:
+        """The rows of `read` that a `key_restriction` keeps. The others are dropped before changes are merged in."""
+        base, changes = _split(self._current(table, version))
+        if not changes:
+            return wanted(self.read(table, version))
+        unchanged = wanted(self._scan(table, base)).join(self._scan(table, changes), table.keys, "left_anti")
+        return unchanged.unionByName(wanted(_surviving(self._latest(table, changes))))
+
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.exists(table) else self._scan(table, [])
 

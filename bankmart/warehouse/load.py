@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.parsing import Parser, parse_iso_time, parse_time
 from bankmart.operators.frames import union_all
-from bankmart.operators.keyed import key_restriction
+from bankmart.operators.keyed import screened_restriction
 from bankmart.operators.lookup import fits_broadcast
 from bankmart.quality import constraints
 from bankmart.schemas import DIM_ACCOUNTS, DIM_BRANCHES, DIM_CUSTOMERS, FACT, PARENTS, STAGED_IN, STG_LABELS, Table
@@ -90,13 +90,13 @@ def load_checked(store: TableStore, table: Table, settings: LoadSettings, keys:
     anything leaves the table as it was and raises `ConstraintViolation`.
     """
     key, quarantine = table.key, quarantine_table(table)
-    wanted = key_restriction(keys, key) if keys is not None else lambda rows: rows
+    wanted = screened_restriction(keys, key) if keys is not None else None
 
     def read(source: Table) -> DataFrame:
-        return store.read(source) if source in PARENTS[table] else wanted(store.read(source))
+        return store.read(source) if keys is None or source in PARENTS[table] else store.read_keys(source, wanted)
 
     def merge(target: Table, rows: DataFrame, others: DataFrame) -> None:
-        leaving = wanted(store.read(target)).join(others, key, "left_semi").selectExpr(key, "true AS is_leaving")
+        leaving = store.read_keys(target, wanted).join(others, key, "left_semi").selectExpr(key, "true AS is_leaving")
         store.upsert(target, union_all([target.conform(rows), leaving]), deletes=F.col("is_leaving"))
 
     with temporary_scratch(store.spark) as scratch:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.operators.frames import local_rows, union_all
-from bankmart.operators.keyed import key_restriction
+from bankmart.operators.keyed import screened_restriction
 from bankmart.operators.lookup import lookup
 from bankmart.schemas import ALL_TABLES, PARENTS, SOURCES, STAR_TABLES, Table
 from bankmart.sources.store import TableStore
@@ -56,8 +56,9 @@ def row_changes(store: TableStore, table: Table, marks: Mapping[str, Mark]) -> D
     """
     key, places = table.key, {"loaded": table, "quarantined": quarantine_table(table)}
     written = union_all(store.written_keys(place, marks[place.name].version) for place in places.values())
+    wanted = screened_restriction(written, key)
     versions = union_all(
-        store.read(place, version).selectExpr(
+        store.read_keys(place, wanted, version).selectExpr(
             key, f"'{state}' AS state_{moment}", *[f"struct(*) AS {moment}"] * (place is table)
         )
         for state, place in places.items()
@@ -65,8 +66,7 @@ def row_changes(store: TableStore, table: Table, marks: Mapping[str, Mark]) -> D
     )
     differing = ", ".join(f"if(before.{name} <=> after.{name}, NULL, '{name}')" for name in sorted(table.columns))
     return (
-        key_restriction(written, key)(versions)
-        .groupBy(key)
+        versions.groupBy(key)
         .agg(*(F.first(name, ignorenulls=True).alias(name) for name in versions.columns[1:]))
         .selectExpr(
             f"'{table.name}' AS table_name",

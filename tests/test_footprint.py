@@ -85,3 +85,10 @@ def test_a_publication_is_compact_and_its_totals_are_exact(spark, tmp_path):
     totals = bag(publication_totals(spark, publish(spark, store.root, str(tmp_path / "published"))))
     assert ("dim_channels", 9, 7, 59, 46, None) in totals and ("fact_transaction", 0, 0, 0, 0, None) in totals
     assert codecs(tmp_path / "published") == {"ZSTD"}
+
+
+def test_reading_scattered_keys_shuffles_few_other_rows(spark, changed_notes):
+    store, notes, expected = changed_notes
+    rows = store.read_keys(notes, keyed.screened_restriction(spark.range(-5_000, 7_000, 25), "id"))
+    assert bag(map(tuple, rows.collect())) == bag(row for row in expected if row[0] is not None and row[0] % 25 == 0)
+    assert 0 < shuffled_rows(rows, "note") < 1_000
