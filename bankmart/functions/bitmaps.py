@@ -19,3 +19,9 @@ def place_of(number: Column) -> Column:
 def bit_of(number: Column) -> Column:
     """A word with just the bit at the number's place."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), place_of(number))
+
+
+def members(block: Column, word: Column) -> Column:
+    """The array of the numbers in a block whose bits are set."""
+    places = F.filter(F.sequence(F.lit(0), F.lit(BLOCK_SIZE - 1)), lambda place: F.bit_get(word, place) == 1)
+    return F.transform(places, lambda place: block * BLOCK_SIZE + place)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bankmart import schemas
 from bankmart.functions.banking import total
+from bankmart.functions.bitmaps import BLOCK_SIZE, bit_of, block_of, place_of
 from bankmart.operators.frames import union_all
 from bankmart.schemas import Table
 from bankmart.session import for_thread, run_together
@@ -152,18 +153,24 @@ def load_summary(store: TableStore) -> DataFrame:
 
 def control_totals(store: TableStore) -> DataFrame:
     """Per stored table, the counts and sums that reveal a lost or a doubled row."""
-    per_key = (
+    key = F.col("key")
+    per_block = (
         _keys_and_amounts(store)
-        .groupBy("table_name", "key")
-        .agg(F.count("*").alias("copies"), total("amount").alias("amount"))
+        .groupBy("table_name", block_of(key).alias("block"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.bit_or(bit_of(key)).alias("keys"),
+            F.sum(place_of(key)).alias("places"),
+            total("amount").alias("amount"),
+        )
     )
     return (
-        union_all([per_key, _table_names(store.spark)])
+        union_all([per_block, _table_names(store.spark)])
         .groupBy("table_name")
         .agg(
             F.zeroifnull(F.sum("copies")).alias("row_count"),
-            F.count("key").alias("distinct_keys"),
-            _key_sum(F.col("key").cast("decimal(19,0)") * F.col("copies")),
+            F.zeroifnull(F.sum(F.bit_count("keys"))).alias("distinct_keys"),
+            _key_sum((F.col("block") * BLOCK_SIZE).cast("decimal(19,0)") * F.col("copies") + F.col("places")),
             total("amount").alias("amount_sum"),
         )
     )

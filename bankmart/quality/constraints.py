@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankmart import schemas
+from bankmart.functions.bitmaps import bit_of, block_of, members
 from bankmart.functions.parsing import Parser, parse_date, parse_time
-from bankmart.operators.frames import finding, list_findings
+from bankmart.operators.frames import finding, list_findings, union_all
 from bankmart.operators.lookup import lookup
 from bankmart.schemas import Table
 from bankmart.warehouse.transforms import with_foreign_keys
@@ -93,6 +94,34 @@ def mark_orphans(rows: DataFrame, key: str, parents: Mapping[str, DataFrame]) ->
     return lookup(rows, known, "left", row_id=key), tests
 
 
+def offending_values(rows: DataFrame, key: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """By `column_name`: each `value` of a foreign key that has no parent, and the keys of blocks in which one repeats.
+
+    It takes one scan and no join. Values are gathered before the shuffle, so a frequent one costs a row per task.
+    """
+    names, value, used = [key, *parents], F.col("value"), F.col("used")
+    uses = rows.select(F.posexplode(F.array(*names)).alias("column", "value")).withColumn("used", bit_of(value))
+    known = (
+        parent.selectExpr(f"{names.index(name)} AS `column`", f"{name} AS value") for name, parent in parents.items()
+    )
+    return (
+        union_all([uses, *known])
+        .where(value.isNotNull())
+        .groupBy("column", block_of(value).alias("block"))
+        .agg(
+            F.count(used).alias("uses"),
+            F.bit_or(used).alias("used"),
+            F.zeroifnull(F.bit_or(F.when(used.isNull(), bit_of(value)))).alias("known"),
+        )
+        .withColumn("unknown", used.bitwiseAND(F.bitwise_not("known")))
+        .where(F.when(F.col("column") == 0, F.col("uses") > F.bit_count(used)).otherwise(F.col("unknown") != 0))
+        .select(
+            F.lit(names)[F.col("column")].alias("column_name"),
+            F.explode(members(F.col("block"), F.col("unknown"))).alias("value"),
+        )
+    )
+
+
 def orphans(staged: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     """The foreign keys that are neither null nor found. `parents` gives each key column's parent rows."""
     marked, tests = mark_orphans(with_foreign_keys(staged), table.key, parents)
