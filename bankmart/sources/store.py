@@ -27,6 +27,7 @@ from bankmart.operators.keyed import Restriction, without_keys
 from bankmart.schemas import MOSTLY_UNIQUE_COLUMNS, Table
 from bankmart.sources.files import FileSystem, literal_path
 from bankmart.sources.scratch import scratch_path
+from bankmart.sources.writing import unsorted_writes
 
 _FOLDER = re.compile(r".*/(\d{10})-(empty|seed|full|append|upsert)(?:-batch(\d+))?")
 _DELETED = "_deleted"
@@ -136,7 +137,8 @@ class TableStore:
         table without being written again.
         """
         with self._files.temporary_folder(f"{self.root}/{table.name}") as folder:
-            _writer(rows).parquet(f"{folder}/rows", partitionBy=part_column)
+            with unsorted_writes(rows.sparkSession):
+                _writer(rows).parquet(f"{folder}/rows", partitionBy=part_column)
 
             def adopt(part: object, is_whole_table: bool) -> None:
                 is_whole_table |= all(version.kind == "empty" for version in self._current(table))

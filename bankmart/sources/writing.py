@@ -1,12 +1,46 @@
 """How the library writes Parquet."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from bankmart.schemas import MOSTLY_UNIQUE_COLUMNS
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# A task that meets more folders than this sorts the rest of its rows.
+MAX_OPEN_FILES = 16
+
+_unsorted_blocks: Counter[SparkSession] = Counter()
+_blocks_lock = threading.Lock()
+
 
 def compact_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of Parquet in Zstandard's fastest level, which packs codes and times far better than Snappy."""
     # Parquet would first build a dictionary of these columns, only to throw it away.
     options = {f"parquet.enable.dictionary#{name}": False for name in rows.columns if name in MOSTLY_UNIQUE_COLUMNS}
     return rows.write.options(**options, compression="zstd").option("parquet.compression.codec.zstd.level", 1)
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within a block, a task of a partitioned write keeps a file open per folder instead of sorting all its rows.
+
+    Blocks may overlap in several threads, and the last to end resets the session. A session's own choice stands.
+    """
+    with _blocks_lock:
+        if is_ours := spark in _unsorted_blocks or spark.conf.get(OPEN_FILES_SETTING, None) is None:
+            spark.conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
+            _unsorted_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _blocks_lock:
+                _unsorted_blocks[spark] -= 1
+                if not _unsorted_blocks[spark]:
+                    del _unsorted_blocks[spark]
+                    spark.conf.unset(OPEN_FILES_SETTING)

@@ -13,6 +13,7 @@ from bankmart.reports.accounts import interest_accrual
 from bankmart.schemas import DIM_CHANNELS, FACT, PARENTS, STG_CHANNELS, STG_LABELS, STG_TRANSACTIONS, Table
 from bankmart.sources.scratch import Scratch
 from bankmart.sources.store import TableStore
+from bankmart.sources.writing import OPEN_FILES_SETTING, unsorted_writes
 from bankmart.warehouse.load import LoadSettings, judge_rows
 from bankmart.warehouse.progress import record_run
 from bankmart.warehouse.publish import publication_totals, publish
@@ -119,3 +120,28 @@ def test_control_totals_are_exact_for_any_keys(spark, tmp_path):
     store.seed(STG_CHANNELS, frame(spark, STG_CHANNELS, [{"channel_id": key} for key in keys]))
     create_tables(store)
     assert {("stg_channels", 10, 7, 2**63 + 58, None), ("dim_date", 0, 0, 0, None)} < set(bag(control_totals(store)))
+
+
+def plan_of_write(spark, folder) -> str:
+    """The plan of the latest write below a folder."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (executions.apply(place).physicalPlanDescription() for place in reversed(range(executions.size())))
+    return next(plan for plan in plans if f"Arguments: file:{folder}" in plan)
+
+
+def test_a_draft_is_written_without_sorting_its_rows(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "id % 2 AS part")
+    with TableStore(spark, tmp_path).draft(Table("numbers", {"id": "bigint"}), rows, "part") as draft:
+        assert "Sort" not in plan_of_write(spark, tmp_path)
+        assert bag(draft.rows) == bag(rows)
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+
+def test_unsorted_writes_overlap_and_respect_the_sessions_choice(spark):
+    with unsorted_writes(spark):
+        with unsorted_writes(spark):
+            pass
+        assert int(spark.conf.get(OPEN_FILES_SETTING)) > 0
+    with settings(spark, {OPEN_FILES_SETTING: 0}), unsorted_writes(spark):
+        assert spark.conf.get(OPEN_FILES_SETTING) == "0"
