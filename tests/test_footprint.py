@@ -2,18 +2,21 @@
 
 from datetime import date
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from bankmart.operators import keyed, spreading
+from bankmart.operators.frames import union_all
 from bankmart.plans.warehouse_run import control_totals, create_tables
 from bankmart.reports.accounts import interest_accrual
 from bankmart.schemas import DIM_CHANNELS, FACT, PARENTS, STG_CHANNELS, STG_LABELS, STG_TRANSACTIONS, Table
 from bankmart.sources.scratch import Scratch
 from bankmart.sources.store import TableStore
 from bankmart.sources.writing import OPEN_FILES_SETTING, unsorted_writes
+from bankmart.streaming.replay import replay
 from bankmart.warehouse.load import LoadSettings, judge_rows
 from bankmart.warehouse.progress import record_run
 from bankmart.warehouse.publish import publication_totals, publish
@@ -145,3 +148,11 @@ def test_unsorted_writes_overlap_and_respect_the_sessions_choice(spark):
         assert int(spark.conf.get(OPEN_FILES_SETTING)) > 0
     with settings(spark, {OPEN_FILES_SETTING: 0}), unsorted_writes(spark):
         assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+
+
+def test_a_replay_deals_out_its_instalments_without_sorting_them(spark, tmp_path):
+    rows = staged_postings(spark, 300)
+    replay({STG_TRANSACTIONS: rows}, lambda stream: SimpleNamespace(awaitTermination=lambda: None), str(tmp_path))
+    assert "Sort" not in plan_of_write(spark, tmp_path / "due")
+    instalments = [spark.read.parquet(str(folder)) for folder in tmp_path.glob("arrived/*/*")]
+    assert len(instalments) == 3 and bag(union_all(instalments)) == bag(rows)
