@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bankmart.functions.banking import failed, on_timeline, total
 from bankmart.functions.dates import clock_seconds
 from bankmart.operators.keyed import covering_ranges
+from bankmart.operators.spreading import spread_by
 from bankmart.schemas import MONEY_TOTAL, Table
 from bankmart.sources.scratch import Scratch
 from bankmart.sources.store import TableStore
@@ -58,14 +59,15 @@ def _merge_batch(store: TableStore, postings: DataFrame, batch_id: int, scratch:
     # leaves the busiest account with 48 intervals a day.
     half_hour = F.floor(clock_seconds(F.col("session_start")) / IDLE_SECONDS).alias("half_hour")
     arrived = scratch.materialize(_combine(postings, half_hour).drop("half_hour"))
-    stored = _within_reach(store.read_or_empty(SESSIONS), arrived).withColumn("is_new", F.lit(False))
+    stored = scratch.materialize(_within_reach(store.read_or_empty(SESSIONS), arrived))
+    candidates = arrived.unionByName(stored.withColumn("is_new", F.lit(False)))
 
     start = F.col("session_start")
     in_order = Window.partitionBy("account_id").orderBy(start, "is_new")
     busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     absorbed_start = F.when(F.col("continues") & ~F.col("is_new"), start)
     intervals = (
-        arrived.unionByName(stored)
+        spread_by(candidates, "account_id", candidates.count())
         .withColumn("continues", clock_seconds(start) - clock_seconds(busy_until) <= IDLE_SECONDS)
         .withColumn("part", F.count_if(~F.col("continues")).over(in_order))
         # A stored session that now continues another is counted into that one, and also deletes its old row.
@@ -78,14 +80,14 @@ def _merge_batch(store: TableStore, postings: DataFrame, batch_id: int, scratch:
 
 def _within_reach(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The stored sessions that the arrivals could touch. Those at other times are dropped before any shuffle."""
-    start, end = (clock_seconds(F.col(name)) for name in ("session_start", "session_end"))
+    time_at = "TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL '{}' SECOND".format
     # An arrival lasts half an hour at most, so its start tells how far it can reach.
     overlaps = (
-        f"(end >= {first - IDLE_SECONDS} AND start <= {last + 2 * IDLE_SECONDS})"
-        for first, last in covering_ranges(arrived, start)
+        f"(session_end >= {time_at(first - IDLE_SECONDS)} AND session_start <= {time_at(last + 2 * IDLE_SECONDS)})"
+        for first, last in covering_ranges(arrived, clock_seconds(F.col("session_start")))
     )
-    nearby = stored.withColumns({"start": start, "end": end}).where(" OR ".join(overlaps) or "false")
-    return nearby.select(stored.columns).join(arrived.select("account_id").distinct(), "account_id", "left_semi")
+    nearby = stored.where(" OR ".join(overlaps) or "false")
+    return nearby.join(arrived.select("account_id").distinct(), "account_id", "left_semi")
 
 
 def _combine(intervals: DataFrame, *groups: Column | str) -> DataFrame:

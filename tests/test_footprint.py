@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from bankmart.sources.scratch import Scratch
 from bankmart.sources.store import TableStore
 from bankmart.sources.writing import OPEN_FILES_SETTING, unsorted_writes
 from bankmart.streaming.replay import replay
+from bankmart.streaming.sessions import SESSIONS, track_sessions
 from bankmart.warehouse.load import LoadSettings, judge_rows
 from bankmart.warehouse.progress import record_run
 from bankmart.warehouse.publish import publication_totals, publish
@@ -156,3 +158,11 @@ def test_a_replay_deals_out_its_instalments_without_sorting_them(spark, tmp_path
     assert "Sort" not in plan_of_write(spark, tmp_path / "due")
     instalments = [spark.read.parquet(str(folder)) for folder in tmp_path.glob("arrived/*/*")]
     assert len(instalments) == 3 and bag(union_all(instalments)) == bag(rows)
+
+
+def test_a_larger_batch_of_sessions_takes_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    store = TableStore(spark, tmp_path)
+    replay({STG_TRANSACTIONS: staged_postings(spark, 4_000)}, partial(track_sessions, store), f"{tmp_path}/in", 2)
+    assert max(pq.read_metadata(file).num_rows for file in (tmp_path / SESSIONS.name).rglob("*.parquet")) < 200
+    assert bag(store.read(SESSIONS).select("account_id", "tx_count")) == bag((key, 1) for key in range(4_000))
