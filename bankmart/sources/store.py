@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankmart.operators.keyed import Restriction, without_keys
-from bankmart.schemas import MOSTLY_UNIQUE_COLUMNS, Table
+from bankmart.schemas import Table
 from bankmart.sources.files import FileSystem, literal_path
 from bankmart.sources.scratch import scratch_path
-from bankmart.sources.writing import unsorted_writes
+from bankmart.sources.writing import compact_writer, unsorted_writes
 
 _FOLDER = re.compile(r".*/(\d{10})-(empty|seed|full|append|upsert)(?:-batch(\d+))?")
 _DELETED = "_deleted"
@@ -222,9 +222,7 @@ def open_store(spark: SparkSession, folder: str | None = None) -> TableStore:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    # Parquet would first build a dictionary of these columns, only to throw it away.
-    options = {f"parquet.enable.dictionary#{name}": False for name in rows.columns if name in MOSTLY_UNIQUE_COLUMNS}
-    return rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return compact_writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 def _change_layout(table: Table) -> Table:

@@ -14,6 +14,7 @@ from bankmart.operators.frames import union_all
 from bankmart.plans.warehouse_run import control_totals, create_tables
 from bankmart.reports.accounts import interest_accrual
 from bankmart.schemas import DIM_CHANNELS, FACT, PARENTS, STG_CHANNELS, STG_LABELS, STG_TRANSACTIONS, Table
+from bankmart.sources.files import FileSystem
 from bankmart.sources.scratch import Scratch
 from bankmart.sources.store import TableStore
 from bankmart.sources.writing import OPEN_FILES_SETTING, unsorted_writes
@@ -166,3 +167,11 @@ def test_a_larger_batch_of_sessions_takes_more_tasks(spark, tmp_path, monkeypatc
     replay({STG_TRANSACTIONS: staged_postings(spark, 4_000)}, partial(track_sessions, store), f"{tmp_path}/in", 2)
     assert max(pq.read_metadata(file).num_rows for file in (tmp_path / SESSIONS.name).rglob("*.parquet")) < 200
     assert bag(store.read(SESSIONS).select("account_id", "tx_count")) == bag((key, 1) for key in range(4_000))
+
+
+def test_stored_tables_are_smaller_than_default_parquet(spark, tmp_path):
+    rows = staged_postings(spark, 20_000).withColumn("transaction_code", F.format_string("TRX%010d", "transaction_id"))
+    TableStore(spark, tmp_path / "store").seed(STG_TRANSACTIONS, rows.coalesce(1))
+    rows.coalesce(1).write.parquet(str(tmp_path / "plain"))
+    size = FileSystem(spark, str(tmp_path)).size
+    assert codecs(tmp_path / "store") == {"ZSTD"} and size(f"{tmp_path}/store") < 0.6 * size(f"{tmp_path}/plain")
